@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def compact_date(day: datetime.date) -> int:
+    """Write a date as a ``yyyyMMdd`` number."""
+    return day.year * 1_00_00 + day.month * 1_00 + day.day
+
+
 def parse_compact_date(number: Column) -> Column:
     """Read a ``yyyyMMdd`` number as a date; null if there is no such date."""
     return F.when(number.between(1000_01_01, 9999_12_31), F.try_to_date(number.cast("string"), "yyyyMMdd"))

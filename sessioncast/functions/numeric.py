@@ -9,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_count(text: Column) -> Column:
+    """Whether a text is 1 to 18 ASCII digits, which always fit a long."""
+    return text.rlike(r"\A[0-9]{1,18}\z")
+
+
 def parse_count(text: Column) -> Column:
-    """Read 1 to 18 ASCII digits, which always fit a long; null for any other text."""
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
+    """Read a text as a number if it ``is_count``; null otherwise."""
+    return F.when(is_count(text), text.try_cast("long"))
 
 
 def finite(value: Column) -> Column:

@@ -11,19 +11,21 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.models.learners import MLlibModel
+from sessioncast.models.learners import Learner, MLlibModel
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Learner):
     """Boosting by squared error or, with ``classify``, by the log loss of a 0/1 label.
 
-    MLlib gives the first tree full weight and applies the learning rate from the second on.
+    MLlib gives the first tree full weight and applies the learning rate from the second on. No leaf holds
+    less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
     """
 
     trees: int = 520
     learning_rate: float = 0.01
     max_depth: int = 8
+    max_leaves: int = 290
     min_leaf_rows: int = 40
     row_share: float = 0.8
     column_share: float = 0.9
@@ -38,6 +40,7 @@ class BoostedTrees:
             # MLlib's losses are twice the usual ones, and so are the gradients that its trees learn.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
+            minWeightFractionPerNode=1 / self.max_leaves,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
@@ -85,9 +88,10 @@ class BoostedModel:
         if length == self.ensemble.getNumTrees:
             return self
         # The constructor that takes trees and weights is public, but has no Python wrapper.
-        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
-        trees, weights = (jvm.java.util.Arrays.copyOf(each, length) for each in (whole.trees(), whole.treeWeights()))
-        return BoostedModel(type(self.ensemble)(getattr(jvm, whole.getClass().getName())(whole.uid(), trees, weights)))
+        whole = self.ensemble._java_obj
+        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        shortened = construct(whole.uid(), whole.trees()[:length], whole.treeWeights()[:length])
+        return BoostedModel(type(self.ensemble)(shortened))
 
     def gain_shares(self, sources: Sequence[str]) -> dict[str, float]:
         """Each source's share of the gain of all splits, given the source of every feature slot."""

@@ -1,168 +1,156 @@
 """Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006), which MLlib lacks.
 
-All trees grow together, a level at a time, from two aggregations over the rows: the range of every
-feature in every open node, and then the totals on one side of a random threshold in each range. Tasks
-reduce their rows with NumPy before the shuffle, so its size depends on the nodes and not on the rows.
+All trees grow together, a level at a time, from two passes over the rows: one for the range of every
+feature in every open node, and one for the totals below a random threshold in each of those ranges.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sessioncast.models.learners import MAX_DEPTH
-from sessioncast.models.matrix import FEATURES
-from sessioncast.runtime import cached
-
-# Sends the task-side functions along with each job, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sessioncast.models.learners import MAX_DEPTH, MAX_FOREST_LEAVES, Learner
+from sessioncast.models.passes import cached_values, min_over_tasks, predict_blocks, sum_over_tasks
 
 # A forest is one array of these records, roots first. The right child follows the left one.
-_NODE = np.dtype([("tree", "i4"), ("depth", "i4"), ("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("mean", "f8")])
+_NODE = np.dtype(
+    [("tree", "i4"), ("depth", "i4"), ("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("mean", "f8")]
+)
 _LEAF = -1
 
-# Nodes times features that one aggregation covers, which bounds the memory of a task and of the result.
-_MAX_CELLS = 2_000_000
-# The forest is broadcast. This many nodes take 512 MB.
-_MAX_NODES = 16_000_000
+# Nodes times features that one pass covers, which bounds the memory of a task and of the result.
+_CELLS_PER_PASS = 2_000_000
 
 
 @dataclass(frozen=True)
-class ExtraTrees:
-    """Averaged trees that all see every row. A node takes the best of one random threshold per feature."""
+class ExtraTrees(Learner):
+    """Averaged trees that all see every row. A node takes the best of one random threshold per feature.
+
+    No leaf holds less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
+    """
 
     trees: int = 500
     max_depth: int = MAX_DEPTH
+    max_leaves: int = MAX_FOREST_LEAVES
     min_leaf_rows: int = 1
     min_split_rows: int = 2
     seed: int = 1
 
     def fit(self, rows: DataFrame, label: str) -> ExtraTreesModel:
         random = np.random.default_rng(self.seed)
-        label_last = F.array_append(vector_to_array(F.col(FEATURES)), F.col(label).cast("double"))
-        with cached(rows.select(label_last.alias("values"))) as table:
-            width, mean = table.selectExpr("max(size(values))", "avg(element_at(values, -1))").first()
+        with cached_values(rows, label) as values:
+            summary = "count(*)", "max(size(values))", "avg(element_at(values, -1))"
+            count, width, mean = values.selectExpr(*summary).first()
+            smallest_leaf = max(self.min_leaf_rows, count / self.max_leaves)
             nodes = _leaves(np.arange(self.trees), depth=0, mean=mean)
             waiting = np.arange(self.trees)
             while len(waiting):
-                chosen, waiting = np.split(waiting, [_MAX_CELLS // width])
-                nodes, opened = self._split(table, width, nodes, chosen, random)
+                chosen, waiting = np.split(waiting, [_CELLS_PER_PASS // width])
+                nodes, opened = self._split(_Candidates.draw(values, width, nodes, chosen, random), smallest_leaf)
                 waiting = np.concatenate([waiting, opened])
-                if len(nodes) > _MAX_NODES:
-                    raise ValueError("The forest is too large to broadcast; lower max_depth or raise min_leaf_rows")
-        return ExtraTreesModel(rows.sparkSession.sparkContext.broadcast(nodes), self.trees)
-
-    def _split(
-        self, table: DataFrame, width: int, nodes: np.ndarray, chosen: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Split the chosen leaves where possible. Returns the grown forest and the children that may split again."""
-        low, high = _aggregate(table, width, nodes, chosen)
-        thresholds = random.uniform(low, high)
-        # No label is above this threshold, so the label's column yields the totals of the whole node.
-        thresholds[:, -1] = np.inf
-        counts, sums = _aggregate(table, width, nodes, chosen, thresholds)
-        side_counts, side_sums = (np.stack([each[:, :-1], each[:, -1:] - each[:, :-1]], axis=2) for each in (counts, sums))
+        return ExtraTreesModel(nodes, self.trees)
 
-        allowed = (side_counts >= self.min_leaf_rows).all(axis=2) & (low[:, -1:] < high[:, -1:])
-        explained = np.where(allowed, (side_sums**2 / np.maximum(side_counts, 1)).sum(axis=2), -np.inf)
+    def _split(self, candidates: _Candidates, smallest_leaf: float) -> tuple[np.ndarray, np.ndarray]:
+        """Split each node by its best candidate. Returns the grown forest and the children that may split again."""
+        counts, sums, (low, high) = candidates.counts, candidates.label_sums, candidates.label_range
+        allowed = (counts >= smallest_leaf).all(axis=2) & (low < high)
+        explained = np.where(allowed, (sums**2 / np.maximum(counts, 1)).sum(axis=2), -np.inf)
         splitting = np.flatnonzero(allowed.any(axis=1))
-        features = explained[splitting].argmax(axis=1)
-        child_counts = side_counts[splitting, features]
-        child_means = np.clip(side_sums[splitting, features] / child_counts, low[splitting, -1:], high[splitting, -1:])
+        best = splitting, explained[splitting].argmax(axis=1)
 
-        parents = chosen[splitting]
-        children = _leaves(nodes["tree"][parents].repeat(2), nodes["depth"][parents].repeat(2) + 1, child_means.ravel())
+        nodes, parents = candidates.nodes, candidates.chosen[splitting]
+        means = np.clip(sums[best] / counts[best], low[splitting], high[splitting])
+        children = _leaves(nodes["tree"][parents].repeat(2), nodes["depth"][parents].repeat(2) + 1, means.ravel())
         grown = np.concatenate([nodes, children])
-        grown["feature"][parents] = features
-        grown["threshold"][parents] = thresholds[splitting, features]
+        grown["feature"][parents] = best[1]
+        grown["threshold"][parents] = candidates.thresholds[best]
         grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
-        large_enough = child_counts.ravel() >= max(self.min_split_rows, 2 * self.min_leaf_rows)
+        large_enough = counts[best].ravel() >= max(self.min_split_rows, 2 * smallest_leaf)
         return grown, len(nodes) + np.flatnonzero(large_enough & (children["depth"] < self.max_depth))
 
 
 @dataclass(frozen=True)
 class ExtraTreesModel:
-    nodes: Broadcast
+    nodes: np.ndarray
     trees: int
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        shared, trees = self.nodes, self.trees
+        return rows.withColumn(name, predict_blocks(partial(_mean_of_trees, self.nodes, self.trees)))
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """A threshold per chosen node and feature, with the rows and the label's sum on either side of it."""
+
+    nodes: np.ndarray
+    chosen: np.ndarray
+    thresholds: np.ndarray
+    counts: np.ndarray
+    label_sums: np.ndarray
+    label_range: tuple[np.ndarray, np.ndarray]
+
+    @classmethod
+    def draw(
+        cls, values: DataFrame, width: int, nodes: np.ndarray, chosen: np.ndarray, random: np.random.Generator
+    ) -> _Candidates:
+        shape = (2, len(chosen), width)
+        low, negated_high = min_over_tasks(values, partial(_task_ranges, nodes, chosen, shape), shape)
+        thresholds = low + random.random(low.shape) * (-negated_high - low)
+        # No label is above this threshold, so the label's column yields the totals of the whole node.
+        thresholds[:, -1] = np.inf
+        below = sum_over_tasks(values, partial(_task_totals_below, nodes, chosen, thresholds), shape)
+        counts, label_sums = np.stack([below[..., :-1], below[..., -1:] - below[..., :-1]], axis=-1)
+        return cls(nodes, chosen, thresholds, counts, label_sums, (low[:, -1:], -negated_high[:, -1:]))
 
-        def mean_of_trees(vectors):
-            nodes, values = shared.value, _as_matrix(vectors)
-            return pa.array(sum(nodes["mean"][_descend(nodes, root, values)] for root in range(trees)) / trees)
 
-        return rows.withColumn(name, F.arrow_udf(mean_of_trees, "double")(vector_to_array(F.col(FEATURES))))
+def _task_ranges(nodes: np.ndarray, chosen: np.ndarray, shape: tuple, blocks: Iterator[np.ndarray]) -> np.ndarray:
+    """The minimum and the negated maximum of every column in every chosen node."""
+    low, high = np.full(shape[1:], np.inf), np.full(shape[1:], -np.inf)
+    for place, rows in _rows_by_node(blocks, nodes, chosen):
+        np.minimum(low[place], rows.min(axis=0), out=low[place])
+        np.maximum(high[place], rows.max(axis=0), out=high[place])
+    return np.stack([low, -high])
 
 
-def _aggregate(
-    table: DataFrame, width: int, nodes: np.ndarray, chosen: np.ndarray, thresholds: np.ndarray | None = None
+def _task_totals_below(
+    nodes: np.ndarray, chosen: np.ndarray, thresholds: np.ndarray, blocks: Iterator[np.ndarray]
 ) -> np.ndarray:
-    """Two figures per chosen node and column, over all of the node's rows.
-
-    They are the minimum and maximum or, given thresholds, the count and label sum of the rows not above them.
-    """
-    shared = table.sparkSession.sparkContext.broadcast((nodes, chosen, thresholds))
-    partial = table.mapInArrow(lambda batches: _reduce_task(batches, width, *shared.value), "cell long, a double, b double")
-    merge = (F.min("a"), F.max("b")) if thresholds is None else (F.sum("a"), F.sum("b"))
-    cells, *figures = (column.to_numpy() for column in partial.groupBy("cell").agg(*merge).toArrow().columns)
-    shared.destroy()
-    merged = np.zeros((2, len(chosen) * width))
-    merged[:, cells] = figures
-    return merged.reshape(2, len(chosen), width)
-
-
-def _reduce_task(
-    batches: Iterator[pa.RecordBatch], width: int, nodes: np.ndarray, chosen: np.ndarray, thresholds: np.ndarray | None
-) -> Iterator[pa.RecordBatch]:
-    shape = (len(chosen), width)
-    a, b = (np.full(shape, np.inf), np.full(shape, -np.inf)) if thresholds is None else (np.zeros(shape), np.zeros(shape))
-    reached = np.zeros(len(chosen), dtype=bool)
-    for values, places in _rows_by_node(batches, nodes, chosen):
-        present, starts = np.unique(places, return_index=True)
-        reached[present] = True
-        if thresholds is None:
-            a[present] = np.minimum(a[present], np.minimum.reduceat(values, starts))
-            b[present] = np.maximum(b[present], np.maximum.reduceat(values, starts))
-        else:
-            on_left = values <= thresholds[places]
-            a[present] += np.add.reduceat(on_left, starts, dtype=np.int64)
-            b[present] += np.add.reduceat(on_left * values[:, -1:], starts)
-    cells = np.flatnonzero(reached.repeat(width))
-    yield pa.record_batch([cells, a.ravel()[cells], b.ravel()[cells]], names=["cell", "a", "b"])
+    """The number of rows that are not above each threshold, and the sum of their labels."""
+    totals = np.zeros((2, *thresholds.shape))
+    for place, rows in _rows_by_node(blocks, nodes, chosen):
+        totals[:, place] += np.array([np.ones(len(rows)), rows[:, -1]]) @ (rows <= thresholds[place])
+    return totals
 
 
 def _rows_by_node(
-    batches: Iterator[pa.RecordBatch], nodes: np.ndarray, chosen: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per batch and tree, the rows that end in a chosen node and that node's place in ``chosen``, sorted by it."""
+    blocks: Iterator[np.ndarray], nodes: np.ndarray, chosen: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each block, the places in ``chosen`` of the nodes that it reaches, with the rows that end there."""
     place_of = np.full(len(nodes), -1)
     place_of[chosen] = np.arange(len(chosen))
-    roots = np.unique(nodes["tree"][chosen])
-    for batch in batches:
-        values = _as_matrix(batch.column(0))
-        for root in roots:
-            places = place_of[_descend(nodes, root, values)]
+    for block in blocks:
+        for root in np.unique(nodes["tree"][chosen]):
+            places = place_of[_descend(nodes, root, block)]
             order = np.argsort(places, kind="stable")[np.count_nonzero(places < 0) :]
-            if len(order):
-                yield values[order], places[order]
+            reached, starts = np.unique(places[order], return_index=True)
+            yield from zip(reached, np.split(block[order], starts)[1:], strict=True)
 
 
-def _descend(nodes: np.ndarray, root: int, values: np.ndarray) -> np.ndarray:
+def _mean_of_trees(nodes: np.ndarray, trees: int, features: np.ndarray) -> np.ndarray:
+    return sum(nodes["mean"][_descend(nodes, root, features)] for root in range(trees)) / trees
+
+
+def _descend(nodes: np.ndarray, root: int, rows: np.ndarray) -> np.ndarray:
     """The leaf of one tree that each row ends in."""
-    reached = np.full(len(values), root)
-    moving = np.arange(len(values))
+    reached = np.full(len(rows), root)
+    moving = np.arange(len(rows))
     while len(moving := moving[nodes["feature"][reached[moving]] != _LEAF]):
         at = reached[moving]
-        reached[moving] = nodes["left"][at] + (values[moving, nodes["feature"][at]] > nodes["threshold"][at])
+        reached[moving] = nodes["left"][at] + (rows[moving, nodes["feature"][at]] > nodes["threshold"][at])
     return reached
 
 
@@ -170,7 +158,3 @@ def _leaves(tree: np.ndarray, depth: np.ndarray | int, mean: np.ndarray | float)
     leaves = np.zeros(len(tree), dtype=_NODE)
     leaves["tree"], leaves["depth"], leaves["mean"], leaves["feature"] = tree, depth, mean, _LEAF
     return leaves
-
-
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

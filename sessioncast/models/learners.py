@@ -1,34 +1,52 @@
-"""The learner interface, and the forest, factorization machine and ridge learners on MLlib.
+"""The learner interface, and the random forest and ridge learners on MLlib.
 
 A learner is a frozen set of settings, so ``dataclasses.replace`` makes a variant of it.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
+from typing import Protocol, Self
 
-from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import FMRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml import Transformer
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessioncast.models.matrix import FEATURES
+from sessioncast.models.matrix import fits_at_once
+from sessioncast.runtime import run_together
 
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
+# A fully grown tree would be as large as the data. This keeps a forest of 500 within 8 million nodes.
+MAX_FOREST_LEAVES = 8_000
+
 
 class Model(Protocol):
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction for each row's ``features`` as the column ``name``."""
 
 
-class Learner(Protocol):
+class Learner(ABC):
+    @abstractmethod
     def fit(self, rows: DataFrame, label: str) -> Model:
         """Learn the column ``label`` from ``features``."""
 
+    @classmethod
+    def try_variants[T](
+        cls, variants: Sequence[Self], rows: DataFrame, label: str, assess: Callable[[Model], T]
+    ) -> list[T]:
+        """Fit several settings of this learner side by side, and keep only what ``assess`` says of each model."""
+
+        def attempt(variant: Self) -> T:
+            return assess(variant.fit(rows, label))
+
+        return run_together(rows.sparkSession, [partial(attempt, each) for each in variants], fits_at_once(rows))
+
 
 @dataclass(frozen=True)
 class MLlibModel:
@@ -42,11 +60,15 @@ class MLlibModel:
 
 
 @dataclass(frozen=True)
-class RandomForest:
-    """Regression trees that each see a bootstrap sample and consider every feature, averaged."""
+class RandomForest(Learner):
+    """Regression trees that each see a bootstrap sample and consider every feature, averaged.
+
+    No leaf holds less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
+    """
 
     trees: int = 500
     max_depth: int = MAX_DEPTH
+    max_leaves: int = MAX_FOREST_LEAVES
     min_leaf_rows: int = 1
     seed: int = 1
 
@@ -55,6 +77,7 @@ class RandomForest:
             labelCol=label,
             numTrees=self.trees,
             maxDepth=self.max_depth,
+            minWeightFractionPerNode=1 / self.max_leaves,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             seed=self.seed,
@@ -65,39 +88,7 @@ class RandomForest:
 
 
 @dataclass(frozen=True)
-class FactorizationMachine:
-    """An intercept, linear terms and factorized pairwise interactions, fitted by AdamW on standardized data."""
-
-    factors: int = 12
-    learning_rate: float = 0.05
-    l2_penalty: float = 0.05
-    init_scale: float = 0.1
-    passes: int = 50
-    seed: int = 1
-
-    def fit(self, rows: DataFrame, label: str) -> MLlibModel:
-        mean, spread, sample = rows.agg(F.avg(label), F.stddev_pop(label), F.first(FEATURES)).first()
-        spread = spread or 1.0
-        scaler = StandardScaler(inputCol=FEATURES, outputCol="_scaled", withMean=True)
-        machine = FMRegressor(
-            featuresCol="_scaled",
-            labelCol="_scaled_label",
-            factorSize=self.factors,
-            stepSize=self.learning_rate,
-            # MLlib shrinks the weights by this share in each step, whatever the step size.
-            regParam=self.l2_penalty * self.learning_rate,
-            # Keeps the starting interactions equally small for any number of features.
-            initStd=self.init_scale / sample.size**0.5,
-            maxIter=self.passes,
-            seed=self.seed,
-        )
-        scaled_label = (F.col(label) - mean) / spread
-        fitted = Pipeline(stages=[scaler, machine]).fit(rows.withColumn("_scaled_label", scaled_label))
-        return MLlibModel(fitted, F.col("prediction") * spread + mean)
-
-
-@dataclass(frozen=True)
-class Ridge:
+class Ridge(Learner):
     """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared coefficients.
 
     The intercept is not penalized and the features are not rescaled.
@@ -107,6 +98,13 @@ class Ridge:
 
     def fit(self, rows: DataFrame, label: str) -> MLlibModel:
         count, spread = rows.agg(F.count(label), F.stddev_pop(label)).first()
-        # MLlib penalizes against the mean error and divides its penalty by the label's spread; this undoes both.
-        regression = LinearRegression(labelCol=label, regParam=self.alpha * spread / count, standardization=False)
+        regression = LinearRegression(
+            labelCol=label,
+            # MLlib penalizes against the mean error and divides its penalty by the label's spread; this undoes both.
+            regParam=self.alpha * spread / count,
+            standardization=False,
+            # With a constant feature MLlib solves the collected equations by iterating, and would stop too soon.
+            tol=0.0,
+            maxIter=1_000,
+        )
         return MLlibModel(regression.fit(rows), F.col("prediction"))

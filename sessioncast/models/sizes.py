@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from sessioncast.models import tuning
 from sessioncast.models.boosting import BoostedTrees
 from sessioncast.models.extra_trees import ExtraTrees
-from sessioncast.models.learners import FactorizationMachine, RandomForest, Ridge
+from sessioncast.models.factorization import FactorizationMachine
+from sessioncast.models.learners import RandomForest, Ridge
 from sessioncast.models.stacking import Stack
 from sessioncast.models.tuning import RealRange, Search, WholeRange
 
@@ -25,14 +26,14 @@ class ModelSizes:
     """The learners that jobs use. The defaults are the full sizes."""
 
     classifier: BoostedTrees = BoostedTrees(trees=10_000, classify=True)
-    regressor: BoostedTrees = BoostedTrees(trees=2_500)
+    regressor: BoostedTrees = BoostedTrees(trees=2_500, max_leaves=1_500)
     curve_length: int = 2_500
     fixed_booster: BoostedTrees = BoostedTrees()
     forest: RandomForest = RandomForest()
     extra_trees: ExtraTrees = ExtraTrees()
     factorization: FactorizationMachine = FactorizationMachine()
     ridge: Ridge = Ridge()
-    forecast_search: Search = Search(BoostedTrees(), tuning.BOOSTED_SPACE, trials=50)
+    forecast_search: Search = Search(BoostedTrees(max_leaves=1_500), tuning.BOOSTED_SPACE, trials=50)
     boosting_budget: int | None = None
     forest_budget: int | None = None
     trials_per_family: int = 25
@@ -50,20 +51,21 @@ class ModelSizes:
 
 FULL = ModelSizes()
 
-_SHALLOW = BoostedTrees(trees=12, learning_rate=0.3, max_depth=3, max_bins=32)
+_SHALLOW = BoostedTrees(trees=10, learning_rate=0.3, max_depth=3, max_leaves=1_500, max_bins=32)
+_SHALLOW_SPACE = {
+    "max_depth": WholeRange(2, 4),
+    "learning_rate": RealRange(0.05, 0.5, log_scale=True),
+    "min_leaf_rows": WholeRange(25, 50),
+}
 COMPACT = ModelSizes(
     classifier=replace(_SHALLOW, learning_rate=1.0, classify=True),
     regressor=_SHALLOW,
     curve_length=60,
     fixed_booster=_SHALLOW,
     forest=RandomForest(trees=12, max_depth=7, min_leaf_rows=20),
-    extra_trees=ExtraTrees(trees=12, max_depth=6, min_leaf_rows=5),
-    factorization=FactorizationMachine(passes=25),
-    forecast_search=Search(
-        _SHALLOW,
-        {"max_depth": WholeRange(2, 4), "learning_rate": RealRange(0.05, 0.5, True), "min_leaf_rows": WholeRange(25, 50)},
-        trials=6,
-    ),
+    extra_trees=ExtraTrees(trees=12, max_depth=6),
+    factorization=FactorizationMachine(passes=20),
+    forecast_search=Search(_SHALLOW, _SHALLOW_SPACE, trials=6),
     boosting_budget=3,
     forest_budget=8,
     trials_per_family=3,

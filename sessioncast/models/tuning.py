@@ -9,16 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from random import Random
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessioncast.models.learners import Learner
-from sessioncast.models.matrix import fits_at_once
+from sessioncast.models.learners import Learner, Model
 from sessioncast.operators.metrics import roc_auc, root_mean_squared_error
-from sessioncast.runtime import run_together, small_frame
+from sessioncast.runtime import small_frame
 from sessioncast.sources.folders import Journal
 
 
@@ -114,17 +112,16 @@ class Search:
     seed: int = 42
 
     def run(self, fitting: DataFrame, held_out: DataFrame, label: str) -> SearchResult:
-        def attempt(settings: dict[str, Any]) -> Trial:
-            learner = replace(self.learner, **settings)
-            if self.tree_budget is not None:
-                learner = replace(learner, trees=min(learner.trees, self.tree_budget))
-            scored = learner.fit(fitting, label).predict(held_out, "_prediction")
-            return Trial(settings, learner, self.metric.measure(scored, label, "_prediction"))
+        def assess(model: Model) -> float | None:
+            return self.metric.measure(model.predict(held_out, "_prediction"), label, "_prediction")
 
         random = Random(self.seed)
         drawn = [{name: values.draw(random) for name, values in self.space.items()} for _ in range(self.trials)]
-        attempts = [partial(attempt, settings) for settings in drawn]
-        return SearchResult(self, run_together(fitting.sparkSession, attempts, fits_at_once(fitting)))
+        variants = [replace(self.learner, **settings) for settings in drawn]
+        if self.tree_budget is not None:
+            variants = [replace(variant, trees=min(variant.trees, self.tree_budget)) for variant in variants]
+        scores = self.learner.try_variants(variants, fitting, label, assess)
+        return SearchResult(self, [Trial(*trial) for trial in zip(drawn, variants, scores, strict=True)])
 
 
 @dataclass(frozen=True)

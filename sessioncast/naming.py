@@ -1,4 +1,4 @@
-"""Safe column names for JSON keys and categories, which come from the data and can be any text."""
+"""Safe column names and constants for JSON keys and categories, which come from the data and can be any text."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Write any text as a SQL constant, in a form that no quoting or substitution setting can change."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def plain_name(text: str) -> str:
     """Replace each run of characters that would need quoting by one underscore."""
     return re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_") or "blank"

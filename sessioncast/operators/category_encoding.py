@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessioncast.functions.text import jaccard, ngrams
-from sessioncast.naming import distinct_names, plain_name
+from sessioncast.naming import distinct_names, plain_name, quote, text_literal
 from sessioncast.operators.joins import CATEGORY, FIELD, lookup_fields, stack_fields
 from sessioncast.operators.ordering import with_row_number
 from sessioncast.runtime import materialize
@@ -50,7 +50,7 @@ class OneHotEncoder:
         """Use every category, in code point order. Too many of them are an error, never a reason to drop some."""
         levels = stack_fields(df, _as_fields(columns)).dropna().distinct().take(max_indicators + 1)
         if len(levels) > max_indicators:
-            raise ValueError(f"{list(columns)} have over {max_indicators} categories; use a LabelEncoder for large ones")
+            raise ValueError(f"{list(columns)} have over {max_indicators} categories; use a LabelEncoder instead")
         return cls._of({name: sorted(row[CATEGORY] for row in levels if row[FIELD] == name) for name in columns}, df)
 
     @classmethod
@@ -66,9 +66,11 @@ class OneHotEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the columns by their indicators."""
-        texts = {column: F.col(column).cast("string") for column in self.columns}
-        values = [texts[each.column].eqNullSafe(each.category).cast("int").alias(each.name) for each in self.indicators]
-        return df.select("*", *values).drop(*self.columns)
+        values = [
+            f"int(string({quote(each.column)}) <=> {text_literal(each.category)}) AS {quote(each.name)}"
+            for each in self.indicators
+        ]
+        return df.selectExpr("*", *values).drop(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -100,12 +102,9 @@ class LabelEncoder:
         null_tokens, tallies = dict(null_tokens or {}), dict(tallies or {"rows": F.lit(True)})
         stacked = stack_fields(df.withColumns(tallies), _with_tokens(columns, null_tokens), list(tallies))
         entries = stacked.groupBy(FIELD, CATEGORY).agg(*[F.count_if(name).alias(name) for name in tallies])
-        numbered = with_row_number(entries, [FIELD, CATEGORY], "place")
-        first_places = numbered.groupBy(FIELD).agg(F.min("place")).collect()
-        first_place = F.create_map(*[F.lit(part) for row in first_places for part in row]).cast("map<string, bigint>")
         settings = {"columns": list(columns), "null_tokens": null_tokens}
-        code = (F.col("place") - first_place[F.col(FIELD)]).alias("code", metadata=settings)
-        dictionary = numbered.select(FIELD, CATEGORY, code, *tallies)
+        code = (F.col("place") - 1).alias("code", metadata=settings)
+        dictionary = with_row_number(entries, [CATEGORY], "place", by=[FIELD]).select(FIELD, CATEGORY, code, *tallies)
         return cls(columns, parquet_sink(dictionary, path) if path else materialize(dictionary), null_tokens)
 
     @classmethod

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.naming import quote
-from sessioncast.operators.profiling import column_summary, varies
+from sessioncast.operators.profiling import summarize_columns
 
 
 def select_features(df: DataFrame, exclude: Collection[str]) -> list[str]:
@@ -39,6 +39,5 @@ def drop_constant_columns(
 
     With ``null_is_value``, a column that holds one value in some rows and null in the rest stays.
     """
-    constant = column_summary(train.drop(*keep)).where(~varies(null_is_value))
-    names = [row.column_name for row in constant.select("column_name").collect()]
-    return [df.drop(*names) for df in (train, *others)]
+    constant = [column.name for column in summarize_columns(train.drop(*keep)) if not column.varies(null_is_value)]
+    return [df.drop(*constant) for df in (train, *others)]

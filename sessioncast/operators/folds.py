@@ -42,16 +42,18 @@ def balanced_group_folds(df: DataFrame, group: str, folds: int) -> DataFrame:
     A table of n rows has fewer than sqrt(2n) different group sizes, which bounds that plan.
     """
     groups = materialize(df.groupBy(group).count())
-    loads = [0] * folds
-    plan = []
-    for size, available in sorted(groups.groupBy(F.col("count").alias("size")).count().collect(), reverse=True):
+    sizes = groups.groupBy(F.col("count").alias("size")).count().collect()
+    loads, placed, plan = [0] * folds, 0, []
+    for size, available in sorted(sizes, reverse=True):
         shares = _fill_lightest(loads, size, available)
         loads = [load + size * share for load, share in zip(loads, shares, strict=True)]
-        plan.append((size, list(accumulate(shares))))
+        plan.append((size, [placed + so_far for so_far in accumulate(shares)]))
+        placed += available
 
     last_places = small_frame(df.sparkSession, plan, "count bigint, last_places array<bigint>")
-    placed = with_row_number(groups.withColumn("draw", F.xxhash64(group)), ["draw", group], "place", by=["count"])
-    planned = lookup(placed, last_places, ["count"], table_bytes=len(plan) * 8 * (folds + 5))
+    order = {"largest_first": -F.col("count"), "draw": F.xxhash64(group)}
+    numbered = with_row_number(groups.withColumns(order), [*order, group], "place")
+    planned = lookup(numbered, last_places, ["count"], table_bytes=len(plan) * 8 * (folds + 5))
     return planned.select(group, "count", F.expr("size(filter(last_places, last -> last < place))").alias(FOLD))
 
 

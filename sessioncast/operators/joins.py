@@ -1,4 +1,9 @@
-"""Left joins that keep the row count and hold up when one key has a large share of the rows."""
+"""Left joins that keep the row count and hold up when one key has a large share of the rows.
+
+A table is broadcast only if it has been measured and is within ``spark.sql.autoBroadcastJoinThreshold``.
+Spark's own estimate is of no use here: the tables are aggregates, which it takes to be as large as their
+input, so it would shuffle all rows before noticing that it need not.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from sessioncast.naming import quote
 from sessioncast.runtime import materialize
@@ -16,8 +21,11 @@ FIELD = "field"
 CATEGORY = "category"
 
 # Any key outside this many of the busiest holds less than a thousandth of the rows.
-_MAX_BUSY_KEYS = 1_000
+_BUSY_KEYS = 1_000
+# The sample only decides which way a key is joined, never what the result is.
 _BUSY_KEY_SAMPLE = 0.01
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -30,10 +38,10 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key. Null and unknown keys get nulls.
 
-    The table is measured first, unless its size is given. If it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``rows`` are not shuffled. Otherwise
-    the rows of the busiest keys are spread over all partitions. Those keys are found in a sample of
-    ``rows``; a stream cannot be sampled and needs ``key_counts``, the keys with a column ``count``.
+    The table is measured first, unless its size is given. If it is small it is broadcast and ``rows`` are
+    not shuffled. Otherwise the rows of the busiest keys are spread over all partitions. Those keys are found
+    in a sample of ``rows``. A stream cannot be sampled and needs ``key_counts``: the keys, and as the last
+    column how often each is expected.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -66,42 +74,40 @@ def stack_fields(df: DataFrame, fields: Mapping[str, Column], keep: Sequence[str
     return wide.unpivot(list(keep), list(map(quote, fields)), FIELD, CATEGORY)
 
 
-def lookup_fields(
-    rows: DataFrame,
-    table: DataFrame,
-    fields: Mapping[str, Column],
-    row_key: Sequence[str],
-    also_on: Sequence[str] = (),
-) -> DataFrame:
-    """Look up several categories in one stored table keyed by ``field``, ``category`` and ``also_on``.
+def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column], row_key: Sequence[str]) -> DataFrame:
+    """Look up several categories in one stored table that has a row per ``field`` and ``category``.
 
-    Each other column of the table is added as ``<field>_<column>``. Fields with a small share of the
-    table are broadcast. The large ones are looked up together on narrow rows, so that the wide rows
-    are shuffled once however many there are.
+    Each other column of the table is added as ``<field>_<column>``. One broadcast serves all small fields
+    and the busiest categories of the large ones. The rare categories of the large fields are looked up
+    together on narrow rows, so that ``rows`` are shuffled once at most, however many such fields there are.
     """
-    values = [name for name in table.columns if name not in (FIELD, CATEGORY, *also_on)]
-    sizes = dict(table.where(F.col(FIELD).isin(*fields)).groupBy(FIELD).agg(_bytes(table)).collect())
-    large = {name: fields[name] for name in sizes if not _can_broadcast(rows.sparkSession, sizes[name])}
-    together = large if len(large) > 1 else {}
-
-    result = rows
-    if together:
-        wanted = stack_fields(rows, together, [*row_key, *also_on]).where(F.col(CATEGORY).isNotNull())
-        found = _salted_join(wanted, table.where(F.col(FIELD).isin(*together)), [FIELD, CATEGORY, *also_on])
-        side_by_side = [
-            F.max(F.when(F.col(FIELD) == name, F.col(value))).alias(f"{name}_{value}")
-            for name in together
-            for value in values
-        ]
-        result = attach_columns(rows, found.groupBy(*row_key).agg(*side_by_side), row_key)
-    for name in sorted(fields.keys() - together.keys(), key=lambda name: (name not in large, name)):
-        renamed = [f"{quote(value)} AS {quote(f'{name}_{value}')}" for value in values]
-        entries = table.where(F.col(FIELD) == name).selectExpr(f"{CATEGORY} AS _category", *also_on, *renamed)
-        keyed = result.withColumn("_category", fields[name].cast("string"))
-        keys = ["_category", *also_on]
-        joined = _salted_join(keyed, entries, keys) if name in large else keyed.join(F.broadcast(entries), keys, "left")
-        result = joined.drop("_category")
-    return result.selectExpr(*map(quote, [*rows.columns, *(f"{name}_{value}" for name in fields for value in values)]))
+    values = [name for name in table.columns if name not in (FIELD, CATEGORY)]
+    added = {name: [f"{name}_{value}" for value in values] for name in fields}
+    sizes = dict(table.groupBy(FIELD).agg(_bytes(table)).collect())
+    small = {name: fields[name] for name in fields if _can_broadcast(rows.sparkSession, sizes.get(name, 0))}
+    large = {name: fields[name] for name in fields if name not in small}
+    is_small = F.col(FIELD).isin(*small)
+
+    if len(large) <= 1:
+        found = _broadcast_fields(rows, table.where(is_small), small, added)
+        for name, category in large.items():
+            entries = table.where(F.col(FIELD) == name).select(CATEGORY, *values).toDF("_category", *added[name])
+            found = _salted_join(found.withColumn("_category", category.cast("string")), entries, ["_category"])
+    else:
+        wanted = stack_fields(rows, large, row_key).where(F.isnotnull(CATEGORY))
+        is_busy = _among_busiest(_sample_counts(wanted, [FIELD, CATEGORY]), [FIELD, CATEGORY], _BUSY_KEYS)
+        rare = wanted.where(~is_busy).join(table.where(F.col(FIELD).isin(*large)).hint("merge"), [FIELD, CATEGORY])
+        side_by_side = {
+            column: F.max(F.when(F.col(FIELD) == name, F.col(value))).alias(f"_rare_{column}")
+            for name in large
+            for column, value in zip(added[name], values, strict=True)
+        }
+        found = attach_columns(
+            _broadcast_fields(rows, table.where(is_small | is_busy), fields, added),
+            rare.groupBy(*row_key).agg(*side_by_side.values()),
+            row_key,
+        ).withColumns({column: F.coalesce(quote(column), quote(f"_rare_{column}")) for column in side_by_side})
+    return found.selectExpr(*map(quote, [*rows.columns, *(column for name in fields for column in added[name])]))
 
 
 def measure(table: DataFrame) -> int:
@@ -110,9 +116,9 @@ def measure(table: DataFrame) -> int:
 
 
 def _bytes(table: DataFrame) -> Column:
-    of_varying_size = (StringType, ArrayType, MapType, StructType)
+    of_varying_size = (StringType, BinaryType, ArrayType, MapType, StructType)
     lengths = [
-        f"coalesce(octet_length(CAST({quote(field.name)} AS string)), 0)"
+        f"coalesce(octet_length(string({quote(field.name)})), 0)"
         for field in table.schema
         if isinstance(field.dataType, of_varying_size)
     ]
@@ -125,22 +131,41 @@ def _can_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def _broadcast_fields(
+    rows: DataFrame, table: DataFrame, fields: Mapping[str, Column], added: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Join once per field. With the field inside the key, all joins have the same side and Spark sends it once."""
+    key = F.concat(FIELD, F.lit(":"), CATEGORY)
+    shared = F.broadcast(table.select(key, *table.drop(FIELD, CATEGORY).columns))
+    for number, (name, category) in enumerate(fields.items()):
+        matches = F.concat(F.lit(f"{name}:"), category.cast("string")) == F.col(f"_key_{number}")
+        rows = rows.join(shared.toDF(f"_key_{number}", *added[name]), matches, "left")
+    return rows
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Shuffle join in which each busy key has a copy of its table row in every partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if key_counts is None:
-        key_counts = rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    # Hashing the keys as text gives equal keys one fingerprint even if the two sides differ in type.
-    fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    busiest = key_counts.orderBy(F.desc("count")).select(fingerprint).take(min(partitions, _MAX_BUSY_KEYS))
-    is_busy = fingerprint.isin([row[0] for row in busiest])
+    """Shuffle join that deals the rows of a busy key out to many salts, each with a copy of the table's row."""
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_counts = _sample_counts(rows, keys) if key_counts is None else key_counts
+    is_busy = _among_busiest(key_counts, keys, min(salts, _BUSY_KEYS))
     has_null = F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
 
     # The salt comes from the row's content, so a retried task sends each row where it went before.
     identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
-    salt = F.when(is_busy | has_null, F.pmod(F.hash(*identity), partitions)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, partitions - 1).otherwise(0)))
+    salt = F.when(is_busy | has_null, F.pmod(F.hash(*identity), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     salted_table = table.withColumn(_SALT, every_salt).hint("merge")
     return rows.withColumn(_SALT, salt).join(salted_table, [*keys, _SALT], "left").drop(_SALT)
+
+
+def _sample_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
+def _among_busiest(key_counts: DataFrame, keys: Sequence[str], count: int) -> Column:
+    # Hashing the keys as text gives equal keys one fingerprint even if the two sides differ in type.
+    fingerprint = f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
+    busiest = key_counts.orderBy(F.desc(key_counts.columns[-1])).selectExpr(fingerprint).take(count)
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in busiest)})" if busiest else "false")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sessioncast.operators.joins import lookup
 from sessioncast.runtime import materialize
 
 _SLICE = "_slice"
@@ -29,21 +30,21 @@ def limit_rows(df: DataFrame, count: int, order_by: Sequence[str] = ()) -> DataF
 
 def with_row_number(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1. The ``order`` columns must tell a group's rows apart."""
-    if by:
-        counted = with_running_totals(df.withColumn("_rows", F.lit(1)), order, ["_rows"], by)
-        return counted.withColumnRenamed("_rows_so_far", name).drop("_rows", "_rows_total")
-
     # Within a partition these ids are consecutive, which saves the shuffle that a window would need.
-    in_order = _sliced(df, order, by).sortWithinPartitions(*order)
+    in_order = _sliced(df, order, by).sortWithinPartitions(*by, *order)
     sliced = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
-    one_row_per_slice = (
+    shifts = (
         sliced.groupBy(_SLICE, _GROUP)
         .agg(F.count("*").alias("rows"), F.min(name).alias("first_id"))
         .withColumn("earlier", F.sum("rows").over(_earlier_slices()))
-        .selectExpr(_SLICE, "coalesce(earlier, 0) + 1 - first_id AS _shift")
+        .selectExpr(_SLICE, _GROUP, "coalesce(earlier, 0) + 1 - first_id AS _shift")
     )
-    shifted = sliced.join(F.broadcast(one_row_per_slice), _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
-    return shifted.drop(_SLICE, _GROUP, "_shift")
+    if by:
+        shifted = lookup(sliced, shifts, [_SLICE, _GROUP])
+    else:
+        one_row_per_slice = F.broadcast(shifts.drop(_GROUP))
+        shifted = sliced.join(one_row_per_slice, _SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, _GROUP, "_shift")
 
 
 def with_running_totals(

@@ -1,109 +1,141 @@
-"""Column profiles. Each takes one pass, and treats every leaf of the named JSON cells as a column."""
+"""Column profiles, for plain columns and for the leaves of JSON cells alike."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.sources.json_cells import summarize_leaves
+from sessioncast.naming import quote
+from sessioncast.runtime import run_together, small_frame
+from sessioncast.sources.json_cells import JsonField, without_broken_rows
+from sessioncast.sources.json_leaves import distinct_objects, json_type, row_objects, summarize_leaves
+
+# Each field becomes a column, and a table cannot have any number of those.
+MAX_FIELDS = 10_000
 
 # Sketches with 2**14 registers take 8 KB and have a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-_JSON_TYPE = """
-    CASE WHEN json_type IN ('STRING', 'BOOLEAN') THEN lcase(json_type)
-         WHEN json_type LIKE 'ARRAY%' THEN 'array'
-         WHEN json_type != 'VOID' THEN 'number' END
-"""
-
 
-def column_summary(df: DataFrame, cells: Sequence[str] = (), skip_broken_rows: bool = False) -> DataFrame:
-    """Summarize each column without shuffling its values.
+@dataclass(frozen=True)
+class ColumnSummary:
+    """What it takes to decide whether a column is worth keeping.
 
-    ``present_rows`` have the column and ``filled_rows`` have a value in it. ``json_type`` is the type
-    of those values, ``mixed`` or ``null``. ``lowest`` and ``highest`` compare as text; they are equal
-    exactly if the column has one value. ``path`` leads to a JSON leaf and is null for a plain column.
+    ``present_rows`` have the column, if only as a JSON null, and ``filled_rows`` have a value in it.
+    ``lowest`` and ``highest`` are equal exactly if it has one value. ``field`` is set for a JSON leaf.
     """
 
-    def summarize(values: DataFrame) -> DataFrame:
-        return values.groupBy("column_name", "path").agg(
-            F.collect_set(F.expr(_JSON_TYPE)).alias("types"),
-            F.count("*").alias("present_rows"),
-            F.count("text").alias("filled_rows"),
+    name: str
+    value_type: str
+    present_rows: int
+    filled_rows: int
+    null_rows: int
+    lowest: str | None
+    highest: str | None
+    field: JsonField | None = None
+
+    def varies(self, null_is_value: bool = False) -> bool:
+        """Whether the column has two or more distinct values."""
+        return self.lowest != self.highest or (null_is_value and self.filled_rows > 0 and self.null_rows > 0)
+
+
+def summarize_columns(df: DataFrame) -> list[ColumnSummary]:
+    """Summarize every column of a flat table in one pass that shuffles none of its values."""
+    figures = [f"struct(count({c}), string(min({c})), string(max({c})))" for c in map(quote, df.columns)]
+    rows, *columns = df.selectExpr("count(*)", *figures).first()
+    return [
+        ColumnSummary(name, value_type, rows, filled, rows - filled, lowest, highest)
+        for (name, value_type), (filled, lowest, highest) in zip(df.dtypes, columns, strict=True)
+    ]
+
+
+def summarize_cells(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
+    """Find and summarize every leaf of the JSON cells, in order of name. A broken cell has no leaves."""
+
+    def summarize(leaves: DataFrame) -> DataFrame:
+        return leaves.groupBy("column_name", "path").agg(
+            F.collect_set("value_type").alias("value_types"),
+            F.sum("rows").alias("present"),
+            F.expr("sum(if(text IS NULL, 0, rows)) AS filled"),
             F.min("text").alias("lowest"),
             F.max("text").alias("highest"),
         )
 
-    return _with_null_rows(summarize_leaves(df, cells, summarize, skip_broken_rows)).selectExpr(
-        "column_name",
-        "if(path[0] IS NOT NULL, array_compact(path), NULL) AS path",
-        "CASE size(types) WHEN 0 THEN 'null' WHEN 1 THEN types[0] ELSE 'mixed' END AS json_type",
-        "present_rows",
-        "filled_rows",
-        "null_rows",
-        "lowest",
-        "highest",
-    )
+    # Every row gets one more cell, whose only leaf thus counts the rows without a further pass.
+    marked = df.withColumn("_every", F.lit('{"row": 1}'))
+    found = summarize_leaves(distinct_objects(marked, [*cells, "_every"]), summarize).take(MAX_FIELDS + 2)
+    if len(found) > MAX_FIELDS + 1:
+        raise ValueError(f"The cells hold over {MAX_FIELDS} fields, so their keys are data rather than columns")
+    rows = sum(leaf.present for leaf in found if leaf.path[0] == "_every")
+
+    summaries = []
+    for name, path, value_types, present, filled, lowest, highest in found:
+        if path[0] in cells:
+            value_type = json_type(value_types)
+            field = JsonField(tuple(key for key in path if key is not None), is_flag=value_type == "boolean")
+            summaries.append(ColumnSummary(name, value_type, present, filled, rows - filled, lowest, highest, field))
+    return sorted(summaries, key=lambda summary: summary.field.path)
 
 
-def varies(null_is_value: bool = False) -> Column:
-    """Whether a row of ``column_summary`` describes a column with two or more distinct values."""
-    several_values = ~F.col("lowest").eqNullSafe(F.col("highest"))
-    return several_values | F.expr("filled_rows > 0 AND null_rows > 0") if null_is_value else several_values
+def summarize_table(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
+    """Summarize the plain columns and the JSON leaves of the rows without a broken cell."""
+    whole = without_broken_rows(df, cells)
+    passes = [partial(summarize_columns, whole.drop(*cells)), partial(summarize_cells, whole, cells)]
+    plain, leaves = run_together(df.sparkSession, passes)
+    return plain + leaves
 
 
-def constant_column_report(summary: DataFrame, placeholder: str) -> DataFrame:
-    """The columns of a ``column_summary`` that have one value, unless it is the placeholder in every row.
+def constant_column_report(spark: SparkSession, summaries: Iterable[ColumnSummary], placeholder: str) -> DataFrame:
+    """The columns that have one value, unless it is the placeholder in every row.
 
     Those with nulls as well are often flags that mean "set or missing", and worth keeping.
     """
-    always_withheld = (F.col("lowest") == placeholder) & (F.col("null_rows") == 0)
-    return summary.where(F.expr("lowest = highest") & ~always_withheld).selectExpr(
-        "column_name", "json_type", "lowest AS only_value", "filled_rows AS value_rows", "null_rows"
-    )
+    constant = [
+        (column.name, column.value_type, column.lowest, column.filled_rows, column.null_rows)
+        for column in summaries
+        if column.filled_rows and not column.varies() and (column.lowest != placeholder or column.null_rows)
+    ]
+    schema = "column_name string, value_type string, only_value string, value_rows bigint, null_rows bigint"
+    return small_frame(spark, constant, schema)
 
 
 def cardinality_profile(df: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """Exact null and distinct counts of each column, over the rows without a broken cell."""
+    """Exact null and distinct counts of each column and JSON leaf, over the rows without a broken cell."""
 
-    def summarize(values: DataFrame) -> DataFrame:
-        per_value = values.groupBy("column_name", "text").count()
+    def summarize(leaves: DataFrame) -> DataFrame:
+        per_value = leaves.groupBy("column_name", "text").count()
         return per_value.groupBy("column_name").agg(
             F.sum("count").alias("present_rows"),
-            F.sum(F.expr("if(text IS NULL, 0, count)")).alias("filled_rows"),
+            F.expr("sum(if(text IS NULL, 0, count)) AS filled_rows"),
             F.count("text").alias("distinct_values"),
         )
 
-    return _with_null_rows(summarize_leaves(df, cells, summarize, skip_broken_rows=True)).selectExpr(
+    summary = summarize_leaves(row_objects(df.withColumn("_every_row", F.lit(1)), cells), summarize)
+    rows = summary.agg(F.max("present_rows")).first()[0] or 0
+    return summary.where("column_name != '_every_row'").selectExpr(
         "column_name",
-        "filled_rows + null_rows AS total_rows",
-        "null_rows",
+        f"{rows}L AS total_rows",
+        f"{rows}L - filled_rows AS null_rows",
         "distinct_values",
-        "distinct_values + if(null_rows > 0, 1, 0) AS distinct_with_null",
+        f"distinct_values + if(filled_rows < {rows}L, 1, 0) AS distinct_with_null",
     )
 
 
 def approx_cardinality_profile(df: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
-    """Estimated distinct counts, from sketches instead of a shuffle. Counts of 0 and 1 are exact."""
+    """Estimated distinct counts, from sketches instead of a shuffle of the values. Counts of 0 and 1 are exact."""
 
-    def summarize(values: DataFrame) -> DataFrame:
+    def summarize(leaves: DataFrame) -> DataFrame:
         # The sketch would skip empty text, so it is given hashes.
         hashed = F.expr("if(text IS NULL, NULL, xxhash64(text))")
-        return values.groupBy("column_name").agg(
+        return leaves.groupBy("column_name").agg(
             F.count("text").alias("filled_rows"),
-            F.min("text").alias("lowest"),
-            F.max("text").alias("highest"),
+            F.expr("min(text) < max(text) AS varies"),
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)).alias("estimate"),
         )
 
-    distinct = F.when(varies(), F.expr("greatest(estimate, 2)")).otherwise(1)
-    summary = summarize_leaves(df, cells, summarize, skip_broken_rows=True)
-    return summary.select("column_name", "filled_rows", F.least(distinct, "filled_rows").alias("approx_distinct"))
-
-
-def _with_null_rows(summary: DataFrame) -> DataFrame:
-    """A plain column is present in every row, so the highest presence is the number of rows profiled."""
-    total_rows = summary.agg(F.max("present_rows")).first()[0] or 0
-    return summary.withColumn("null_rows", total_rows - F.col("filled_rows"))
+    distinct = "least(if(varies, greatest(estimate, 2), 1), filled_rows) AS approx_distinct"
+    return summarize_leaves(row_objects(df, cells), summarize).selectExpr("column_name", "filled_rows", distinct)

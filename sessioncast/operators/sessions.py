@@ -2,71 +2,95 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessioncast import presets
 from sessioncast.functions.dates import parse_compact_date
-from sessioncast.functions.numeric import parse_count
+from sessioncast.functions.numeric import is_count, parse_count
+from sessioncast.naming import quote
 from sessioncast.operators.cleaning import cast_columns, fill_defaults
-from sessioncast.sources.json_cells import BROKEN_CELLS, JsonField, with_json_fields
+from sessioncast.operators.flattening import name_fields
+from sessioncast.presets import CELLS, COUNT_FIELDS, DEFAULTS, FIELDS, REQUIRED_VALUES
+from sessioncast.sources.json_cells import IS_BROKEN, JsonField, with_json_fields
 
 PROBLEMS = "problems"
 
 
 def with_session_fields(raw: DataFrame, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add JSON fields, with the counts as numbers. Every row stays: whatever cannot be read becomes null."""
-    counts = {name: parse_count(F.col(name)) for name in fields if name in presets.COUNT_FIELDS}
+    counts = {name: parse_count(F.col(name)) for name in fields if name in COUNT_FIELDS}
     return with_json_fields(raw, fields).withColumns(counts)
 
 
-def check_sessions(raw: DataFrame, fields: Mapping[str, JsonField] | None = None) -> DataFrame:
-    """Add ``problems``, an array that is empty for a valid session, and the ``fields`` as they are written.
+def further_fields(found: Iterable[JsonField], taken: Collection[str]) -> dict[str, JsonField]:
+    """Name those of the fields that are not among the standard ones."""
+    standard = {field.path for field in FIELDS.values()}
+    return name_fields([field for field in found if field.path not in standard], [*taken, *FIELDS])
 
-    Each problem has a ``column_name``, the ``raw_value`` and one of these as ``problem``:
+
+class _Check(NamedTuple):
+    column: str
+    problem: str
+    fails: Column
+
+
+@dataclass(frozen=True)
+class CheckedSessions:
+    """Raw sessions, sorted into valid and rejected ones. A session is rejected for any of these problems:
 
     * ``missing``: a cell or a required value is null;
     * ``bad_json``: a cell is not one valid JSON object (its fields are then not checked);
     * ``bad_number``: a count is not 1 to 18 digits;
     * ``bad_date``: the visit date is not in the calendar.
     """
-    counts = {name: presets.FIELDS[name] for name in presets.COUNT_FIELDS}
-    parsed = with_json_fields(raw, {**(fields or {}), **counts}, check=presets.CELLS)
-
-    found = [_problem("visit_date", "bad_date", parse_compact_date(F.col("visit_date")).isNull())]
-    found += [_problem(name, "missing", F.isnull(name)) for name in (*presets.REQUIRED_VALUES, *presets.CELLS)]
-    found += [_problem(cell, "bad_json", F.isnotnull(cell) & _is_broken(cell)) for cell in presets.CELLS]
-    found += [_problem(name, "bad_number", F.isnotnull(name) & parse_count(F.col(name)).isNull()) for name in counts]
-    return parsed.withColumn(PROBLEMS, F.array_compact(F.array(*found))).drop(BROKEN_CELLS)
-
-
-def valid_sessions(checked: DataFrame) -> DataFrame:
-    """The valid rows of ``check_sessions``: flat, typed and with defaults for the absent fields."""
-    valid = checked.where(~has_problems()).drop(PROBLEMS, *presets.CELLS)
-    return fill_defaults(cast_columns(valid, dict.fromkeys(presets.COUNT_FIELDS, "long")), presets.DEFAULTS)
-
-
-def rejected_sessions(checked: DataFrame) -> DataFrame:
-    """The invalid rows of ``check_sessions`` as they arrived, with their ``problems``."""
-    return checked.where(has_problems()).drop(*presets.FIELDS)
-
-
-def has_problems() -> Column:
-    return F.array_size(PROBLEMS) > 0
-
-
-def _is_broken(cell: str) -> Column:
-    return F.array_contains(BROKEN_CELLS, cell)
-
 
-def _problem(column: str, problem: str, applies: Column) -> Column:
-    field = presets.FIELDS.get(column)
-    if field is not None:
-        applies &= ~_is_broken(field.cell)
-    details = F.expr(
-        f"struct('{field.dotted_path if field else column}' AS column_name,"
-        f" '{problem}' AS problem, CAST({column} AS string) AS raw_value)"
-    )
-    return F.when(applies, details)
+    raw_columns: Sequence[str]
+    parsed: DataFrame
+    checks: Sequence[_Check]
+
+    @classmethod
+    def of(cls, raw: DataFrame, fields: Mapping[str, JsonField] | None = None) -> CheckedSessions:
+        """Check the sessions, and read the ``fields`` for ``cleaned`` in the same parse."""
+        counts = {name: FIELDS[name] for name in COUNT_FIELDS}
+        parsed = with_json_fields(raw, {**(fields or {}), **counts}, check=CELLS)
+        checks = _checks()
+        is_valid = ~reduce(or_, [check.fails for check in checks])
+        return cls(raw.columns, parsed.withColumn("_is_valid", is_valid), checks)
+
+    def accepted(self) -> DataFrame:
+        """The valid sessions as they arrived."""
+        return self.parsed.where("_is_valid").selectExpr(*map(quote, self.raw_columns))
+
+    def cleaned(self) -> DataFrame:
+        """The valid sessions: flat, typed and with defaults for the absent fields."""
+        valid = self.parsed.where("_is_valid").drop("_is_valid", IS_BROKEN, *CELLS)
+        return fill_defaults(cast_columns(valid, dict.fromkeys(COUNT_FIELDS, "long")), DEFAULTS)
+
+    def rejected(self) -> DataFrame:
+        """The other sessions as they arrived, with ``problems``: each a column name, a problem and the raw value."""
+        problems = F.array_compact(F.array(*map(_describe, self.checks))).alias(PROBLEMS)
+        return self.parsed.where("NOT _is_valid").select(*map(quote, self.raw_columns), problems)
+
+
+def _checks() -> list[_Check]:
+    checks = [_Check("visit_date", "bad_date", parse_compact_date(F.col("visit_date")).isNull())]
+    for cell in CELLS:
+        checks.append(_Check(cell, "missing", F.expr(f"{cell} IS NULL")))
+        checks.append(_Check(cell, "bad_json", F.expr(f"{cell} IS NOT NULL AND {IS_BROKEN}.{cell}")))
+    for name in REQUIRED_VALUES:
+        is_readable = f"NOT {IS_BROKEN}.{FIELDS[name].cell}" if name in FIELDS else "true"
+        checks.append(_Check(name, "missing", F.expr(f"{name} IS NULL AND {is_readable}")))
+    checks += [_Check(name, "bad_number", is_count(F.col(name)).eqNullSafe(False)) for name in COUNT_FIELDS]
+    return checks
+
+
+def _describe(check: _Check) -> Column:
+    name = FIELDS[check.column].dotted_path if check.column in FIELDS else check.column
+    details = f"struct('{name}' AS column_name, '{check.problem}' AS problem, string({check.column}) AS raw_value)"
+    return F.when(check.fails, F.expr(details))

@@ -13,7 +13,7 @@ from sessioncast.operators.splits import DEV, TEST, TRAIN, VALID, in_split, sepa
 from sessioncast.operators.target_encoding import FoldTargetEncoder, KeySets, oof_mean_encode
 from sessioncast.plans.features import static_features
 from sessioncast.plans.inputs import TARGET, read_table, train_columns
-from sessioncast.plans.stages import STATIC_FEATURES, TARGET_FEATURES, read_stage, write_stage
+from sessioncast.plans.stages import STAGE_COMPRESSION, STATIC_FEATURES, TARGET_FEATURES, read_stage, write_stage
 from sessioncast.presets import FOLD_SEED, FOLDS, REVENUE, ROW_KEY, VISITOR
 from sessioncast.runtime import materialize, output_folder
 from sessioncast.sources.parquet import write_tables
@@ -64,14 +64,16 @@ def add_target_features(spark: SparkSession, folder: str, key_sets: KeySets = pr
     """
     is_train = in_split(TRAIN)
     features = read_stage(spark, folder, STATIC_FEATURES)
-    train, test = separate_splits(features.withColumn(FOLD, F.when(is_train, hash_fold("row_id", FOLDS, FOLD_SEED))), [REVENUE])
+    folded = features.withColumn(FOLD, F.when(is_train, hash_fold("row_id", FOLDS, FOLD_SEED)))
+    train = folded.where(is_train)
     encoder = FoldTargetEncoder.fit(train.withColumn(TARGET, F.log1p(REVENUE)), key_sets, TARGET, FOLDS)
-    stored = write_stage(folder, TARGET_FEATURES, *(encoder.transform(split, ["row_id"]) for split in (train, test)))
+    stored = write_stage(folder, TARGET_FEATURES, *separate_splits(encoder.transform(folded, ROW_KEY), [REVENUE]))
 
     last_date = parse_compact_date(F.lit(train.agg(F.max("visit_date")).first()[0]))
     is_recent = F.datediff(last_date, parse_compact_date(F.col("visit_date"))) < presets.VALIDATION_DAYS
     stored_train, _ = separate_splits(stored)
-    write_tables(f"{folder}/{TARGET_FEATURES}", {DEV: stored_train.where(~is_recent), VALID: stored_train.where(is_recent)})
+    periods = {DEV: stored_train.where(~is_recent), VALID: stored_train.where(is_recent)}
+    write_tables(f"{folder}/{TARGET_FEATURES}", periods, STAGE_COMPRESSION)
 
     subset = F.when(~is_train, TEST).when(is_recent, VALID).otherwise(DEV)
     return stored.select(*ROW_KEY, subset.alias("subset"), FOLD, *encoder.columns)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessioncast.functions.dates import compact_date
 from sessioncast.functions.numeric import revenue_targets
 from sessioncast.operators.sessions import with_session_fields
 from sessioncast.operators.splits import TEST, TRAIN, union_splits
@@ -60,4 +61,4 @@ def both_splits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def is_fitting_period() -> Column:
     """Whether a session is early enough to fit on. Dates compare as numbers, so an impossible one has a side too."""
-    return F.col("visit_date") <= int(f"{LAST_FITTING_DATE:%Y%m%d}")
+    return F.col("visit_date") <= compact_date(LAST_FITTING_DATE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast import presets
-from sessioncast.functions.dates import parse_compact_date
+from sessioncast.functions.dates import compact_date, parse_compact_date
 from sessioncast.operators.ordering import limit_rows, sort_by_date
 from sessioncast.operators.splits import DEV, VALID, date_holdout_split, holdout_subset
 from sessioncast.plans.inputs import TARGETS, read_table, train_columns
@@ -48,7 +48,8 @@ def split_at_date(
     """
     train = read_table(spark, data_dir, "train_sessions")
     day = parse_compact_date(F.col("visit_date"))
-    dev, valid = date_holdout_split(train, day, cutoff)
+    # Comparing the stored number rather than the parsed date lets each scan skip the other side's files.
+    dev, valid = date_holdout_split(train.where(day.isNotNull()), F.col("visit_date"), compact_date(cutoff))
     write_tables(f"{output_folder(spark, output_dir)}/holdout", {DEV: dev, VALID: valid})
     return train.select("row_id", VISITOR, day.alias("session_date"), holdout_subset(day, cutoff).alias("subset"))
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.operators import profiling
-from sessioncast.operators.flattening import found_fields, json_flatten, name_fields
-from sessioncast.operators.profiling import column_summary, varies
-from sessioncast.operators.splits import TEST, TRAIN, schema_diff, union_splits
+from sessioncast.operators.flattening import json_flatten, name_fields
+from sessioncast.operators.profiling import summarize_cells, summarize_table
+from sessioncast.operators.splits import TEST, TRAIN, schema_diff
 from sessioncast.plans.inputs import raw_sessions
 from sessioncast.presets import CELLS, FIELDS, PLACEHOLDER, PLAIN_COLUMNS, REVENUE, VISITOR
-from sessioncast.runtime import output_folder, run_together
+from sessioncast.runtime import output_folder, run_together, small_frame
+from sessioncast.sources.json_cells import without_broken_rows
 from sessioncast.sources.parquet import parquet_sink, write_tables
 
 # A category with fewer values than this is worth an indicator for each.
@@ -26,76 +27,89 @@ def flatten_json_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store each split with one column per JSON leaf found in it, and list those leaves with type and counts."""
     folder = output_folder(spark, output_dir)
 
-    def flatten(split: str) -> DataFrame:
+    def flatten(split: str) -> list[tuple]:
         raw = raw_sessions(spark, data_dir, split)
-        summary = column_summary(raw.select(*CELLS), CELLS)
-        parquet_sink(json_flatten(raw, CELLS, name_fields(found_fields(summary), raw.columns)), f"{folder}/flat/{split}")
-        return summary.selectExpr("column_name AS field", "json_type", "present_rows", "filled_rows")
+        leaves = summarize_cells(raw, CELLS)
+        flat = json_flatten(raw, CELLS, name_fields([leaf.field for leaf in leaves], raw.columns))
+        parquet_sink(flat, f"{folder}/flat/{split}")
+        return [(split, leaf.name, leaf.value_type, leaf.present_rows, leaf.filled_rows) for leaf in leaves]
 
-    return union_splits(*run_together(spark, [partial(flatten, TRAIN), partial(flatten, TEST)]))
+    in_train, in_test = run_together(spark, [partial(flatten, TRAIN), partial(flatten, TEST)])
+    schema = "split string, field string, json_type string, present_rows bigint, filled_rows bigint"
+    return small_frame(spark, in_train + in_test, schema)
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct and null counts of every train column, over the sessions without a broken cell."""
-    return profiling.cardinality_profile(_profiled(spark, data_dir, TRAIN), CELLS)
+    return profiling.cardinality_profile(_profiled(raw_sessions(spark, data_dir, TRAIN)), CELLS)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap distinct counts of every train column, with ``advice`` on how to encode or whether to drop it."""
+    profile = profiling.approx_cardinality_profile(_profiled(raw_sessions(spark, data_dir, TRAIN)), CELLS)
     distinct = F.col("approx_distinct")
     advice = F.when(distinct < 2, "drop").when(distinct < ONE_HOT_LIMIT, "one_hot").otherwise("label")
-    return profiling.approx_cardinality_profile(_profiled(spark, data_dir, TRAIN), CELLS).withColumn("advice", advice)
+    return profile.withColumn("advice", advice)
 
 
 def constant_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train columns with a single value, to tell flags that mean "set or missing" from useless columns."""
-    return profiling.constant_column_report(_summary(spark, data_dir, TRAIN), PLACEHOLDER).drop("json_type")
+    columns = summarize_table(_profiled(raw_sessions(spark, data_dir, TRAIN)), CELLS)
+    return profiling.constant_column_report(spark, columns, PLACEHOLDER).drop("value_type")
 
 
 def prune_constant_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, null_is_value: bool = False
 ) -> DataFrame:
-    """Store flat train and test without the columns that are constant in train.
+    """Store flat train and test under ``pruned``, without the columns that are constant in train.
 
     ``null_is_value`` keeps a column that has one value in some rows and none in the others. The result
     shows the decision under both rules. The visitor id and the revenue are always kept.
     """
-    train, test = run_together(spark, [partial(_summary, spark, data_dir, split) for split in (TRAIN, TEST)])
-    found = {TRAIN: found_fields(train), TEST: found_fields(test)}
-    column_name = F.col("column_name")
-    protected = column_name.isin(VISITOR, _TARGET_COLUMN)
-    dropped = {row.column_name for row in train.where(~protected & ~varies(null_is_value)).select(column_name).collect()}
-
-    names = name_fields(dict.fromkeys([*found[TRAIN], *found[TEST]]), ["row_id", *PLAIN_COLUMNS])
+    raw = {split: raw_sessions(spark, data_dir, split) for split in (TRAIN, TEST)}
+    passes = [
+        partial(summarize_table, _profiled(raw[TRAIN]), CELLS),
+        partial(summarize_cells, without_broken_rows(raw[TEST], CELLS), CELLS),
+    ]
+    in_train, in_test = run_together(spark, passes)
+    kept = {
+        rule: {column.name for column in in_train if column.varies(rule)} | {VISITOR, _TARGET_COLUMN}
+        for rule in (False, True)
+    }
+    dropped = {column.name for column in in_train} - kept[null_is_value]
+
+    # Both tables get the same name for a field, and the type that it has in train.
+    remaining = {c.field.path: c.field for c in (*in_test, *in_train) if c.field and c.name not in dropped}
+    fields = name_fields([remaining[path] for path in sorted(remaining)], raw[TRAIN].columns)
     pruned = {}
-    for split, fields in found.items():
-        kept = {name: field for name, field in names.items() if field in fields and field.dotted_path not in dropped}
-        pruned[split] = json_flatten(raw_sessions(spark, data_dir, split).drop(*dropped), CELLS, kept)
+    for split, columns in ((TRAIN, in_train), (TEST, in_test)):
+        found = {column.name for column in columns}
+        own_fields = {name: field for name, field in fields.items() if field.dotted_path in found}
+        pruned[split] = json_flatten(raw[split].drop(*dropped), CELLS, own_fields)
     write_tables(f"{output_folder(spark, output_dir)}/pruned", pruned)
 
-    return train.select(
-        column_name,
-        (protected | varies()).alias("keep_ignoring_null"),
-        (protected | varies(null_is_value=True)).alias("keep_counting_null"),
-        column_name.isin(*PLAIN_COLUMNS, *[field.dotted_path for field in found[TEST]]).alias("in_test"),
-    )
+    test_names = {*PLAIN_COLUMNS, *(leaf.name for leaf in in_test)}
+    decisions = [(c.name, c.name in kept[False], c.name in kept[True], c.name in test_names) for c in in_train]
+    schema = "column_name string, keep_ignoring_null boolean, keep_counting_null boolean, in_test boolean"
+    return small_frame(spark, decisions, schema)
 
 
 def align_test_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store flat test with the columns that it shares with train, in train's order.
+    """Store flat test as ``aligned/test`` with the columns that it shares with train, in train's order.
 
     The result has the ``action`` for every column of either table. A column that only train has is
     reported as ``missing_in_test`` rather than invented.
     """
     raw_train, raw_test = (raw_sessions(spark, data_dir, split) for split in (TRAIN, TEST))
-    summaries = run_together(spark, [partial(column_summary, raw.select(*CELLS), CELLS) for raw in (raw_train, raw_test)])
-    in_train, in_test = map(found_fields, summaries)
-    train_names = [*raw_train.drop(*CELLS).columns, *(field.dotted_path for field in in_train)]
-    test_names = [*raw_test.drop(*CELLS).columns, *(field.dotted_path for field in in_test)]
+    in_train, in_test = run_together(spark, [partial(summarize_cells, raw, CELLS) for raw in (raw_train, raw_test)])
+    train_names = [*raw_train.drop(*CELLS).columns, *(leaf.name for leaf in in_train)]
+    test_names = [*raw_test.drop(*CELLS).columns, *(leaf.name for leaf in in_test)]
 
     shared = set(train_names) & set(test_names) - {_TARGET_COLUMN}
-    fields = {name: field for name, field in name_fields(in_train, raw_train.columns).items() if field.dotted_path in shared}
-    aligned = json_flatten(raw_test, CELLS, fields).select(*[name for name in raw_train.columns if name in shared], *fields)
+    plain = [name for name in raw_train.columns if name in shared]
+    fields = name_fields([leaf.field for leaf in in_train], raw_train.columns)
+    fields = {name: field for name, field in fields.items() if field.dotted_path in shared}
+    aligned = json_flatten(raw_test.select(*plain, *CELLS), CELLS, fields)
     parquet_sink(aligned, f"{output_folder(spark, output_dir)}/aligned/{TEST}")
 
     action = (
@@ -107,9 +121,5 @@ def align_test_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     return schema_diff(spark, train_names, test_names).withColumn("action", action)
 
 
-def _profiled(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return raw_sessions(spark, data_dir, split).select(*PLAIN_COLUMNS, *CELLS)
-
-
-def _summary(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return column_summary(_profiled(spark, data_dir, split), CELLS, skip_broken_rows=True)
+def _profiled(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*PLAIN_COLUMNS, *CELLS)

@@ -9,10 +9,10 @@ _PROFILE = f"""
     SELECT split, is_whole, column_name, text FROM leaves
     UNION ALL {stacked({name: name for name in _PLAIN}, "split, is_whole", "sessions")}
 ), profile AS (
-    SELECT column_name, (SELECT count(*) FROM train WHERE is_whole) AS total_rows,
-           total_rows - count(text) AS null_rows, count(DISTINCT text) AS distinct_values,
+    SELECT column_name, total_rows, total_rows - count(text) AS null_rows, count(DISTINCT text) AS distinct_values,
            distinct_values + (null_rows > 0)::BIGINT AS distinct_with_null, min(text) AS any_text
-    FROM cells WHERE split = 'train' AND is_whole GROUP BY column_name
+    FROM (SELECT *, (SELECT count(*) FROM train WHERE is_whole) AS total_rows FROM cells)
+    WHERE split = 'train' AND is_whole GROUP BY column_name, total_rows
 )"""
 
 FLATTEN_JSON_CELLS_SQL = f"""

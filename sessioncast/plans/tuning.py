@@ -31,7 +31,7 @@ _NO_MIN_SPLIT_ROWS = "int(NULL) AS min_split_rows"
 def revenue_searches(sizes: ModelSizes) -> dict[str, Search]:
     """The search for each family of revenue learner."""
     return {
-        "boosted_regressor": Search(sizes.fixed_booster, tuning.BOOSTED_SPACE, 50, tree_budget=sizes.boosting_budget),
+        "boosted_regressor": Search(sizes.regressor, tuning.BOOSTED_SPACE, 50, tree_budget=sizes.boosting_budget),
         "random_forest": Search(sizes.forest, tuning.FOREST_SPACE, tree_budget=sizes.forest_budget),
         "extra_trees": Search(sizes.extra_trees, tuning.EXTRA_TREES_SPACE, tree_budget=sizes.forest_budget),
         "factorization_machine": Search(sizes.factorization, tuning.FACTORIZATION_SPACE),

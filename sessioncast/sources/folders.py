@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system Spark is set up for (HDFS, object stores, local disk)."""
+"""Folders and small records on whatever file system Spark is set up for (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]

@@ -1,32 +1,30 @@
-"""Columns that hold one JSON object per row ("cells"): reading known fields and finding unknown ones.
+"""Reading known fields from columns that hold one JSON object per row ("cells").
 
-A cell is *broken* if it is null or anything but exactly one valid JSON object. A *leaf* is any value
-in a cell other than an object, so arrays and JSON nulls are leaves and an empty object has none.
+A cell is *broken* if it is null or anything but exactly one valid JSON object.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessioncast.naming import quote
-from sessioncast.runtime import materialize
 
-BROKEN_CELLS = "broken_cells"
+IS_BROKEN = "is_broken"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
-_USUAL_DEPTH = 2
+
+type _KeyTree = dict[str, _KeyTree | T.DataType]
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """A leaf, addressed by its cell and the keys down to it. A flag is read as a boolean, the rest as text."""
+    """A value addressed by its cell and the keys down to it. A flag is read as a boolean, the rest as text."""
 
     path: tuple[str, ...]
     is_flag: bool = False
@@ -52,104 +50,56 @@ def with_json_fields(df: DataFrame, fields: Mapping[str, JsonField], check: Sequ
     """Add one column per field, parsing each cell once and skipping the keys that nobody asked for.
 
     A field is null if it is absent, JSON null or in a broken cell; a flag also if it is no boolean.
-    Numbers, arrays and objects come back as their JSON text. With ``check``, the array column
-    ``broken_cells`` names those of the listed cells that are broken.
+    Numbers, arrays and objects come back as their JSON text. With ``check``, the struct column
+    ``is_broken`` says for each of the listed cells whether it is.
     """
     if not fields and not check:
         return df
     paths = {field.path for field in fields.values()}
-    parses: dict[tuple[str, int], dict[str, JsonField]] = defaultdict(dict, {(cell, 0): {} for cell in check})
+    readings: dict[tuple[str, int], dict[str, JsonField]] = defaultdict(dict, {(cell, 0): {} for cell in check})
     for name, field in fields.items():
-        # One schema cannot read a key both as a leaf and as an object, so such keys take a further parse.
-        leaves_above = sum(field.path[:end] in paths for end in range(2, len(field.path)))
-        parses[field.cell, leaves_above][name] = field
+        # One schema cannot read a key both as a value and as an object, so such a key takes a further reading.
+        values_above = sum(field.path[:end] in paths for end in range(2, len(field.path)))
+        readings[field.cell, values_above][name] = field
 
-    parsed, objects, values = [], {}, {}
-    for number, ((cell, layer), members) in enumerate(parses.items()):
+    objects, values = {}, {}
+    for number, ((cell, _), members) in enumerate(readings.items()):
         tree = _key_tree(members.values())
-        by_position = _parse(cell, _struct_type(tree)).cast(T.ArrayType(_struct_type(tree, positional=True)))
-        parsed.append(by_position.alias(f"_{number}"))
-        objects[cell, layer] = _only_object(f"_parsed._{number}")
-        values |= {name: objects[cell, layer] + _positions(tree, field) for name, field in members.items()}
+        objects[f"_object_{number}"] = (cell, _struct_type(tree))
+        values |= {name: f"_object_{number}{_positions(tree, field)}" for name, field in members.items()}
 
     columns = [f"{values[name]} AS {quote(name)}" for name in fields]
-    result = _evaluate_once(df, F.struct(*parsed), "_parsed").selectExpr("*", *columns)
     if check:
-        broken = [F.when(F.expr(f"{objects[cell, 0]} IS NULL"), cell) for cell in check]
-        result = result.withColumn(BROKEN_CELLS, F.array_compact(F.array(*broken)))
-    return result.drop("_parsed")
+        broken = ", ".join(f"_object_{number} IS NULL AS {quote(cell)}" for number, cell in enumerate(check))
+        columns.append(f"struct({broken}) AS {IS_BROKEN}")
+    return with_parsed_objects(df, objects).selectExpr(*map(quote, df.columns), *columns)
+
 
+def without_broken_rows(df: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The rows in which none of the cells is broken."""
+    is_whole = " AND ".join(f"NOT {IS_BROKEN}.{quote(cell)}" for cell in cells)
+    return with_json_fields(df, {}, check=cells).where(is_whole).drop(IS_BROKEN)
 
-def summarize_leaves(
-    df: DataFrame,
-    cells: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    skip_broken_rows: bool = False,
-) -> DataFrame:
-    """Aggregate all values of a table in one pass, without knowing the fields of its cells.
 
-    ``summarize`` receives a row for every plain column and JSON leaf of every row, as ``column_name``
-    (keys joined by dots), ``path``, ``json_type`` and ``text``, and must group by ``column_name``.
-    A broken cell gives no leaves; with ``skip_broken_rows`` its whole row is left out.
+def with_parsed_objects(df: DataFrame, objects: Mapping[str, tuple[str, T.StructType | T.MapType]]) -> DataFrame:
+    """Add a column for each given cell and type, which is null where the cell is broken.
 
-    Objects nested deeper than expected show up under a null name, and the pass is repeated deeper.
+    JSON keys may differ only in case, which column names cannot, so struct fields are renamed ``_0``, ``_1``...
     """
-    depth = _USUAL_DEPTH
-    while True:
-        summary = materialize(summarize(_leaves(df, cells, depth, skip_broken_rows)))
-        if summary.where("column_name IS NULL").isEmpty():
-            return summary
-        depth *= 2
-
-
-def _leaves(df: DataFrame, cells: Sequence[str], depth: int, skip_broken_rows: bool) -> DataFrame:
-    parsed = [_parse(cell, _ANY_OBJECT).alias(f"_{number}") for number, cell in enumerate(cells)]
-    objects = {cell: F.expr(_only_object(f"_parsed._{number}")) for number, cell in enumerate(cells)}
-    rows = _evaluate_once(df, F.struct(*parsed), "_parsed") if cells else df
-    if skip_broken_rows:
-        for parsed_object in objects.values():
-            rows = rows.where(parsed_object.isNotNull())
-    plain = [name for name in df.columns if name not in cells]
-    if plain:
-        as_variants = F.array(*[F.expr(f"CAST({quote(name)} AS variant)") for name in plain])
-        objects[None] = F.map_from_arrays(F.lit(plain), as_variants)
-
-    named = [part for cell, entries in objects.items() for part in (F.lit(cell).cast("string"), entries)]
-    rows = rows.select(F.stack(F.lit(len(objects)), *named).alias("key0", "entries"))
-    rows = rows.selectExpr("key0", "explode(entries) AS (key1, value)")
-    keys = ["key0", "key1"]
-    entries = "try_cast(value AS map<string, variant>)"
-    while len(keys) <= depth:
-        key = f"key{len(keys)}"
-        rows = rows.selectExpr("*", f"explode_outer({entries}) AS ({key}, child)")
-        keys.append(key)
-        rows = rows.selectExpr(*keys, f"if({key} IS NULL, value, child) AS value")
-
-    return rows.where(f"coalesce(cardinality({entries}), -1) != 0").selectExpr(
-        f"if({entries} IS NULL, concat_ws('.', {', '.join(keys)}), NULL) AS column_name",
-        f"array({', '.join(keys)}) AS path",
-        "schema_of_variant(value) AS json_type",
-        "CAST(value AS string) AS text",
-    )
-
-
-def _parse(cell: str, object_type: T.DataType) -> Column:
-    """Parse ``[<cell>,null]``. Spark ignores text after a top-level value, but not inside an array."""
-    wrapped = F.concat(F.lit("["), quote(cell), F.lit(",null]"))
-    return F.from_json(wrapped, T.ArrayType(object_type), _STRICT_JSON)
-
-
-def _only_object(parsed: str) -> str:
-    return f"if(array_size({parsed}) = 2, {parsed}[0], NULL)"
-
-
-def _evaluate_once(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add a costly column through a generator, so that later filters reuse it rather than repeat it."""
-    return df.select("*", F.explode(F.array(value)).alias(name))
-
-
-def _key_tree(fields) -> dict:
-    tree: dict = {}
+    parses = []
+    for name, (cell, object_type) in objects.items():
+        # Spark ignores text after a top-level value, but not inside an array.
+        in_array = F.expr(f"concat('[', {quote(cell)}, ',null]')")
+        parsed = F.from_json(in_array, T.ArrayType(object_type), _STRICT_JSON)
+        parses.append(parsed.cast(T.ArrayType(_by_position(object_type))).alias(name))
+    # Going through a generator makes later filters reuse the parsed value rather than parse again.
+    once = df.select("*", F.inline(F.array(F.struct(*parses))))
+    unwrapped = [f"if(array_size({name}) = 2, {name}[0], NULL) AS {name}" for name in objects]
+    return once.selectExpr(*map(quote, df.columns), *unwrapped)
+
+
+def _key_tree(fields: Iterable[JsonField]) -> _KeyTree:
+    tree: _KeyTree = {}
     for field in fields:
         branch = tree
         for key in field.path[1:-1]:
@@ -158,15 +108,20 @@ def _key_tree(fields) -> dict:
     return tree
 
 
-def _struct_type(tree: dict, positional: bool = False) -> T.StructType:
-    """The schema of a key tree. JSON keys may differ only in case, so Spark addresses them by position."""
+def _struct_type(tree: _KeyTree) -> T.StructType:
     struct = T.StructType()
-    for number, (key, value) in enumerate(tree.items()):
-        struct.add(f"_{number}" if positional else key, _struct_type(value, positional) if isinstance(value, dict) else value)
+    for key, value in tree.items():
+        struct.add(key, _struct_type(value) if isinstance(value, dict) else value)
     return struct
 
 
-def _positions(tree: dict, field: JsonField) -> str:
+def _by_position(data_type: T.DataType) -> T.DataType:
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    return T.StructType([T.StructField(f"_{n}", _by_position(field.dataType)) for n, field in enumerate(data_type)])
+
+
+def _positions(tree: _KeyTree, field: JsonField) -> str:
     steps = ""
     for key in field.path[1:]:
         steps += f"._{list(tree).index(key)}"

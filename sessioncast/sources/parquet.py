@@ -8,29 +8,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sessioncast.runtime import run_together
+from sessioncast.sources import folders
+
+DEFAULT_COMPRESSION = "zstd"
+
+# A file is read in whole row groups, and one of this size may well have only one.
+_ROW_GROUP_BYTES = 64 * 1024**2
 
 
 def parquet_scan(spark: SparkSession, path: str, spread_by: str | None = None) -> DataFrame:
     """Read a table.
 
-    Name a unique column as ``spread_by`` if the rows are costly to process: a table with fewer
-    splits than the cluster has cores is then dealt out to all of them. A larger one is not shuffled.
+    Name a unique column as ``spread_by`` if the rows are costly to process: a table too small to keep
+    the cluster's cores busy is then dealt out to all of them. A larger one is not shuffled.
     """
     table = spark.read.parquet(path)
+    if spread_by is None:
+        return table
     cores = spark.sparkContext.defaultParallelism
-    if spread_by is not None and table.rdd.getNumPartitions() <= cores // 2:
-        return table.repartition(cores, spread_by)
-    return table
+    is_small = len(table.inputFiles()) <= cores // 2 and folders.size(spark, path) < cores * _ROW_GROUP_BYTES
+    return table.repartition(cores, spread_by) if is_small else table
 
 
-def parquet_sink(df: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
+def parquet_sink(df: DataFrame, path: str, compression: str = DEFAULT_COMPRESSION) -> DataFrame:
     """Write a table in place of an earlier one, and return a scan of what was written."""
     df.write.mode("overwrite").parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def write_tables(
+    folder: str, tables: Mapping[str, DataFrame], compression: str = DEFAULT_COMPRESSION
+) -> dict[str, DataFrame]:
     """Write several tables side by side, each to the subfolder of its name, and return their scans."""
     spark = next(iter(tables.values())).sparkSession
-    written = run_together(spark, [partial(parquet_sink, df, f"{folder}/{name}") for name, df in tables.items()])
-    return dict(zip(tables, written, strict=True))
+    writes = [partial(parquet_sink, df, f"{folder}/{name}", compression) for name, df in tables.items()]
+    return dict(zip(tables, run_together(spark, writes), strict=True))

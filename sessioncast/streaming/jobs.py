@@ -14,7 +14,7 @@ from sessioncast.functions.numeric import predicted_amount
 from sessioncast.operators.forecasts import rollup_log_of_sum
 from sessioncast.operators.group_features import statistic
 from sessioncast.operators.joins import lookup, measure
-from sessioncast.operators.sessions import check_sessions, rejected_sessions, valid_sessions
+from sessioncast.operators.sessions import CheckedSessions
 from sessioncast.operators.target_stats import group_target_stats
 from sessioncast.operators.visitor_counts import by_calendar_unit
 from sessioncast.plans.features import with_log_measures
@@ -56,12 +56,13 @@ def stream_clean_sessions(
     fields = {name: FIELDS[name] for name in DELIVERY_FIELDS}
 
     def write(cleaned: VersionedTable, batch: DataFrame, number: int) -> None:
-        with cached(check_sessions(batch.dropDuplicates(["update_id"]), fields)) as checked:
-            id_range = checked.agg(F.min("update_id"), F.max("update_id")).first()
-            valid = valid_sessions(checked).select("update_id", "session_id", VISITOR, "visit_date", *fields)
+        with cached(batch.dropDuplicates(["update_id"])) as once:
+            id_range = once.agg(F.min("update_id"), F.max("update_id")).first()
+            checked = CheckedSessions.of(once, fields)
+            valid = checked.cleaned().select("update_id", "session_id", VISITOR, "visit_date", *fields)
             _append_unseen(cleaned, valid, id_range)
             rejected = VersionedTable.open(cleaned.spark, f"{folder}/rejected_deliveries")
-            _append_unseen(rejected, rejected_sessions(checked), id_range)
+            _append_unseen(rejected, checked.rejected(), id_range)
 
     deliveries = arriving_files(spark, table_path(data_dir, "late_sessions"), DELIVERY_SCHEMA, pace)
     return run_into_table(deliveries, f"{folder}/cleaned_deliveries", write, pace).read()

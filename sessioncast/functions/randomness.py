@@ -15,17 +15,17 @@ def portable_hash(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def standard_normal(row_key: Sequence[str], seed: int | str) -> Column:
+def standard_normal(key: Sequence[Column | str], seed: int) -> Column:
     """One standard normal draw per key and seed, by the Box-Muller transform."""
-    radius, angle = (_uniform(row_key, f"{seed}:{part}") for part in ("radius", "angle"))
+    radius, angle = (_uniform([F.lit(seed), F.lit(draw), *key]) for draw in range(2))
     return F.sqrt(F.log(radius) * -2.0) * F.cos(angle * math.tau)
 
 
-def multiplicative_noise(value: Column, level: float, row_key: Sequence[str], seed: int | str) -> Column:
+def multiplicative_noise(value: Column, level: float, key: Sequence[Column | str], seed: int) -> Column:
     """``value * (1 + level * z)`` for a standard normal ``z``."""
-    return value * (standard_normal(row_key, seed) * level + 1.0)
+    return value * (standard_normal(key, seed) * level + 1.0)
 
 
-def _uniform(row_key: Sequence[str], seed: str) -> Column:
+def _uniform(key: Sequence[Column | str]) -> Column:
     """A draw from the open interval (0, 1), made of 52 bits of a hash."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_key), 12) + 0.5) / 2.0**52
+    return (F.shiftrightunsigned(F.xxhash64(*key), 12) + 0.5) * 2.0**-52

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol, Self
 
-from pyspark.ml import Transformer
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessioncast.models.matrix import fits_at_once
+from sessioncast.models.matrix import FEATURES, fits_at_once
 from sessioncast.runtime import run_together
 
 # The deepest tree that MLlib can grow.
@@ -87,6 +90,12 @@ class RandomForest(Learner):
         return MLlibModel(forest, F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 
+@dataclass(frozen=True)
+class LinearModel(MLlibModel):
+    coefficients: Sequence[float]
+    intercept: float
+
+
 @dataclass(frozen=True)
 class Ridge(Learner):
     """Minimizes the sum of squared errors plus ``alpha`` times the sum of squared coefficients.
@@ -96,15 +105,20 @@ class Ridge(Learner):
 
     alpha: float = 1.0
 
-    def fit(self, rows: DataFrame, label: str) -> MLlibModel:
-        count, spread = rows.agg(F.count(label), F.stddev_pop(label)).first()
+    def fit(self, rows: DataFrame, label: str) -> LinearModel:
+        summary = F.count(label), F.stddev_pop(label), Summarizer.variance(F.col(FEATURES))
+        count, spread, variances = rows.agg(*summary).first()
+        # A constant feature has the coefficient 0, and would make MLlib give up its exact solver.
+        varying = np.flatnonzero(variances.toArray()).tolist() or [0]
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="_varying", indices=varying)
         regression = LinearRegression(
+            featuresCol="_varying",
             labelCol=label,
             # MLlib penalizes against the mean error and divides its penalty by the label's spread; this undoes both.
             regParam=self.alpha * spread / count,
             standardization=False,
-            # With a constant feature MLlib solves the collected equations by iterating, and would stop too soon.
-            tol=0.0,
-            maxIter=1_000,
-        )
-        return MLlibModel(regression.fit(rows), F.col("prediction"))
+        ).fit(slicer.transform(rows))
+        coefficients = np.zeros(len(variances))
+        coefficients[varying] = regression.coefficients.toArray()
+        stages = PipelineModel([slicer, regression])
+        return LinearModel(stages, F.col("prediction"), coefficients.tolist(), regression.intercept)

@@ -20,7 +20,7 @@ _ALL_ROWS = None
 
 
 @dataclass(frozen=True)
-class Stack:
+class Stack(Learner):
     """Trains ``final`` only on predictions that the ``members`` made without the row itself.
 
     With ``restack`` the final learner sees the original features too. With ``retrain`` new rows are
@@ -38,7 +38,9 @@ class Stack:
 
     def fit(self, rows: DataFrame, label: str) -> StackModel:
         splits = fold_splits(rows.withColumn(FOLD, hash_fold(self.fold_key, self.folds, self.seed)))
-        fitting_sets = {fold: fitting for fold, (fitting, _) in splits.items()} | ({_ALL_ROWS: rows} if self.retrain else {})
+        fitting_sets = {fold: fitting for fold, (fitting, _) in splits.items()}
+        if self.retrain:
+            fitting_sets[_ALL_ROWS] = rows
         fits = {
             (name, fold): partial(learner.fit, fitting, label)
             for name, learner in self.members.items()
@@ -51,13 +53,14 @@ class Stack:
             for fold, (_, held_out) in splits.items()
         ]
         predicted = materialize(reduce(DataFrame.unionByName, parts))
-        errors = predicted.agg(*[root_mean_squared_error(F.col(label), F.col(name)).alias(name) for name in self.members])
+        errors = [root_mean_squared_error(F.col(label), F.col(name)).alias(name) for name in self.members]
         final_rows = with_further_features(predicted, list(self.members), self.restack).drop(*self.members)
         members = {
             name: fitted[name, _ALL_ROWS] if self.retrain else FoldModels({fold: fitted[name, fold] for fold in splits})
             for name in self.members
         }
-        return StackModel(members, self.final.fit(final_rows, label), self.restack, errors.first().asDict())
+        final = self.final.fit(final_rows, label)
+        return StackModel(members, final, self.restack, predicted.agg(*errors).first().asDict())
 
 
 @dataclass(frozen=True)

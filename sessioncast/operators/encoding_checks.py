@@ -24,14 +24,16 @@ def leakage_report(df: DataFrame, key_sets: KeySets, target: str) -> DataFrame:
     A wide gap means that the codes mostly repeat the row's own target. Null and unseen categories get
     the mean of the rows that the code may learn from.
     """
-    overall_mean, spread = (F.lit(value).cast("double") for value in df.agg(F.avg(target), F.stddev_pop(target)).first())
+    overall = df.agg(F.avg(target), F.stddev_pop(target)).first()
+    overall_mean, spread = (F.lit(value).cast("double") for value in overall)
+    other_folds_mean = per_fold(other_fold_means(df, target), F.col(FOLD))
     cells = fold_cells(stack_fields(df, categories(key_sets), [FOLD, target]), [FIELD, CATEGORY], target)
     all_folds = Window.partitionBy(FIELD, CATEGORY)
     category_mean = F.try_divide(F.sum(F.expr("count * mean")).over(all_folds), F.sum("count").over(all_folds))
     known = F.isnotnull(CATEGORY)
     codes = {
         "in_sample": F.coalesce(F.when(known, category_mean), overall_mean),
-        "out_of_fold": F.coalesce(F.when(known, F.col("other_mean")), per_fold(other_fold_means(df, target), FOLD)),
+        "out_of_fold": F.coalesce(F.when(known, F.col("other_mean")), other_folds_mean),
     }
     errors = [_rmse(F.col(name)).alias(f"{name}_rmse") for name in codes]
     return cells.withColumns(codes).groupBy(FIELD).agg(*errors, spread.alias("baseline_rmse"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sessioncast.operators.joins import lookup, measure
 from sessioncast.runtime import materialize
 from sessioncast.sources.parquet import parquet_sink
-from sessioncast.sources.versioned import VersionedTable
+from sessioncast.sources.versioned import VersionedTable, clustered
 
 SESSION_KEY = ("session_id", "visit_date")
 _VERSION = {"delivered_at": "timestamp", "update_id": "bigint", "row_id": "bigint"}
@@ -32,12 +32,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
     versions = versions.withColumns(absent)
     content = F.struct(*[name for name in versions.columns if name not in (*SESSION_KEY, "row_id")])
     newest = F.max_by(content, F.struct(*_VERSION)).alias("newest")
-    return versions.groupBy(*SESSION_KEY).agg(newest, F.max("row_id").alias("row_id")).select(*SESSION_KEY, "newest.*", "row_id")
+    sessions = versions.groupBy(*SESSION_KEY).agg(newest, F.max("row_id").alias("row_id"))
+    return sessions.select(*SESSION_KEY, "newest.*", "row_id")
 
 
 def store_sessions(export: DataFrame, path: str) -> VersionedTable:
     """Start a table of current sessions from an export. It is divided by month of visit."""
-    return VersionedTable.open(export.sparkSession, path).replace_all(current_versions(export), _month())
+    table = VersionedTable.open(export.sparkSession, path)
+    return table.replace_all(clustered(current_versions(export), _month()), _month())
 
 
 def merge_deliveries(deliveries: DataFrame, path: str) -> VersionedTable:
@@ -67,7 +69,7 @@ class TargetTotals:
         ledger = self._ledger()
         sessions = materialize(current_versions(export.select(*SESSION_KEY, "row_id", *self.keys, self.target)))
         self._write_totals(self._contributions(sessions, 1), ledger.version + 1)
-        ledger.replace_all(sessions, _month())
+        ledger.replace_all(clustered(sessions, _month()), _month())
 
     def update(self, deliveries: DataFrame) -> None:
         ledger = self._ledger()
@@ -110,9 +112,10 @@ class _Merge:
         months = {row[0] for row in delivered.select(_month()).distinct().collect()}
         marks = delivered.select(*SESSION_KEY, F.lit(True).alias("_delivered"))
         stored = lookup(table.read(months), marks, SESSION_KEY, table_bytes=measure(marks))
-        challenged = stored.where("_delivered").drop("_delivered")
+        challenged = materialize(stored.where("_delivered").drop("_delivered"))
         winners = current_versions(challenged.unionByName(delivered))
-        return cls(challenged, winners, stored.where("_delivered IS NULL").drop("_delivered").unionByName(winners))
+        untouched = stored.where("_delivered IS NULL").drop("_delivered")
+        return cls(challenged, winners, untouched.unionByName(clustered(winners, _month())))
 
 
 def _month() -> Column:

@@ -3,14 +3,16 @@
 from sessioncast.plans.inputs_sql import SESSIONS
 
 _CELLS = ("device", "geo_network", "totals", "traffic_source")
+_REQUIRED = ("visit_id", "visit_number", "visit_start_time", *_CELLS)
+_DIGITS = "'[0-9]{1,18}'"
 _NUMBERS = {"hits": "hits_text", "pageviews": "pageviews_text", "transactionRevenue": "revenue_text"}
 
 # The column, the problem, the offending value and the condition of every check.
 _CHECKS = [
-    *[(name, "missing", "NULL", f"{name} IS NULL") for name in ("visit_id", "visit_number", "visit_start_time", *_CELLS)],
+    *[(name, "missing", "NULL", f"{name} IS NULL") for name in _REQUIRED],
     ("totals.hits", "missing", "NULL", "totals_object IS NOT NULL AND hits_text IS NULL"),
     *[(cell, "bad_json", cell, f"{cell} IS NOT NULL AND {cell}_object IS NULL") for cell in _CELLS],
-    *[(f"totals.{key}", "bad_number", text, f"{text} NOT SIMILAR TO '[0-9]{{1,18}}'") for key, text in _NUMBERS.items()],
+    *[(f"totals.{key}", "bad_number", text, f"{text} NOT SIMILAR TO {_DIGITS}") for key, text in _NUMBERS.items()],
     ("visit_date", "bad_date", "visit_date", "date IS NULL"),
 ]
 

@@ -15,7 +15,8 @@ ENCODED_FEATURES_SQL = f"""
 WITH {STATIC_FEATURES}, features AS (
     SELECT * FROM cleaned JOIN static_features USING (split, row_id)
 ), indicators AS (
-    SELECT split, row_id, dense_rank() OVER (ORDER BY list_position({list(ONE_HOT_COLUMNS)}, field), category) - 1 AS number
+    SELECT split, row_id,
+           dense_rank() OVER (ORDER BY list_position({list(ONE_HOT_COLUMNS)}, field), category) - 1 AS number
     FROM ({stacked({name: name for name in ONE_HOT_COLUMNS}, "split, row_id", "features")}) WHERE category IS NOT NULL
 ), hot AS (
     SELECT split, row_id, string_agg(number, ',' ORDER BY number) AS hot_indicators FROM indicators GROUP BY ALL
@@ -35,7 +36,8 @@ _SMALL_CATEGORIES = {
 ONE_HOT_LEVELS_SQL = f"""
 WITH {SESSIONS}
 SELECT field, category,
-       (row_number() OVER (ORDER BY list_position({list(_SMALL_CATEGORIES)}, field), category) - 1)::INTEGER AS indicator,
+       (row_number() OVER (ORDER BY list_position({list(_SMALL_CATEGORIES)}, field), category) - 1)::INTEGER
+           AS indicator,
        {_SPLIT_ROWS}
 FROM ({stacked(_SMALL_CATEGORIES, "split", "sessions")}) WHERE category IS NOT NULL GROUP BY field, category
 """
@@ -48,6 +50,9 @@ GROUP BY field, category
 """
 
 _NEW_SESSION_COLUMNS = ("network_domain", "gcl_id", "keyword", "referral_path", "city", "source", "browser")
+_NEW_SESSION_CODES = ", ".join(
+    f"coalesce(max(code) FILTER (field = '{name}'), -1) AS {name}_code" for name in _NEW_SESSION_COLUMNS
+)
 
 ENCODE_NEW_SESSIONS_SQL = f"""
 WITH {SESSIONS}, cells AS (
@@ -56,7 +61,7 @@ WITH {SESSIONS}, cells AS (
     SELECT field, category, row_number() OVER (PARTITION BY field ORDER BY category) - 1 AS code
     FROM cells WHERE split = 'train' GROUP BY field, category
 )
-SELECT row_id, {", ".join(f"coalesce(max(code) FILTER (field = '{name}'), -1) AS {name}_code" for name in _NEW_SESSION_COLUMNS)}
+SELECT row_id, {_NEW_SESSION_CODES}
 FROM cells LEFT JOIN dictionary USING (field, category) WHERE split = 'test' GROUP BY row_id
 """
 
@@ -72,6 +77,7 @@ WITH {SESSIONS}, keywords AS (
     FROM texts WHERE train_rows > 0 QUALIFY place <= 10
 )
 SELECT texts.text AS keyword, place AS prototype_rank, prototypes.text AS prototype,
-       len(list_intersect(texts.grams, prototypes.grams)) / len(list_distinct(texts.grams || prototypes.grams)) AS similarity
+       len(list_intersect(texts.grams, prototypes.grams))
+           / len(list_distinct(texts.grams || prototypes.grams)) AS similarity
 FROM texts, prototypes
 """

@@ -60,7 +60,8 @@ def rollup_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error per visitor of the two models' blend, for weights of the first from 0% to 100%."""
     forecasts = [f"log_of_sum_{model}" for model in MODELS]
-    blends = {(percent,): weighted_blend(forecasts, [percent / 100, 1 - percent / 100]) for percent in range(0, 101, 10)}
+    weights = {percent: [percent / 100, 1 - percent / 100] for percent in range(0, 101, 10)}
+    blends = {(percent,): weighted_blend(forecasts, pair) for percent, pair in weights.items()}
     return _visitor_errors(spark, data_dir, ["weight_percent"], blends)
 
 

@@ -18,7 +18,8 @@ WITH {SESSIONS}, scored AS (
     SELECT unnest([fold::VARCHAR, 'all']) AS scope, revenue > 0 AS is_positive, purchase_proba AS score
     FROM train JOIN holdout_scores USING (row_id) WHERE isfinite(purchase_proba)
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY scope ORDER BY score) + (count(*) OVER (PARTITION BY scope, score) - 1) / 2 AS place
+    SELECT *, rank() OVER (PARTITION BY scope ORDER BY score)
+                  + (count(*) OVER (PARTITION BY scope, score) - 1) / 2 AS place
     FROM scored
 )
 SELECT scope, count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives,
@@ -45,6 +46,7 @@ WITH {_PREDICTIONS}, pairs AS (
 ), blends AS (
     SELECT *, weight_percent / 100 * a + (1 - weight_percent / 100) * b AS blend FROM pairs
 )
-SELECT weight_percent, count(*) AS visitors, sqrt(avg((CASE WHEN blend < 0.01 THEN 0 ELSE blend END - truth) ^ 2)) AS rmse
+SELECT weight_percent, count(*) AS visitors,
+       sqrt(avg((CASE WHEN blend < 0.01 THEN 0 ELSE blend END - truth) ^ 2)) AS rmse
 FROM blends GROUP BY weight_percent
 """

@@ -33,7 +33,8 @@ STATIC_FEATURES = f"""
            browser || '_' || device_category AS browser_category, browser || '_' || operating_system AS browser_os,
            source || '_' || country AS source_country,
            CASE WHEN visit_number >= 0 THEN ln(1 + visit_number::DOUBLE) END AS log_visit_number,
-           ln(1 + hits) AS log_hits, ln(1 + pageviews) AS log_pageviews, visit_number / (pageviews + 1) AS page_hits_ratio
+           ln(1 + hits) AS log_hits, ln(1 + pageviews) AS log_pageviews,
+           visit_number / (pageviews + 1) AS page_hits_ratio
     FROM (SELECT *, strptime(visit_date::VARCHAR, '%Y%m%d')::DATE AS date,
                  make_timestamp(visit_start_time * 1000000) AS started FROM cleaned)
 )"""
@@ -45,8 +46,12 @@ _GROUP_FEATURES = [
         f"{_within(key, 'count', 'DISTINCT full_visitor_id')} AS {unit}_unique_user_count"
         for unit, key in (("month", "month(date)"), ("day", "day(date)"), ("weekday", "isodow(date)"))
     ],
-    *[f"{_within('day(date)', kind, 'log_hits')} AS {kind}_hits_per_day" for kind in ("mean", "sum", "max", "min", "var")],
-    *[f"{_within('day(date)', kind, 'log_pageviews')} AS {kind}_pageviews_per_day" for kind in ("mean", "sum", "max", "min")],
+    f"{_within('day(date)', 'var', 'log_hits')} AS var_hits_per_day",
+    *[
+        f"{_within('day(date)', kind, f'log_{measure}')} AS {kind}_{measure}_per_day"
+        for measure in ("hits", "pageviews")
+        for kind in ("mean", "sum", "max", "min")
+    ],
     *[
         f"{_within('network_domain', kind, f'log_{measure}')} AS {kind}_{measure}_per_network_domain"
         for measure in ("pageviews", "hits")
@@ -59,7 +64,8 @@ PER_SPLIT_FEATURES_SQL = f"""
 WITH {SESSIONS}, measured AS (
     SELECT *, ln(1 + hits) AS log_hits, ln(1 + coalesce(pageviews, 0)) AS log_pageviews FROM sessions
 )
-SELECT split, row_id, log_hits, log_pageviews, campaign || '_' || medium AS campaign_medium, {", ".join(_GROUP_FEATURES)}
+SELECT split, row_id, log_hits, log_pageviews, campaign || '_' || medium AS campaign_medium,
+       {", ".join(_GROUP_FEATURES)}
 FROM measured
 """
 

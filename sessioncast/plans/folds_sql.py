@@ -8,7 +8,8 @@ WITH {SESSIONS}, folded AS (
     SELECT *, {hash_fold("row_id", 10)} AS fold FROM train
 ), stats AS (
     SELECT viewer AS fold, network_domain, count(*) AS group_count, sum(pageviews)::BIGINT AS group_sum,
-           group_sum / group_count AS group_mean, dense_rank() OVER (PARTITION BY viewer ORDER BY group_mean) AS group_rank
+           group_sum / group_count AS group_mean,
+           dense_rank() OVER (PARTITION BY viewer ORDER BY group_mean) AS group_rank
     FROM (SELECT *, unnest(range(10)) AS viewer FROM folded)
     WHERE viewer <> fold AND network_domain IS NOT NULL AND pageviews IS NOT NULL GROUP BY viewer, network_domain
 )
@@ -24,7 +25,8 @@ WITH {SESSIONS}, folded AS (
 ), cells AS (
     {stacked(_CODED, "row_id, fold, y", "folded")}
 ), visible AS (
-    SELECT viewer AS fold, field, category, y FROM (SELECT *, unnest(range(5)) AS viewer FROM cells) WHERE viewer <> fold
+    SELECT viewer AS fold, field, category, y
+    FROM (SELECT *, unnest(range(5)) AS viewer FROM cells) WHERE viewer <> fold
 ), priors AS (
     SELECT fold, field, avg(y) AS prior FROM visible GROUP BY ALL
 ), stats AS (

@@ -63,12 +63,15 @@ def smoothed(count: str, own: str, prior: str, min_leaf: int | str = 100, smooth
 
 def stacked(columns: dict[str, str], keep: str, table: str) -> str:
     """One ``field`` and ``category`` row per row of the table and column."""
-    parts = [f"SELECT {keep}, '{field}' AS field, {value}::VARCHAR AS category FROM {table}" for field, value in columns.items()]
-    return " UNION ALL ".join(parts)
+    return " UNION ALL ".join(
+        f"SELECT {keep}, '{field}' AS field, {value}::VARCHAR AS category FROM {table}"
+        for field, value in columns.items()
+    )
 
 
 _OBJECTS = ", ".join(
-    f"CASE WHEN json_type(try_cast({cell} AS JSON)) = 'OBJECT' THEN {cell}::JSON END AS {cell}_object" for cell in _CELLS
+    f"CASE WHEN json_type(try_cast({cell} AS JSON)) = 'OBJECT' THEN {cell}::JSON END AS {cell}_object"
+    for cell in _CELLS
 )
 _TEXTS = ", ".join(f"{_field('json_extract_string', path)} AS {name}" for name, path in _TEXT_FIELDS.items())
 _FLAGS = ", ".join(

@@ -21,10 +21,11 @@ def upsert_late_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
     path = f"{output_folder(spark, output_dir)}/current_sessions"
     if not VersionedTable.open(spark, path).version:
         store_sessions(read_table(spark, data_dir, "train_sessions").select("row_id", *PLAIN_COLUMNS, *CELLS), path)
-    deliveries = read_table(spark, data_dir, "late_sessions").select("delivered_at", "update_id", *PLAIN_COLUMNS, *CELLS)
+    deliveries = read_table(spark, data_dir, "late_sessions")
+    current = merge_deliveries(deliveries.select("delivered_at", "update_id", *PLAIN_COLUMNS, *CELLS), path).read()
     change_type = F.when(F.isnull("update_id"), "kept").when(F.isnull("row_id"), "inserted").otherwise("updated")
     content = [name for name in (*PLAIN_COLUMNS, *CELLS) if name not in SESSION_KEY]
-    return merge_deliveries(deliveries, path).read().select(*SESSION_KEY, change_type.alias("change_type"), "update_id", *content)
+    return current.select(*SESSION_KEY, change_type.alias("change_type"), "update_id", *content)
 
 
 def refresh_target_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

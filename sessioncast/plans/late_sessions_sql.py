@@ -4,7 +4,8 @@ from sessioncast.plans.inputs_sql import sessions_from
 
 _VERSIONS = """
 exported AS (
-    SELECT * FROM train_sessions QUALIFY row_number() OVER (PARTITION BY session_id, visit_date ORDER BY row_id DESC) = 1
+    SELECT * FROM train_sessions
+    QUALIFY row_number() OVER (PARTITION BY session_id, visit_date ORDER BY row_id DESC) = 1
 ), delivered AS (
     SELECT * FROM late_sessions
     QUALIFY row_number() OVER (PARTITION BY session_id, visit_date ORDER BY delivered_at DESC, update_id DESC) = 1

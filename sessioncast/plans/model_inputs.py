@@ -56,7 +56,12 @@ class Holdout:
 def activity_features() -> dict[str, Column]:
     """Seven numbers about a visit, made from ``ACTIVITY_FIELDS``. They are 0 where a field is missing."""
     logs = log_features(["hits", "pageviews", "visit_number"])
-    flags = {"bounce": "bounces = '1'", "new_visit": "new_visits = '1'", "mobile": "is_mobile", "true_direct": "is_true_direct"}
+    flags = {
+        "bounce": "bounces = '1'",
+        "new_visit": "new_visits = '1'",
+        "mobile": "is_mobile",
+        "true_direct": "is_true_direct",
+    }
     values = logs | {name: F.expr(f"double({condition})") for name, condition in flags.items()}
     return {name: F.coalesce(value, F.lit(0.0)) for name, value in values.items()}
 

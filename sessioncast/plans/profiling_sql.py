@@ -1,13 +1,12 @@
 """What the jobs of ``profiling`` return, in DuckDB's SQL."""
 
 from sessioncast.plans.inputs_sql import SESSIONS_AND_LEAVES, stacked
-
-_PLAIN = ("session_id", "full_visitor_id", "visit_id", "visit_number", "visit_start_time", "visit_date", "channel_grouping")
+from sessioncast.presets import PLAIN_COLUMNS
 
 _PROFILE = f"""
 {SESSIONS_AND_LEAVES}, cells AS (
     SELECT split, is_whole, column_name, text FROM leaves
-    UNION ALL {stacked({name: name for name in _PLAIN}, "split, is_whole", "sessions")}
+    UNION ALL {stacked({name: name for name in PLAIN_COLUMNS}, "split, is_whole", "sessions")}
 ), profile AS (
     SELECT column_name, total_rows, total_rows - count(text) AS null_rows, count(DISTINCT text) AS distinct_values,
            distinct_values + (null_rows > 0)::BIGINT AS distinct_with_null, min(text) AS any_text
@@ -49,7 +48,7 @@ ALIGN_TEST_SCHEMA_SQL = f"""
 WITH {SESSIONS_AND_LEAVES}, found AS (
     SELECT column_name, bool_or(split = 'train') AS in_train, bool_or(split = 'test') AS in_test
     FROM leaves GROUP BY column_name
-    UNION ALL SELECT unnest({["row_id", *_PLAIN]}), true, true
+    UNION ALL SELECT unnest({["row_id", *PLAIN_COLUMNS]}), true, true
 )
 SELECT *, CASE WHEN column_name = 'totals.transactionRevenue' THEN 'target' WHEN in_train AND in_test THEN 'keep'
                WHEN in_train THEN 'missing_in_test' ELSE 'drop_from_test' END AS action

@@ -2,7 +2,9 @@
 
 from sessioncast.plans.inputs_sql import SESSIONS, hash_fold, smoothed, stacked
 
-_DOMAINS = "domains AS (SELECT network_domain, count(*) AS n, avg(y) AS mean, median(y) AS median FROM train GROUP BY ALL)"
+_DOMAINS = """domains AS (
+    SELECT network_domain, count(*) AS n, avg(y) AS mean, median(y) AS median FROM train GROUP BY ALL
+)"""
 _PRIOR = "(SELECT avg(y) FROM train)"
 
 GROUP_TARGET_STATS_SQL = f"""
@@ -22,7 +24,8 @@ _PRIOR_FIELDS = {
 
 TARGET_PRIORS_SQL = f"""
 WITH {SESSIONS}, stats AS (
-    SELECT field, category, avg(y) FILTER (category IS NOT NULL) AS mean, median(y) FILTER (category IS NOT NULL) AS median
+    SELECT field, category, avg(y) FILTER (category IS NOT NULL) AS mean,
+           median(y) FILTER (category IS NOT NULL) AS median
     FROM ({stacked(_PRIOR_FIELDS, "y", "train")}) GROUP BY field, category
 )
 SELECT field, count(category) AS group_count, {_PRIOR} AS row_mean,
@@ -32,13 +35,15 @@ FROM stats GROUP BY field
 
 SMOOTHED_TARGET_CODES_SQL = f"""
 WITH {SESSIONS}, {_DOMAINS}
-SELECT split, row_id, {smoothed("n", "mean", _PRIOR, 1, 1)} AS mean_code, {smoothed("n", "median", _PRIOR, 1, 1)} AS median_code
+SELECT split, row_id, {smoothed("n", "mean", _PRIOR, 1, 1)} AS mean_code,
+       {smoothed("n", "median", _PRIOR, 1, 1)} AS median_code
 FROM sessions LEFT JOIN domains USING (network_domain)
 """
 
 TARGET_CODE_FORECAST_SQL = f"""
 WITH {SESSIONS}, {_DOMAINS}
-SELECT full_visitor_id, count(*) AS sessions, ln(1 + sum(exp({smoothed("n", "mean", _PRIOR)}) - 1)) AS predicted_log_revenue
+SELECT full_visitor_id, count(*) AS sessions,
+       ln(1 + sum(exp({smoothed("n", "mean", _PRIOR)}) - 1)) AS predicted_log_revenue
 FROM test LEFT JOIN domains USING (network_domain) GROUP BY full_visitor_id
 """
 
@@ -55,7 +60,8 @@ TARGET_CODE_LEAKAGE_SQL = f"""
 WITH {SESSIONS}, cells AS (
     {stacked(_LEAKAGE_FIELDS, f"y, {hash_fold('row_id', 10)} AS fold", "train")}
 ), visible AS (
-    SELECT viewer AS fold, field, category, y FROM (SELECT *, unnest(range(10)) AS viewer FROM cells) WHERE viewer <> fold
+    SELECT viewer AS fold, field, category, y
+    FROM (SELECT *, unnest(range(10)) AS viewer FROM cells) WHERE viewer <> fold
 ), in_sample AS (
     SELECT field, category, avg(y) AS code FROM cells GROUP BY ALL
 ), out_of_fold AS (

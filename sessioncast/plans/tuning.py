@@ -70,7 +70,8 @@ def tune_purchase_classifier(
     result.save_best(spark, f"{output_folder(spark, output_dir)}/tune_purchase_classifier/best_settings")
     rows, purchases = holdout.valid.selectExpr("count(*)", "count_if(purchased = 1)").first()
     counts = f"{rows}L AS valid_rows", f"{purchases}L AS valid_purchases"
-    return result.table(spark).selectExpr("trial", *search.space, _NO_MIN_SPLIT_ROWS, "trees_grown", *counts, "auc", "is_best")
+    trials = result.table(spark)
+    return trials.selectExpr("trial", *search.space, _NO_MIN_SPLIT_ROWS, "trees_grown", *counts, "auc", "is_best")
 
 
 def auto_model_selection(
@@ -84,10 +85,11 @@ def auto_model_selection(
     folder = output_folder(spark, output_dir)
     train, test = session_vectors(spark, data_dir)
     holdout = Holdout.split(train)
-    searches = {family: replace(search, trials=sizes.trials_per_family) for family, search in revenue_searches(sizes).items()}
-    runs = [partial(search.run, holdout.fitting, holdout.valid, TARGET) for search in searches.values()]
-    results = run_together(spark, runs, fits_at_once(holdout.fitting))
-    best = {family: result.best for family, result in zip(searches, results, strict=True) if result.best.score is not None}
+    searches = revenue_searches(sizes)
+    shortened = [replace(search, trials=sizes.trials_per_family) for search in searches.values()]
+    runs = [partial(search.run, holdout.fitting, holdout.valid, TARGET) for search in shortened]
+    results = zip(searches, run_together(spark, runs, fits_at_once(holdout.fitting)), strict=True)
+    best = {family: result.best for family, result in results if result.best.score is not None}
     if not best:
         raise ValueError("No model could be scored, because no train session lies after the fitting period")
     winner = min(best, key=lambda family: best[family].score)

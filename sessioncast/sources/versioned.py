@@ -46,31 +46,35 @@ class VersionedTable:
         """Scan all parts, or only the given ones."""
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = [f"{self.path}/{folder}" for part, folder in self.part_folders.items() if parts is None or part in parts]
-        if not folders:
+        wanted = [part for part in self.part_folders if parts is None or part in parts]
+        if not wanted:
             return small_frame(self.spark, [], self.schema)
+        folders = [f"{self.path}/{self.part_folders[part]}" for part in wanted]
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
+    def replace_all(self, rows: DataFrame, part: Column | None = None, **notes: Any) -> VersionedTable:
+        """Commit a version that holds ``rows`` and nothing else, as a single part unless ``part`` divides them."""
+        return self._commit(rows, F.lit(0) if part is None else part, {}, notes)
+
     def replace_parts(self, rows: DataFrame, part: Column, **notes: Any) -> VersionedTable:
         """Commit a version in which ``rows`` take the place of every part that they fall in."""
-        return self._commit(rows.withColumn(_PART, part).hint("rebalance", _PART), self.part_folders, notes)
-
-    def replace_all(self, rows: DataFrame, part: Column, **notes: Any) -> VersionedTable:
-        """Commit a version that holds ``rows`` and nothing else."""
-        return self._commit(rows.withColumn(_PART, part).hint("rebalance", _PART), {}, notes)
+        return self._commit(rows, part, self.part_folders, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> VersionedTable:
         """Commit a version with ``rows`` as one further part."""
-        next_part = max(self.part_folders, default=0) + 1
-        return self._commit(rows.withColumn(_PART, F.lit(next_part)), self.part_folders, notes)
+        return self._commit(rows, F.lit(max(self.part_folders, default=0) + 1), self.part_folders, notes)
 
-    def _commit(self, rows: DataFrame, kept: dict[int, str], notes: dict[str, Any]) -> VersionedTable:
+    def _commit(self, rows: DataFrame, part: Column, kept: dict[int, str], notes: dict[str, Any]) -> VersionedTable:
         version = self.version + 1
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        written = subfolders(self.spark, f"{self.path}/{folder}")
-        parts = kept | {int(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written if "=" in name}
-        schema = rows.drop(_PART).schema
-        record = {"schema": schema.jsonValue(), "parts": parts, "notes": notes}
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        written = [name for name in subfolders(self.spark, f"{self.path}/{folder}") if name.startswith(_PART)]
+        parts = kept | {int(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
+        record = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
         Journal(self.spark, f"{self.path}/versions").write(version, record)
-        return VersionedTable(self.spark, self.path, version, schema, parts, notes)
+        return VersionedTable(self.spark, self.path, version, rows.schema, parts, notes)
+
+
+def clustered(rows: DataFrame, part: Column) -> DataFrame:
+    """Bring the rows of each part together, so that they make few files. A large part still gets many tasks."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)

@@ -94,7 +94,7 @@ def stream_calendar_visitors(
         if table.version:
             counts = counts.unionByName(table.read())
         totals = counts.groupBy(*unit).agg(F.max("sessions").alias("sessions"), F.sum("visitors").alias("visitors"))
-        table.replace_all(totals, F.lit(0), batch=number)
+        table.replace_all(totals, batch=number)
 
     return run_into_table(state, f"{output_folder(spark, output_dir)}/calendar_visitors", write, pace).read()
 
@@ -127,12 +127,13 @@ def stream_visitor_forecast(
     stored = VersionedTable.open(spark, f"{folder}/source_country_codes")
     if not stored.version:
         fitted = group_target_stats(train_columns(spark, data_dir, *keys, TARGET), keys, TARGET, median=False)
-        stored = stored.replace_all(fitted, F.lit(0))
+        stored = stored.replace_all(fitted)
     codes = stored.read()
     fallback = codes.agg(F.avg("mean")).first()[0] or 0.0
 
     arriving = arriving_files(spark, table_path(data_dir, "test_sessions"), EXPORT_SCHEMA, pace)
-    scored = lookup(pick(arriving, ["row_id", VISITOR, *keys]), codes, keys, measure(codes), key_counts=codes)
+    sessions = pick(arriving, ["row_id", VISITOR, *keys])
+    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes.select(*keys, "count"))
     amount = predicted_amount(F.coalesce("mean", F.lit(fallback)))
     forecast = rollup_log_of_sum(scored, [VISITOR], amount, F.count_if(F.isnull("mean")).alias("fallback_sessions"))
     return run_into_table(forecast, f"{folder}/visitor_forecast", upsert_by([VISITOR]), pace).read()

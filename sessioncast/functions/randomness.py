@@ -15,17 +15,18 @@ def portable_hash(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
-def standard_normal(key: Sequence[Column | str], seed: int) -> Column:
-    """One standard normal draw per key and seed, by the Box-Muller transform."""
-    radius, angle = (_uniform([F.lit(seed), F.lit(draw), *key]) for draw in range(2))
-    return F.sqrt(F.log(radius) * -2.0) * F.cos(angle * math.tau)
+def random_bits(key: Sequence[Column | str], seed: int) -> Column:
+    """64 random bits per key and seed."""
+    return F.xxhash64(F.lit(seed), *key)
 
 
-def multiplicative_noise(value: Column, level: float, key: Sequence[Column | str], seed: int) -> Column:
-    """``value * (1 + level * z)`` for a standard normal ``z``."""
-    return value * (standard_normal(key, seed) * level + 1.0)
+def standard_normal(bits: Column) -> Column:
+    """Turn ``random_bits`` into a standard normal draw, by the Box-Muller transform of their two halves."""
+    above_zero = (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32
+    angle = bits.bitwiseAND(2**32 - 1) * (math.tau * 2.0**-32)
+    return F.sqrt(F.log(above_zero) * -2.0) * F.cos(angle)
 
 
-def _uniform(key: Sequence[Column | str]) -> Column:
-    """A draw from the open interval (0, 1), made of 52 bits of a hash."""
-    return (F.shiftrightunsigned(F.xxhash64(*key), 12) + 0.5) * 2.0**-52
+def multiplicative_noise(value: Column, level: float, bits: Column) -> Column:
+    """``value * (1 + level * z)`` for a standard normal ``z``."""
+    return value * (standard_normal(bits) * level + 1.0)

@@ -24,6 +24,8 @@ _LEAF = -1
 
 # Nodes times features that one pass covers, which bounds the memory of a task and of the result.
 _CELLS_PER_PASS = 2_000_000
+# This many rows fit in a processor's cache.
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ def _task_totals_below(
 def _rows_by_node(
     blocks: Iterator[np.ndarray], nodes: np.ndarray, chosen: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each block, the places in ``chosen`` of the nodes that it reaches, with the rows that end there."""
+    """The rows that end in a chosen node, a few at a time, with that node's place in ``chosen``."""
     place_of = np.full(len(nodes), -1)
     place_of[chosen] = np.arange(len(chosen))
     for block in blocks:
@@ -137,7 +139,9 @@ def _rows_by_node(
             places = place_of[_descend(nodes, root, block)]
             order = np.argsort(places, kind="stable")[np.count_nonzero(places < 0) :]
             reached, starts = np.unique(places[order], return_index=True)
-            yield from zip(reached, np.split(block[order], starts)[1:], strict=True)
+            for place, members in zip(reached, np.split(order, starts)[1:], strict=True):
+                for start in range(0, len(members), _ROWS_AT_ONCE):
+                    yield place, block.take(members[start : start + _ROWS_AT_ONCE], axis=0)
 
 
 def _mean_of_trees(nodes: np.ndarray, trees: int, features: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessioncast.functions.randomness import portable_hash
+from sessioncast.functions.randomness import portable_hash, random_bits
 from sessioncast.operators.joins import lookup
 from sessioncast.operators.ordering import with_row_number
 from sessioncast.runtime import materialize, small_frame
@@ -24,7 +24,7 @@ def hash_fold(key: str, folds: int, seed: int) -> Column:
 
 def kfold_assign(df: DataFrame, row_key: Sequence[str], folds: int, seed: int) -> DataFrame:
     """Shuffle the rows and deal them out in turn, so that fold sizes differ by at most one."""
-    shuffled = df.withColumn("_draw", F.xxhash64(F.lit(seed), *row_key))
+    shuffled = df.withColumn("_draw", random_bits(row_key, seed))
     numbered = with_row_number(shuffled, ["_draw", *row_key], FOLD)
     return numbered.withColumn(FOLD, ((F.col(FOLD) - 1) % folds).cast("int")).drop("_draw")
 

@@ -77,9 +77,10 @@ def stack_fields(df: DataFrame, fields: Mapping[str, Column], keep: Sequence[str
 def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column], row_key: Sequence[str]) -> DataFrame:
     """Look up several categories in one stored table that has a row per ``field`` and ``category``.
 
-    Each other column of the table is added as ``<field>_<column>``. One broadcast serves all small fields
-    and the busiest categories of the large ones. The rare categories of the large fields are looked up
-    together on narrow rows, so that ``rows`` are shuffled once at most, however many such fields there are.
+    The table's other columns, which must share one type, are each added as ``<field>_<column>``.
+
+    One broadcast serves all small fields and the busiest categories of the large ones. The rare categories
+    of the large fields are looked up together on narrow rows, so that ``rows`` are shuffled once at most.
     """
     values = [name for name in table.columns if name not in (FIELD, CATEGORY)]
     added = {name: [f"{name}_{value}" for value in values] for name in fields}
@@ -135,12 +136,15 @@ def _broadcast_fields(
     rows: DataFrame, table: DataFrame, fields: Mapping[str, Column], added: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Join once per field. With the field inside the key, all joins have the same side and Spark sends it once."""
-    key = F.concat(FIELD, F.lit(":"), CATEGORY)
-    shared = F.broadcast(table.select(key, *table.drop(FIELD, CATEGORY).columns))
+    # Spark generates code only for joins of up to 100 columns, so a field's values travel as one.
+    values = F.array(*table.drop(FIELD, CATEGORY).columns)
+    shared = F.broadcast(table.select(F.concat(FIELD, F.lit(":"), CATEGORY), values))
+    unpacked = []
     for number, (name, category) in enumerate(fields.items()):
         matches = F.concat(F.lit(f"{name}:"), category.cast("string")) == F.col(f"_key_{number}")
-        rows = rows.join(shared.toDF(f"_key_{number}", *added[name]), matches, "left")
-    return rows
+        rows = rows.join(shared.toDF(f"_key_{number}", f"_values_{number}"), matches, "left")
+        unpacked += [f"_values_{number}[{place}] AS {quote(column)}" for place, column in enumerate(added[name])]
+    return rows.selectExpr("*", *unpacked)
 
 
 def _salted_join(

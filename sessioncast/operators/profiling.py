@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.naming import quote
-from sessioncast.runtime import run_together, small_frame
+from sessioncast.runtime import small_frame
 from sessioncast.sources.json_cells import JsonField, without_broken_rows
-from sessioncast.sources.json_leaves import distinct_objects, json_type, row_objects, summarize_leaves
+from sessioncast.sources.json_leaves import distinct_values, json_type, row_values, summarize_leaves
 
 # Each field becomes a column, and a table cannot have any number of those.
 MAX_FIELDS = 10_000
@@ -53,8 +52,11 @@ def summarize_columns(df: DataFrame) -> list[ColumnSummary]:
     ]
 
 
-def summarize_cells(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
-    """Find and summarize every leaf of the JSON cells, in order of name. A broken cell has no leaves."""
+def summarize_with_cells(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> list[ColumnSummary]:
+    """Summarize the plain columns and every leaf found in the JSON cells, in order of name and comparing as text.
+
+    A leaf is judged on the rows in which its cell is not broken. ``without`` lists rows that are not to count.
+    """
 
     def summarize(leaves: DataFrame) -> DataFrame:
         return leaves.groupBy("column_name", "path").agg(
@@ -65,28 +67,23 @@ def summarize_cells(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
             F.max("text").alias("highest"),
         )
 
-    # Every row gets one more cell, whose only leaf thus counts the rows without a further pass.
-    marked = df.withColumn("_every", F.lit('{"row": 1}'))
-    found = summarize_leaves(distinct_objects(marked, [*cells, "_every"]), summarize).take(MAX_FIELDS + 2)
-    if len(found) > MAX_FIELDS + 1:
-        raise ValueError(f"The cells hold over {MAX_FIELDS} fields, so their keys are data rather than columns")
-    rows = sum(leaf.present for leaf in found if leaf.path[0] == "_every")
-
+    found = summarize_leaves(distinct_values(df, cells, without), summarize).take(len(cells) + MAX_FIELDS + 1)
+    by_path = {tuple(key for key in row.path if key is not None): row for row in found}
     summaries = []
-    for name, path, value_types, present, filled, lowest, highest in found:
-        if path[0] in cells:
-            value_type = json_type(value_types)
-            field = JsonField(tuple(key for key in path if key is not None), is_flag=value_type == "boolean")
-            summaries.append(ColumnSummary(name, value_type, present, filled, rows - filled, lowest, highest, field))
-    return sorted(summaries, key=lambda summary: summary.field.path)
+    for path, row in sorted(by_path.items()):
+        if row.column_name not in cells:
+            value_type = json_type(row.value_types)
+            counts = row.present, row.filled, by_path.get(path[:1], row).present - row.filled
+            field = JsonField(path, is_flag=value_type == "boolean") if path[0] in cells else None
+            summaries.append(ColumnSummary(row.column_name, value_type, *counts, row.lowest, row.highest, field))
+    if len(summaries) > MAX_FIELDS:
+        raise ValueError(f"The cells hold over {MAX_FIELDS} fields, so their keys are data rather than columns")
+    return summaries
 
 
-def summarize_table(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
-    """Summarize the plain columns and the JSON leaves of the rows without a broken cell."""
-    whole = without_broken_rows(df, cells)
-    passes = [partial(summarize_columns, whole.drop(*cells)), partial(summarize_cells, whole, cells)]
-    plain, leaves = run_together(df.sparkSession, passes)
-    return plain + leaves
+def summarize_cells(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> list[ColumnSummary]:
+    """``summarize_with_cells`` for the leaves alone."""
+    return summarize_with_cells(df.selectExpr(*map(quote, cells)), cells, without)
 
 
 def constant_column_report(spark: SparkSession, summaries: Iterable[ColumnSummary], placeholder: str) -> DataFrame:
@@ -107,16 +104,16 @@ def cardinality_profile(df: DataFrame, cells: Sequence[str] = ()) -> DataFrame:
     """Exact null and distinct counts of each column and JSON leaf, over the rows without a broken cell."""
 
     def summarize(leaves: DataFrame) -> DataFrame:
-        per_value = leaves.groupBy("column_name", "text").count()
+        per_value = leaves.groupBy("column_name", "text").agg(F.sum("rows").alias("rows"))
         return per_value.groupBy("column_name").agg(
-            F.sum("count").alias("present_rows"),
-            F.expr("sum(if(text IS NULL, 0, count)) AS filled_rows"),
+            F.sum("rows").alias("present_rows"),
+            F.expr("sum(if(text IS NULL, 0, rows)) AS filled_rows"),
             F.count("text").alias("distinct_values"),
         )
 
-    summary = summarize_leaves(row_objects(df.withColumn("_every_row", F.lit(1)), cells), summarize)
+    summary = summarize_leaves(distinct_values(without_broken_rows(df, cells), cells), summarize)
     rows = summary.agg(F.max("present_rows")).first()[0] or 0
-    return summary.where("column_name != '_every_row'").selectExpr(
+    return summary.where(~F.col("column_name").isin(*cells)).selectExpr(
         "column_name",
         f"{rows}L AS total_rows",
         f"{rows}L - filled_rows AS null_rows",
@@ -138,4 +135,4 @@ def approx_cardinality_profile(df: DataFrame, cells: Sequence[str] = ()) -> Data
         )
 
     distinct = "least(if(varies, greatest(estimate, 2), 1), filled_rows) AS approx_distinct"
-    return summarize_leaves(row_objects(df, cells), summarize).selectExpr("column_name", "filled_rows", distinct)
+    return summarize_leaves(row_values(df, cells), summarize).selectExpr("column_name", "filled_rows", distinct)

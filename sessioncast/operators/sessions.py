@@ -63,10 +63,6 @@ class CheckedSessions:
         is_valid = ~reduce(or_, [check.fails for check in checks])
         return cls(raw.columns, parsed.withColumn("_is_valid", is_valid), checks)
 
-    def accepted(self) -> DataFrame:
-        """The valid sessions as they arrived."""
-        return self.parsed.where("_is_valid").selectExpr(*map(quote, self.raw_columns))
-
     def cleaned(self) -> DataFrame:
         """The valid sessions: flat, typed and with defaults for the absent fields."""
         valid = self.parsed.where("_is_valid").drop("_is_valid", IS_BROKEN, *CELLS)

@@ -21,6 +21,7 @@ WITH {SESSIONS}, scored AS (
     SELECT *, rank() OVER (PARTITION BY scope ORDER BY score)
                   + (count(*) OVER (PARTITION BY scope, score) - 1) / 2 AS place
     FROM scored
+    UNION ALL BY NAME SELECT 'all' AS scope
 )
 SELECT scope, count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives,
        (sum(place) FILTER (is_positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
@@ -28,9 +29,12 @@ FROM ranked GROUP BY scope
 """
 
 FOLD_RMSE_SQL = f"""
-WITH {_PREDICTIONS}
-SELECT model, scope, count(*) AS sessions, sqrt(avg((y - greatest(log_pred, 0)) ^ 2)) AS rmse
-FROM (SELECT *, unnest([fold::VARCHAR, 'all']) AS scope FROM predictions WHERE log_pred IS NOT NULL) GROUP BY ALL
+WITH {_PREDICTIONS}, errors AS (
+    SELECT model, unnest([fold::VARCHAR, 'all']) AS scope, y - greatest(log_pred, 0) AS error
+    FROM predictions WHERE log_pred IS NOT NULL
+    UNION ALL SELECT unnest(['a', 'b']), 'all', NULL
+)
+SELECT model, scope, count(error) AS sessions, sqrt(avg(error ^ 2)) AS rmse FROM errors GROUP BY ALL
 """
 
 ROLLUP_RULE_COMPARISON_SQL = f"""

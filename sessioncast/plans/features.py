@@ -78,10 +78,14 @@ def with_group_features(sessions: DataFrame) -> DataFrame:
         .withColumns({"campaign_medium": category_cross("campaign", "medium"), "_date": _visit_date()})
         .withColumn("_day", F.dayofmonth(date))
     )
-    result = measured.withColumns(CalendarVisitors.fit(measured, VISITOR, date).columns(date))
-    for key, aggregates in (("_day", day_stats()), ("network_domain", domain_stats()), ("medium", medium_stats())):
-        result = fitted_group_stats(measured, result, [key], aggregates)
-    return result.drop("_date", "_day")
+    visitors = CalendarVisitors.fit(measured, VISITOR, date).columns(date)
+    by_key = {"_day": day_stats(), "network_domain": domain_stats(), "medium": medium_stats()}
+    # Domains come first: only they may be too many to broadcast, and the rows are then shuffled while narrow.
+    result = measured
+    for key in ("network_domain", "_day", "medium"):
+        result = fitted_group_stats(measured, result, [key], by_key[key])
+    added = [name for columns in (visitors, *by_key.values()) for name in columns]
+    return result.withColumns(visitors).selectExpr(*measured.drop("_date", "_day").columns, *added)
 
 
 def with_log_measures(sessions: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from sessioncast import presets
 from sessioncast.functions.dates import compact_date, parse_compact_date
+from sessioncast.operators.joins import lookup
 from sessioncast.operators.ordering import limit_rows, sort_by_date
 from sessioncast.operators.splits import DEV, VALID, date_holdout_split, holdout_subset
 from sessioncast.plans.inputs import TARGETS, read_table, train_columns
 from sessioncast.presets import CELLS, PLAIN_COLUMNS, VISITOR
-from sessioncast.runtime import cached, output_folder
-from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, tolerant_csv_scan
+from sessioncast.runtime import cached, output_folder, small_frame
+from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, SPLIT_START, tolerant_csv_scan
 from sessioncast.sources.parquet import write_tables
 
 
@@ -23,13 +24,14 @@ def load_exports(
 ) -> DataFrame:
     """Load a folder of CSV session exports as the raw table ``<table>.parquet``, which the other jobs read.
 
-    Each session gets a unique ``row_id`` and keeps its ``source_file``. Lines that do not fit the export's
-    schema are set aside in ``<table>_malformed``. The result has both kinds of row: either the session
-    columns or ``malformed_line`` are null.
+    A session's ``row_id`` is its line's place in the export, with the files in order of name. Lines that do not
+    fit the export's schema are set aside in ``<table>_malformed``. The result has both kinds of row with their
+    ``source_file``: either the session columns or ``malformed_line`` are null.
     """
     lines = tolerant_csv_scan(spark, csv_dir, presets.SESSION_SCHEMA)
-    # Splits of a file and their line order are fixed, so a recomputed partition gets the same ids.
-    with cached(lines.withColumn("row_id", F.monotonically_increasing_id())) as numbered:
+    # The lines of a split have a fixed order, so a recomputed partition gets the same ids.
+    with cached(lines.withColumn("read_id", F.monotonically_increasing_id())) as read:
+        numbered = _with_row_ids(read)
         is_sound = F.isnull(MALFORMED_LINE)
         tables = {
             f"{table}.parquet": numbered.where(is_sound).select("row_id", *PLAIN_COLUMNS, *CELLS, SOURCE_FILE),
@@ -39,6 +41,18 @@ def load_exports(
     return sessions.unionByName(malformed, allowMissingColumns=True)
 
 
+def _with_row_ids(lines: DataFrame) -> DataFrame:
+    """Number the lines from 1 without a sort. This collects one row per split, of which Spark has a list anyway."""
+    split = [SOURCE_FILE, SPLIT_START]
+    shifts, next_id = [], 1
+    for file, start, count, first_id in sorted(lines.groupBy(*split).agg(F.count("*"), F.min("read_id")).collect()):
+        shifts.append((file, start, next_id - first_id))
+        next_id += count
+    table = small_frame(lines.sparkSession, shifts, f"{SOURCE_FILE} string, {SPLIT_START} bigint, shift bigint")
+    shifted = lookup(lines, table, split, table_bytes=sum(len(file) + 32 for file, _, _ in shifts))
+    return shifted.withColumn("row_id", F.col("read_id") + F.col("shift"))
+
+
 def split_at_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = presets.LAST_FITTING_DATE
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.operators import profiling
 from sessioncast.operators.flattening import json_flatten, name_fields
-from sessioncast.operators.profiling import summarize_cells, summarize_table
+from sessioncast.operators.profiling import ColumnSummary, summarize_cells, summarize_with_cells
 from sessioncast.operators.splits import TEST, TRAIN, schema_diff
 from sessioncast.plans.inputs import raw_sessions
 from sessioncast.presets import CELLS, FIELDS, PLACEHOLDER, PLAIN_COLUMNS, REVENUE, VISITOR
@@ -54,7 +54,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train columns with a single value, to tell flags that mean "set or missing" from useless columns."""
-    columns = summarize_table(_profiled(raw_sessions(spark, data_dir, TRAIN)), CELLS)
+    columns = _summarize_whole_rows(raw_sessions(spark, data_dir, TRAIN))
     return profiling.constant_column_report(spark, columns, PLACEHOLDER).drop("value_type")
 
 
@@ -68,7 +68,7 @@ def prune_constant_columns(
     """
     raw = {split: raw_sessions(spark, data_dir, split) for split in (TRAIN, TEST)}
     passes = [
-        partial(summarize_table, _profiled(raw[TRAIN]), CELLS),
+        partial(_summarize_whole_rows, raw[TRAIN]),
         partial(summarize_cells, without_broken_rows(raw[TEST], CELLS), CELLS),
     ]
     in_train, in_test = run_together(spark, passes)
@@ -121,5 +121,9 @@ def align_test_schema(spark: SparkSession, data_dir: str, output_dir: str | None
     return schema_diff(spark, train_names, test_names).withColumn("action", action)
 
 
+def _summarize_whole_rows(raw: DataFrame) -> list[ColumnSummary]:
+    return summarize_with_cells(without_broken_rows(_profiled(raw), CELLS), CELLS)
+
+
 def _profiled(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*PLAIN_COLUMNS, *CELLS)

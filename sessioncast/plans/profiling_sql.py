@@ -7,6 +7,7 @@ _PROFILE = f"""
 {SESSIONS_AND_LEAVES}, cells AS (
     SELECT split, is_whole, column_name, text FROM leaves
     UNION ALL {stacked({name: name for name in PLAIN_COLUMNS}, "split, is_whole", "sessions")}
+    UNION ALL SELECT split, true, unnest({list(PLAIN_COLUMNS)}), NULL FROM (SELECT unnest(['train', 'test']) AS split)
 ), profile AS (
     SELECT column_name, total_rows, total_rows - count(text) AS null_rows, count(DISTINCT text) AS distinct_values,
            distinct_values + (null_rows > 0)::BIGINT AS distinct_with_null, min(text) AS any_text

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.functions.numeric import predicted_amount
-from sessioncast.functions.randomness import multiplicative_noise
+from sessioncast.functions.randomness import multiplicative_noise, random_bits
 from sessioncast.operators import target_stats
 from sessioncast.operators.encoding_checks import leakage_report, score_smoothings
 from sessioncast.operators.folds import FOLD, hash_fold
@@ -17,7 +17,7 @@ from sessioncast.operators.forecasts import rollup_log_of_sum
 from sessioncast.operators.joins import CATEGORY, FIELD, stack_fields
 from sessioncast.operators.splits import TEST, TRAIN, in_split
 from sessioncast.operators.target_encoding import CAUTIOUS, MEAN_AND_MEDIAN, SmoothedTargetEncoder, Smoothing
-from sessioncast.plans.inputs import TARGET, both_splits, is_fitting_period, train_columns
+from sessioncast.plans.inputs import TARGET, both_splits, is_fitting_period, pick, raw_sessions, train_columns
 from sessioncast.plans.stages import publish_forecast
 from sessioncast.presets import CODE_NOISE, FOLD_SEED, FOLDS, ROW_KEY, VISITOR, export_key
 from sessioncast.runtime import materialize, output_folder, small_frame
@@ -53,16 +53,20 @@ def target_priors(spark: SparkSession, data_dir: str, fields: Sequence[str] = PR
     They are the mean over all rows, the unweighted mean of the categories' means, and the median of
     their medians.
     """
-    sessions = materialize(train_columns(spark, data_dir, *fields, TARGET))
+    sessions = train_columns(spark, data_dir, *fields, TARGET)
     by_key = {export_key(name): F.col(name) for name in fields}
-    stats = target_stats.group_target_stats(stack_fields(sessions, by_key, [TARGET]), [FIELD, CATEGORY], TARGET)
-    row_mean = sessions.agg(F.avg(TARGET)).first()[0]
-    return (
-        small_frame(spark, [(key, row_mean) for key in by_key], f"{FIELD} string, row_mean double")
-        .join(target_stats.group_priors(stats, [FIELD]), FIELD, "left")
-        .fillna({"group_count": 0})
-        .select(FIELD, "group_count", "row_mean", "mean_of_means", "median_of_medians")
-    )
+    stacked = stack_fields(sessions, by_key | {target_stats.ALL_ROWS: F.lit("")}, [TARGET])
+    stats = target_stats.group_target_stats(stacked, [FIELD, CATEGORY], TARGET)
+    priors = {field: figures for field, *figures in target_stats.group_priors(stats, [FIELD]).collect()}
+
+    without_groups = (0, None, None)
+    _, row_mean, _ = priors.get(target_stats.ALL_ROWS, without_groups)
+    rows = []
+    for field in by_key:
+        groups, mean_of_means, median_of_medians = priors.get(field, without_groups)
+        rows.append((field, groups, row_mean, mean_of_means, median_of_medians))
+    schema = "field string, group_count bigint, row_mean double, mean_of_means double, median_of_medians double"
+    return small_frame(spark, rows, schema)
 
 
 def smoothed_target_codes(spark: SparkSession, data_dir: str, smoothing: Smoothing = Smoothing()) -> DataFrame:
@@ -78,14 +82,14 @@ def noisy_target_codes(spark: SparkSession, data_dir: str, noise: float = CODE_N
     sessions = materialize(both_splits(spark, data_dir, "row_id", "country", TARGET))
     encoder = SmoothedTargetEncoder.fit(sessions.where(in_split(TRAIN)), {"country": ["country"]}, TARGET, CAUTIOUS)
     codes = encoder.transform(sessions, ROW_KEY).selectExpr(*ROW_KEY, "country_mean AS code")
-    return codes.withColumn("noisy_code", multiplicative_noise(F.col("code"), noise, ROW_KEY, seed))
+    return codes.withColumn("noisy_code", multiplicative_noise(F.col("code"), noise, random_bits(ROW_KEY, seed)))
 
 
 def target_code_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A baseline forecast without a model: each test session is worth the smoothed code of its network domain."""
-    sessions = materialize(both_splits(spark, data_dir, "row_id", VISITOR, "network_domain", TARGET))
-    encoder = SmoothedTargetEncoder.fit(sessions.where(in_split(TRAIN)), _DOMAIN, TARGET, CAUTIOUS)
-    scored = encoder.transform(sessions.where(in_split(TEST)), ROW_KEY)
+    train = train_columns(spark, data_dir, "network_domain", TARGET)
+    test = pick(raw_sessions(spark, data_dir, TEST), ["row_id", VISITOR, "network_domain"])
+    scored = SmoothedTargetEncoder.fit(train, _DOMAIN, TARGET, CAUTIOUS).transform(test, ["row_id"])
     forecast = rollup_log_of_sum(scored, [VISITOR], predicted_amount(F.col("domain_mean")))
     return publish_forecast(forecast, output_folder(spark, output_dir), "target_code")
 

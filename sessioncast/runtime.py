@@ -22,8 +22,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, so Spark should not generate one for a wide table.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # These let generated code be reused across the many short jobs of a model fit.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

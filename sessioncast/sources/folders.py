@@ -25,6 +25,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if the path holds anything but a table that Spark wrote, so that a mistyped path costs no data."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        _, written_by_spark = _resolve(spark, f"{path}/{{part-*,_*,.*}}")
+        if len(file_system.listStatus(location)) != len(file_system.globStatus(written_by_spark)):
+            raise FileExistsError(f"{path} holds something other than an earlier output, and is left as it is")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]

@@ -53,8 +53,6 @@ def with_json_fields(df: DataFrame, fields: Mapping[str, JsonField], check: Sequ
     Numbers, arrays and objects come back as their JSON text. With ``check``, the struct column
     ``is_broken`` says for each of the listed cells whether it is.
     """
-    if not fields and not check:
-        return df
     paths = {field.path for field in fields.values()}
     readings: dict[tuple[str, int], dict[str, JsonField]] = defaultdict(dict, {(cell, 0): {} for cell in check})
     for name, field in fields.items():
@@ -77,7 +75,7 @@ def with_json_fields(df: DataFrame, fields: Mapping[str, JsonField], check: Sequ
 
 def without_broken_rows(df: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The rows in which none of the cells is broken."""
-    is_whole = " AND ".join(f"NOT {IS_BROKEN}.{quote(cell)}" for cell in cells)
+    is_whole = " AND ".join(f"NOT {IS_BROKEN}.{quote(cell)}" for cell in cells) or "true"
     return with_json_fields(df, {}, check=cells).where(is_whole).drop(IS_BROKEN)
 
 
@@ -86,6 +84,8 @@ def with_parsed_objects(df: DataFrame, objects: Mapping[str, tuple[str, T.Struct
 
     JSON keys may differ only in case, which column names cannot, so struct fields are renamed ``_0``, ``_1``...
     """
+    if not objects:
+        return df
     parses = []
     for name, (cell, object_type) in objects.items():
         # Spark ignores text after a top-level value, but not inside an array.

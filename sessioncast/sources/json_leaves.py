@@ -1,19 +1,20 @@
 """Finding the values in JSON cells whose fields are not known beforehand.
 
 A *leaf* is any value other than an object, so arrays and JSON nulls are leaves and an empty object has none.
-The search starts from a table of *objects*: a ``cell`` name, its ``entries``, and the ``rows`` it stands for.
+The search starts from a table of *values*: the ``name`` of a column, the ``entries`` of one of its values, and
+the ``rows`` that this stands for. A plain column's value is one entry without a key, and so a leaf itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessioncast.naming import quote
-from sessioncast.runtime import materialize
+from sessioncast.runtime import materialize, small_frame
 from sessioncast.sources.json_cells import with_parsed_objects
 
 _ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
@@ -21,39 +22,49 @@ _USUAL_DEPTH = 2
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array"}
 
 
-def distinct_objects(df: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """One object per distinct text of each cell. Cells repeat a lot, so this saves most of the parsing."""
-    texts = df.unpivot([], list(map(quote, cells)), "cell", "text").groupBy("cell", "text").count()
-    return with_parsed_objects(texts, {"entries": ("text", _ANY_OBJECT)}).selectExpr("cell", "entries", "count AS rows")
+def distinct_values(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> DataFrame:
+    """The distinct values of every column. Cells repeat a lot, so counting them first saves most of the parsing.
 
+    Each unbroken cell also gets an entry without key or value, which thus counts the cell's rows.
+    ``without`` lists rows of ``df`` that are not to count; subtracting them is cheaper than a join.
+    """
+    texts = [f"string({name}) AS {name}" for name in map(quote, df.columns)]
+    weighted = df.selectExpr(*texts, "1 AS _weight")
+    if without is not None:
+        weighted = weighted.unionByName(without.selectExpr(*texts, "-1 AS _weight"))
+    counted = (
+        weighted.unpivot("_weight", None, "name", "text")
+        .groupBy("name", "text")
+        .agg(F.sum("_weight").alias("rows"))
+        .where("rows > 0")
+    )
+    is_cell = F.col("name").isin(*cells)
+    cell_texts = counted.withColumn("cell", F.when(is_cell, F.col("text")))
+    parsed = with_parsed_objects(cell_texts, {"object": ("cell", _ANY_OBJECT)})
+    entries = F.when(is_cell, F.concat(F.map_entries("object"), _keyless("NULL"))).otherwise(_keyless("text"))
+    return parsed.select("name", entries.alias("entries"), "rows").union(_plain_columns(df, cells))
 
-def row_objects(df: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """One object per cell of every row without a broken cell. It needs no shuffle.
 
-    The row's other columns form one further object, whose ``cell`` is null.
-    """
-    names = {f"_object_{number}": cell for number, cell in enumerate(cells)}
-    objects = [F.struct(F.lit(cell).alias("cell"), F.col(name).alias("entries")) for name, cell in names.items()]
-    if plain := [name for name in df.columns if name not in cells]:
-        values = F.array(*[F.expr(f"CAST({quote(name)} AS variant)") for name in plain])
-        entries = F.map_from_arrays(F.lit(plain), values)
-        objects.append(F.struct(F.expr("string(NULL) AS cell"), entries.alias("entries")))
-    if cells:
-        df = with_parsed_objects(df, {name: (cell, _ANY_OBJECT) for name, cell in names.items()})
-        df = df.dropna(subset=list(names))
-    return df.select(F.inline(F.array(*objects)), F.lit(1).alias("rows"))
-
-
-def summarize_leaves(objects: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Aggregate all leaves of the objects, at any depth.
-
-    ``summarize`` receives each leaf as ``column_name`` (the cell and keys joined by dots), ``path`` (the
+def row_values(df: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The values of every row without a broken cell, one by one. This needs no shuffle."""
+    objects = {cell: f"_object_{number}" for number, cell in enumerate(cells)}
+    entries = {name: F.map_entries(objects[name]) if name in cells else _keyless(quote(name)) for name in df.columns}
+    values = [F.struct(F.lit(name).alias("name"), each.alias("entries")) for name, each in entries.items()]
+    parsed = with_parsed_objects(df, {name: (cell, _ANY_OBJECT) for cell, name in objects.items()})
+    whole = parsed.dropna(subset=list(objects.values()))
+    return whole.select(F.inline(F.array(*values)), F.lit(1).alias("rows")).union(_plain_columns(df, cells))
+
+
+def summarize_leaves(values: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Aggregate all leaves of the values, at any depth.
+
+    ``summarize`` receives each leaf as ``column_name`` (the column and keys joined by dots), ``path`` (the
     same, padded with nulls), ``value_type``, ``text`` and ``rows``, and must group by ``column_name``.
     Objects nested deeper than expected show up under a null name, and the pass is then repeated deeper.
     """
     depth = _USUAL_DEPTH
     while True:
-        summary = materialize(summarize(_leaves(objects, depth)))
+        summary = materialize(summarize(_leaves(values, depth)))
         if summary.where("column_name IS NULL").isEmpty():
             return summary
         depth *= 2
@@ -65,10 +76,20 @@ def json_type(value_types: Iterable[str]) -> str:
     return "mixed" if len(types) > 1 else next(iter(types), "null")
 
 
-def _leaves(objects: DataFrame, depth: int) -> DataFrame:
+def _plain_columns(df: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """A null that stands for no rows in each plain column, so that an empty table still has its columns."""
+    names = small_frame(df.sparkSession, [(name,) for name in df.columns if name not in cells], "name string")
+    return names.select("name", _keyless("NULL"), F.lit(0))
+
+
+def _keyless(value: str) -> Column:
+    return F.expr(f"array(struct(string(NULL) AS key, CAST({value} AS variant) AS value))")
+
+
+def _leaves(values: DataFrame, depth: int) -> DataFrame:
     entries = "try_cast(value AS map<string, variant>)"
-    values = objects.selectExpr("rows", "cell", "explode(entries) AS (key1, value)")
-    keys = ["cell", "key1"]
+    values = values.selectExpr("rows", "name", "inline(entries) AS (key1, value)")
+    keys = ["name", "key1"]
     for level in range(2, depth + 1):
         keys.append(f"key{level}")
         opened = values.selectExpr("*", f"explode_outer({entries}) AS ({keys[-1]}, child)")

@@ -32,6 +32,7 @@ def parquet_scan(spark: SparkSession, path: str, spread_by: str | None = None) -
 
 def parquet_sink(df: DataFrame, path: str, compression: str = DEFAULT_COMPRESSION) -> DataFrame:
     """Write a table in place of an earlier one, and return a scan of what was written."""
+    folders.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

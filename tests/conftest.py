@@ -17,10 +17,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -58,3 +57,9 @@ def model_sample():
 def awkward(tmp_path_factory):
     """Made-up tables full of dirt, in which one visitor and one domain each hold a third of the rows."""
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def unusable(tmp_path_factory):
+    """Made-up tables in which everything is broken."""
+    return made_up.write_tables(tmp_path_factory.mktemp("unusable"), **made_up.unusable_tables())

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pytest import approx
 
-from sessioncast.functions.randomness import multiplicative_noise, portable_hash, standard_normal
+from sessioncast.functions.randomness import multiplicative_noise, portable_hash, random_bits, standard_normal
 from tests.support import evaluate
 
 
@@ -15,14 +15,15 @@ def test_the_portable_hash_can_be_reproduced_elsewhere(spark):
 
 
 def test_draws_are_standard_normal_and_independent(spark):
-    first, second = np.array(spark.range(40_000).select(*[standard_normal(["id"], s) for s in (1, 2)]).collect()).T
+    draws = [standard_normal(random_bits(["id"], seed)) for seed in (1, 2)]
+    first, second = np.array(spark.range(40_000).select(*draws).collect()).T
     assert (first.mean(), first.std(), (abs(first) < 1).mean()) == approx((0, 1, 0.6827), abs=0.015)
     assert np.corrcoef(first, second)[0, 1] == approx(0, abs=0.02)
     assert np.corrcoef(first[1:], first[:-1])[0, 1] == approx(0, abs=0.02)
 
 
 def test_noise_follows_the_row_and_not_the_layout(spark):
-    noisy = multiplicative_noise(F.lit(10.0), 0.01, ["id"], seed=3)
+    noisy = multiplicative_noise(F.lit(10.0), 0.01, random_bits(["id"], seed=3))
     layouts = spark.range(200, numPartitions=1), spark.range(200).repartition(7)
     first, second = (dict(rows.select("id", noisy).collect()) for rows in layouts)
     assert first == second

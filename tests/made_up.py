@@ -95,6 +95,20 @@ def awkward_tables(seed=7):
     }
 
 
+def unusable_tables():
+    """Tables without one valid session, readable field or usable score."""
+    nothing = {"device": None, "geo_network": "?", "totals": "[]", "traffic_source": "{", "channel_grouping": None}
+    train = [session(row_id, **nothing, visit_date=2017_05_00 + 100 * row_id) for row_id in range(2)]
+    visitors = [{"full_visitor_id": row["full_visitor_id"]} for row in train]
+    return {
+        **dict.fromkeys(["train_sessions", "test_sessions"], train),
+        "late_sessions": [train[0] | {"update_id": 1, "delivered_at": datetime(2018, 1, 1, tzinfo=UTC)}],
+        **dict.fromkeys(["holdout_scores", "fold_scores"], [{"row_id": 0, "fold": 1}]),
+        **dict.fromkeys(["submission_template", "base_predictions"], visitors),
+        "extra_predictions": [],
+    }
+
+
 def _sessions(random, count, first_day, labelled):
     rows = [_soiled(random, _session(random, first_day, labelled)) for _ in range(count)]
     rows += random.sample(rows, count // 50)

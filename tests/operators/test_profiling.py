@@ -16,15 +16,15 @@ def table(spark):
     )
 
 
-def test_leaves_are_typed_and_counted_with_their_repeats(table):
+def test_leaves_are_typed_and_counted_over_the_unbroken_cells(table):
     leaves = profiling.summarize_cells(table, ["cell"])
     assert [(c.name, c.value_type, c.present_rows, c.filled_rows, c.null_rows, c.varies()) for c in leaves] == [
-        ("cell.flag", "boolean", 3, 2, 2, False),
-        ("cell.list", "array", 2, 2, 2, False),
-        ("cell.mixed", "mixed", 3, 3, 1, False),
-        ("cell.number", "number", 1, 1, 3, False),
-        ("cell.text", "string", 3, 3, 1, True),
-        ("cell.void", "null", 1, 0, 4, False),
+        ("cell.flag", "boolean", 3, 2, 1, False),
+        ("cell.list", "array", 2, 2, 1, False),
+        ("cell.mixed", "mixed", 3, 3, 0, False),
+        ("cell.number", "number", 1, 1, 2, False),
+        ("cell.text", "string", 3, 3, 0, True),
+        ("cell.void", "null", 1, 0, 3, False),
     ]
 
 

@@ -16,7 +16,7 @@ def test_every_problem_of_a_session_is_named(spark):
         session(3, totals='{"hits": "x"'),
         session(4, totals={"pageviews": "-1"}),
     )
-    assert [row.row_id for row in sessions.accepted().collect()] == [1]
+    assert [row.row_id for row in sessions.cleaned().collect()] == [1]
     assert {row.row_id: set(map(tuple, row.problems)) for row in sessions.rejected().collect()} == {
         2: {("visit_id", "missing", None), ("visit_date", "bad_date", "20170229"), ("device", "missing", None)},
         3: {("totals", "bad_json", '{"hits": "x"')},

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -26,12 +27,20 @@ def test_no_sql_is_left_unchecked():
     assert len(JOBS_WITH_SQL) == sum(name.endswith("_SQL") for name in constants) > 40
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_on_the_sample(spark, small_sample, job):
-    assert_matches_sql(job(spark, small_sample), sql_of(job), small_sample)
+@pytest.fixture(scope="module", params=["small_sample", "awkward", "unusable"])
+def comparisons(request, spark):
+    """Compare the selected jobs on one set of tables, several at a time since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+
+    with settings(spark, UNUSUAL_SESSION if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+        wanted = [params["job"] for params in selected if params["comparisons"] == request.param]
+        return {job: pool.submit(compare, job) for job in wanted}
 
 
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_on_awkward_rows_in_an_unusual_session(spark, awkward, job):
-    with settings(spark, UNUSUAL_SESSION):
-        assert_matches_sql(job(spark, awkward), sql_of(job), awkward)
+def test_a_job_returns_what_its_sql_does(comparisons, job):
+    comparisons[job].result()

@@ -1,3 +1,5 @@
+import pytest
+
 from sessioncast.sources.parquet import parquet_scan, parquet_sink, write_tables
 from tests.support import physical_plan
 
@@ -9,6 +11,14 @@ def test_a_table_replaces_the_earlier_one(spark, tmp_path):
     assert all(file.name.endswith(".gz.parquet") for file in (tmp_path / "a").glob("part-*"))
 
 
+def test_anything_but_an_earlier_table_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            parquet_sink(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_only_a_table_with_too_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     layouts = {"one": spark.range(999, numPartitions=1), "many": spark.range(999, numPartitions=cores)}

@@ -7,8 +7,9 @@ input, so it would shuffle all rows before noticing that it need not.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,8 +97,9 @@ def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column
             found = _salted_join(found.withColumn("_category", category.cast("string")), entries, ["_category"])
     else:
         wanted = stack_fields(rows, large, row_key).where(F.isnotnull(CATEGORY))
-        is_busy = _among_busiest(_sample_counts(wanted, [FIELD, CATEGORY]), [FIELD, CATEGORY], _BUSY_KEYS)
-        rare = wanted.where(~is_busy).join(table.where(F.col(FIELD).isin(*large)).hint("merge"), [FIELD, CATEGORY])
+        keys = [FIELD, CATEGORY]
+        is_busy = _is_among(keys, _busiest(_sample_counts(wanted, keys), keys))
+        rare = wanted.where(~is_busy).join(table.where(F.col(FIELD).isin(*large)).hint("merge"), keys)
         side_by_side = {
             column: F.max(F.when(F.col(FIELD) == name, F.col(value))).alias(f"_rare_{column}")
             for name in large
@@ -150,26 +152,40 @@ def _broadcast_fields(
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Shuffle join that deals the rows of a busy key out to many salts, each with a copy of the table's row."""
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_counts = _sample_counts(rows, keys) if key_counts is None else key_counts
-    is_busy = _among_busiest(key_counts, keys, min(salts, _BUSY_KEYS))
+    """Shuffle join that deals the rows of a busy key out to several salts, each with a copy of the table's row.
+
+    The busy keys share the salts by their numbers of rows, so the copies come to a few per partition in all.
+    """
+    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = _busiest(_sample_counts(rows, keys) if key_counts is None else key_counts, keys)
+    rows_per_salt = sum(busiest.values()) / all_salts
+    shares = {key: math.ceil(count / rows_per_salt) for key, count in busiest.items() if count > rows_per_salt}
+    by_key = f"CAST(map({', '.join(f'{key}L, {share}' for key, share in shares.items())}) AS map<bigint, int>)"
+    salts = F.when(_is_among(keys, shares), F.expr(f"{by_key}[{_fingerprint(keys)}]")).otherwise(1)
     has_null = F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
 
     # The salt comes from the row's content, so a retried task sends each row where it went before.
     identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
-    salt = F.when(is_busy | has_null, F.pmod(F.hash(*identity), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    salted_table = table.withColumn(_SALT, every_salt).hint("merge")
-    return rows.withColumn(_SALT, salt).join(salted_table, [*keys, _SALT], "left").drop(_SALT)
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*identity), F.when(has_null, all_salts).otherwise(salts)))
+    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
 def _sample_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
 
 
-def _among_busiest(key_counts: DataFrame, keys: Sequence[str], count: int) -> Column:
-    # Hashing the keys as text gives equal keys one fingerprint even if the two sides differ in type.
-    fingerprint = f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
-    busiest = key_counts.orderBy(F.desc(key_counts.columns[-1])).selectExpr(fingerprint).take(count)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in busiest)})" if busiest else "false")
+def _busiest(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The highest counts, from the table's last column, by the fingerprint of their key."""
+    count = key_counts.columns[-1]
+    return dict(key_counts.orderBy(F.desc(count)).selectExpr(_fingerprint(keys), count).take(_BUSY_KEYS))
+
+
+def _is_among(keys: Sequence[str], fingerprints: Collection[int]) -> Column:
+    listed = ", ".join(f"{fingerprint}L" for fingerprint in fingerprints)
+    return F.expr(f"{_fingerprint(keys)} IN ({listed})" if listed else "false")
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    """Hashing the keys as text gives equal keys one fingerprint even if the two sides differ in type."""
+    return f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"

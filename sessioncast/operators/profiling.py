@@ -55,7 +55,8 @@ def summarize_columns(df: DataFrame) -> list[ColumnSummary]:
 def summarize_with_cells(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> list[ColumnSummary]:
     """Summarize the plain columns and every leaf found in the JSON cells, in order of name and comparing as text.
 
-    A leaf is judged on the rows in which its cell is not broken. ``without`` lists rows that are not to count.
+    A leaf's nulls are counted among the rows in which its cell is not broken.
+    ``without`` lists rows that are not to count.
     """
 
     def summarize(leaves: DataFrame) -> DataFrame:

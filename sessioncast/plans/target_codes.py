@@ -1,4 +1,4 @@
-"""Jobs that encode categories by log revenue, and that judge such codes. Missing revenue counts as 0."""
+"""Jobs that encode categories by log revenue, and that assess such codes. Missing revenue counts as 0."""
 
 from __future__ import annotations
 

@@ -19,10 +19,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
+def holds_at_most(spark: SparkSession, path: str, files: int, size: int) -> bool:
+    """Whether a table is within a number of non-empty files and of bytes. A large one is not listed to its end."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    listing = file_system.listFiles(location, True)
+    while files >= 0 and size >= 0 and listing.hasNext():
+        length = listing.next().getLen()
+        files, size = files - (length > 0), size - length
+    return files >= 0 and size >= 0
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -71,7 +71,7 @@ def summarize_leaves(values: DataFrame, summarize: Callable[[DataFrame], DataFra
 
 
 def json_type(value_types: Iterable[str]) -> str:
-    """The JSON type that leaves with these ``value_type``s share: ``mixed`` if none, ``null`` without a value."""
+    """The JSON type of leaves with these value types: ``mixed`` if they differ, ``null`` if all are null."""
     types = {_JSON_TYPES.get(name, "number") for name in value_types if name != "VOID"}
     return "mixed" if len(types) > 1 else next(iter(types), "null")
 

@@ -26,7 +26,7 @@ def parquet_scan(spark: SparkSession, path: str, spread_by: str | None = None) -
     if spread_by is None:
         return table
     cores = spark.sparkContext.defaultParallelism
-    is_small = len(table.inputFiles()) <= cores // 2 and folders.size(spark, path) < cores * _ROW_GROUP_BYTES
+    is_small = folders.holds_at_most(spark, path, files=cores // 2, size=cores * _ROW_GROUP_BYTES)
     return table.repartition(cores, spread_by) if is_small else table
 
 

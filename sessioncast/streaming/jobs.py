@@ -20,7 +20,7 @@ from sessioncast.operators.visitor_counts import by_calendar_unit
 from sessioncast.plans.features import with_log_measures
 from sessioncast.plans.inputs import TARGET, pick, table_path, train_columns
 from sessioncast.presets import FIELDS, SESSION_SCHEMA, VISITOR
-from sessioncast.runtime import cached, output_folder
+from sessioncast.runtime import output_folder
 from sessioncast.sources.versioned import VersionedTable
 from sessioncast.streaming.runner import Pace, arriving_files, run_into_table, upsert_by
 
@@ -56,13 +56,12 @@ def stream_clean_sessions(
     fields = {name: FIELDS[name] for name in DELIVERY_FIELDS}
 
     def write(cleaned: VersionedTable, batch: DataFrame, number: int) -> None:
-        with cached(batch.dropDuplicates(["update_id"])) as once:
-            id_range = once.agg(F.min("update_id"), F.max("update_id")).first()
-            checked = CheckedSessions.of(once, fields)
-            valid = checked.cleaned().select("update_id", "session_id", VISITOR, "visit_date", *fields)
-            _append_unseen(cleaned, valid, id_range)
-            rejected = VersionedTable.open(cleaned.spark, f"{folder}/rejected_deliveries")
-            _append_unseen(rejected, checked.rejected(), id_range)
+        id_range = batch.agg(F.min("update_id"), F.max("update_id")).first()
+        checked = CheckedSessions.of(batch, fields)
+        valid = checked.cleaned().select("update_id", "session_id", VISITOR, "visit_date", *fields)
+        _append_unseen(cleaned, valid, id_range)
+        rejected = VersionedTable.open(cleaned.spark, f"{folder}/rejected_deliveries")
+        _append_unseen(rejected, checked.rejected(), id_range)
 
     deliveries = arriving_files(spark, table_path(data_dir, "late_sessions"), DELIVERY_SCHEMA, pace)
     return run_into_table(deliveries, f"{folder}/cleaned_deliveries", write, pace).read()
@@ -144,6 +143,7 @@ def _append_unseen(table: VersionedTable, deliveries: DataFrame, id_range: tuple
 
     Ids rise roughly with time, so the range of a batch's ids lets the scan skip most stored files.
     """
+    deliveries = deliveries.dropDuplicates(["update_id"])
     if table.version:
         stored = table.read().select("update_id").where(F.col("update_id").between(*id_range))
         deliveries = deliveries.join(stored, "update_id", "left_anti")

@@ -49,7 +49,7 @@ def small_sample():
 
 @pytest.fixture(scope="session")
 def model_sample():
-    """The sample tables with 9,000 train sessions, which is enough to judge a model."""
+    """The sample tables with 9,000 train sessions, which is enough to assess a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

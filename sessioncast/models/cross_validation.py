@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,6 +16,8 @@ from sessioncast.models.matrix import fits_at_once
 from sessioncast.operators.folds import FOLD
 from sessioncast.runtime import run_together, small_frame
 
+logger = logging.getLogger(__name__)
+
 type Conversion = Callable[[Column], Column]
 
 
@@ -57,6 +60,7 @@ def boost_per_fold(rows: DataFrame, label: str, learner: BoostedTrees, patience:
     splits = fold_splits(rows)
     fits = [partial(learner.fit_until_stalled, *split, label, patience) for split in splits.values()]
     stops = run_together(rows.sparkSession, fits, fits_at_once(rows))
+    logger.info("Trees kept per fold for %s, of %d: %s", label, learner.trees, [stop.best_length for stop in stops])
     return FoldModels({fold: stop.best_model() for fold, stop in zip(splits, stops, strict=True)})
 
 

@@ -6,6 +6,7 @@ trial was picked on the holdout, and its score there is optimistic.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -19,6 +20,8 @@ from sessioncast.operators.metrics import roc_auc, root_mean_squared_error
 from sessioncast.runtime import small_frame
 from sessioncast.sources.folders import Journal
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WholeRange:
@@ -121,7 +124,9 @@ class Search:
         if self.tree_budget is not None:
             variants = [replace(variant, trees=min(variant.trees, self.tree_budget)) for variant in variants]
         scores = self.learner.try_variants(variants, fitting, label, assess)
-        return SearchResult(self, [Trial(*trial) for trial in zip(drawn, variants, scores, strict=True)])
+        result = SearchResult(self, [Trial(*trial) for trial in zip(drawn, variants, scores, strict=True)])
+        logger.info("The best %s is %s, from %s", self.metric.name, result.best.score, result.best.learner)
+        return result
 
 
 @dataclass(frozen=True)

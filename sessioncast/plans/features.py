@@ -27,7 +27,10 @@ GROUP_FEATURE_INPUTS = (VISITOR, "visit_date", "hits", "pageviews", "network_dom
 
 
 def static_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the raw sessions, then run ``derive_static_features``."""
+    """Derive calendar, time, visitor-count, keyword, crossed and numeric features for every valid session.
+
+    This cleans the raw sessions and then runs ``derive_static_features``.
+    """
     folder = output_folder(spark, output_dir)
     clean_sessions(spark, data_dir, folder)
     return derive_static_features(spark, folder)
@@ -58,7 +61,7 @@ def derive_static_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of ``with_group_features`` for every raw session, computed for train and test separately."""
+    """Give every raw session the statistics of its day, network domain and medium within its own split."""
 
     def build(split: str) -> DataFrame:
         sessions = pick(raw_sessions(spark, data_dir, split), ["row_id", *GROUP_FEATURE_INPUTS])

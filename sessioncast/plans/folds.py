@@ -49,7 +49,10 @@ def visitor_fold_target_codes(spark: SparkSession, data_dir: str, folds: int = 5
 def fold_target_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, key_sets: KeySets = presets.TARGET_KEY_SETS
 ) -> DataFrame:
-    """Build the static features from the raw sessions, then run ``add_target_features``."""
+    """Give every valid session revenue means and medians of its categories that leave its own fold out.
+
+    This builds the static features from the raw sessions and then runs ``add_target_features``.
+    """
     folder = output_folder(spark, output_dir)
     static_features(spark, data_dir, folder)
     return add_target_features(spark, folder, key_sets)

@@ -15,20 +15,24 @@ from sessioncast.operators.splits import DEV, VALID, date_holdout_split, holdout
 from sessioncast.plans.inputs import TARGETS, read_table, train_columns
 from sessioncast.presets import CELLS, PLAIN_COLUMNS, VISITOR
 from sessioncast.runtime import cached, output_folder, small_frame
-from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, SPLIT_START, tolerant_csv_scan
+from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, SPLIT_START, CsvColumns, tolerant_csv_scan
 from sessioncast.sources.parquet import write_tables
 
 
 def load_exports(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, table: str = "train_sessions"
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    table: str = "train_sessions",
+    columns: CsvColumns = presets.EXPORT_COLUMNS,
 ) -> DataFrame:
     """Load a folder of CSV session exports as the raw table ``<table>.parquet``, which the other jobs read.
 
     A session's ``row_id`` is its line's place in the export, with the files in order of name. Lines that do not
-    fit the export's schema are set aside in ``<table>_malformed``. The result has both kinds of row with their
+    fit the ``columns`` are set aside in ``<table>_malformed``. The result has both kinds of row with their
     ``source_file``: either the session columns or ``malformed_line`` are null.
     """
-    lines = tolerant_csv_scan(spark, csv_dir, presets.SESSION_SCHEMA)
+    lines = tolerant_csv_scan(spark, csv_dir, columns)
     # The lines of a split have a fixed order, so a recomputed partition gets the same ids.
     with cached(lines.withColumn("read_id", F.monotonically_increasing_id())) as read:
         numbered = _with_row_ids(read)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from sessioncast.presets import VISITOR
 from sessioncast.runtime import output_folder
 from sessioncast.sources.folders import Journal
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("clean", "features", "encode", "model", "blend")
 
 
@@ -41,6 +44,8 @@ def run_all_stages(
     for stage in STAGES:
         if stage in redo or not workflow.is_finished(stage):
             workflow.run(stage)
+        else:
+            logger.info("Reusing the finished stage %s", stage)
     return workflow.result()
 
 
@@ -62,6 +67,7 @@ class Workflow:
         previous = _previous(stage)
         if previous and not self.is_finished(previous):
             raise RuntimeError(f"The stage {stage} needs the stage {previous} to be finished first")
+        logger.info("Running the stage %s in %s", stage, self.folder)
         self._journal(stage).append({"finished": None})
         self._work()[stage]()
         self._journal(stage).append({"finished": uuid.uuid4().hex, "made_from": self._made_from(stage)})

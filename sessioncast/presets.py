@@ -12,19 +12,19 @@ ROW_KEY = ("split", "row_id")
 
 # The columns of a CSV export, in file order, with the name and type that each gets in a raw table.
 EXPORT_COLUMNS = {
-    "channelGrouping": "channel_grouping string",
-    "date": "visit_date int",
-    "device": "device string",
-    "fullVisitorId": "full_visitor_id string",
-    "geoNetwork": "geo_network string",
-    "sessionId": "session_id string",
-    "totals": "totals string",
-    "trafficSource": "traffic_source string",
-    "visitId": "visit_id bigint",
-    "visitNumber": "visit_number bigint",
-    "visitStartTime": "visit_start_time bigint",
+    "channelGrouping": ("channel_grouping", "string"),
+    "date": ("visit_date", "int"),
+    "device": ("device", "string"),
+    "fullVisitorId": ("full_visitor_id", "string"),
+    "geoNetwork": ("geo_network", "string"),
+    "sessionId": ("session_id", "string"),
+    "totals": ("totals", "string"),
+    "trafficSource": ("traffic_source", "string"),
+    "visitId": ("visit_id", "bigint"),
+    "visitNumber": ("visit_number", "bigint"),
+    "visitStartTime": ("visit_start_time", "bigint"),
 }
-SESSION_SCHEMA = ", ".join(EXPORT_COLUMNS.values())
+SESSION_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in EXPORT_COLUMNS.values())
 
 PLAIN_COLUMNS = (
     "session_id",

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pytest import approx
@@ -14,9 +15,14 @@ from sessioncast.plans import fold_models, holdout_models, stacking, tuning
 from sessioncast.plans.inputs_sql import SESSIONS
 from sessioncast.sources.folders import Journal
 from tests import made_up
-from tests.support import pairwise_auc, plain_rmse, read_csv_folder, run_sql
+from tests.support import accuracy_of, pairwise_auc, plain_rmse, read_csv_folder, run_sql
 
-accuracy = pytest.mark.accuracy
+SEARCHES = {
+    tuning.tune_boosted_regressor: (50, searches.BOOSTED_SPACE),
+    tuning.tune_random_forest: (25, searches.FOREST_SPACE),
+    tuning.tune_factorization_machine: (25, searches.FACTORIZATION_SPACE),
+    tuning.tune_purchase_classifier: (25, searches.SMALL_BOOSTED_SPACE),
+}
 
 
 def read_sessions(data_dir):
@@ -63,135 +69,112 @@ def busy_and_other_visitors(forecast, sessions):
     return means[True], means[False]
 
 
-@accuracy
-@pytest.mark.parametrize(
-    "job",
-    [
-        holdout_models.boosted_regressor,
-        holdout_models.random_forest_regressor,
-        holdout_models.extra_trees_regressor,
-        holdout_models.factorization_machine_regressor,
-    ],
+@accuracy_of(
+    holdout_models.boosted_regressor,
+    holdout_models.random_forest_regressor,
+    holdout_models.extra_trees_regressor,
+    holdout_models.factorization_machine_regressor,
 )
-def test_a_single_model_beats_the_mean(spark, model_sample, valid, baseline, job):
-    assert holdout_error(job(spark, model_sample).toPandas(), valid) < 0.9 * baseline
+def test_a_single_model_beats_the_mean(result, valid, baseline):
+    assert holdout_error(result, valid) < 0.9 * baseline
 
 
-@accuracy
-def test_every_encoding_beats_the_mean(spark, model_sample, valid, baseline):
-    by_encoding = holdout_models.encoding_comparison(spark, model_sample).toPandas().groupby("encoding")
-    assert set(by_encoding.groups) == {"label", "target", "similarity"}
-    assert all(holdout_error(scores, valid) < 0.9 * baseline for _, scores in by_encoding)
+@accuracy_of(holdout_models.encoding_comparison)
+def test_every_encoding_beats_the_mean(result, valid, baseline):
+    assert set(result.encoding) == {"label", "target", "similarity"}
+    assert all(holdout_error(scores, valid) < 0.9 * baseline for _, scores in result.groupby("encoding"))
 
 
-@accuracy
-def test_the_stack_beats_the_mean_and_every_member_helps(spark, model_sample, valid, baseline, tmp_path):
-    scores = holdout_models.stacked_holdout(spark, model_sample, str(tmp_path)).toPandas()
-    errors = dict(spark.read.parquet(f"{tmp_path}/stacked_holdout/member_errors").collect())
-    assert holdout_error(scores, valid) < 0.9 * baseline
-    assert len(errors) == 5 and all(scores.y.corr(scores[member]) > 0.3 for member in errors)
+@accuracy_of(holdout_models.stacked_holdout)
+def test_the_stack_beats_the_mean_and_every_member_helps(result, output, valid, baseline):
+    members = pd.read_parquet(output / "stacked_holdout/member_errors").member
+    assert holdout_error(result, valid) < 0.9 * baseline
+    assert len(members) == 5 and all(result.y.corr(result[member]) > 0.3 for member in members)
 
 
-@accuracy
-def test_the_learning_curve_ends_when_patience_runs_out(spark, model_sample, baseline, tmp_path):
-    curve = holdout_models.early_stopping_curve(spark, model_sample, str(tmp_path)).toPandas()
-    (best,) = curve[curve.is_best].itertuples()
-    assert list(curve.boosting_round) == list(range(1, min(best.boosting_round + 50, best.round_limit) + 1))
-    assert best.valid_rmse == curve.valid_rmse.min() < 0.9 * baseline and best.baseline_rmse == approx(baseline)
-    assert curve.fit_rmse.iloc[-1] < curve.fit_rmse.iloc[0]
-    assert GBTRegressionModel.load(f"{tmp_path}/early_stopped_model").getNumTrees == best.boosting_round
+@accuracy_of(holdout_models.early_stopping_curve)
+def test_the_learning_curve_ends_when_patience_runs_out(result, output, baseline):
+    (best,) = result[result.is_best].itertuples()
+    assert list(result.boosting_round) == list(range(1, min(best.boosting_round + 50, best.round_limit) + 1))
+    assert best.valid_rmse == result.valid_rmse.min() < 0.9 * baseline and best.baseline_rmse == approx(baseline)
+    assert result.fit_rmse.iloc[-1] < result.fit_rmse.iloc[0]
+    assert GBTRegressionModel.load(f"{output}/early_stopped_model").getNumTrees == best.boosting_round
 
 
-@accuracy
-def test_purchase_probabilities_rank_well_and_match_the_purchase_rate(spark, model_sample, sessions, tmp_path):
-    scores = fold_models.purchase_classifier(spark, model_sample, str(tmp_path)).toPandas()
-    train, test = train_and_test(scores, sessions)
-    reported = {row.scope: row.auc for row in spark.read.parquet(f"{tmp_path}/purchase_auc").collect()}
+@accuracy_of(fold_models.purchase_classifier)
+def test_purchase_probabilities_rank_well_and_match_the_purchase_rate(result, output, sessions):
+    train, test = train_and_test(result, sessions)
+    reported = pd.read_parquet(output / "purchase_auc").set_index("scope").auc
     assert len(reported) == 11 and reported["all"] > 0.9
     assert reported["all"] == approx(pairwise_auc(train.purchased, train.purchase_proba))
-    assert scores.purchase_proba.between(0, 1).all() and test.purchased.isna().all()
+    assert result.purchase_proba.between(0, 1).all() and test.purchased.isna().all()
     assert [train.purchase_proba.mean(), test.purchase_proba.mean()] == approx([train.purchased.mean()] * 2, abs=0.05)
 
 
-@accuracy
-def test_held_out_revenue_beats_the_mean(spark, model_sample, sessions):
-    scores = fold_models.revenue_regressor(spark, model_sample).toPandas()
-    train, test = train_and_test(scores, sessions)
+@accuracy_of(fold_models.revenue_regressor)
+def test_held_out_revenue_beats_the_mean(result, sessions):
+    train, test = train_and_test(result, sessions)
     assert plain_rmse(train.y, train.log_pred) < 0.9 * train.y.std()
-    assert np.allclose(scores.log_pred, np.log1p(scores.predicted_revenue)) and scores.log_pred.ge(0).all()
+    assert np.allclose(result.log_pred, np.log1p(result.predicted_revenue)) and result.log_pred.ge(0).all()
     assert test.y.isna().all()
 
 
-@accuracy
-def test_visitors_who_purchase_rank_high(spark, model_sample, sessions):
+@accuracy_of(fold_models.visitor_purchase_propensity)
+def test_visitors_who_purchase_rank_high(result, sessions):
     keys = ["split", "full_visitor_id"]
-    visitors = fold_models.visitor_purchase_propensity(spark, model_sample).toPandas().set_index(keys)
-    train, by_visitor = visitors.loc["train"], sessions.groupby(keys)
+    visitors, by_visitor = result.set_index(keys), sessions.groupby(keys)
+    train = visitors.loc["train"]
     assert visitors.sessions.to_dict() == by_visitor.size().to_dict() and visitors.purchase_proba.between(0, 1).all()
     assert train.purchased.to_dict() == (by_visitor.revenue.max() > 0)["train"].to_dict()
     assert set(train.fold) == set(range(5)) and pairwise_auc(train.purchased, train.purchase_proba) > 0.9
 
 
-@accuracy
-def test_activity_is_what_the_revenue_model_relies_on(spark, model_sample):
-    shares = fold_models.fold_feature_importance(spark, model_sample).toPandas()
-    shares = shares.pivot(index="fold", columns="feature", values="gain_share")
+@accuracy_of(fold_models.fold_feature_importance)
+def test_activity_is_what_the_revenue_model_relies_on(result):
+    shares = result.pivot(index="fold", columns="feature", values="gain_share")
     assert list(shares.index) == list(range(1, 11)) and len(shares.columns) == 12
     assert list(shares.sum(axis=1)) == approx([1] * 10)
     assert (shares.hits + shares.pageviews).mean() > shares.drop(columns=["hits", "pageviews"]).mean().max()
 
 
-def best_trial(spark, trials, count, space, settings_dir):
+def best_trial(spark, job, trials, output):
     """The marked trial, once it is clear that all trials are within the space and that its settings were saved."""
+    count, space = SEARCHES[job]
     assert list(trials.trial) == list(range(1, count + 1))
     assert all(trials[name].between(values.low, values.high).all() for name, values in space.items())
     (best,) = trials[trials.is_best].to_dict("records")
-    assert Journal(spark, settings_dir).latest()[1] == {name: best[name] for name in space}
+    assert Journal(spark, f"{output}/{job.__name__}/best_settings").latest()[1] == {name: best[name] for name in space}
     return best
 
 
-@accuracy
-@pytest.mark.parametrize(
-    ("job", "count", "space"),
-    [
-        (tuning.tune_boosted_regressor, 50, searches.BOOSTED_SPACE),
-        (tuning.tune_random_forest, 25, searches.FOREST_SPACE),
-        (tuning.tune_factorization_machine, 25, searches.FACTORIZATION_SPACE),
-    ],
-    ids=["boosted", "forest", "factorization"],
-)
-def test_a_revenue_search_keeps_the_lowest_error(spark, model_sample, baseline, tmp_path, job, count, space):
-    trials = job(spark, model_sample, str(tmp_path)).toPandas()
-    best = best_trial(spark, trials, count, space, f"{tmp_path}/{job.__name__}/best_settings")
-    assert best["rmse"] == trials.rmse.min() < 0.9 * baseline and best["baseline_rmse"] == approx(baseline)
-
-
-@accuracy
-def test_the_classifier_search_keeps_the_largest_area(spark, model_sample, valid, tmp_path):
-    trials = tuning.tune_purchase_classifier(spark, model_sample, str(tmp_path)).toPandas()
-    saved = f"{tmp_path}/tune_purchase_classifier/best_settings"
-    best = best_trial(spark, trials, 25, searches.SMALL_BOOSTED_SPACE, saved)
-    assert best["auc"] == trials.auc.max() > 0.9
+@accuracy_of(tuning.tune_boosted_regressor, tuning.tune_random_forest, tuning.tune_factorization_machine)
+def test_a_revenue_search_keeps_the_lowest_error(spark, job, result, output, baseline):
+    best = best_trial(spark, job, result, output)
+    assert best["rmse"] == result.rmse.min() < 0.9 * baseline and best["baseline_rmse"] == approx(baseline)
+
+
+@accuracy_of(tuning.tune_purchase_classifier)
+def test_the_classifier_search_keeps_the_largest_area(spark, job, result, output, valid):
+    best = best_trial(spark, job, result, output)
+    assert best["auc"] == result.auc.max() > 0.9
     assert (best["valid_rows"], best["valid_purchases"]) == (len(valid), (valid.revenue > 0).sum())
 
 
-@accuracy
-def test_the_best_family_makes_the_forecast(spark, model_sample, sessions, baseline, tmp_path):
-    forecast = tuning.auto_model_selection(spark, model_sample, str(tmp_path)).toPandas()
-    leaderboard = spark.read.parquet(f"{tmp_path}/selected_model/leaderboard").orderBy("holdout_rmse").collect()
-    busy, others = busy_and_other_visitors(forecast, sessions)
-    assert [row.is_best for row in leaderboard] == [True, False, False, False, False]
-    assert set(forecast.family) == {leaderboard[0].family} and leaderboard[0].holdout_rmse < 0.9 * baseline
+@accuracy_of(tuning.auto_model_selection)
+def test_the_best_family_makes_the_forecast(result, output, sessions, baseline):
+    leaderboard = pd.read_parquet(output / "selected_model/leaderboard").sort_values("holdout_rmse", ignore_index=True)
+    busy, others = busy_and_other_visitors(result, sessions)
+    assert list(leaderboard.is_best) == [True, False, False, False, False]
+    assert set(result.family) == {leaderboard.family[0]} and leaderboard.holdout_rmse[0] < 0.9 * baseline
     assert busy > 5 * others
 
 
-@accuracy
-def test_the_stacked_forecast_has_the_right_level_and_finds_the_buyers(spark, model_sample, sessions, tmp_path):
-    forecast = stacking.stacked_forecast(spark, model_sample, str(tmp_path)).toPandas()
-    busy, others = busy_and_other_visitors(forecast, sessions)
-    level = forecast.predicted_log_revenue.sum() / forecast.sessions.sum()
+@accuracy_of(stacking.stacked_forecast)
+def test_the_stacked_forecast_has_the_right_level_and_finds_the_buyers(result, output, sessions):
+    busy, others = busy_and_other_visitors(result, sessions)
+    level = result.predicted_log_revenue.sum() / result.sessions.sum()
     assert busy > 5 * others and 0.5 < level / sessions.query("split == 'train'").y.mean() < 2
-    assert sorted(read_csv_folder(tmp_path / "stacked/forecast.csv").fullVisitorId) == sorted(forecast.full_visitor_id)
+    assert sorted(read_csv_folder(output / "stacked/forecast.csv").fullVisitorId) == sorted(result.full_visitor_id)
 
 
 def test_later_revenue_informs_neither_the_encoders_nor_the_models(spark, awkward, tmp_path):

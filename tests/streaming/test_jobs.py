@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -41,6 +44,19 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, tmp_path, monkeypat
     assert_matches_sql(arrive_and_run(2), sql, data_dir)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_domain_stats, spark, awkward, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            was_still_running = query.isActive
+            query.stop()
+    assert_matches_sql(running.result(), jobs_sql.STREAM_DOMAIN_STATS_SQL, awkward)
+    assert was_still_running
+
+
 def test_every_delivery_is_either_cleaned_or_set_aside_once(spark, awkward, tmp_path):
     cleaned = jobs.stream_clean_sessions(spark, awkward, str(tmp_path)).collect()
     rejected = VersionedTable.open(spark, f"{tmp_path}/rejected_deliveries").read().collect()

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from sessioncast.runtime import small_frame
 
@@ -29,6 +30,11 @@ def settings(spark, changed):
             spark.conf.set(name, value)
 
 
+def accuracy_of(*jobs):
+    """Mark a test of what each of the jobs gives on the model sample."""
+    return pytest.mark.parametrize("job", [pytest.param(job, marks=pytest.mark.accuracy) for job in jobs])
+
+
 def frame(spark, schema, *rows):
     return small_frame(spark, rows, schema)
 

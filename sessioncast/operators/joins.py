@@ -41,8 +41,7 @@ def lookup(
 
     The table is measured first, unless its size is given. If it is small it is broadcast and ``rows`` are
     not shuffled. Otherwise the rows of the busiest keys are spread over all partitions. Those keys are found
-    in a sample of ``rows``. A stream cannot be sampled and needs ``key_counts``: the keys, and as the last
-    column how often each is expected.
+    in a sample of ``rows``. A stream cannot be sampled and needs ``key_counts``, the keys with a ``count``.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -83,34 +82,25 @@ def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column
     One broadcast serves all small fields and the busiest categories of the large ones. The rare categories
     of the large fields are looked up together on narrow rows, so that ``rows`` are shuffled once at most.
     """
-    values = [name for name in table.columns if name not in (FIELD, CATEGORY)]
-    added = {name: [f"{name}_{value}" for value in values] for name in fields}
     sizes = dict(table.groupBy(FIELD).agg(_bytes(table)).collect())
     small = {name: fields[name] for name in fields if _can_broadcast(rows.sparkSession, sizes.get(name, 0))}
     large = {name: fields[name] for name in fields if name not in small}
-    is_small = F.col(FIELD).isin(*small)
+    in_small, of_large = F.col(FIELD).isin(*small), table.where(F.col(FIELD).isin(*large))
 
     if len(large) <= 1:
-        found = _broadcast_fields(rows, table.where(is_small), small, added)
+        found = _broadcast_fields(rows, table.where(in_small), small)
         for name, category in large.items():
-            entries = table.where(F.col(FIELD) == name).select(CATEGORY, *values).toDF("_category", *added[name])
+            entries = of_large.select(CATEGORY, *_values(table)).toDF("_category", *_added(name, table))
             found = _salted_join(found.withColumn("_category", category.cast("string")), entries, ["_category"])
     else:
         wanted = stack_fields(rows, large, row_key).where(F.isnotnull(CATEGORY))
-        keys = [FIELD, CATEGORY]
-        is_busy = _is_among(keys, _busiest(_sample_counts(wanted, keys), keys))
-        rare = wanted.where(~is_busy).join(table.where(F.col(FIELD).isin(*large)).hint("merge"), keys)
-        side_by_side = {
-            column: F.max(F.when(F.col(FIELD) == name, F.col(value))).alias(f"_rare_{column}")
-            for name in large
-            for column, value in zip(added[name], values, strict=True)
-        }
-        found = attach_columns(
-            _broadcast_fields(rows, table.where(is_small | is_busy), fields, added),
-            rare.groupBy(*row_key).agg(*side_by_side.values()),
-            row_key,
-        ).withColumns({column: F.coalesce(quote(column), quote(f"_rare_{column}")) for column in side_by_side})
-    return found.selectExpr(*map(quote, [*rows.columns, *(column for name in fields for column in added[name])]))
+        is_busy = _is_among([FIELD, CATEGORY], _busiest(wanted, [FIELD, CATEGORY]))
+        common = _broadcast_fields(rows, table.where(in_small | is_busy), fields)
+        rare = _shuffle_fields(wanted.where(~is_busy), of_large, large, row_key)
+        columns = [column for name in large for column in _added(name, table)]
+        either = {column: F.coalesce(quote(column), f"_rare.{quote(column)}") for column in columns}
+        found = attach_columns(common, rare, row_key).withColumns(either)
+    return found.selectExpr(*map(quote, [*rows.columns, *(c for name in fields for c in _added(name, table))]))
 
 
 def measure(table: DataFrame) -> int:
@@ -134,21 +124,37 @@ def _can_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _broadcast_fields(
-    rows: DataFrame, table: DataFrame, fields: Mapping[str, Column], added: Mapping[str, Sequence[str]]
-) -> DataFrame:
+def _values(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name not in (FIELD, CATEGORY)]
+
+
+def _added(field: str, table: DataFrame) -> list[str]:
+    return [f"{field}_{value}" for value in _values(table)]
+
+
+def _broadcast_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
     """Join once per field. With the field inside the key, all joins have the same side and Spark sends it once."""
     # Spark generates code only for joins of up to 100 columns, so a field's values travel as one.
-    values = F.array(*table.drop(FIELD, CATEGORY).columns)
-    shared = F.broadcast(table.select(F.concat(FIELD, F.lit(":"), CATEGORY), values))
+    shared = F.broadcast(table.select(F.concat(FIELD, F.lit(":"), CATEGORY), F.array(*_values(table))))
     unpacked = []
     for number, (name, category) in enumerate(fields.items()):
         matches = F.concat(F.lit(f"{name}:"), category.cast("string")) == F.col(f"_key_{number}")
         rows = rows.join(shared.toDF(f"_key_{number}", f"_values_{number}"), matches, "left")
-        unpacked += [f"_values_{number}[{place}] AS {quote(column)}" for place, column in enumerate(added[name])]
+        unpacked += [f"_values_{number}[{n}] AS {quote(column)}" for n, column in enumerate(_added(name, table))]
     return rows.selectExpr("*", *unpacked)
 
 
+def _shuffle_fields(wanted: DataFrame, table: DataFrame, fields: Collection[str], row_key: Sequence[str]) -> DataFrame:
+    """Join stacked categories to the table, and gather what each row found in the struct ``_rare``."""
+    side_by_side = [
+        F.max(F.when(F.col(FIELD) == name, F.col(value))).alias(column)
+        for name in fields
+        for value, column in zip(_values(table), _added(name, table), strict=True)
+    ]
+    found = wanted.join(table.hint("merge"), [FIELD, CATEGORY])
+    return found.groupBy(*row_key).agg(F.struct(*side_by_side).alias("_rare"))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
 ) -> DataFrame:
@@ -157,7 +163,7 @@ def _salted_join(
     The busy keys share the salts by their numbers of rows, so the copies come to a few per partition in all.
     """
     all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busiest = _busiest(_sample_counts(rows, keys) if key_counts is None else key_counts, keys)
+    busiest = _busiest(rows, keys, key_counts)
     rows_per_salt = sum(busiest.values()) / all_salts
     shares = {key: math.ceil(count / rows_per_salt) for key, count in busiest.items() if count > rows_per_salt}
     by_key = f"CAST(map({', '.join(f'{key}L, {share}' for key, share in shares.items())}) AS map<bigint, int>)"
@@ -171,14 +177,14 @@ def _salted_join(
     return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def _sample_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-
-
-def _busiest(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The highest counts, from the table's last column, by the fingerprint of their key."""
-    count = key_counts.columns[-1]
-    return dict(key_counts.orderBy(F.desc(count)).selectExpr(_fingerprint(keys), count).take(_BUSY_KEYS))
+def _busiest(rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None) -> dict[int, int]:
+    """How often the most frequent keys occur in a sample of the rows or in ``key_counts``, by their fingerprint."""
+    fingerprint = F.expr(_fingerprint(keys)).alias("fingerprint")
+    if key_counts is None:
+        counts = rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(fingerprint).count()
+    else:
+        counts = key_counts.select(fingerprint, "count")
+    return dict(counts.where("count > 1").orderBy(F.desc("count")).take(_BUSY_KEYS))
 
 
 def _is_among(keys: Sequence[str], fingerprints: Collection[int]) -> Column:

@@ -88,6 +88,7 @@ def stream_calendar_visitors(
 
     def write(table: VersionedTable, batch: DataFrame, number: int) -> None:
         counts = batch.selectExpr(*unit, "sessions", f"bigint(is_new AND {VISITOR} IS NOT NULL) AS visitors")
+        # A repeated batch must still be run through for its state to be saved, but its visitors are counted already.
         if table.notes.get("batch") == number:
             counts = counts.withColumn("visitors", F.lit(0))
         if table.version:
@@ -132,7 +133,7 @@ def stream_visitor_forecast(
 
     arriving = arriving_files(spark, table_path(data_dir, "test_sessions"), EXPORT_SCHEMA, pace)
     sessions = pick(arriving, ["row_id", VISITOR, *keys])
-    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes.select(*keys, "count"))
+    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes)
     amount = predicted_amount(F.coalesce("mean", F.lit(fallback)))
     forecast = rollup_log_of_sum(scored, [VISITOR], amount, F.count_if(F.isnull("mean")).alias("fallback_sessions"))
     return run_into_table(forecast, f"{folder}/visitor_forecast", upsert_by([VISITOR]), pace).read()

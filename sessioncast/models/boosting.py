@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +23,8 @@ class BoostedTrees(Learner):
     less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
     """
 
+    reads_categories: ClassVar[bool] = True
+
     trees: int = 520
     learning_rate: float = 0.01
     max_depth: int = 8

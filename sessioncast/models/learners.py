@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
@@ -35,6 +35,9 @@ class Model(Protocol):
 
 
 class Learner(ABC):
+    # Whether a slot of the features may hold the number of a category.
+    reads_categories: ClassVar[bool] = False
+
     @abstractmethod
     def fit(self, rows: DataFrame, label: str) -> Model:
         """Learn the column ``label`` from ``features``."""
@@ -69,6 +72,8 @@ class RandomForest(Learner):
     No leaf holds less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
     """
 
+    reads_categories: ClassVar[bool] = True
+
     trees: int = 500
     max_depth: int = MAX_DEPTH
     max_leaves: int = MAX_FOREST_LEAVES

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -16,54 +18,95 @@ from sessioncast.runtime import materialize
 
 FEATURES = "features"
 
+# The column metadata that tells MLlib which slots are categories.
+_LAYOUT = "ml_attr"
+# MLlib's trees take as many categories in a slot as they have bins, and this is their default.
+_MAX_CATEGORIES = 32
+
 # Learners run hundreds of short jobs, so a task should have enough rows to be worth starting.
 _MIN_ROWS_PER_TASK = 30_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MAX_FITS_AT_ONCE = 12
 
 
+class Slot(NamedTuple):
+    """One place in the feature vector: a number, or the number of one of several ``categories``."""
+
+    source: str
+    expression: str
+    categories: int = 0
+
+
 @dataclass(frozen=True)
 class FeatureMatrix:
     """Packs numeric and boolean columns into the vector ``features`` without losing a row.
 
     A missing value becomes the training mean, and a column that had any gets a further slot that flags
     them. Values are held within the training range: that changes nothing for trees, and keeps linear
-    models from extrapolating. ``sources`` names the column behind each slot.
+    models from extrapolating.
     """
 
-    sources: Sequence[str]
-    expressions: Sequence[str]
+    slots: Sequence[Slot]
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: Sequence[str]) -> FeatureMatrix:
-        as_doubles = [f"double({quote(name)})" for name in columns]
-        value = finite(F.col("value"))
-        summaries = (
-            train.selectExpr(f"posexplode(array({', '.join(as_doubles)})) AS (place, value)")
-            .groupBy("place")
-            .agg(F.avg(value), F.min(value), F.max(value), F.bool_or(value.isNull()))
-            .fillna(0.0)
-            .collect()
-        )
-        if not summaries:
-            raise ValueError("There are no rows to learn from")
-        slots = []
-        for place, mean, low, high, has_gaps in sorted(summaries):
-            known = f"nanvl({as_doubles[place]}, NULL)"
-            slots.append((columns[place], f"least(greatest(coalesce({known}, {mean!r}D), {low!r}D), {high!r}D)"))
-            if has_gaps:
-                slots.append((columns[place], f"double({known} IS NULL)"))
-        return cls(*zip(*slots, strict=True))
+    def fit(
+        cls, train: DataFrame, columns: Sequence[str], indicators: Mapping[str, Sequence[str]] | None = None
+    ) -> FeatureMatrix:
+        """Lay out the vector from the training rows.
+
+        For a learner that ``reads_categories``, ``indicators`` may list the 0/1 columns made from each
+        category. Those then share a slot, which tells the trees as much in less time.
+        """
+        indicators = indicators or {}
+        shared = {name for names in indicators.values() for name in names}
+        slots = _number_slots(train, [name for name in columns if name not in shared])
+        for source, names in indicators.items():
+            for group in batched(names, _MAX_CATEGORIES - 1):
+                which = " + ".join(f"{number} * {quote(name)}" for number, name in enumerate(group, start=1))
+                slots.append(Slot(source, f"double({which})", categories=len(group) + 1))
+        return cls(slots)
+
+    @property
+    def sources(self) -> list[str]:
+        """The column or category behind each slot."""
+        return [slot.source for slot in self.slots]
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return df.select(*keep, array_to_vector(F.expr(f"array({', '.join(self.expressions)})")).alias(FEATURES))
+        values = F.expr(f"array({', '.join(slot.expression for slot in self.slots)})")
+        nominal = [{"idx": n, "num_vals": slot.categories} for n, slot in enumerate(self.slots) if slot.categories]
+        layout = {"num_attrs": len(self.slots), "attrs": {"nominal": nominal}}
+        return df.select(*keep, array_to_vector(values).alias(FEATURES, metadata={_LAYOUT: layout} if nominal else {}))
+
+
+def _number_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
+    as_doubles = [f"double({quote(name)})" for name in columns]
+    value = finite(F.col("value"))
+    summaries = (
+        train.selectExpr(f"posexplode(array({', '.join(as_doubles)})) AS (place, value)")
+        .groupBy("place")
+        .agg(F.avg(value), F.min(value), F.max(value), F.bool_or(value.isNull()))
+        .fillna(0.0)
+        .collect()
+    )
+    if columns and not summaries:
+        raise ValueError("There are no rows to learn from")
+    slots = []
+    for place, mean, low, high, has_gaps in sorted(summaries):
+        known = f"nanvl({as_doubles[place]}, NULL)"
+        slots.append(Slot(columns[place], f"least(greatest(coalesce({known}, {mean!r}D), {low!r}D), {high!r}D)"))
+        if has_gaps:
+            slots.append(Slot(columns[place], f"double({known} IS NULL)"))
+    return slots
 
 
 def with_further_features(rows: DataFrame, columns: Sequence[str], keep_existing: bool = True) -> DataFrame:
     """Put numeric columns without gaps, such as another model's predictions, at the end of ``features``."""
-    further = F.array(*columns)
-    values = F.concat(vector_to_array(F.col(FEATURES)), further) if keep_existing else further
-    return rows.withColumn(FEATURES, array_to_vector(values))
+    values, metadata = F.array(*columns), {}
+    if keep_existing:
+        values = F.concat(vector_to_array(F.col(FEATURES)), values)
+        if layout := rows.schema[FEATURES].metadata.get(_LAYOUT):
+            metadata[_LAYOUT] = layout | {"num_attrs": layout["num_attrs"] + len(columns)}
+    return rows.withColumn(FEATURES, array_to_vector(values)).withMetadata(FEATURES, metadata)
 
 
 def training_rows(df: DataFrame, row_key: Sequence[str]) -> DataFrame:

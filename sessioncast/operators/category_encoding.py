@@ -64,6 +64,9 @@ class OneHotEncoder:
         names = distinct_names([f"{column}_{plain_name(category)}" for column, category in pairs], df.columns)
         return cls(list(levels), [Indicator(*pair, name) for pair, name in zip(pairs, names, strict=True)])
 
+    def names_by_column(self) -> dict[str, list[str]]:
+        return {column: [each.name for each in self.indicators if each.column == column] for column in self.columns}
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the columns by their indicators."""
         values = [

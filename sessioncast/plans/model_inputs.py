@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.functions.dates import parse_compact_date, time_of_day
 from sessioncast.functions.numeric import log_features
+from sessioncast.models.learners import Learner
 from sessioncast.models.matrix import FeatureMatrix, training_rows
 from sessioncast.operators.category_encoding import OneHotEncoder
 from sessioncast.operators.folds import group_kfold_assign
@@ -39,8 +40,9 @@ class Holdout:
     valid: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Holdout:
-        return cls.split(_vectors(train_columns(spark, data_dir, *_READ), is_fitting_period(), _KEPT))
+    def load(cls, spark: SparkSession, data_dir: str, learner: Learner) -> Holdout:
+        """Read the sessions as feature vectors in the form that suits the learner."""
+        return cls.split(_vectors(train_columns(spark, data_dir, *_READ), is_fitting_period(), _KEPT, learner))
 
     @classmethod
     def split(cls, vectors: DataFrame) -> Holdout:
@@ -68,12 +70,13 @@ def activity_features() -> dict[str, Column]:
 
 def session_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Train and test sessions with numeric feature columns, and the names of those columns."""
-    return _numbers(both_splits(spark, data_dir, *_READ), in_split(TRAIN))
+    numbers, columns, _ = _numbers(both_splits(spark, data_dir, *_READ), in_split(TRAIN))
+    return numbers, columns
 
 
-def session_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Train and test sessions as feature vectors."""
-    vectors = _vectors(both_splits(spark, data_dir, *_READ), in_split(TRAIN), (SPLIT, *_KEPT))
+def session_vectors(spark: SparkSession, data_dir: str, learner: Learner | None = None) -> tuple[DataFrame, DataFrame]:
+    """Train and test sessions as feature vectors, in the form that suits the learner or else any learner."""
+    vectors = _vectors(both_splits(spark, data_dir, *_READ), in_split(TRAIN), (SPLIT, *_KEPT), learner)
     return separate_splits(vectors, LABELS)
 
 
@@ -82,16 +85,17 @@ def in_visitor_folds(train: DataFrame) -> DataFrame:
     return training_rows(group_kfold_assign(train, VISITOR, FOLDS), ["row_id"])
 
 
-def _numbers(sessions: DataFrame, is_fitting: Column) -> tuple[DataFrame, list[str]]:
+def _numbers(sessions: DataFrame, is_fitting: Column) -> tuple[DataFrame, list[str], OneHotEncoder]:
     numbers = activity_features() | {
         "hour": time_of_day(F.col("visit_start_time"))["hour"],
         "weekday": F.weekday(parse_compact_date(F.col("visit_date"))),
     }
     parsed = materialize(sessions.withColumns(numbers).drop("visit_start_time", *ACTIVITY_FIELDS))
     encoder = OneHotEncoder.fit_most_frequent(parsed.where(is_fitting), CATEGORY_FIELDS, INDICATORS_PER_CATEGORY)
-    return encoder.transform(parsed), [*numbers, *(indicator.name for indicator in encoder.indicators)]
+    return encoder.transform(parsed), [*numbers, *(indicator.name for indicator in encoder.indicators)], encoder
 
 
-def _vectors(sessions: DataFrame, is_fitting: Column, keep: tuple[str, ...]) -> DataFrame:
-    numbers, columns = _numbers(sessions, is_fitting)
-    return FeatureMatrix.fit(numbers.where(is_fitting), columns).transform(numbers, keep)
+def _vectors(sessions: DataFrame, is_fitting: Column, keep: tuple[str, ...], learner: Learner | None) -> DataFrame:
+    numbers, columns, encoder = _numbers(sessions, is_fitting)
+    indicators = encoder.names_by_column() if learner and learner.reads_categories else None
+    return FeatureMatrix.fit(numbers.where(is_fitting), columns, indicators).transform(numbers, keep)

@@ -64,7 +64,7 @@ def tune_purchase_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
 ) -> DataFrame:
     """Try 25 small boosted purchase classifiers and keep the settings with the largest area under the ROC curve."""
-    holdout = Holdout.load(spark, data_dir)
+    holdout = Holdout.load(spark, data_dir, sizes.classifier)
     search = Search(sizes.classifier, tuning.SMALL_BOOSTED_SPACE, metric=tuning.AUC, tree_budget=sizes.boosting_budget)
     result = search.run(holdout.fitting, holdout.valid, "purchased")
     result.save_best(spark, f"{output_folder(spark, output_dir)}/tune_purchase_classifier/best_settings")
@@ -106,8 +106,8 @@ def auto_model_selection(
 def _tune_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None, sizes: ModelSizes, family: str, *tree_columns: str
 ) -> DataFrame:
-    holdout = Holdout.load(spark, data_dir)
     search = revenue_searches(sizes)[family]
+    holdout = Holdout.load(spark, data_dir, search.learner)
     result = search.run(holdout.fitting, holdout.valid, TARGET)
     result.save_best(spark, f"{output_folder(spark, output_dir)}/tune_{family}/best_settings")
     trials = result.table(spark).withColumn("baseline_rmse", F.lit(holdout.baseline_rmse()).cast("double"))

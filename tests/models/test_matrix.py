@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from sessioncast.models.matrix import FeatureMatrix, training_rows
+from sessioncast.models.boosting import BoostedTrees
+from sessioncast.models.matrix import FeatureMatrix, training_rows, with_further_features
 from tests.support import frame
 
 SCHEMA = "hits long, flag boolean, ratio double, empty double"
@@ -17,6 +18,22 @@ def test_gaps_get_the_training_mean_and_a_flag(spark):
     assert [list(row.features) for row in new.collect()] == [[3, 1, 3, 1, 0, 0], [5, 0, 2.5, 0, 0, 1]]
 
 
+def test_many_indicators_share_few_slots_without_losing_anything(spark):
+    names = [f"is_{number}" for number in range(40)]
+    rows = spark.range(41).selectExpr(*[f"int(id = {number}) AS {name}" for number, name in enumerate(names)])
+    matrix = FeatureMatrix.fit(rows, names, indicators={"which": names, "never_set": []})
+    assert matrix.sources == ["which", "which"]
+    assert len({tuple(row.features) for row in matrix.transform(rows, keep=[]).collect()}) == 41
+
+
+def test_trees_read_a_shared_slot_as_categories_and_not_as_a_number(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS y", "0.0D AS zero", *[f"int(id % 4 = {n}) AS is_{n}" for n in "123"])
+    vectors = FeatureMatrix.fit(rows, [], {"which": ["is_1", "is_2", "is_3"]}).transform(rows, ["y", "zero"])
+    for table in (vectors, with_further_features(vectors, ["zero"])):
+        one_split = BoostedTrees(trees=1, max_depth=1, column_share=1.0).fit(table, "y")
+        assert one_split.losses(table) == [0.0]
+
+
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(ValueError, match="no rows"):
         FeatureMatrix.fit(frame(spark, SCHEMA), ["hits"])

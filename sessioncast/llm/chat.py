@@ -55,7 +55,8 @@ def format_conversations(
     sections = _gathered(_in_sections(rows, section_turns, history_turns))
 
     spans = _spans(budget, history_turns, history_tokens)
-    windows = sections.withColumn("spans", spans).select("*", F.posexplode("spans").alias("window", "span"))
+    # No section is without spans. The outer form only keeps Spark from working them out again to make sure.
+    windows = sections.withColumn("spans", spans).select("*", F.posexplode_outer("spans").alias("window", "span"))
     end = F.coalesce(F.get("spans", F.col("window") + 1)["first_new"], F.size("turns"))
     return _rendered(windows.withColumn("end", end), budget)
 

@@ -52,6 +52,16 @@ def whole_runs(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndar
         yield np.hstack(waiting)
 
 
+def readable(texts: pa.Array) -> pa.Array:
+    """The texts with null as empty, and with U+FFFD for bytes that are not UTF-8, which Spark lets through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        repaired = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+        return pa.array(repaired, pa.large_string())
+    return texts.fill_null("")
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of several consecutive items starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from sessioncast.llm.batches import readable
 from sessioncast.naming import distinct_names
 from sessioncast.runtime import small_frame
 
@@ -48,26 +49,22 @@ class LanguageModel:
     reliability: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        """Decode rows of classifier outputs into a probability per language, highest for the least weighted loss."""
-        losses = np.logaddexp(0, -margins[:, None, :] * self.code)
-        distances = (losses * self.reliability).sum(axis=2) * self.code.shape[1]
-        odds = np.exp(distances.min(axis=1, keepdims=True) - distances)
-        return odds / odds.sum(axis=1, keepdims=True)
+    def losses(self, margins: np.ndarray) -> np.ndarray:
+        """For rows of classifier outputs, the weighted mean log loss against each language's codeword."""
+        return (np.logaddexp(0, -margins[:, None, :] * self.code) * self.reliability).sum(axis=2)
 
-    def predict(self, texts: Sequence[str], min_lead: float) -> Iterator[tuple[str, float, bool, bool]]:
+    def predict(self, texts: Sequence[str], min_lead: float, max_loss: float) -> Iterator[tuple]:
+        """The fields of each text's prediction."""
         has_letter = regex.compile(_LETTER).search
-        if not self.languages:
-            yield from ((UNDETERMINED, 0.0, False, bool(has_letter(text))) for text in texts)
-            return
-        found = self.probabilities(np.stack([_features(text) for text in texts]) @ self.weights)
-        ranked = np.sort(np.pad(found, ((0, 0), (1, 0))), axis=1)[:, -2:].tolist()
-        for text, best, (second, score) in zip(texts, found.argmax(axis=1), ranked, strict=True):
-            unclear = score - second < min_lead
-            yield (self.languages[best], score, unclear, not unclear) if has_letter(text) else _NO_LANGUAGE
-
-
-_NO_LANGUAGE = (UNDETERMINED, 0.0, False, False)
+        all_losses = self.losses(np.stack([_features(text) for text in texts]) @ self.weights)
+        for text, losses in zip(texts, all_losses, strict=True):
+            if not self.languages or not has_letter(text):
+                yield UNDETERMINED, 0.0, False, bool(has_letter(text))
+                continue
+            odds = np.exp((losses.min() - losses) * self.code.shape[1])
+            *_, second, score = sorted([0.0, *(odds / odds.sum()).tolist()])
+            ambiguous = bool(score - second < min_lead or losses.min() > max_loss)
+            yield self.languages[losses.argmin()], score, ambiguous, not ambiguous
 
 
 def fit_language_model(labelled: DataFrame, max_rows: int = 3000, seed: int = 0) -> LanguageModel:
@@ -93,12 +90,15 @@ def fit_language_model(labelled: DataFrame, max_rows: int = 3000, seed: int = 0)
     return LanguageModel(languages.tolist(), code, successes / successes.sum(axis=1, keepdims=True), weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_lead: float = 0.1, max_loss: float = 0.55
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and the flags ``ambiguous`` and ``accepted``, from ``text`` alone.
 
-    A text is ambiguous if its score is less than ``min_lead`` ahead of the next language's; in a tie the first
-    language by name is given. It is accepted if it has a letter and is not ambiguous. A null text or one without
-    a letter gets ``und`` and 0, as does every text if the model knows no language.
+    A text is ambiguous if its score is less than ``min_lead`` ahead of the next language's, or if even the nearest
+    codeword costs over ``max_loss`` per bit (guessing costs 0.69), as in a language that was not learned. In a tie
+    the first language by name is given. A text is accepted if it has a letter and is not ambiguous. A null text or
+    one without a letter gets ``und`` and 0, as does every text if the model knows no language.
 
     Texts of any length count in full. Repeated rows fare alike, nothing is shuffled, and an empty table gives an
     empty one. All columns are kept, except that those with the names above are replaced.
@@ -106,12 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     @F.arrow_udf(from_arrow_type(_PREDICTION))
     def predictions(texts: pa.Array) -> pa.Array:
-        blocks = batched((text.as_py() or "" for text in texts), _TEXTS_PER_BLOCK)
-        return pa.array([row for block in blocks for row in model.predict(block, min_lead)], _PREDICTION)
+        blocks = batched((text.as_py() for text in readable(texts)), _TEXTS_PER_BLOCK)
+        return pa.array([row for block in blocks for row in model.predict(block, min_lead, max_loss)], _PREDICTION)
 
     (name,) = distinct_names(["prediction"], docs.columns)
     # Marked so that a filter on the result does not make Spark classify the texts a second time.
-    predicted = docs.withColumn(name, predictions.asNondeterministic()(F.make_valid_utf8("text")))
+    predicted = docs.withColumn(name, predictions.asNondeterministic()(F.col("text").cast("string")))
     return predicted.withColumns({field: F.col(name)[field] for field in _PREDICTION.names}).drop(name)
 
 
@@ -152,11 +152,10 @@ def _sample(labelled: DataFrame, max_rows: int) -> list[tuple[str, bytes]]:
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [_sparse(_features(text.as_py())) for text in batch["text"]]
+            packed = [_sparse(_features(text.as_py())) for text in readable(batch["text"])]
             yield pa.record_batch([batch["lang"], packed], schema)
 
-    features = chosen.select("lang", F.make_valid_utf8("text").alias("text"))
-    rows = features.mapInArrow(featurize, from_arrow_schema(schema)).toArrow().to_pydict()
+    rows = chosen.select("lang", "text").mapInArrow(featurize, from_arrow_schema(schema)).toArrow().to_pydict()
     return sorted(zip(rows["lang"], rows["features"], strict=True))
 
 

@@ -17,9 +17,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from sessioncast.llm.batches import in_slices, join_runs, offsets_of, once_per_worker, pack, unpack
+from sessioncast.llm.batches import in_slices, join_runs, once_per_worker, unpack
 from sessioncast.llm.tokenizing import read_vocabulary
-from sessioncast.llm.words import ID, WordCache, encodable
+from sessioncast.llm.words import ID, WordCache
 
 # The pattern by which the GPT-2 family of vocabularies splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +38,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     in full. Each row gives one row, whatever its id and however often it is repeated. Other columns are ignored,
     and an empty table gives an empty one. Nothing is shuffled.
     """
-    return _convert(encodable(docs, "doc_id"), ranks_path, ["ids"], lambda codec, texts: [codec.encode(texts)])
+    return _convert(_texts(docs), ranks_path, ["ids"], lambda codec, texts: [codec.encode(texts)])
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -56,7 +56,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return _convert(encodable(docs, "doc_id"), ranks_path, ["ids", "decoded"], there_and_back)
+    return _convert(_texts(docs), ranks_path, ["ids", "decoded"], there_and_back)
 
 
 class Codec:
@@ -72,7 +72,7 @@ class Codec:
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._pairs = PairTable(ranks)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._all_ids, pc.binary_length(self._tokens).fill_null(0).to_numpy())
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         return self._words.encode(texts)
@@ -84,13 +84,9 @@ class Codec:
             raise IndexError("An id is not in the rank file")
         return join_runs(tokens, offsets // ID.itemsize)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        pieces = pa.array([self._split(word.decode()) for word in words], pa.list_(pa.large_binary()))
-        ids = join_runs(self._encode_pieces(pieces.flatten()), pieces.offsets.to_numpy())
-        return ids.to_numpy(zero_copy_only=False).tolist()
-
-    def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    def _all_ids(self, texts: list[str]) -> np.ndarray:
         """A piece's ids are written over the places of its bytes, and the places left over are dropped at the end."""
+        pieces = pa.array([piece for text in texts for piece in self._split(text)], pa.large_binary())
         offsets, data = unpack(pieces)
         starts, lengths = offsets[:-1], np.diff(offsets)
         ids = np.full(len(data), self._padding, np.int32)
@@ -110,9 +106,7 @@ class Codec:
         for row in np.flatnonzero(buckets == len(_WIDTHS)):
             merged = _merge_long_piece(pieces[row].as_py(), self._ranks)
             ids[starts[row] : starts[row] + len(merged)] = merged
-
-        used = ids != self._padding
-        return pack(offsets_of(used)[offsets], ids[used].astype(ID))
+        return ids[ids != self._padding]
 
     def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
         """Merge each row to its end. The last column is padding, so a merged token has a neighbour on either side."""
@@ -189,6 +183,10 @@ def _merge_long_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("doc_id", "string(text) AS text")
+
+
 def _convert(
     rows: DataFrame, ranks_path: str, outputs: list[str], convert: Callable[[Codec, pa.Array], list[pa.Array]]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.llm.batches import in_slices, offsets_of, pack, unpack
 from sessioncast.llm.tokenizing import shared_encoder
-from sessioncast.llm.words import ID, encodable
+from sessioncast.llm.words import ID
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCE_BITS = 32
@@ -68,7 +68,7 @@ def pack_documents(
     tasks = min(streams, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shuffled = F.xxhash64("doc_id")
     return (
-        encodable(docs.withColumn("doc_id", F.col("doc_id").cast("long")), "doc_id")
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .withColumn("stream", F.pmod(shuffled, F.lit(streams)).cast("int"))
         .repartitionById(tasks, "stream")
         .sortWithinPartitions("stream", shuffled, "doc_id", "text")

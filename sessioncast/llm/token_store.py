@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from sessioncast.llm.batches import in_slices, offsets_of, pack, unpack
 from sessioncast.llm.tokenizing import DocumentEncoder, read_vocabulary, shared_encoder
-from sessioncast.llm.words import ID, encodable
+from sessioncast.llm.words import ID
 from sessioncast.runtime import small_frame
 
 _BLOCKS = pa.schema(
@@ -59,7 +59,7 @@ def write_token_store(
     empty table gives an empty store. If the folder holds a store already, this fails and leaves it as it is.
     """
     spark = docs.sparkSession
-    texts = encodable(docs.withColumn("doc_id", F.col("doc_id").cast("long")), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     encoder = shared_encoder(spark, tokenizer_path, end_id)
     vocabulary = Tokenizer.from_buffer(read_vocabulary(spark, tokenizer_path)).get_vocab()
     stored_id = np.dtype("<u2") if max(end_id, *vocabulary.values()) < 1 << 16 else ID

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sessioncast.llm.batches import offsets_of, once_per_worker, pack
-from sessioncast.llm.words import ID, WordCache
+from sessioncast.llm.batches import once_per_worker, readable
+from sessioncast.llm.words import ID, PUNCTUATION, WordCache
 
-_WORDS_PER_CALL = 256
+_BINARY = pa.large_binary()
+_UNCUT = set(string.printable) - set(string.whitespace + PUNCTUATION)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
@@ -46,40 +48,27 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID).tobytes()
-        self._words = WordCache(self._encode_words) if _keeps_words_apart(json.loads(definition)) else None
-
-        # A byte-level vocabulary spells each byte with one character.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = None
+        if _keeps_words_apart(json.loads(definition)):
+            # A byte-level vocabulary spells each byte with one character.
+            vocabulary = self._tokenizer.get_vocab()
+            token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+            self._words = WordCache(self._all_ids, token_bytes)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         if self._words:
             ids = self._words.encode(texts)
         else:
-            ids = pa.array(map(self._encode_alone, texts.to_pylist()), pa.large_binary())
-        end, nothing = (pa.scalar(value, pa.large_binary()) for value in (self._end, b""))
-        return pc.binary_join_element_wise(ids, end, nothing)
+            ids = pa.array([np.array(self._ids(text), ID).tobytes() for text in readable(texts).to_pylist()], _BINARY)
+        return pc.binary_join_element_wise(ids, pa.scalar(self._end, _BINARY), pa.scalar(b"", _BINARY))
+
+    def _all_ids(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self._ids, texts)), ID)
 
     def _ids(self, text: str) -> list[int]:
+        # Unlike ``encode``, this does not work out where each token lies in the text.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_alone(self, text: str) -> bytes:
-        return np.array(self._ids(text), ID).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words from the inside of a text can be strung together, which saves most calls to the tokenizer."""
-        is_inner = [word[:1].isspace() and not word.decode()[-1].isspace() for word in words]
-        inner = [word for word, chosen in zip(words, is_inner, strict=True) if chosen]
-        calls = (self._ids(b"".join(some).decode()) for some in batched(inner, _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), ID)
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, inner))))
-        of_inner = iter(pack(borders, ids).to_numpy(zero_copy_only=False))
-        return [
-            next(of_inner) if chosen else self._encode_alone(word.decode())
-            for word, chosen in zip(words, is_inner, strict=True)
-        ]
-
 
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether a word, with the white space before it, gets the same ids wherever it stands."""
@@ -89,7 +78,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         model.get(option) for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     )
     plain_additions = all(
-        not (token["lstrip"] or token["rstrip"]) and all("!" <= character <= "~" for character in token["content"])
+        not (token["lstrip"] or token["rstrip"]) and set(token["content"]) <= _UNCUT
         for token in definition.get("added_tokens", [])
     )
     return plain_splitter and plain_model and plain_additions and not definition.get("normalizer")

@@ -1,71 +1,85 @@
 """Encoding each distinct word once.
 
 A byte-level BPE first splits a text by a pattern, no match of which reaches from a visible character into the
-white space after it. Cutting a text at those places therefore changes no id, and most of the cuts are repeats.
+white space after it, or from a letter into punctuation. Cutting a text at those places therefore changes no id,
+and most of the resulting words are repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from sessioncast.llm.batches import join_runs, pack, unpack
+from sessioncast.llm.batches import join_runs, offsets_of, pack, readable, unpack
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
+# The marks that are cut off a word.
+PUNCTUATION = ".,"
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
-_LONGEST_REMEMBERED = 64
-
-
-def encodable(docs: DataFrame, *keep: str) -> DataFrame:
-    """The named columns and ``text``, in which null is empty and bytes that are not UTF-8 are U+FFFD."""
-    return docs.select(*keep, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+_WORDS_PER_TEXT = 256
 
 
 class WordCache:
-    """Encodes texts by way of a function that encodes a list of words, and remembers a bounded number of those."""
+    """Encodes texts by way of a slower function, which is given only the words that are not remembered.
+
+    That function returns the ids of several texts in one array. ``token_bytes`` has the length of each id's token,
+    and ``capacity`` is in bytes.
+    """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], capacity: int = 600_000):
-        self._encode_words = encode_words
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 48 << 20):
+        self._encode = encode
+        self._token_bytes = token_bytes
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        offsets, data = unpack(texts)
+        offsets, data = unpack(readable(texts))
         is_cut = _word_starts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(cuts, data).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        return join_runs(ids.take(words.indices), np.searchsorted(cuts, offsets))
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for place, encoded in zip(unknown, self._encode_words([words[place] for place in unknown]), strict=True):
-            ids[place] = encoded
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = encoded
-        if len(self._known) > self._capacity:
+        return join_runs(self._ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets))
+
+    def _ids_of(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows, wanted = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        rows[places[wanted]] = wanted
+        new_words = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+        words, ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, self._learn(new_words)])
+
+        self._words, self._ids = words, ids
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._capacity:
             # Frequent words tend to turn up early, so it is the later ones that make room.
-            self._known = dict(islice(self._known.items(), self._capacity * 2 // 3))
-        return ids
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = words[:kept], ids[:kept]
+        return ids.take(rows)
+
+    def _learn(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """A call costs more than a word does, so words are strung together wherever they could be cut again."""
+        offsets, data = unpack(words)
+        apart = ~_word_starts(data)[offsets]
+        apart[::_WORDS_PER_TEXT] = True
+        ids = self._encode(pack(offsets[apart], data).cast(pa.large_string()).to_pylist())
+        return pack(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids.astype(ID))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 bytes, the end included, whether ASCII white space follows a visible character."""
+    """For each place in UTF-8 bytes, the end included, whether it is safe and useful to cut there."""
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = is_space[1:] & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(starts[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     starts[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
+
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in PUNCTUATION.encode()])) + 1
+    starts[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     return starts

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("block")
     size, cell = tile.num_rows, tile["cell"][0].as_py()
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors, cells = (tile[name].combine_chunks().flatten().to_numpy().reshape(size, -1) for name in ("vector", "cells"))
+    vectors, cells = (pc.list_flatten(tile[name]).to_numpy().reshape(size, -1) for name in ("vector", "cells"))
     units = unit_rows(vectors)
     left_end = np.searchsorted(blocks, tile["first_block"][0].as_py(), side="right")
     right_start = np.searchsorted(blocks, tile["second_block"][0].as_py())

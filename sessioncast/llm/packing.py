@@ -35,11 +35,11 @@ def pack_documents(
     There is a row per piece, with ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids, its
     ``sequence_id``, its ``offset`` there, and the ``ids``. A long document is cut into full sequences and a rest.
     Further cuts are made only while the open gaps exceed the share ``max_padding`` of all sequences; at 1 there are
-    none. Documents are dealt by the hash of their id to streams of about ``stream_docs``, each packed on its own,
-    so the result does not depend on the cluster.
+    none. Documents are dealt by a hash of id and text to streams of about ``stream_docs``, and each stream is
+    packed on its own in the order of those hashes, so the result does not depend on the cluster.
 
-    A null or empty text is just the end id. Repeated rows and null ids are packed like any other, with equal ids
-    in the order of their texts. Other columns are ignored, and an empty table gives an empty one.
+    A null or empty text is just the end id. Repeated rows and null ids are packed like any other. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     if window < 1 or max_padding < 0:
         raise ValueError("window must be positive, and max_padding must not be negative")
@@ -66,7 +66,7 @@ def pack_documents(
 
     streams = max(1, math.ceil(docs.count() / stream_docs))
     tasks = min(streams, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shuffled = F.xxhash64("doc_id")
+    shuffled = F.xxhash64("doc_id", "text")
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .withColumn("stream", F.pmod(shuffled, F.lit(streams)).cast("int"))

@@ -55,7 +55,7 @@ def write_token_store(
 
     The dictionary is trained on the ids of at most ``sample_docs`` short documents; with too few it is empty, which
     costs only space. A null or empty text is just the end id, and a text of any length is one frame. Null ids come
-    first, equal ids in the order of their texts, and repeated rows are all stored. Other columns are ignored. An
+    first, equal ids go by the hash of their text, and repeated rows are all stored. Other columns are ignored. An
     empty table gives an empty store. If the folder holds a store already, this fails and leaves it as it is.
     """
     spark = docs.sparkSession
@@ -81,7 +81,8 @@ def write_token_store(
             tokens_before = token_offsets[-1]
             yield _as_blocks(batch, list(map(compressor.compress, arrays)), token_offsets)
 
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = F.col("doc_id"), F.xxhash64("text")
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(compress, from_arrow_schema(_BLOCKS))
     labels = {"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids"), "dictionary_sha256": F.lit(digest)}
     writer = blocks.withColumns(labels).write.option("parquet.block.size", _ROW_GROUP_BYTES)
@@ -113,7 +114,8 @@ def read_token_store(spark: SparkSession, folder: str, id_range: tuple[int, int]
             for block in batch.to_pylist():
                 if block["dictionary_sha256"] != digest:
                     raise ValueError(f"The dictionary in {folder} is not the one that its blocks were written with")
-                for doc_id, start, frame in zip(block["doc_ids"], block["token_offsets"], pairwise(block["frame_offsets"])):
+                index = block["doc_ids"], block["token_offsets"][:-1], pairwise(block["frame_offsets"])
+                for doc_id, start, frame in zip(*index, strict=True):
                     if is_wanted(doc_id):
                         doc_ids.append(doc_id)
                         starts.append(block["tokens_before"] + start)
@@ -136,7 +138,9 @@ def _serialized(encoder: DocumentEncoder, texts: pa.Array, stored_id: np.dtype)
     return pack(offsets // ID.itemsize, data.view(ID).astype(stored_id)).to_pylist()
 
 
-def _sample_ids(texts: DataFrame, encoder: Callable[[], DocumentEncoder], stored_id: np.dtype, most: int) -> list[bytes]:
+def _sample_ids(
+    texts: DataFrame, encoder: Callable[[], DocumentEncoder], stored_id: np.dtype, most: int
+) -> list[bytes]:
     """The serialized ids of at most so many distinct short texts, chosen by their hashes."""
 
     @F.arrow_udf("binary")

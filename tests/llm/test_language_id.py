@@ -71,7 +71,8 @@ def test_copies_and_layout_do_not_change_the_model(spark):
 @pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0.0, True)), ([("xx", "abc")], ("xx", 1.0, True))])
 def test_fewer_than_two_languages(spark, labelled, expected):
     small = fit_language_model(frame(spark, SCHEMA, *labelled))
-    assert_rows(identify_languages(documents(spark, (1, "text")), small).select("lang_pred", "score", "accepted"), [expected])
+    found = identify_languages(documents(spark, (1, "text")), small)
+    assert_rows(found.select("lang_pred", "score", "accepted"), [expected])
     assert_rows(identify_languages(documents(spark), small), [])
 
 

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
@@ -54,7 +55,11 @@ def test_a_range_of_ids_is_read_alone(spark, store, plain_ids):
 
 
 def test_odd_rows_come_back(spark, tmp_path, tokenizer_file, plain_ids, as_on_a_cluster):
-    rows = [(None, "no id"), (-4, prose(1, 60_000)), *enumerate(ODD_TEXTS), (50, "a"), (50, "a"), (50, "b c")]
+    def text_hash(row):
+        return int.from_bytes(xxhash.xxh64_digest(row[1], seed=42), signed=True)
+
+    tied = [(50, "a"), (50, "a"), (50, "b c")]
+    rows = [(None, "no id"), (-4, prose(1, 60_000)), *enumerate(ODD_TEXTS), *sorted(tied, key=text_hash)]
     write_token_store(with_clutter(documents(spark, *rows[::-1]), "part", "frames"), str(tmp_path), tokenizer_file)
     assert_rows(read_back(spark, str(tmp_path)), laid_out(rows, plain_ids))
 

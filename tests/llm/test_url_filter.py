@@ -77,6 +77,7 @@ def test_an_empty_table_has_no_verdicts(spark):
 def test_every_sample_page_is_judged_without_python(spark, small_sample):
     verdicts = url_verdicts(spark, small_sample)
     assert not any(word in physical_plan(verdicts) for word in ("Python", "Arrow", "Pandas"))
-    assert_rows(verdicts.select("page_id"), spark.read.parquet(f"{small_sample}/pages.parquet").select("page_id").collect())
+    pages = spark.read.parquet(f"{small_sample}/pages.parquet")
+    assert_rows(verdicts.select("page_id"), pages.select("page_id").collect())
     by_rule = {(rule.host + rule.path, rule.verdict) for rule in URL_RULES}
     assert {(row.rule, row.verdict) for row in verdicts.collect() if row.rule} <= by_rule

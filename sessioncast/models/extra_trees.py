@@ -13,8 +13,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sessioncast.models.learners import MAX_DEPTH, MAX_FOREST_LEAVES, Learner
-from sessioncast.models.passes import cached_values, min_over_tasks, predict_blocks, sum_over_tasks
+from sessioncast.models.learners import MAX_DEPTH, MAX_NODES, Learner, require_size
+from sessioncast.models.passes import Passes, passes_over, predict_blocks
 
 # A forest is one array of these records, roots first. The right child follows the left one.
 _NODE = np.dtype(
@@ -32,34 +32,34 @@ _ROWS_AT_ONCE = 512
 class ExtraTrees(Learner):
     """Averaged trees that all see every row. A node takes the best of one random threshold per feature.
 
-    No leaf holds less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
+    Deep trees with small leaves grow with the data, so the fit fails once the forest exceeds ``max_nodes``.
     """
 
     trees: int = 500
     max_depth: int = MAX_DEPTH
-    max_leaves: int = MAX_FOREST_LEAVES
     min_leaf_rows: int = 1
     min_split_rows: int = 2
+    max_nodes: int = MAX_NODES
     seed: int = 1
 
     def fit(self, rows: DataFrame, label: str) -> ExtraTreesModel:
         random = np.random.default_rng(self.seed)
-        with cached_values(rows, label) as values:
+        with passes_over(rows, label) as passes:
             summary = "count(*)", "max(size(values))", "avg(element_at(values, -1))"
-            count, width, mean = values.selectExpr(*summary).first()
-            smallest_leaf = max(self.min_leaf_rows, count / self.max_leaves)
+            count, width, mean = passes.values.selectExpr(*summary).first()
             nodes = _leaves(np.arange(self.trees), depth=0, mean=mean)
             waiting = np.arange(self.trees)
             while len(waiting):
                 chosen, waiting = np.split(waiting, [_CELLS_PER_PASS // width])
-                nodes, opened = self._split(_Candidates.draw(values, width, nodes, chosen, random), smallest_leaf)
+                nodes, opened = self._split(_Candidates.draw(passes, width, nodes, chosen, random))
+                require_size(len(nodes), self.max_nodes)
                 waiting = np.concatenate([waiting, opened])
         return ExtraTreesModel(nodes, self.trees)
 
-    def _split(self, candidates: _Candidates, smallest_leaf: float) -> tuple[np.ndarray, np.ndarray]:
+    def _split(self, candidates: _Candidates) -> tuple[np.ndarray, np.ndarray]:
         """Split each node by its best candidate. Returns the grown forest and the children that may split again."""
         counts, sums, (low, high) = candidates.counts, candidates.label_sums, candidates.label_range
-        allowed = (counts >= smallest_leaf).all(axis=2) & (low < high)
+        allowed = (counts >= self.min_leaf_rows).all(axis=2) & (low < high)
         explained = np.where(allowed, (sums**2 / np.maximum(counts, 1)).sum(axis=2), -np.inf)
         splitting = np.flatnonzero(allowed.any(axis=1))
         best = splitting, explained[splitting].argmax(axis=1)
@@ -71,7 +71,7 @@ class ExtraTrees(Learner):
         grown["feature"][parents] = best[1]
         grown["threshold"][parents] = candidates.thresholds[best]
         grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
-        large_enough = counts[best].ravel() >= max(self.min_split_rows, 2 * smallest_leaf)
+        large_enough = counts[best].ravel() >= max(self.min_split_rows, 2 * self.min_leaf_rows)
         return grown, len(nodes) + np.flatnonzero(large_enough & (children["depth"] < self.max_depth))
 
 
@@ -97,18 +97,27 @@ class _Candidates:
 
     @classmethod
     def draw(
-        cls, values: DataFrame, width: int, nodes: np.ndarray, chosen: np.ndarray, random: np.random.Generator
+        cls, passes: Passes, width: int, nodes: np.ndarray, chosen: np.ndarray, random: np.random.Generator
     ) -> _Candidates:
-        shape = (2, len(chosen), width)
-        low, negated_high = min_over_tasks(values, partial(_task_ranges, nodes, chosen, shape), shape)
+        shape, growing = (2, len(chosen), width), _trees_of(nodes, chosen)
+        low, negated_high = passes.least(partial(_task_ranges, *growing, shape), shape)
         thresholds = low + random.random(low.shape) * (-negated_high - low)
         # No label is above this threshold, so the label's column yields the totals of the whole node.
         thresholds[:, -1] = np.inf
-        below = sum_over_tasks(values, partial(_task_totals_below, nodes, chosen, thresholds), shape)
+        below = passes.total(partial(_task_totals_below, *growing, thresholds), shape)
         counts, label_sums = np.stack([below[..., :-1], below[..., -1:] - below[..., :-1]], axis=-1)
         return cls(nodes, chosen, thresholds, counts, label_sums, (low[:, -1:], -negated_high[:, -1:]))
 
 
+def _trees_of(nodes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A forest of just the trees that have a chosen node, and those nodes' places in it. A pass needs no more."""
+    trees = np.unique(nodes["tree"][chosen])
+    members = np.flatnonzero(np.isin(nodes["tree"], trees))
+    forest = nodes[members]
+    forest["tree"], forest["left"] = np.searchsorted(trees, forest["tree"]), np.searchsorted(members, forest["left"])
+    return forest, np.searchsorted(members, chosen)
+
+
 def _task_ranges(nodes: np.ndarray, chosen: np.ndarray, shape: tuple, blocks: Iterator[np.ndarray]) -> np.ndarray:
     """The minimum and the negated maximum of every column in every chosen node."""
     low, high = np.full(shape[1:], np.inf), np.full(shape[1:], -np.inf)

@@ -6,6 +6,7 @@ the data anew for every model. Here a task uses matrix products, and all variant
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.models.learners import Learner, Model
 from sessioncast.models.matrix import fits_at_once
-from sessioncast.models.passes import cached_values, predict_blocks, sum_over_tasks
+from sessioncast.models.passes import Passes, passes_over, predict_blocks
 from sessioncast.runtime import run_together
 
 
@@ -40,6 +41,17 @@ class FactorizationMachine(Learner):
     def fit(self, rows: DataFrame, label: str) -> FactorizationModel:
         return fit_together([self], rows, label)[0]
 
+    def held_out_losses(self, fitting: DataFrame, held_out: DataFrame, label: str, patience: int) -> list[float]:
+        """The held-out sum of squared errors after each pass, until ``patience`` in a row bring no new lowest."""
+        losses = []
+        with passes_over(fitting, label) as passes, passes_over(held_out, label) as checks:
+            for (model,) in _descend_together([self], passes):
+                errors = partial(_squared_errors, model.weights, model.mean, model.spread)
+                losses.append(checks.total(errors, shape=(1,)).item())
+                if len(losses) - 1 - np.argmin(losses) >= patience:
+                    break
+        return losses
+
     @classmethod
     def try_variants[T](
         cls, variants: Sequence[Self], rows: DataFrame, label: str, assess: Callable[[Model], T]
@@ -65,24 +77,33 @@ class FactorizationModel:
 
 def fit_together(machines: Sequence[FactorizationMachine], rows: DataFrame, label: str) -> list[FactorizationModel]:
     """Fit several machines in as many passes over the rows as the longest of them takes."""
-    with cached_values(rows, label) as values:
-        summary = Summarizer.metrics("count", "mean", "std").summary(array_to_vector(F.col("values")))
-        count, mean, spread = values.select(summary).first()[0]
-        mean, spread = mean.toArray(), np.where(spread.toArray() > 0, spread.toArray(), 1.0)
-        descents = [_Descent(machine, features=len(mean) - 1) for machine in machines]
-        while going := [descent for descent in descents if descent.steps < descent.machine.passes]:
-            weights = [descent.weights for descent in going]
-            ends = np.cumsum([len(each) for each in weights])
-            totals = sum_over_tasks(values, partial(_gradient_sums, weights, mean, spread), shape=(ends[-1],))
-            for descent, total in zip(going, np.split(totals, ends[:-1]), strict=True):
-                descent.step(total / count)
-    return [FactorizationModel(descent.weights, mean, spread) for descent in descents]
+    with passes_over(rows, label) as passes:
+        return deque(_descend_together(machines, passes), maxlen=1).pop()
+
+
+def _descend_together(machines: Sequence[FactorizationMachine], passes: Passes) -> Iterator[list[FactorizationModel]]:
+    """The machines' models after each pass."""
+    summary = Summarizer.metrics("count", "mean", "std").summary(array_to_vector(F.col("values")))
+    count, mean, spread = passes.values.select(summary).first()[0]
+    mean, spread = mean.toArray(), np.where(spread.toArray() > 0, spread.toArray(), 1.0)
+    descents = [_Descent(machine, features=len(mean) - 1) for machine in machines]
+    while going := [descent for descent in descents if descent.steps < descent.machine.passes]:
+        weights = [descent.weights for descent in going]
+        ends = np.cumsum([len(each) for each in weights])
+        totals = passes.total(partial(_gradient_sums, weights, mean, spread), shape=(ends[-1],))
+        for descent, total in zip(going, np.split(totals, ends[:-1]), strict=True):
+            descent.step(total / count)
+        yield [FactorizationModel(descent.weights, mean, spread) for descent in descents]
 
 
 class _Descent:
-    """The weights of one machine as AdamW moves them (Loshchilov and Hutter, 2019)."""
+    """The weights of one machine as NovoGrad moves them (Ginsburg et al., 2019).
+
+    The linear terms and the factors are each scaled as a whole. A step thus has the same length for any number
+    of features, and goes mostly to those that matter.
+    """
 
-    MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+    MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.7, 0.999, 1e-8
 
     def __init__(self, machine: FactorizationMachine, features: int):
         # Dividing by the root keeps the starting interactions equally small for any number of features.
@@ -90,16 +111,16 @@ class _Descent:
         factors = np.random.default_rng(machine.seed).normal(0.0, scale, features * machine.factors)
         self.machine, self.steps = machine, 0
         self.weights = np.concatenate([np.zeros(1 + features), factors])
-        self._momentum, self._variance = np.zeros((2, len(self.weights)))
+        self._layer = np.repeat([0, 1], [1 + features, len(factors)])
+        self._momentum, self._variance = np.zeros(len(self.weights)), np.zeros(2)
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1
-        self._momentum += (1 - self.MOMENTUM_DECAY) * (gradient - self._momentum)
-        self._variance += (1 - self.VARIANCE_DECAY) * (gradient**2 - self._variance)
-        momentum = self._momentum / (1 - self.MOMENTUM_DECAY**self.steps)
-        variance = self._variance / (1 - self.VARIANCE_DECAY**self.steps)
-        direction = momentum / (np.sqrt(variance) + self.EPSILON) + self.machine.l2_penalty * self.weights
-        self.weights = self.weights - self.machine.learning_rate * direction
+        self._variance += (1 - self.VARIANCE_DECAY) * (np.bincount(self._layer, gradient**2, 2) - self._variance)
+        norms = np.sqrt(self._variance / (1 - self.VARIANCE_DECAY**self.steps)) + self.EPSILON
+        direction = gradient / norms[self._layer] + self.machine.l2_penalty * self.weights
+        self._momentum = self.MOMENTUM_DECAY * self._momentum + direction
+        self.weights = self.weights - self.machine.learning_rate * self._momentum
 
 
 def _predict(weights: np.ndarray, mean: np.ndarray, spread: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -108,6 +129,13 @@ def _predict(weights: np.ndarray, mean: np.ndarray, spread: np.ndarray, features
     return prediction * spread[-1] + mean[-1]
 
 
+def _squared_errors(
+    weights: np.ndarray, mean: np.ndarray, spread: np.ndarray, blocks: Iterator[np.ndarray]
+) -> np.ndarray:
+    errors = (_predict(weights, mean, spread, block[:, :-1]) - block[:, -1] for block in blocks)
+    return np.array([sum(error @ error for error in errors)], float)
+
+
 def _gradient_sums(
     machines: Sequence[np.ndarray], mean: np.ndarray, spread: np.ndarray, blocks: Iterator[np.ndarray]
 ) -> np.ndarray:

@@ -14,7 +14,7 @@ from typing import ClassVar, Protocol, Self
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from sessioncast.runtime import run_together
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
-# A fully grown tree would be as large as the data. This keeps a forest of 500 within 8 million nodes.
-MAX_FOREST_LEAVES = 8_000
+# A model is held in one piece and sent to every executor, where a node takes about a hundred bytes.
+MAX_NODES = 10_000_000
 
 
 class Model(Protocol):
@@ -54,6 +54,21 @@ class Learner(ABC):
         return run_together(rows.sparkSession, [partial(attempt, each) for each in variants], fits_at_once(rows))
 
 
+def require_size(nodes: int, max_nodes: int) -> None:
+    """Refuse a model that is too large, rather than quietly fit another than was asked for."""
+    if nodes > max_nodes:
+        raise ValueError(
+            f"The model could reach {nodes:,} nodes, but max_nodes is {max_nodes:,}."
+            " Lower trees or max_depth, or raise min_leaf_rows or max_nodes."
+        )
+
+
+def largest_tree(rows: DataFrame, max_depth: int, min_leaf_rows: int, enough: int) -> int:
+    """A bound on the nodes of a tree. The rows are not counted if the depth alone keeps it within ``enough``."""
+    by_depth = 2 ** (max_depth + 1) - 1
+    return by_depth if by_depth <= enough else min(by_depth, 2 * rows.count() // min_leaf_rows)
+
+
 @dataclass(frozen=True)
 class MLlibModel:
     """A fitted MLlib stage, with the expression that takes the prediction from its output columns."""
@@ -69,30 +84,39 @@ class MLlibModel:
 class RandomForest(Learner):
     """Regression trees that each see a bootstrap sample and consider every feature, averaged.
 
-    No leaf holds less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
+    Deep trees with small leaves grow with the data. If the forest might exceed ``max_nodes``, one tree is grown
+    first to estimate its size, and the fit fails if that is too large.
     """
 
     reads_categories: ClassVar[bool] = True
 
     trees: int = 500
     max_depth: int = MAX_DEPTH
-    max_leaves: int = MAX_FOREST_LEAVES
     min_leaf_rows: int = 1
+    max_bins: int = 100
+    max_nodes: int = MAX_NODES
     seed: int = 1
 
     def fit(self, rows: DataFrame, label: str) -> MLlibModel:
-        forest = RandomForestRegressor(
+        per_tree = largest_tree(rows, self.max_depth, self.min_leaf_rows, self.max_nodes // self.trees)
+        require_size(per_tree, self.max_nodes)
+        if self.trees * per_tree > self.max_nodes:
+            require_size(self.trees * self._grow(rows, label, trees=1).totalNumNodes, self.max_nodes)
+        forest = self._grow(rows, label, self.trees)
+        # Leaf means come from differences of sums, and can miss the range of the labels by a rounding error.
+        low, high = rows.agg(F.min(label), F.max(label)).first()
+        return MLlibModel(forest, F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+
+    def _grow(self, rows: DataFrame, label: str, trees: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
             labelCol=label,
-            numTrees=self.trees,
+            numTrees=trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=1 / self.max_leaves,
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
             featureSubsetStrategy="all",
             seed=self.seed,
         ).fit(rows)
-        # Leaf means come from differences of sums, and can miss the range of the labels by a rounding error.
-        low, high = rows.agg(F.min(label), F.max(label)).first()
-        return MLlibModel(forest, F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
 
 
 @dataclass(frozen=True)

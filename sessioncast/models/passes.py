@@ -1,7 +1,7 @@
 """Passes over the training rows for the learners that are not built on MLlib.
 
-In a pass, every task reduces its rows to an array of fixed shape with NumPy, and Spark merges those arrays
-cell by cell. What is shuffled and collected thus depends on the size of the model and not on the rows.
+In a pass, every task reduces its rows to an array of fixed shape with NumPy, and sends it on as a few packed
+rows. Those of neighbouring tasks are merged level by level, so no task and no collect gets more than a few arrays.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,58 @@ from sessioncast.runtime import cached
 # Sends the task-side functions along with each job, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+_ARRAYS_PER_MERGE = 8
+_CELLS_PER_ROW = 1_000_000
+_PACKED_SCHEMA = "task long, chunk long, figures binary"
+
 # Takes the rows of one task in blocks, each a matrix of the features with the label as its last column.
 type TaskReduction = Callable[[Iterator[np.ndarray]], np.ndarray]
 
 
-def cached_values(rows: DataFrame, label: str) -> AbstractContextManager[DataFrame]:
-    """The input of the passes, which stays cached while they run."""
-    values = F.array_append(vector_to_array(F.col(FEATURES)), F.col(label).cast("double"))
-    return cached(rows.select(values.alias("values")))
+@dataclass(frozen=True)
+class Passes:
+    """``values`` holds each row's features and label as one array, and is read by so many ``tasks``."""
+
+    values: DataFrame
+    tasks: int
+
+    def total(self, reduce_task: TaskReduction, shape: tuple[int, ...]) -> np.ndarray:
+        return self._merged(reduce_task, np.add, np.zeros(shape))
+
+    def least(self, reduce_task: TaskReduction, shape: tuple[int, ...]) -> np.ndarray:
+        return self._merged(reduce_task, np.minimum, np.full(shape, np.inf))
+
+    def packed(self, reduce_task: TaskReduction) -> DataFrame:
+        """What the tasks of a pass emit: their arrays in numbered chunks."""
+
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            figures = reduce_task(_as_matrix(batch.column(0)) for batch in batches).ravel()
+            for chunk in range(0, len(figures), _CELLS_PER_ROW):
+                yield _packed_row(TaskContext.get().partitionId(), chunk, figures[chunk : chunk + _CELLS_PER_ROW])
+
+        return self.values.mapInArrow(run_task, _PACKED_SCHEMA)
 
+    def _merged(self, reduce_task: TaskReduction, merge: np.ufunc, result: np.ndarray) -> np.ndarray:
+        def merge_group(group: pa.Table) -> pa.Table:
+            arrays = [np.frombuffer(figures) for figures in group.sort_by("task")["figures"].to_pylist()]
+            return pa.table(_packed_row(group["merger"][0].as_py(), group["chunk"][0].as_py(), merge.reduce(arrays)))
 
-def sum_over_tasks(values: DataFrame, reduce_task: TaskReduction, shape: tuple[int, ...]) -> np.ndarray:
-    return _merge_tasks(values, reduce_task, shape, F.sum, neutral=0.0)
+        rows, arrays = self.packed(reduce_task), self.tasks
+        while arrays > _ARRAYS_PER_MERGE:
+            groups = rows.withColumn("merger", F.expr(f"task DIV {_ARRAYS_PER_MERGE}")).groupBy("merger", "chunk")
+            rows, arrays = groups.applyInArrow(merge_group, _PACKED_SCHEMA), math.ceil(arrays / _ARRAYS_PER_MERGE)
+        for row in rows.toArrow().sort_by("task").to_pylist():
+            cells = result.reshape(-1)[row["chunk"] :][:_CELLS_PER_ROW]
+            merge(cells, np.frombuffer(row["figures"]), out=cells)
+        return result
 
 
-def min_over_tasks(values: DataFrame, reduce_task: TaskReduction, shape: tuple[int, ...]) -> np.ndarray:
-    return _merge_tasks(values, reduce_task, shape, F.min, neutral=np.inf)
+@contextmanager
+def passes_over(rows: DataFrame, label: str) -> Iterator[Passes]:
+    """Keep the input of the passes cached while they run."""
+    as_array = F.array_append(vector_to_array(F.col(FEATURES)), F.col(label).cast("double"))
+    with cached(rows.select(as_array.alias("values"))) as values:
+        yield Passes(values, values.rdd.getNumPartitions())
 
 
 def predict_blocks(predict: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -48,23 +85,8 @@ def predict_blocks(predict: Callable[[np.ndarray], np.ndarray]) -> Column:
     return per_block(vector_to_array(F.col(FEATURES)))
 
 
-def _merge_tasks(
-    values: DataFrame,
-    reduce_task: TaskReduction,
-    shape: tuple[int, ...],
-    merge: Callable[[str], Column],
-    neutral: float,
-) -> np.ndarray:
-    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        figures = reduce_task(_as_matrix(batch.column(0)) for batch in batches).ravel()
-        cells = np.flatnonzero(figures != neutral)
-        yield pa.record_batch([cells, figures[cells]], names=["cell", "figure"])
-
-    per_cell = values.mapInArrow(run_task, "cell long, figure double").groupBy("cell").agg(merge("figure"))
-    cells, figures = (column.to_numpy() for column in per_cell.toArrow().columns)
-    merged = np.full(math.prod(shape), neutral)
-    merged[cells] = figures
-    return merged.reshape(shape)
+def _packed_row(task: int, chunk: int, figures: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"task": [task], "chunk": [chunk], "figures": [figures.tobytes()]})
 
 
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -2,6 +2,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from sessioncast.models.factorization import FactorizationMachine, FactorizationModel, fit_together
@@ -34,3 +35,12 @@ def test_neither_shared_passes_nor_the_layout_change_a_fit(product_rows):
     together = fit_together(machines, product_rows.repartition(3), "y")
     for machine, model in zip(machines, together, strict=True):
         assert model.weights == approx(machine.fit(product_rows, "y").weights, abs=1e-8)
+
+
+def test_passes_stop_once_the_held_out_error_has_stalled(product_rows):
+    fitting, held_out = product_rows.where("fold > 0"), product_rows.where("fold = 0").withColumn("y", F.lit(10.0))
+    losses = FactorizationMachine().held_out_losses(fitting, held_out, "y", patience=3)
+    best = losses.index(min(losses)) + 1
+    assert len(losses) == best + 3 < 50
+    refitted = FactorizationMachine(passes=best).fit(fitting, "y")
+    assert 200 * RMSE.measure(refitted.predict(held_out, "p"), "y", "p") ** 2 == approx(min(losses))

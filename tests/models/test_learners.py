@@ -26,7 +26,14 @@ def test_ridge_predicts_a_constant_label(vectors):
     assert (model.coefficients, model.intercept) == ([0, 0, 0], 2)
 
 
-def test_a_forest_learns_a_step_with_no_more_than_its_leaves(noisy_step):
-    model = RandomForest(trees=5, max_leaves=6).fit(noisy_step.where("fold > 0"), "y")
+def test_a_forest_learns_a_step_within_its_depth(noisy_step):
+    model = RandomForest(trees=5, max_depth=2).fit(noisy_step.where("fold > 0"), "y")
     assert RMSE.measure(model.predict(noisy_step.where("fold = 0"), "p"), "y", "p") < 1.25
-    assert all(3 <= tree.numNodes <= 2 * 6 - 1 for tree in model.stage.trees)
+    assert all(3 <= tree.numNodes <= 7 for tree in model.stage.trees)
+
+
+def test_a_forest_is_refused_only_if_a_trial_tree_shows_that_it_is_too_large(noisy_step):
+    forest = RandomForest(trees=20, max_depth=8, max_nodes=1_000)
+    with pytest.raises(ValueError, match="max_nodes is 1,000"):
+        forest.fit(noisy_step, "y")
+    assert forest.fit(noisy_step.withColumn("y", noisy_step.y * 0), "y").stage.totalNumNodes == 20

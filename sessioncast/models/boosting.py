@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import ClassVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.models.learners import Learner, MLlibModel
+from sessioncast.models.learners import MAX_NODES, Learner, MLlibModel, largest_tree, require_size
+
+# A floor under the curvature p(1 - p) of the log loss, which keeps a step on confidently wrong rows moderate.
+_LEAST_CURVATURE = 0.05
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
     """Boosting by squared error or, with ``classify``, by the log loss of a 0/1 label.
 
-    MLlib gives the first tree full weight and applies the learning rate from the second on. No leaf holds
-    less than one in ``max_leaves`` of the rows, so the model does not grow with the data.
+    MLlib gives the first tree full weight and applies the learning rate from the second on. A fit fails before
+    it grows trees that could take the model beyond ``max_nodes``.
     """
 
     reads_categories: ClassVar[bool] = True
@@ -28,44 +33,60 @@ class BoostedTrees(Learner):
     trees: int = 520
     learning_rate: float = 0.01
     max_depth: int = 8
-    max_leaves: int = 290
     min_leaf_rows: int = 40
     row_share: float = 0.8
     column_share: float = 0.9
     max_bins: int = 255
+    max_nodes: int = MAX_NODES
     classify: bool = False
     seed: int = 56
 
     def fit(self, rows: DataFrame, label: str) -> BoostedModel:
+        return self._grow(rows, label)
+
+    def fit_until_stalled(self, fitting: DataFrame, held_out: DataFrame, label: str, patience: int) -> EarlyStop:
+        """Boost until ``patience`` trees in a row have not lowered the held-out loss, or ``trees`` is reached.
+
+        MLlib cannot wait out a patience, so trees are added in blocks of one patience, each fitted to what the
+        earlier ones left over. No tree is grown twice. Like any fit, a block starts with a tree at full weight.
+        """
+        model = replace(self, trees=min(self.trees, 2 * patience)).fit(fitting, label)
+        while True:
+            stop = EarlyStop(model, until_stalled(model.losses(held_out), patience))
+            if model.length == self.trees or len(stop.losses) - stop.best_length >= patience:
+                return stop
+            model = self._continue(model, fitting, label, min(patience, self.trees - model.length))
+
+    def _continue(self, model: BoostedModel, rows: DataFrame, label: str, trees: int) -> BoostedModel:
+        """Add trees that learn a Newton step from the model's predictions, which for squared error is the residual."""
+        so_far = F.col("_so_far")
+        curvature = F.greatest(so_far * (1 - so_far), F.lit(_LEAST_CURVATURE)) if self.classify else F.lit(1.0)
+        steps = {"_step": (F.col(label) - so_far) / curvature, "_weight": curvature}
+        block = replace(self, trees=trees, classify=False, seed=self.seed + model.length)
+        remaining = model.predict(rows, "_so_far").withColumns(steps)
+        further = block._grow(remaining, "_step", model.ensemble.totalNumNodes, weightCol="_weight")
+        # The trees of MLlib's classifier add up to half the log odds.
+        return model.followed_by(further, scale=0.5 if self.classify else 1.0)
+
+    def _grow(self, rows: DataFrame, label: str, nodes_so_far: int = 0, **options: str) -> BoostedModel:
+        room = (self.max_nodes - nodes_so_far) // self.trees
+        per_tree = largest_tree(rows, self.max_depth, self.min_leaf_rows, room)
+        require_size(nodes_so_far + self.trees * per_tree, self.max_nodes)
         estimator = (GBTClassifier if self.classify else GBTRegressor)(
             labelCol=label,
             maxIter=self.trees,
             # MLlib's losses are twice the usual ones, and so are the gradients that its trees learn.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=1 / self.max_leaves,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
             maxBins=self.max_bins,
             seed=self.seed,
+            **options,
         )
         return BoostedModel(estimator.fit(rows))
 
-    def fit_until_stalled(self, fitting: DataFrame, held_out: DataFrame, label: str, patience: int) -> EarlyStop:
-        """Boost until ``patience`` trees in a row have not lowered the held-out loss, or ``trees`` is reached.
-
-        MLlib can neither wait out a patience nor continue a fit. The number of trees is therefore doubled
-        until the stop is in sight; with a fixed seed, each fit begins with the trees of the one before.
-        """
-        length = min(self.trees, 2 * patience)
-        while True:
-            grown = replace(self, trees=length).fit(fitting, label)
-            stop = EarlyStop(grown, until_stalled(grown.losses(held_out), patience))
-            if length == self.trees or len(stop.losses) - stop.best_length >= patience:
-                return stop
-            length = min(self.trees, 2 * length)
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -73,10 +94,21 @@ class BoostedModel:
 
     ensemble: GBTClassificationModel | GBTRegressionModel
 
+    @classmethod
+    def load(cls, path: str, classifies: bool) -> BoostedModel:
+        return cls((GBTClassificationModel if classifies else GBTRegressionModel).load(path))
+
+    def save(self, path: str) -> None:
+        self.ensemble.save(path)
+
     @property
     def classifies(self) -> bool:
         return isinstance(self.ensemble, GBTClassificationModel)
 
+    @property
+    def length(self) -> int:
+        return self.ensemble.getNumTrees
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         prediction = vector_to_array(F.col("probability"))[1] if self.classifies else F.col("prediction")
         return MLlibModel(self.ensemble, prediction).predict(rows, name)
@@ -88,20 +120,54 @@ class BoostedModel:
 
     def first_trees(self, length: int) -> BoostedModel:
         """The model as it was after ``length`` trees."""
-        if length == self.ensemble.getNumTrees:
+        if length == self.length:
             return self
-        # The constructor that takes trees and weights is public, but has no Python wrapper.
         whole = self.ensemble._java_obj
-        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shortened = construct(whole.uid(), whole.trees()[:length], whole.treeWeights()[:length])
-        return BoostedModel(type(self.ensemble)(shortened))
-
-    def gain_shares(self, sources: Sequence[str]) -> dict[str, float]:
-        """Each source's share of the gain of all splits, given the source of every feature slot."""
-        shares = dict.fromkeys(sources, 0.0)
-        for slot, share in enumerate(self.ensemble.featureImportances.toArray()):
-            shares[sources[slot]] += float(share)
-        return shares
+        return self._made_of(whole.trees()[:length], whole.treeWeights()[:length])
+
+    def followed_by(self, further: BoostedModel, scale: float) -> BoostedModel:
+        """The model with another's trees added, at ``scale`` times their weight."""
+        own, other = self.ensemble._java_obj, further.ensemble._java_obj
+        weights = [*own.treeWeights(), *(scale * weight for weight in other.treeWeights())]
+        return self._made_of([*own.trees(), *other.trees()], weights)
+
+    def gains(self, fitting: DataFrame, sources: Sequence[str]) -> Gains:
+        """Account for a regressor's fall in squared error on its fitting rows, given the source of every slot.
+
+        The fall due to each tree is measured, so the learning rate is included. It is then shared among the
+        tree's splits by how much each lowered the error of the tree.
+        """
+        rows, variance = fitting.agg(F.count("*"), F.var_pop(self.ensemble.getLabelCol())).first()
+        errors = [rows * mean for mean in (variance, *self.losses(fitting))]
+        by_source = dict.fromkeys(sources, 0.0)
+        for tree, (before, after) in zip(self.ensemble.trees, pairwise(errors), strict=True):
+            for slot, share in enumerate(tree.featureImportances.toArray().tolist()):
+                # A tree grown on a share of the rows can raise the error of them all, which is no gain.
+                by_source[sources[slot]] += share * max(before - after, 0.0)
+        return Gains(by_source, base_sse=errors[0], fit_sse=errors[-1])
+
+    def _made_of(self, trees: Sequence[JavaObject], weights: Sequence[float]) -> BoostedModel:
+        # The constructor that takes trees and weights is public, but has no Python wrapper.
+        original, jvm, as_array = self.ensemble._java_obj, SparkSession.active()._jvm, self.ensemble._new_java_array
+        tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+        construct = getattr(jvm, original.getClass().getName())
+        made = construct(original.uid(), as_array(trees, tree_class), as_array(weights, jvm.double))
+        ensemble = self.ensemble._copyValues(type(self.ensemble)(made))
+        ensemble._transfer_params_to_java()
+        return BoostedModel(ensemble)
+
+
+@dataclass(frozen=True)
+class Gains:
+    """The summed squared error of the mean and of a model, and each source's part in the difference."""
+
+    by_source: dict[str, float]
+    base_sse: float
+    fit_sse: float
+
+    def share(self, source: str) -> float:
+        total = sum(self.by_source.values())
+        return self.by_source[source] / total if total else 0.0
 
 
 @dataclass(frozen=True)

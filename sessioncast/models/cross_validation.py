@@ -7,14 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessioncast.models.boosting import BoostedTrees
+from sessioncast.models.boosting import BoostedTrees, Gains
 from sessioncast.models.learners import Model
 from sessioncast.models.matrix import fits_at_once
 from sessioncast.operators.folds import FOLD
-from sessioncast.runtime import run_together, small_frame
+from sessioncast.runtime import output_folder, run_together, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ class FoldModels:
 
     def held_out(self, rows: DataFrame, name: str, convert: Conversion = _unchanged) -> DataFrame:
         """Predict each training row with the model of its ``fold``."""
-        parts = [model.predict(rows.where(F.col(FOLD) == fold), name) for fold, model in self.by_fold.items()]
+        stored = stored_by_fold(rows)
+        parts = [model.predict(stored.where(F.col(FOLD) == fold), name) for fold, model in self.by_fold.items()]
         return reduce(DataFrame.unionByName, parts).withColumn(name, convert(F.col(name)))
 
     def predict(self, rows: DataFrame, name: str, convert: Conversion = _unchanged) -> DataFrame:
@@ -44,6 +45,13 @@ class FoldModels:
         return rows.withColumn(name, sum(convert(F.col(column)) for column in columns) / len(columns)).drop(*columns)
 
 
+def stored_by_fold(rows: DataFrame) -> DataFrame:
+    """The rows as a table partitioned by ``fold``, so that a filter on one fold reads no other."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.partitionBy(FOLD).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def fold_splits(rows: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
     """For each fold that has rows, the rows outside it and those inside."""
     folds = sorted(row[FOLD] for row in rows.select(FOLD).distinct().collect())
@@ -64,11 +72,17 @@ def boost_per_fold(rows: DataFrame, label: str, learner: BoostedTrees, patience:
     return FoldModels({fold: stop.best_model() for fold, stop in zip(splits, stops, strict=True)})
 
 
-def fold_feature_importance(spark: SparkSession, models: FoldModels, sources: Sequence[str]) -> DataFrame:
-    """Each ``feature``'s share of the split gain of the boosted model of each ``fold``, numbered from 1."""
-    shares = [
-        (fold + 1, feature, share)
-        for fold, model in models.by_fold.items()
-        for feature, share in model.gain_shares(sources).items()
+def fold_gains(models: FoldModels, rows: DataFrame, sources: Sequence[str]) -> dict[int, Gains]:
+    """The gains of each fold's boosted regressor, on those of the training rows that it was fitted on."""
+    jobs = [partial(model.gains, rows.where(F.col(FOLD) != fold), sources) for fold, model in models.by_fold.items()]
+    return dict(zip(models.by_fold, run_together(rows.sparkSession, jobs, fits_at_once(rows)), strict=True))
+
+
+def fold_feature_importance(models: FoldModels, rows: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Each ``feature``'s ``gain``, the fall in summed squared error, and ``gain_share`` per ``fold``, from 1."""
+    figures = [
+        (fold + 1, feature, gain, gains.share(feature))
+        for fold, gains in fold_gains(models, rows, sources).items()
+        for feature, gain in gains.by_source.items()
     ]
-    return small_frame(spark, shares, f"{FOLD} int, feature string, gain_share double")
+    return small_frame(rows.sparkSession, figures, f"{FOLD} int, feature string, gain double, gain_share double")

@@ -24,7 +24,7 @@ _LAYOUT = "ml_attr"
 _MAX_CATEGORIES = 32
 
 # Learners run hundreds of short jobs, so a task should have enough rows to be worth starting.
-_MIN_ROWS_PER_TASK = 30_000
+_MIN_ROWS_PER_TASK = 8_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MAX_FITS_AT_ONCE = 12
 
@@ -112,11 +112,11 @@ def with_further_features(rows: DataFrame, columns: Sequence[str], keep_existing
 def training_rows(df: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Store rows in a layout that follows from their keys alone.
 
-    Learners sample by position within a partition, so this is what makes a seed repeat a fit.
+    Learners sample by position within a partition, so this is what makes a seed repeat a fit on any cluster.
+    The number of partitions and their size grow alike, until they have the largest size.
     """
     rows = df.count()
-    one_per_core = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    partitions = max(1, one_per_core, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    partitions = math.ceil(max(1, math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
     return materialize(df.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
 
 

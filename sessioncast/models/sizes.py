@@ -1,7 +1,7 @@
-"""How large the models are: ``FULL`` for production on a cluster, ``COMPACT`` for a first answer in seconds.
+"""How large the models are: ``FULL``, the default, for production, and ``COMPACT`` for a trial run.
 
-Both run the same procedures on all rows, with the same folds and the same numbers of trials in the
-stand-alone searches. They differ in the number and depth of trees.
+Both run the same procedures on all rows and features, with the same folds, search spaces and numbers of trials.
+``COMPACT`` has fewer and shallower trees, so its boosting ends at the tree limit rather than by patience.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from sessioncast.models.extra_trees import ExtraTrees
 from sessioncast.models.factorization import FactorizationMachine
 from sessioncast.models.learners import RandomForest, Ridge
 from sessioncast.models.stacking import Stack
-from sessioncast.models.tuning import RealRange, Search, WholeRange
+from sessioncast.models.tuning import Search
 
 # Trees in a row without a lower held-out loss after which boosting stops.
 CLASSIFIER_PATIENCE = 25
@@ -23,21 +23,24 @@ REGRESSOR_PATIENCE = 50
 
 @dataclass(frozen=True)
 class ModelSizes:
-    """The learners that jobs use. The defaults are the full sizes."""
+    """The learners that jobs use. The defaults are the full sizes. A budget limits the trees of a trial."""
 
     classifier: BoostedTrees = BoostedTrees(trees=10_000, classify=True)
-    regressor: BoostedTrees = BoostedTrees(trees=2_500, max_leaves=1_500)
+    regressor: BoostedTrees = BoostedTrees(trees=2_500)
     curve_length: int = 2_500
     fixed_booster: BoostedTrees = BoostedTrees()
     forest: RandomForest = RandomForest()
     extra_trees: ExtraTrees = ExtraTrees()
     factorization: FactorizationMachine = FactorizationMachine()
     ridge: Ridge = Ridge()
-    forecast_search: Search = Search(BoostedTrees(max_leaves=1_500), tuning.BOOSTED_SPACE, trials=50)
+    boosting_trials: int = 50
     boosting_budget: int | None = None
     forest_budget: int | None = None
     trials_per_family: int = 25
 
+    def regressor_search(self) -> Search:
+        return Search(self.regressor, tuning.BOOSTED_SPACE, self.boosting_trials, tree_budget=self.boosting_budget)
+
     def stack(self) -> Stack:
         members = {
             "forest_pred": self.forest,
@@ -51,12 +54,7 @@ class ModelSizes:
 
 FULL = ModelSizes()
 
-_SHALLOW = BoostedTrees(trees=10, learning_rate=0.3, max_depth=3, max_leaves=1_500, max_bins=32)
-_SHALLOW_SPACE = {
-    "max_depth": WholeRange(2, 4),
-    "learning_rate": RealRange(0.05, 0.5, log_scale=True),
-    "min_leaf_rows": WholeRange(25, 50),
-}
+_SHALLOW = BoostedTrees(trees=10, learning_rate=0.3, max_depth=3, max_bins=100)
 COMPACT = ModelSizes(
     classifier=replace(_SHALLOW, learning_rate=1.0, classify=True),
     regressor=_SHALLOW,
@@ -65,8 +63,6 @@ COMPACT = ModelSizes(
     forest=RandomForest(trees=12, max_depth=7, min_leaf_rows=20),
     extra_trees=ExtraTrees(trees=12, max_depth=6),
     factorization=FactorizationMachine(passes=20),
-    forecast_search=Search(_SHALLOW, _SHALLOW_SPACE, trials=6),
     boosting_budget=3,
     forest_budget=8,
-    trials_per_family=3,
 )

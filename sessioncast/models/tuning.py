@@ -22,6 +22,8 @@ from sessioncast.sources.folders import Journal
 
 logger = logging.getLogger(__name__)
 
+_TREES_GROWN = "trees_grown"
+
 
 @dataclass(frozen=True)
 class WholeRange:
@@ -148,11 +150,13 @@ class SearchResult:
             for number, trial in enumerate(self.trials, start=1)
         ]
         settings = ", ".join(f"{name} {values.sql_type}" for name, values in self.search.space.items())
-        schema = f"trial int, {settings}, trees_grown int, {self.search.metric.name} double, is_best boolean"
+        schema = f"trial int, {settings}, {_TREES_GROWN} int, {self.search.metric.name} double, is_best boolean"
         return small_frame(spark, rows, schema)
 
     def save_best(self, spark: SparkSession, folder: str) -> None:
-        Journal(spark, folder).append(dict(self.best.settings))
+        """Record the best trial's settings and, under a tree budget, the ``trees_grown`` that it was scored with."""
+        grown = {} if self.search.tree_budget is None else {_TREES_GROWN: self.best.learner.trees}
+        Journal(spark, folder).append({**self.best.settings, **grown})
 
 
 def with_saved_settings[L: Learner](learner: L, spark: SparkSession, folder: str) -> L:
@@ -160,4 +164,5 @@ def with_saved_settings[L: Learner](learner: L, spark: SparkSession, folder: str
     _, settings = Journal(spark, folder).latest()
     if settings is None:
         raise FileNotFoundError(f"No search has been saved to {folder}")
+    settings.pop(_TREES_GROWN, None)
     return replace(learner, **settings)

@@ -1,9 +1,12 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from sessioncast.models.boosting import BoostedTrees, until_stalled
+from sessioncast.models.matrix import training_rows, with_further_features
 from sessioncast.models.tuning import RMSE
 
 OVERFITTING = BoostedTrees(trees=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1)
@@ -34,7 +37,56 @@ def test_boosting_goes_on_to_its_limit_while_the_loss_falls(noisy_step):
     assert steady.fit_until_stalled(noisy_step, noisy_step, "y", patience=1).best_length == 5
 
 
-def test_gains_are_added_up_per_source(noisy_step):
-    model = BoostedTrees(trees=1, max_depth=2, column_share=1.0).fit(noisy_step, "y")
-    shares = model.gain_shares(["step", "noise", "noise", "absent"])
-    assert sum(shares.values()) == approx(1) and shares["step"] > 0.95 and shares["absent"] == 0
+@pytest.mark.parametrize("classify", [False, True])
+def test_later_blocks_improve_the_fit_and_regrow_no_tree(vectors, monkeypatch, classify):
+    x = np.random.default_rng(6).normal(size=(500, 4))
+    rows = vectors(x, (x.sum(axis=1) > 0).astype(float) if classify else x.sum(axis=1))
+    grown, grow = [], BoostedTrees._grow
+    monkeypatch.setattr(BoostedTrees, "_grow", lambda self, *a, **k: grown.append(self.trees) or grow(self, *a, **k))
+
+    stumps = BoostedTrees(trees=9, learning_rate=0.2, max_depth=1, row_share=1.0, classify=classify)
+    stop = stumps.fit_until_stalled(rows, rows, "y", patience=2)
+    assert grown == [4, 2, 2, 1] and stop.best_length == stop.grown.length == 9
+    assert stop.losses == sorted(stop.losses, reverse=True)
+    assert stop.losses[-1] < stumps.fit(rows, "y").losses(rows)[-1]
+
+
+def test_the_smallest_leaf_is_honoured_however_many_rows_there_are(spark):
+    rows = spark.range(1_500 * 45 + 1).selectExpr("rand(1) AS a", "rand(2) AS b", "rand(3) AS y")
+    rows = training_rows(with_further_features(rows, ["a", "b"], keep_existing=False), ["a"])
+    for min_leaf_rows in (25, 45):
+        learner = BoostedTrees(trees=1, max_depth=12, min_leaf_rows=min_leaf_rows, row_share=1.0, max_bins=100)
+        leaves = learner.fit(rows, "y").predict(rows, "p").groupBy("p").count()
+        assert leaves.agg(F.min("count")).first()[0] == min_leaf_rows
+
+
+def test_a_model_that_could_be_too_large_is_refused(noisy_step):
+    with pytest.raises(ValueError, match="max_nodes is 1,000"):
+        BoostedTrees(trees=40, max_depth=20, max_nodes=1_000).fit(noisy_step, "y")
+
+
+def test_gains_equal_the_fall_in_squared_error_at_each_split(vectors):
+    random = np.random.default_rng(7)
+    x = random.normal(size=(400, 3))
+    y = 3 * (x[:, 0] > 0) + x[:, 1] + x[:, 2] ** 2 + random.normal(size=400)
+    sources, expected, residual = ["step", "rest", "rest", "absent"], {"step": 0, "rest": 0, "absent": 0}, y.copy()
+
+    def apply(node, members, weight):
+        if node.subtreeDepth() == 0:
+            residual[members] -= weight * residual[members].mean()
+            return
+        slot = node.split().featureIndex()
+        goes_left = x[members, slot] <= node.split().threshold()
+        sides = members[goes_left], members[~goes_left]
+        fall = len(members) * residual[members].var() - sum(len(side) * residual[side].var() for side in sides)
+        expected[sources[slot]] += (2 * weight - weight**2) * fall
+        for child, side in zip([node.leftChild(), node.rightChild()], sides, strict=True):
+            apply(child, side, weight)
+
+    rows = vectors(x, y)
+    model = BoostedTrees(trees=6, learning_rate=0.3, max_depth=2, row_share=1.0).fit(rows, "y").first_trees(5)
+    for number, tree in enumerate(model.ensemble.trees):
+        apply(tree._java_obj.rootNode(), np.arange(400), 0.3 if number else 1.0)
+    gains = model.gains(rows, sources)
+    assert gains.by_source == approx(expected) and sum(map(gains.share, expected)) == approx(1)
+    assert (gains.base_sse, gains.fit_sse) == approx((400 * y.var(), residual @ residual))

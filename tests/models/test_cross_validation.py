@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pytest import approx
@@ -7,13 +8,13 @@ from sessioncast.functions.numeric import predicted_amount
 from sessioncast.models.boosting import BoostedTrees
 from sessioncast.models.cross_validation import FoldModels, boost_per_fold, fold_splits
 from tests.models.stand_ins import Constant
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def test_training_rows_get_their_folds_model_and_new_rows_the_mean_amount(spark):
     models = FoldModels({0: Constant(1.0), 1: Constant(3.0)})
-    rows = frame(spark, "fold int", (0,), (1,))
-    assert_rows(models.held_out(rows, "amount", predicted_amount), [(0, math.expm1(1)), (1, math.expm1(3))])
+    rows = frame(spark, "row_id int, fold int", (7, 0), (8, 1))
+    assert_rows(models.held_out(rows, "amount", predicted_amount), [(7, 0, math.expm1(1)), (8, 1, math.expm1(3))])
     assert [row.amount for row in models.predict(rows, "amount", predicted_amount).collect()] == approx([10.401909] * 2)
 
 
@@ -24,6 +25,11 @@ def test_a_fold_is_predicted_from_the_other_folds_labels(noisy_step):
     assert_rows(held_out.groupBy("fold", "p").count(), [(0, 15.0, 200), (1, 10.0, 200), (2, 5.0, 200)])
 
 
+def test_held_out_scoring_reads_each_fold_from_its_own_files(noisy_step):
+    plan = physical_plan(FoldModels({fold: Constant() for fold in range(3)}).held_out(noisy_step, "p"))
+    assert re.findall(r"PartitionFilters: \[[^\]]*fold#\d+ = (\d)", plan) == ["0", "1", "2"] and plan.count("Scan") == 3
+
+
 def test_one_fold_is_not_enough(noisy_step):
     with pytest.raises(ValueError, match="two folds"):
         fold_splits(noisy_step.where("fold = 0"))

@@ -1,9 +1,11 @@
 import math
 
 import pytest
+from pyspark import SparkContext
 
 from sessioncast.models.boosting import BoostedTrees
 from sessioncast.models.matrix import FeatureMatrix, training_rows, with_further_features
+from sessioncast.models.tuning import RealRange, Search
 from tests.support import frame
 
 SCHEMA = "hits long, flag boolean, ratio double, empty double"
@@ -43,3 +45,14 @@ def test_the_training_layout_follows_from_the_keys_alone(spark):
     layouts = spark.range(100), spark.range(99, -1, -1).repartition(7)
     first, second = (training_rows(rows, ["id"]).selectExpr("id", "spark_partition_id()") for rows in layouts)
     assert first.collect() == second.collect()
+
+
+def test_a_seed_repeats_a_search_whatever_the_number_of_cores(spark, monkeypatch):
+    def search_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(70_000, numPartitions=cores).selectExpr("id", "double(id % 97) AS x", "sin(id) AS y")
+        rows = training_rows(with_further_features(rows, ["x"], keep_existing=False), ["id"])
+        search = Search(BoostedTrees(trees=2, max_depth=2, max_bins=32), {"row_share": RealRange(0.6, 0.9)}, trials=2)
+        return [trial.score for trial in search.run(rows, rows, "y").trials]
+
+    assert search_on(1) == pytest.approx(search_on(16), rel=1e-12)

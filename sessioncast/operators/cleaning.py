@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.naming import quote
-from sessioncast.operators.profiling import summarize_columns
+from sessioncast.operators.profiling import ColumnSummary
 
 
 def select_features(df: DataFrame, exclude: Collection[str]) -> list[str]:
@@ -33,11 +33,11 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, bool | float | str]) ->
 
 
 def drop_constant_columns(
-    train: DataFrame, others: Sequence[DataFrame] = (), null_is_value: bool = False, keep: Collection[str] = ()
-) -> list[DataFrame]:
-    """Drop the columns that are constant in train from train and from the other tables.
+    df: DataFrame, in_train: Iterable[ColumnSummary], null_is_value: bool = False, keep: Collection[str] = ()
+) -> DataFrame:
+    """Drop the columns that are constant by train's summaries, from train itself or from any other table.
 
     With ``null_is_value``, a column that holds one value in some rows and null in the rest stays.
     """
-    constant = [column.name for column in summarize_columns(train.drop(*keep)) if not column.varies(null_is_value)]
-    return [df.drop(*constant) for df in (train, *others)]
+    constant = {column.name for column in in_train if not column.varies(null_is_value)}
+    return df.drop(*constant.difference(keep))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.naming import quote
-from sessioncast.runtime import small_frame
+from sessioncast.runtime import cached, small_frame
 from sessioncast.sources.json_cells import JsonField, without_broken_rows
 from sessioncast.sources.json_leaves import distinct_values, json_type, row_values, summarize_leaves
 
@@ -25,7 +26,8 @@ class ColumnSummary:
     """What it takes to decide whether a column is worth keeping.
 
     ``present_rows`` have the column, if only as a JSON null, and ``filled_rows`` have a value in it.
-    ``lowest`` and ``highest`` are equal exactly if it has one value. ``field`` is set for a JSON leaf.
+    ``lowest`` and ``highest`` are equal exactly if it has one value. A JSON leaf has ``fields``: one, or
+    several if keys with dots in them give different paths the same name.
     """
 
     name: str
@@ -35,7 +37,7 @@ class ColumnSummary:
     null_rows: int
     lowest: str | None
     highest: str | None
-    field: JsonField | None = None
+    fields: Sequence[JsonField] = ()
 
     def varies(self, null_is_value: bool = False) -> bool:
         """Whether the column has two or more distinct values."""
@@ -52,11 +54,10 @@ def summarize_columns(df: DataFrame) -> list[ColumnSummary]:
     ]
 
 
-def summarize_with_cells(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> list[ColumnSummary]:
-    """Summarize the plain columns and every leaf found in the JSON cells, in order of name and comparing as text.
+def summarize_cells(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
+    """Summarize every leaf found in the JSON cells, in order of path and comparing as text.
 
     A leaf's nulls are counted among the rows in which its cell is not broken.
-    ``without`` lists rows that are not to count.
     """
 
     def summarize(leaves: DataFrame) -> DataFrame:
@@ -68,23 +69,26 @@ def summarize_with_cells(df: DataFrame, cells: Sequence[str], without: DataFrame
             F.max("text").alias("highest"),
         )
 
-    found = summarize_leaves(distinct_values(df, cells, without), summarize).take(len(cells) + MAX_FIELDS + 1)
-    by_path = {tuple(key for key in row.path if key is not None): row for row in found}
-    summaries = []
-    for path, row in sorted(by_path.items()):
-        if row.column_name not in cells:
-            value_type = json_type(row.value_types)
-            counts = row.present, row.filled, by_path.get(path[:1], row).present - row.filled
-            field = JsonField(path, is_flag=value_type == "boolean") if path[0] in cells else None
-            summaries.append(ColumnSummary(row.column_name, value_type, *counts, row.lowest, row.highest, field))
-    if len(summaries) > MAX_FIELDS:
+    values = distinct_values(df.selectExpr(*map(quote, cells)), cells)
+    found = summarize_leaves(values, summarize).take(len(cells) + MAX_FIELDS + 1)
+    unbroken = {row.column_name: row.present for row in found if len(row.path) == 1}
+    if len(found) - len(unbroken) > MAX_FIELDS:
         raise ValueError(f"The cells hold over {MAX_FIELDS} fields, so their keys are data rather than columns")
-    return summaries
+    by_name = defaultdict(list)
+    for row in sorted(found, key=lambda row: row.path):
+        if len(row.path) > 1:
+            by_name[row.column_name].append(row)
+    return [_leaf_summary(name, paths, unbroken[paths[0].path[0]]) for name, paths in by_name.items()]
 
 
-def summarize_cells(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> list[ColumnSummary]:
-    """``summarize_with_cells`` for the leaves alone."""
-    return summarize_with_cells(df.selectExpr(*map(quote, cells)), cells, without)
+def summarize_whole_rows(df: DataFrame, cells: Sequence[str]) -> list[ColumnSummary]:
+    """Summarize the plain columns and the leaves over the rows without a broken cell. Only cells are shuffled."""
+    with cached(without_broken_rows(df, cells)) as whole:
+        return summarize_columns(whole.drop(*cells)) + summarize_cells(whole, cells)
+
+
+def fields_of(summaries: Iterable[ColumnSummary]) -> list[JsonField]:
+    return [field for summary in summaries for field in summary.fields]
 
 
 def constant_column_report(spark: SparkSession, summaries: Iterable[ColumnSummary], placeholder: str) -> DataFrame:
@@ -137,3 +141,11 @@ def approx_cardinality_profile(df: DataFrame, cells: Sequence[str] = ()) -> Data
 
     distinct = "least(if(varies, greatest(estimate, 2), 1), filled_rows) AS approx_distinct"
     return summarize_leaves(row_values(df, cells), summarize).selectExpr("column_name", "filled_rows", distinct)
+
+
+def _leaf_summary(name: str, paths: Sequence[Row], unbroken_rows: int) -> ColumnSummary:
+    value_type = json_type(kind for row in paths for kind in row.value_types)
+    present, filled = sum(row.present for row in paths), sum(row.filled for row in paths)
+    texts = sorted(text for row in paths for text in (row.lowest, row.highest) if text is not None) or [None]
+    fields = [JsonField(tuple(row.path), is_flag=value_type == "boolean") for row in paths]
+    return ColumnSummary(name, value_type, present, filled, unbroken_rows - filled, texts[0], texts[-1], fields)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -17,7 +17,9 @@ from sessioncast.naming import quote
 from sessioncast.operators.cleaning import cast_columns, fill_defaults
 from sessioncast.operators.flattening import name_fields
 from sessioncast.presets import CELLS, COUNT_FIELDS, DEFAULTS, FIELDS, REQUIRED_VALUES
+from sessioncast.runtime import output_folder
 from sessioncast.sources.json_cells import IS_BROKEN, JsonField, with_json_fields
+from sessioncast.sources.parquet import parquet_sink
 
 PROBLEMS = "problems"
 
@@ -29,9 +31,10 @@ def with_session_fields(raw: DataFrame, fields: Mapping[str, JsonField]) -> Data
 
 
 def further_fields(found: Iterable[JsonField], taken: Collection[str]) -> dict[str, JsonField]:
-    """Name those of the fields that are not among the standard ones."""
+    """Name those of the fields that are not among the standard ones, leaving the names of their codes free."""
     standard = {field.path for field in FIELDS.values()}
-    return name_fields([field for field in found if field.path not in standard], [*taken, *FIELDS])
+    further, taken = [field for field in found if field.path not in standard], [*taken, *FIELDS]
+    return name_fields(further, [*taken, *(f"{name}_code" for name in name_fields(further, taken))])
 
 
 class _Check(NamedTuple):
@@ -63,10 +66,19 @@ class CheckedSessions:
         is_valid = ~reduce(or_, [check.fails for check in checks])
         return cls(raw.columns, parsed.withColumn("_is_valid", is_valid), checks)
 
+    def stored(self) -> CheckedSessions:
+        """Parse a batch of sessions into the shared folder, so that nothing made from them parses again."""
+        if_rejected = {cell: F.expr(f"if(_is_valid, NULL, {cell})") for cell in CELLS}
+        path = output_folder(self.parsed.sparkSession, None)
+        return replace(self, parsed=parquet_sink(self.parsed.withColumns(if_rejected), path))
+
+    def valid(self) -> DataFrame:
+        """The valid sessions, with their fields as they were read."""
+        return self.parsed.where("_is_valid").drop("_is_valid", IS_BROKEN, *CELLS)
+
     def cleaned(self) -> DataFrame:
         """The valid sessions: flat, typed and with defaults for the absent fields."""
-        valid = self.parsed.where("_is_valid").drop("_is_valid", IS_BROKEN, *CELLS)
-        return fill_defaults(cast_columns(valid, dict.fromkeys(COUNT_FIELDS, "long")), DEFAULTS)
+        return fill_defaults(cast_columns(self.valid(), dict.fromkeys(COUNT_FIELDS, "long")), DEFAULTS)
 
     def rejected(self) -> DataFrame:
         """The other sessions as they arrived, with ``problems``: each a column name, a problem and the raw value."""

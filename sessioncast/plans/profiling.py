@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.operators import profiling
 from sessioncast.operators.flattening import json_flatten, name_fields
-from sessioncast.operators.profiling import ColumnSummary, summarize_cells, summarize_with_cells
+from sessioncast.operators.profiling import ColumnSummary, fields_of, summarize_cells
 from sessioncast.operators.splits import TEST, TRAIN, schema_diff
 from sessioncast.plans.inputs import raw_sessions
 from sessioncast.presets import CELLS, FIELDS, PLACEHOLDER, PLAIN_COLUMNS, REVENUE, VISITOR
@@ -30,7 +30,7 @@ def flatten_json_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
     def flatten(split: str) -> list[tuple]:
         raw = raw_sessions(spark, data_dir, split)
         leaves = summarize_cells(raw, CELLS)
-        flat = json_flatten(raw, CELLS, name_fields([leaf.field for leaf in leaves], raw.columns))
+        flat = json_flatten(raw, CELLS, name_fields(fields_of(leaves), raw.columns))
         parquet_sink(flat, f"{folder}/flat/{split}")
         return [(split, leaf.name, leaf.value_type, leaf.present_rows, leaf.filled_rows) for leaf in leaves]
 
@@ -79,7 +79,7 @@ def prune_constant_columns(
     dropped = {column.name for column in in_train} - kept[null_is_value]
 
     # Both tables get the same name for a field, and the type that it has in train.
-    remaining = {c.field.path: c.field for c in (*in_test, *in_train) if c.field and c.name not in dropped}
+    remaining = {field.path: field for field in fields_of([*in_test, *in_train]) if field.dotted_path not in dropped}
     fields = name_fields([remaining[path] for path in sorted(remaining)], raw[TRAIN].columns)
     pruned = {}
     for split, columns in ((TRAIN, in_train), (TEST, in_test)):
@@ -107,7 +107,7 @@ def align_test_schema(spark: SparkSession, data_dir: str, output_dir: str | None
 
     shared = set(train_names) & set(test_names) - {_TARGET_COLUMN}
     plain = [name for name in raw_train.columns if name in shared]
-    fields = name_fields([leaf.field for leaf in in_train], raw_train.columns)
+    fields = name_fields(fields_of(in_train), raw_train.columns)
     fields = {name: field for name, field in fields.items() if field.dotted_path in shared}
     aligned = json_flatten(raw_test.select(*plain, *CELLS), CELLS, fields)
     parquet_sink(aligned, f"{output_folder(spark, output_dir)}/aligned/{TEST}")
@@ -122,7 +122,7 @@ def align_test_schema(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _summarize_whole_rows(raw: DataFrame) -> list[ColumnSummary]:
-    return summarize_with_cells(without_broken_rows(_profiled(raw), CELLS), CELLS)
+    return profiling.summarize_whole_rows(_profiled(raw), CELLS)
 
 
 def _profiled(raw: DataFrame) -> DataFrame:

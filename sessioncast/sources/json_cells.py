@@ -5,6 +5,7 @@ A cell is *broken* if it is null or anything but exactly one valid JSON object.
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from sessioncast.naming import quote
 IS_BROKEN = "is_broken"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no cell can know in advance.
+_END_MARKER = secrets.token_hex(8)
 
 type _KeyTree = dict[str, _KeyTree | T.DataType]
 
@@ -86,15 +89,21 @@ def with_parsed_objects(df: DataFrame, objects: Mapping[str, tuple[str, T.Struct
     """
     if not objects:
         return df
-    parses = []
+    parses, unwrapped = [], []
     for name, (cell, object_type) in objects.items():
-        # Spark ignores text after a top-level value, but not inside an array.
-        in_array = F.expr(f"concat('[', {quote(cell)}, ',null]')")
+        # Spark ignores text after a top-level value, but not inside an array. Only one whole value, and no
+        # closing bracket of the cell's own, leaves the end marker in second place.
+        in_array = F.expr(f"""concat('[', {quote(cell)}, ',{{"{_END_MARKER}":true}}]')""")
+        if isinstance(object_type, T.StructType):
+            marker = f"get({name}, 1)._{len(object_type)}"
+            object_type = T.StructType([*object_type, T.StructField(_END_MARKER, T.BooleanType())])
+        else:
+            marker = f"get({name}, 1)['{_END_MARKER}']"
         parsed = F.from_json(in_array, T.ArrayType(object_type), _STRICT_JSON)
         parses.append(parsed.cast(T.ArrayType(_by_position(object_type))).alias(name))
+        unwrapped.append(f"if(array_size({name}) = 2 AND {marker} IS NOT NULL, {name}[0], NULL) AS {name}")
     # Going through a generator makes later filters reuse the parsed value rather than parse again.
     once = df.select("*", F.inline(F.array(F.struct(*parses))))
-    unwrapped = [f"if(array_size({name}) = 2, {name}[0], NULL) AS {name}" for name in objects]
     return once.selectExpr(*map(quote, df.columns), *unwrapped)
 
 

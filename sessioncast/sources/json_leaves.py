@@ -22,22 +22,13 @@ _USUAL_DEPTH = 2
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array"}
 
 
-def distinct_values(df: DataFrame, cells: Sequence[str], without: DataFrame | None = None) -> DataFrame:
+def distinct_values(df: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The distinct values of every column. Cells repeat a lot, so counting them first saves most of the parsing.
 
     Each unbroken cell also gets an entry without key or value, which thus counts the cell's rows.
-    ``without`` lists rows of ``df`` that are not to count; subtracting them is cheaper than a join.
     """
-    texts = [f"string({name}) AS {name}" for name in map(quote, df.columns)]
-    weighted = df.selectExpr(*texts, "1 AS _weight")
-    if without is not None:
-        weighted = weighted.unionByName(without.selectExpr(*texts, "-1 AS _weight"))
-    counted = (
-        weighted.unpivot("_weight", None, "name", "text")
-        .groupBy("name", "text")
-        .agg(F.sum("_weight").alias("rows"))
-        .where("rows > 0")
-    )
+    texts = df.selectExpr(*[f"string({name}) AS {name}" for name in map(quote, df.columns)])
+    counted = texts.unpivot([], None, "name", "text").groupBy("name", "text").agg(F.count("*").alias("rows"))
     is_cell = F.col("name").isin(*cells)
     cell_texts = counted.withColumn("cell", F.when(is_cell, F.col("text")))
     parsed = with_parsed_objects(cell_texts, {"object": ("cell", _ANY_OBJECT)})
@@ -59,9 +50,11 @@ def summarize_leaves(values: DataFrame, summarize: Callable[[DataFrame], DataFra
     """Aggregate all leaves of the values, at any depth.
 
     ``summarize`` receives each leaf as ``column_name`` (the column and keys joined by dots), ``path`` (the
-    same, padded with nulls), ``value_type``, ``text`` and ``rows``, and must group by ``column_name``.
+    same as an array), ``value_type``, ``text`` and ``rows``, and must group by ``column_name``.
     Objects nested deeper than expected show up under a null name, and the pass is then repeated deeper.
     """
+    # JSON allows a key twice in one object, which Spark would otherwise take for a broken cell.
+    values.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     depth = _USUAL_DEPTH
     while True:
         summary = materialize(summarize(_leaves(values, depth)))
@@ -87,18 +80,37 @@ def _keyless(value: str) -> Column:
 
 
 def _leaves(values: DataFrame, depth: int) -> DataFrame:
-    entries = "try_cast(value AS map<string, variant>)"
-    values = values.selectExpr("rows", "name", "inline(entries) AS (key1, value)")
-    keys = ["name", "key1"]
-    for level in range(2, depth + 1):
-        keys.append(f"key{level}")
-        opened = values.selectExpr("*", f"explode_outer({entries}) AS ({keys[-1]}, child)")
-        values = opened.selectExpr("rows", *keys, f"if({keys[-1]} IS NULL, value, child) AS value")
-
-    return values.where(f"{entries} IS NULL OR cardinality({entries}) > 0").selectExpr(
-        f"if({entries} IS NULL, concat_ws('.', {', '.join(keys)}), NULL) AS column_name",
-        f"array({', '.join(keys)}) AS path",
-        "substring_index(schema_of_variant(value), '<', 1) AS value_type",
-        "CAST(value AS string) AS text",
+    leaves = "transform(entries, top -> struct(array_compact(array(name, top.key)) AS path, top.value AS value))"
+    for _ in range(1, depth):
+        child = "child -> struct(array_append(node.path, child.key) AS path, child.value AS value)"
+        children = f"transform(map_entries({_as_object('node.value')}), {child})"
+        leaves = f"flatten(transform({leaves}, node -> coalesce({children}, array(node))))"
+    listed = (
+        values.selectExpr("rows", f"{leaves} AS leaves")
+        .withColumn("names", F.expr("transform(leaves, leaf -> array_join(leaf.path, '.'))"))
+        .selectExpr("rows", "leaves", "if(size(array_distinct(names)) < size(names), names, NULL) AS clashing")
+        .selectExpr("rows", "clashing", "posexplode_outer(leaves) AS (place, leaf)")
+        .where("leaf IS NOT NULL")
+    )
+    # Of the leaves that share a name within one cell, as a repeated key does, only the last counts.
+    is_hidden = "array_contains(slice(clashing, place + 2, array_size(clashing)), clashing[place])"
+    counted = listed.selectExpr(
+        "leaf.path", f"if({is_hidden}, NULL, leaf.value) AS value", f"if({is_hidden}, 0, rows) AS rows"
+    )
+    entries = _as_object("value")
+    typed = counted.where(f"coalesce(array_size(map_keys({entries})) > 0, true)").selectExpr(
+        "*", "substring_index(schema_of_variant(value), '<', 1) AS value_type"
+    )
+    # A variant forgets that 1.0 was written with a fraction, except by its type. A flat table keeps it apart from 1.
+    has_fraction = f"startswith(value_type, 'DECIMAL') AND abs(try_cast(value AS double)) < {2.0**63}D"
+    return typed.selectExpr(
+        f"if({entries} IS NULL, array_join(path, '.'), NULL) AS column_name",
+        "path",
+        "value_type",
+        f"if({has_fraction}, string(try_cast(value AS double)), CAST(value AS string)) AS text",
         "rows",
     )
+
+
+def _as_object(value: str) -> str:
+    return f"try_cast({value} AS map<string, variant>)"

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from sessioncast.operators.cleaning import cast_columns, drop_constant_columns, fill_defaults, select_features
+from sessioncast.operators.profiling import summarize_columns
 from tests.support import assert_rows, frame, settings
 
 
@@ -30,5 +31,5 @@ def test_constant_columns_are_decided_on_train_alone(spark, null_is_value, kept)
     schema = "two string, one string, flag string, empty string, target int"
     train = frame(spark, schema, ("a", "a", "a", None, 0), ("b", "a", None, None, 0))
     test = frame(spark, schema, ("a", "a", "a", "a", 0), ("a", "b", "b", "b", 0))
-    pruned = drop_constant_columns(train, [test], null_is_value, keep=["target"])
+    pruned = [drop_constant_columns(df, summarize_columns(train), null_is_value, ["target"]) for df in (train, test)]
     assert [table.columns for table in pruned] == [kept, kept]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ def lookup(
     keys: Sequence[str],
     table_bytes: int | None = None,
     key_counts: DataFrame | None = None,
+    fallback: Mapping[str, Column | float | str] | None = None,
 ) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key. Null and unknown keys get nulls.
+    """Add the columns of ``table``, which has one row per key. Null and unknown keys get the ``fallback`` or null.
 
     The table is measured first, unless its size is given. If it is small it is broadcast and ``rows`` are
     not shuffled. Otherwise the rows of the busiest keys are spread over all partitions. Those keys are found
@@ -50,16 +52,11 @@ def lookup(
         joined = rows.join(F.broadcast(table), list(keys), "left")
     else:
         joined = _salted_join(rows, table, keys, key_counts)
+    if fallback:
+        joined = joined.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fallback.items()})
     return joined.selectExpr(*map(quote, [*rows.columns, *(name for name in table.columns if name not in keys)]))
 
 
-def lookup_with_fallback(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], fallback: Mapping[str, Column | float | str]
-) -> DataFrame:
-    """Like ``lookup``, with a value per column for the rows that find nothing."""
-    return lookup(rows, table, keys).withColumns({name: F.coalesce(name, F.lit(v)) for name, v in fallback.items()})
-
-
 def attach_columns(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the columns of a table about the same rows. The key is unique on both sides, so nothing can skew."""
     clashes = (set(rows.columns) & set(other.columns)) - set(key)
@@ -79,11 +76,14 @@ def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column
 
     The table's other columns, which must share one type, are each added as ``<field>_<column>``.
 
-    One broadcast serves all small fields and the busiest categories of the large ones. The rare categories
-    of the large fields are looked up together on narrow rows, so that ``rows`` are shuffled once at most.
+    One broadcast serves the smallest fields, as many as fit the threshold together, and the busiest categories
+    of the others. Their rare categories are looked up together on narrow rows, so that ``rows`` are shuffled
+    once at most.
     """
     sizes = dict(table.groupBy(FIELD).agg(_bytes(table)).collect())
-    small = {name: fields[name] for name in fields if _can_broadcast(rows.sparkSession, sizes.get(name, 0))}
+    by_size = sorted(fields, key=lambda name: sizes.get(name, 0))
+    so_far = zip(by_size, accumulate(sizes.get(name, 0) for name in by_size), strict=True)
+    small = {name: fields[name] for name, total in so_far if _can_broadcast(rows.sparkSession, total)}
     large = {name: fields[name] for name in fields if name not in small}
     in_small, of_large = F.col(FIELD).isin(*small), table.where(F.col(FIELD).isin(*large))
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sessioncast.operators.joins import attach_columns, lookup, lookup_fields, lookup_with_fallback, measure
+from sessioncast.operators.joins import attach_columns, lookup, lookup_fields, measure
 from sessioncast.runtime import materialize
 from tests.support import assert_rows, frame, physical_plan, settings
 
@@ -11,7 +11,7 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def test_null_and_unknown_keys_take_the_fallback(spark, at_either_size):
     rows = frame(spark, "a string, b int", *[("x", 1)] * 500, ("x", 2), (None, 1), ("y", None))
     table = frame(spark, "a string, b long, code double", ("x", 1, 5.0), (None, 1, 6.0), ("unused", 1, 7.0))
-    found = lookup_with_fallback(rows, table, ["a", "b"], {"code": -1.0})
+    found = lookup(rows, table, ["a", "b"], fallback={"code": -1.0})
     assert_rows(found, [*[("x", 1, 5.0)] * 500, ("x", 2, -1.0), (None, 1, -1.0), ("y", None, -1.0)])
 
 
@@ -53,6 +53,12 @@ def test_several_fields_are_looked_up_whatever_their_sizes(spark, dictionary, th
         assert_rows(found, [(n, v, *[v + 1 if v is not None and v < s else None for s in sizes]) for n, v in values])
 
 
+def test_fields_that_fit_the_threshold_alone_but_not_together_are_not_all_broadcast(spark, dictionary):
+    with settings(spark, {THRESHOLD: str(measure(dictionary) - 1)}):
+        plan = physical_plan(lookup_fields(spark.range(10), dictionary, dict.fromkeys("cba", F.col("id")), ["id"]))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
 def test_small_fields_share_one_broadcast(spark, dictionary):
     found = lookup_fields(spark.range(10), dictionary, dict.fromkeys("abc", F.col("id")), ["id"])
     found.collect()

@@ -21,6 +21,11 @@ def plain_name(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_") or "blank"
 
 
+def snake_case(text: str) -> str:
+    """A ``plain_name`` in lower case, with an underscore where a capital started a new word."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", plain_name(text)).lower()
+
+
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Number the names that clash with an earlier or taken one. Spark ignores case, so this does too."""
     used = {name.lower() for name in taken}

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from sessioncast import presets
 from sessioncast.functions.dates import compact_date, parse_compact_date
-from sessioncast.operators.joins import lookup
 from sessioncast.operators.ordering import limit_rows, sort_by_date
-from sessioncast.operators.splits import DEV, VALID, date_holdout_split, holdout_subset
+from sessioncast.operators.sessions import PROBLEMS
+from sessioncast.operators.splits import DEV, SPLIT, VALID, date_holdout_split, holdout_subset
+from sessioncast.plans.cleaning import RAW_COLUMNS, Cleaning
 from sessioncast.plans.inputs import TARGETS, read_table, train_columns
-from sessioncast.presets import CELLS, PLAIN_COLUMNS, VISITOR
-from sessioncast.runtime import cached, output_folder, small_frame
-from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, SPLIT_START, CsvColumns, tolerant_csv_scan
+from sessioncast.plans.stages import STAGE_COMPRESSION
+from sessioncast.presets import FIELDS, VISITOR
+from sessioncast.runtime import cached, output_folder
+from sessioncast.sources.csv_files import MALFORMED_LINE, SOURCE_FILE, CsvColumns, tolerant_csv_scan
+from sessioncast.sources.json_cells import IS_BROKEN
 from sessioncast.sources.parquet import write_tables
 
+# The columns that later steps add to raw sessions.
+_RESERVED_NAMES = (*FIELDS, *TARGETS, SPLIT, IS_BROKEN, PROBLEMS)
+
 
 def load_exports(
     spark: SparkSession,
@@ -28,33 +34,34 @@ def load_exports(
 ) -> DataFrame:
     """Load a folder of CSV session exports as the raw table ``<table>.parquet``, which the other jobs read.
 
-    A session's ``row_id`` is its line's place in the export, with the files in order of name. Lines that do not
-    fit the ``columns`` are set aside in ``<table>_malformed``. The result has both kinds of row with their
-    ``source_file``: either the session columns or ``malformed_line`` are null.
+    Columns are matched by each file's header, and further ones are kept as text. A session's ``row_id`` is its
+    line's place in the export, with the files in order of name. Lines that do not fit the ``columns`` are set
+    aside in ``<table>_malformed``. The result has both kinds of row with their ``source_file``: either the session
+    columns or ``malformed_line`` are null.
     """
-    lines = tolerant_csv_scan(spark, csv_dir, columns)
-    # The lines of a split have a fixed order, so a recomputed partition gets the same ids.
-    with cached(lines.withColumn("read_id", F.monotonically_increasing_id())) as read:
-        numbered = _with_row_ids(read)
-        is_sound = F.isnull(MALFORMED_LINE)
-        tables = {
-            f"{table}.parquet": numbered.where(is_sound).select("row_id", *PLAIN_COLUMNS, *CELLS, SOURCE_FILE),
-            f"{table}_malformed": numbered.where(~is_sound).select(SOURCE_FILE, MALFORMED_LINE),
-        }
+    with cached(tolerant_csv_scan(spark, csv_dir, columns, _RESERVED_NAMES)) as lines:
+        tables = dict(zip([f"{table}.parquet", f"{table}_malformed"], _sound_and_malformed(lines), strict=True))
         sessions, malformed = write_tables(output_folder(spark, output_dir), tables).values()
     return sessions.unionByName(malformed, allowMissingColumns=True)
 
 
-def _with_row_ids(lines: DataFrame) -> DataFrame:
-    """Number the lines from 1 without a sort. This collects one row per split, of which Spark has a list anyway."""
-    split = [SOURCE_FILE, SPLIT_START]
-    shifts, next_id = [], 1
-    for file, start, count, first_id in sorted(lines.groupBy(*split).agg(F.count("*"), F.min("read_id")).collect()):
-        shifts.append((file, start, next_id - first_id))
-        next_id += count
-    table = small_frame(lines.sparkSession, shifts, f"{SOURCE_FILE} string, {SPLIT_START} bigint, shift bigint")
-    shifted = lookup(lines, table, split, table_bytes=sum(len(file) + 32 for file, _, _ in shifts))
-    return shifted.withColumn("row_id", F.col("read_id") + F.col("shift"))
+def ingest_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a folder of CSV session exports, whatever their column orders, into one cleaned table and return it.
+
+    The files are read as by ``load_exports`` and cleaned as train sessions are. Below ``ingested`` lie the valid
+    ``sessions``, the ``rejected`` ones with their problems, and the ``malformed`` lines, all with ``source_file``.
+    """
+    with cached(tolerant_csv_scan(spark, csv_dir, presets.EXPORT_COLUMNS, _RESERVED_NAMES)) as lines:
+        raw, malformed = _sound_and_malformed(lines)
+        cleaning = Cleaning.of(raw)
+        tables = {"sessions": cleaning.cleaned[0], "rejected": cleaning.rejected[0], "malformed": malformed}
+        return write_tables(f"{output_folder(spark, output_dir)}/ingested", tables, STAGE_COMPRESSION)["sessions"]
+
+
+def _sound_and_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_sound = F.isnull(MALFORMED_LINE)
+    in_order = dict.fromkeys([*RAW_COLUMNS, *lines.drop(MALFORMED_LINE).columns])
+    return lines.where(is_sound).select(*in_order), lines.where(~is_sound).select(SOURCE_FILE, MALFORMED_LINE)
 
 
 def split_at_date(

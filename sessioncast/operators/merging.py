@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.operators.joins import lookup, measure
 from sessioncast.runtime import materialize
 from sessioncast.sources.parquet import parquet_sink
-from sessioncast.sources.versioned import VersionedTable, clustered
+from sessioncast.sources.versioned import VersionedTable
 
 SESSION_KEY = ("session_id", "visit_date")
+_DATE_FIRST = ("visit_date", "session_id")
+_DELIVERY = ("delivered_at", "update_id")
 _VERSION = {"delivered_at": "timestamp", "update_id": "bigint", "row_id": "bigint"}
 
 
@@ -28,8 +29,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
     ``delivered_at`` and ``update_id`` are null if the export row is current. ``row_id`` is kept even
     after a restatement, and is null only for a session that the export never had.
     """
-    absent = {name: F.lit(None).cast(kind) for name, kind in _VERSION.items() if name not in versions.columns}
-    versions = versions.withColumns(absent)
+    absent = {name: F.lit(None) for name in _VERSION if name not in versions.columns}
+    versions = versions.withColumns({name: absent.get(name, F.col(name)).cast(kind) for name, kind in _VERSION.items()})
     content = F.struct(*[name for name in versions.columns if name not in (*SESSION_KEY, "row_id")])
     newest = F.max_by(content, F.struct(*_VERSION)).alias("newest")
     sessions = versions.groupBy(*SESSION_KEY).agg(newest, F.max("row_id").alias("row_id"))
@@ -37,15 +38,18 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def store_sessions(export: DataFrame, path: str) -> VersionedTable:
-    """Start a table of current sessions from an export. It is divided by month of visit."""
+    """Start a table of current sessions from an export. Its files hold consecutive visit dates."""
     table = VersionedTable.open(export.sparkSession, path)
-    return table.replace_all(clustered(current_versions(export), _month()), _month())
+    return table.replace_all(current_versions(export).repartitionByRange(*_DATE_FIRST), _DATE_FIRST)
 
 
 def merge_deliveries(deliveries: DataFrame, path: str) -> VersionedTable:
-    """Merge deliveries into a table made by ``store_sessions``, rewriting only the months that they touch."""
-    table = VersionedTable.open(deliveries.sparkSession, path)
-    return table.replace_parts(_Merge.of(table, deliveries).touched_months, _month())
+    """Merge deliveries into a table made by ``store_sessions``.
+
+    Of the stored sessions only keys and versions are read, and only the deliveries that win are written.
+    """
+    table, delivered = VersionedTable.open(deliveries.sparkSession, path), materialize(current_versions(deliveries))
+    return table.upsert(_winners(delivered, table.read_keys(delivered, list(_VERSION))))
 
 
 @dataclass(frozen=True)
@@ -69,18 +73,25 @@ class TargetTotals:
         ledger = self._ledger()
         sessions = materialize(current_versions(export.select(*SESSION_KEY, "row_id", *self.keys, self.target)))
         self._write_totals(self._contributions(sessions, 1), ledger.version + 1)
-        ledger.replace_all(clustered(sessions, _month()), _month())
+        ledger.replace_all(sessions.repartitionByRange(*_DATE_FIRST), _DATE_FIRST, fitted=ledger.version + 1)
 
     def update(self, deliveries: DataFrame) -> None:
-        ledger = self._ledger()
-        merge = _Merge.of(ledger, deliveries.select(*SESSION_KEY, "delivered_at", "update_id", *self.keys, self.target))
-        changes = self._contributions(merge.winners, 1).unionByName(self._contributions(merge.challenged, -1))
+        ledger, content = self._ledger(), [*self.keys, self.target]
+        delivered = materialize(current_versions(deliveries.select(*SESSION_KEY, *_DELIVERY, *content)))
+        challenged = materialize(ledger.read_keys(delivered, [*_VERSION, *content]))
+        winners = _winners(delivered, challenged)
+        replaced = challenged.join(winners, list(SESSION_KEY), "semi")
+        changes = self._contributions(winners, 1).unionByName(self._contributions(replaced, -1))
         self._write_totals(self._totals(ledger.version).unionByName(changes), ledger.version + 1)
-        ledger.replace_parts(merge.touched_months, _month())
+        ledger.upsert(winners)
 
-    def read(self) -> DataFrame:
-        """The ``sessions`` and ``mean`` of each key that has current sessions. Null keys form no group."""
-        totals = self._totals(self._ledger().version)
+    def read(self, as_fitted: bool = False) -> DataFrame:
+        """The ``sessions`` and ``mean`` of each key that has sessions, now or before any update.
+
+        Null keys form no group.
+        """
+        ledger = self._ledger()
+        totals = self._totals(ledger.notes["fitted"] if as_fitted else ledger.version)
         return totals.selectExpr(*self.keys, "sessions", "double(total) / sessions AS mean")
 
     def _ledger(self) -> VersionedTable:
@@ -98,26 +109,9 @@ class TargetTotals:
         parquet_sink(totals.where("sessions > 0"), f"{self.path}/totals/{version}")
 
 
-@dataclass(frozen=True)
-class _Merge:
-    """The stored versions that deliveries challenge, the winners, and the new content of their months."""
-
-    challenged: DataFrame
-    winners: DataFrame
-    touched_months: DataFrame
-
-    @classmethod
-    def of(cls, table: VersionedTable, deliveries: DataFrame) -> _Merge:
-        delivered = materialize(current_versions(deliveries))
-        months = {row[0] for row in delivered.select(_month()).distinct().collect()}
-        marks = delivered.select(*SESSION_KEY, F.lit(True).alias("_delivered"))
-        stored = lookup(table.read(months), marks, SESSION_KEY, table_bytes=measure(marks))
-        challenged = materialize(stored.where("_delivered").drop("_delivered"))
-        winners = current_versions(challenged.unionByName(delivered))
-        untouched = stored.where("_delivered IS NULL").drop("_delivered")
-        return cls(challenged, winners, untouched.unionByName(clustered(winners, _month())))
-
-
-def _month() -> Column:
-    """``yyyyMM`` of the visit. Dates outside this century share one part, which bounds the number of parts."""
-    return F.expr("if(visit_date BETWEEN 20000000 AND 20999999, visit_date DIV 100, 0)")
+def _winners(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered sessions that are new or later than their stored version, whose ``row_id`` they take over."""
+    version = F.struct(*_DELIVERY)
+    rivals = stored.select(*SESSION_KEY, version.alias("_stored"), "row_id")
+    paired = delivered.drop("row_id").join(rivals, list(SESSION_KEY), "left")
+    return paired.where(F.isnull("_stored") | (version > F.col("_stored"))).drop("_stored")

@@ -31,13 +31,13 @@ def upsert_late_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_target_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the deliveries to ``domain_revenue``, the stored sessions and mean log revenue per network domain.
 
-    The table is first fitted on the train export if need be. The result has its figures before and after.
+    The table is first fitted on the train export if need be. The result has its figures as fitted and as they are.
     """
     domain = "network_domain"
     totals = TargetTotals(spark, f"{output_folder(spark, output_dir)}/domain_revenue", [domain], TARGET)
     if not totals.is_fitted():
         totals.fit(train_columns(spark, data_dir, *SESSION_KEY, "row_id", domain, TARGET))
-    before = totals.read().toDF(domain, "old_sessions", "old_mean_y")
+    before = totals.read(as_fitted=True).toDF(domain, "old_sessions", "old_mean_y")
     deliveries = read_table(spark, data_dir, "late_sessions")
     totals.update(pick(deliveries, [*SESSION_KEY, "delivered_at", "update_id", domain, TARGET]))
     after = totals.read().toDF(domain, "new_sessions", "new_mean_y")

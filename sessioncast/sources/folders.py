@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,15 +40,20 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds something other than an earlier output, and is left as it is")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    file_system, location = _resolve(spark, path)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A hash of the names, sizes and times of all files at or below the paths, whose content is not read."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return None
+    files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 class Journal:
     """A folder of numbered JSON records, of which the highest is the current one.
 
-    Records are never changed or removed. Each appears by a rename, so it is whole or absent.
+    Records are never changed or removed. Each appears by a rename, so it is whole or absent. They are
+    numbered from 1 without gaps, so the highest is found by bisection and the folder is never listed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,21 +62,23 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
         """The number and content of the current record, or ``(0, None)`` before the first."""
-        file_system, pattern = _resolve(self._spark, f"{self._folder}/*.json")
-        in_name_order = file_system.globStatus(pattern)
-        if not in_name_order:
+        beyond = 1
+        while exists(self._spark, self._path(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda each: not exists(self._spark, self._path(each)))
+        if not number:
             return 0, None
-        newest = in_name_order[-1].getPath()
+        file_system, newest = _resolve(self._spark, self._path(number))
         stream = file_system.open(newest)
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
+            return number, json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record. This fails if another writer has taken the number first."""
         file_system, draft = _resolve(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
-        _, final = _resolve(self._spark, f"{self._folder}/{number:010d}.json")
+        _, final = _resolve(self._spark, self._path(number))
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -81,6 +90,9 @@ class Journal:
     def append(self, record: dict[str, Any]) -> None:
         self.write(self.latest()[0] + 1, record)
 
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

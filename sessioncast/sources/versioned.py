@@ -3,78 +3,114 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessioncast.runtime import small_frame
-from sessioncast.sources.folders import Journal, subfolders
+from sessioncast.operators.joins import lookup, measure
+from sessioncast.sources.folders import Journal
 
-_PART = "part_"
+_AGE = "_age"
+_LISTED = "_listed"
+
+
+class Part(NamedTuple):
+    folder: str
+    rows: int
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """One version of a table that is divided into numbered parts, such as months or hash buckets.
+    """One version of a table: a list of ``parts``, oldest first, each a folder of Parquet files.
 
-    A change writes only the parts that it touches, to a new folder, and then records which folder
-    holds each part. Until that record appears readers see the previous version, so a stopped job
-    leaves nothing half done. Nothing is ever deleted. ``notes`` are committed along with the data.
+    A change writes a new part and then records the new list. Until that record appears readers see the previous
+    version, so a stopped job leaves nothing half done. Nothing is ever deleted. If the table has ``keys``, which
+    are never null, a row replaces that of the same key in any older part. ``notes`` are committed with the data.
     """
 
     spark: SparkSession
     path: str
-    version: int
-    schema: StructType | None
-    part_folders: dict[int, str]
-    notes: dict[str, Any]
+    version: int = 0
+    schema: StructType | None = None
+    parts: Sequence[Part] = ()
+    keys: Sequence[str] = ()
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """The current version, which is 0 if nothing has been written yet."""
         version, record = Journal(spark, f"{path}/versions").latest()
         if record is None:
-            return cls(spark, path, 0, None, {}, {})
-        folders = {int(part): folder for part, folder in record["parts"].items()}
-        return cls(spark, path, version, StructType.fromJson(record["schema"]), folders, record["notes"])
+            return cls(spark, path)
+        parts = [Part(*part) for part in record["parts"]]
+        return cls(spark, path, version, StructType.fromJson(record["schema"]), parts, record["keys"], record["notes"])
+
+    def read(self) -> DataFrame:
+        """The current rows. The oldest part holds most of them, and is not shuffled if the changes are few."""
+        if not self.keys or len(self.parts) == 1:
+            return self._scan(self.parts)
+        oldest, *changes = self.parts
+        unchanged = self._marked(self._scan([oldest]), self._scan(changes)).where(F.isnull(_LISTED)).drop(_LISTED)
+        return unchanged.unionByName(self._newest(self._with_ages(changes)))
+
+    def read_keys(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the current rows with the ``wanted`` keys, skipping files by the range of the first key."""
+        span = wanted.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        stored = self._with_ages(self.parts).where(F.col(self.keys[0]).between(*span))
+        marked = self._marked(stored.select(*self.keys, *columns, _AGE), wanted)
+        return self._newest(marked.where(_LISTED).drop(_LISTED))
+
+    def replace_all(self, rows: DataFrame, keys: Sequence[str] = (), **notes: Any) -> VersionedTable:
+        """Commit a version that holds ``rows`` and nothing else."""
+        return replace(self, parts=(), keys=keys).append(rows, **notes)
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """Scan all parts, or only the given ones."""
+    def append(self, rows: DataFrame, **notes: Any) -> VersionedTable:
+        """Commit a version with ``rows`` as one further part."""
+        table = replace(self, schema=rows.schema)
+        return table._commit([*self.parts, table._write(rows)], notes)
+
+    def upsert(self, rows: DataFrame) -> VersionedTable:
+        """Commit a version in which ``rows``, one per key, are added or take the place of stored ones.
+
+        Only they are written, until the newer parts together have as many rows as an older one. Those are then
+        merged. Both the number of parts and the number of times that a row is rewritten thus stay logarithmic.
+        """
+        added = self._write(rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema]))
+        parts = [*self.parts, added] if added.rows else self.parts
+        for first in range(len(parts) - 1):
+            if parts[first].rows <= sum(part.rows for part in parts[first + 1 :]):
+                merged = self._newest(self._with_ages(parts[first:]).repartitionByRange(*self.keys))
+                return self._commit([*parts[:first], self._write(merged)], self.notes)
+        return self._commit(parts, self.notes)
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        wanted = [part for part in self.part_folders if parts is None or part in parts]
-        if not wanted:
-            return small_frame(self.spark, [], self.schema)
-        folders = [f"{self.path}/{self.part_folders[part]}" for part in wanted]
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{part.folder}" for part in parts])
 
-    def replace_all(self, rows: DataFrame, part: Column | None = None, **notes: Any) -> VersionedTable:
-        """Commit a version that holds ``rows`` and nothing else, as a single part unless ``part`` divides them."""
-        return self._commit(rows, F.lit(0) if part is None else part, {}, notes)
+    def _with_ages(self, parts: Sequence[Part]) -> DataFrame:
+        scans = [self._scan([part]).withColumn(_AGE, F.lit(age)) for age, part in enumerate(reversed(parts))]
+        return reduce(DataFrame.union, scans)
 
-    def replace_parts(self, rows: DataFrame, part: Column, **notes: Any) -> VersionedTable:
-        """Commit a version in which ``rows`` take the place of every part that they fall in."""
-        return self._commit(rows, part, self.part_folders, notes)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        content = F.struct(*rows.drop(*self.keys, _AGE).columns)
+        return rows.groupBy(*self.keys).agg(F.min_by(content, _AGE).alias("newest")).select(*self.keys, "newest.*")
 
-    def append(self, rows: DataFrame, **notes: Any) -> VersionedTable:
-        """Commit a version with ``rows`` as one further part."""
-        return self._commit(rows, F.lit(max(self.part_folders, default=0) + 1), self.part_folders, notes)
-
-    def _commit(self, rows: DataFrame, part: Column, kept: dict[int, str], notes: dict[str, Any]) -> VersionedTable:
-        version = self.version + 1
-        folder = f"data/{version}-{uuid.uuid4().hex}"
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        written = [name for name in subfolders(self.spark, f"{self.path}/{folder}") if name.startswith(_PART)]
-        parts = kept | {int(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
-        record = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
-        Journal(self.spark, f"{self.path}/versions").write(version, record)
-        return VersionedTable(self.spark, self.path, version, rows.schema, parts, notes)
-
-
-def clustered(rows: DataFrame, part: Column) -> DataFrame:
-    """Bring the rows of each part together, so that they make few files. A large part still gets many tasks."""
-    return rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
+    def _marked(self, rows: DataFrame, listed: DataFrame) -> DataFrame:
+        marks = listed.select(*self.keys, F.lit(True).alias(_LISTED))
+        return lookup(rows, marks, self.keys, table_bytes=measure(marks))
+
+    def _write(self, rows: DataFrame) -> Part:
+        folder = f"data/{self.version + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return Part(folder, self._scan([Part(folder, 0)]).count())
+
+    def _commit(self, parts: Sequence[Part], notes: dict[str, Any]) -> VersionedTable:
+        record = {"schema": self.schema.jsonValue(), "parts": parts, "keys": self.keys, "notes": notes}
+        Journal(self.spark, f"{self.path}/versions").write(self.version + 1, record)
+        return replace(self, version=self.version + 1, parts=parts, notes=notes)

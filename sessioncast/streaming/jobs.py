@@ -20,7 +20,7 @@ from sessioncast.operators.visitor_counts import by_calendar_unit
 from sessioncast.plans.features import with_log_measures
 from sessioncast.plans.inputs import TARGET, pick, table_path, train_columns
 from sessioncast.presets import FIELDS, SESSION_SCHEMA, VISITOR
-from sessioncast.runtime import output_folder
+from sessioncast.runtime import cached, output_folder
 from sessioncast.sources.versioned import VersionedTable
 from sessioncast.streaming.runner import Pace, arriving_files, run_into_table, upsert_by
 
@@ -56,12 +56,13 @@ def stream_clean_sessions(
     fields = {name: FIELDS[name] for name in DELIVERY_FIELDS}
 
     def write(cleaned: VersionedTable, batch: DataFrame, number: int) -> None:
-        id_range = batch.agg(F.min("update_id"), F.max("update_id")).first()
         checked = CheckedSessions.of(batch, fields)
-        valid = checked.cleaned().select("update_id", "session_id", VISITOR, "visit_date", *fields)
-        _append_unseen(cleaned, valid, id_range)
-        rejected = VersionedTable.open(cleaned.spark, f"{folder}/rejected_deliveries")
-        _append_unseen(rejected, checked.rejected(), id_range)
+        with cached(checked.parsed) as parsed:
+            id_range = parsed.agg(F.min("update_id"), F.max("update_id")).first()
+            valid = checked.cleaned().select("update_id", "session_id", VISITOR, "visit_date", *fields)
+            _append_unseen(cleaned, valid, id_range)
+            rejected = VersionedTable.open(cleaned.spark, f"{folder}/rejected_deliveries")
+            _append_unseen(rejected, checked.rejected(), id_range)
 
     deliveries = arriving_files(spark, table_path(data_dir, "late_sessions"), DELIVERY_SCHEMA, pace)
     return run_into_table(deliveries, f"{folder}/cleaned_deliveries", write, pace).read()
@@ -133,9 +134,9 @@ def stream_visitor_forecast(
 
     arriving = arriving_files(spark, table_path(data_dir, "test_sessions"), EXPORT_SCHEMA, pace)
     sessions = pick(arriving, ["row_id", VISITOR, *keys])
-    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes)
-    amount = predicted_amount(F.coalesce("mean", F.lit(fallback)))
-    forecast = rollup_log_of_sum(scored, [VISITOR], amount, F.count_if(F.isnull("mean")).alias("fallback_sessions"))
+    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes, fallback={"mean": fallback})
+    amount = predicted_amount(F.col("mean"))
+    forecast = rollup_log_of_sum(scored, [VISITOR], amount, F.count_if(F.isnull("count")).alias("fallback_sessions"))
     return run_into_table(forecast, f"{folder}/visitor_forecast", upsert_by([VISITOR]), pace).read()
 
 

@@ -6,9 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sessioncast.runtime import cached
 from sessioncast.sources import folders
 from sessioncast.sources.versioned import VersionedTable
 
@@ -65,17 +63,5 @@ def run_into_table(stream: DataFrame, path: str, write: BatchWriter, pace: Pace)
 
 
 def upsert_by(keys: Sequence[str]) -> BatchWriter:
-    """A writer that keeps the latest row of each key, rewriting only the hash buckets that a batch touches."""
-
-    def write(table: VersionedTable, batch: DataFrame, number: int) -> None:
-        buckets = table.notes.get("buckets") or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.hash(*keys), buckets)
-        if not table.version:
-            table.replace_parts(batch, bucket, buckets=buckets)
-            return
-        with cached(batch) as changed:
-            touched = {row[0] for row in changed.select(bucket).distinct().collect()}
-            unchanged = table.read(touched).join(changed, list(keys), "left_anti")
-            table.replace_parts(changed.unionByName(unchanged), bucket, buckets=buckets)
-
-    return write
+    """A writer that keeps the latest row of each key. A repeated batch writes the same rows, and so changes nothing."""
+    return lambda table, batch, _: table.upsert(batch) if table.version else table.replace_all(batch, keys)

@@ -30,11 +30,21 @@ def deliveries(spark, rows):
 
 @pytest.mark.parametrize("batches", [[OLDER, NEWER], [NEWER, OLDER, OLDER]], ids=["in_order", "reversed_and_repeated"])
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, batches):
-    first = table = store_sessions(export(spark), str(tmp_path))
+    store_sessions(export(spark), str(tmp_path))
     for batch in batches:
         table = merge_deliveries(deliveries(spark, batch), str(tmp_path))
     assert_rows(table.read().select("session_id", "visit_date", "domain", "y"), CURRENT)
-    assert table.part_folders[2017_01] == first.part_folders[2017_01]
+    assert_rows(table.read().select("row_id"), [(2,), (3,), (4,), (None,)])
+
+
+def test_a_merge_writes_only_the_deliveries_that_win(spark, tmp_path, at_either_size):
+    content = "string(id) AS session_id", "int(20170101 + id % 28) AS visit_date", "'a' AS domain", "0.0D AS y"
+    store_sessions(spark.range(5_000).selectExpr("id AS row_id", *content), str(tmp_path))
+    batch = deliveries(spark, [(n, LATE, str(n), 2017_01_01 + n % 28, "b", 1.0) for n in (3, 700, 4_999, 8_000)])
+    for _ in range(2):
+        table = merge_deliveries(batch, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True).count() == 5_000 + 4
+    assert_rows(table.read().groupBy("domain").count(), [("a", 4_997), ("b", 4)])
 
 
 def test_totals_equal_a_refit_despite_a_stop_and_a_redelivery(spark, tmp_path, monkeypatch):

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from sessioncast.sources.folders import Journal
 from sessioncast.sources.versioned import VersionedTable
@@ -11,26 +10,35 @@ SCHEMA = "month int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    rows = frame(spark, SCHEMA, (1, "a"), (2, "b"), (2, "c"))
-    return VersionedTable.open(spark, str(tmp_path)).replace_all(rows, F.col("month"))
+    rows = frame(spark, SCHEMA, (1, "a"), (2, "b"), (3, "c"))
+    return VersionedTable.open(spark, str(tmp_path)).replace_all(rows, ["month"], reason="start")
 
 
-def test_a_change_replaces_only_the_parts_that_it_touches(spark, table):
-    table.replace_parts(frame(spark, SCHEMA, (2, "new"), (3, "more")), F.col("month"), reason="late")
+def test_a_change_writes_only_its_own_rows(spark, table, at_either_size):
+    table.upsert(frame(spark, SCHEMA, (2, "new"), (4, "more")))
 
     current = VersionedTable.open(spark, table.path)
-    assert (current.version, current.notes) == (2, {"reason": "late"})
-    assert current.part_folders[1] == table.part_folders[1]
-    assert_rows(current.read(), [(1, "a"), (2, "new"), (3, "more")])
-    assert_rows(current.read(parts=[3, 4]), [(3, "more")])
-    assert_rows(table.read(), [(1, "a"), (2, "b"), (2, "c")])
+    assert (current.version, current.notes) == (2, {"reason": "start"})
+    assert current.parts[0] == table.parts[0] and [part.rows for part in current.parts] == [3, 2]
+    assert_rows(current.read(), [(1, "a"), (2, "new"), (3, "c"), (4, "more")])
+    assert_rows(current.read_keys(frame(spark, "month int", (2,), (3,), (5,)), ["value"]), [(2, "new"), (3, "c")])
+    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_parts_are_merged_once_the_newer_ones_are_as_large(spark, table):
+    sizes = []
+    for rows in ([(1, "x")], [(1, "y")], [], [(2, "z"), (5, "e")]):
+        table = table.upsert(frame(spark, SCHEMA, *rows))
+        sizes.append([part.rows for part in table.parts])
+    assert sizes == [[3, 1], [3, 1], [3, 1], [4]]
+    assert_rows(table.read(), [(1, "y"), (2, "z"), (3, "c"), (5, "e")])
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(4).selectExpr("2 AS month", "if(id = 3, raise_error('stop'), 'x') AS value")
     with pytest.raises(SparkRuntimeException, match="stop"):
-        table.replace_parts(failing, F.col("month"))
-    assert_rows(VersionedTable.open(spark, table.path).read(), [(1, "a"), (2, "b"), (2, "c")])
+        table.upsert(failing)
+    assert_rows(VersionedTable.open(spark, table.path).read(), [(1, "a"), (2, "b"), (3, "c")])
 
 
 def test_the_second_of_two_changes_to_one_version_fails(spark, table):
@@ -53,4 +61,4 @@ def test_a_journal_returns_its_highest_record(spark, tmp_path):
     assert journal.latest() == (0, None)
     for number in range(1, 12):
         journal.append({"number": number})
-    assert journal.latest() == (11, {"number": 11})
+        assert journal.latest() == (number, {"number": number})

@@ -63,3 +63,14 @@ def test_every_delivery_is_either_cleaned_or_set_aside_once(spark, awkward, tmp_
     delivered = {row["update_id"] for row in made_up.awkward_tables()["late_sessions"]}
     assert sorted(row.update_id for row in cleaned + rejected) == sorted(delivered)
     assert rejected and all(row.problems for row in rejected)
+
+
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    (tmp_path / "train_sessions.parquet").mkdir()
+    for part, numbers in enumerate([range(400), [5, 6, 999]]):
+        rows = [made_up.session(n, geo_network={"networkDomain": f"n{n}.example"}) for n in numbers]
+        made_up.write_file(tmp_path / f"train_sessions.parquet/{part}.parquet", "train_sessions", rows)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            stats = jobs.stream_domain_stats(spark, str(tmp_path), str(tmp_path))
+    assert dict(stats.groupBy("count_hits").count().collect()) == {1: 399, 2: 2}
+    assert spark.read.parquet(f"{tmp_path}/domain_stats/data", recursiveFileLookup=True).count() == 400 + 3

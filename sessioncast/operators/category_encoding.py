@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sessioncast.functions.text import jaccard, ngrams
 from sessioncast.naming import distinct_names, plain_name, quote, text_literal
 from sessioncast.operators.joins import CATEGORY, FIELD, lookup_fields, stack_fields
 from sessioncast.operators.ordering import with_row_number
-from sessioncast.runtime import materialize
+from sessioncast.runtime import materialize, run_together
 from sessioncast.sources.parquet import parquet_sink
 
 MAX_INDICATORS = 10_000
@@ -51,18 +52,9 @@ class OneHotEncoder:
         levels = stack_fields(df, _as_fields(columns)).dropna().distinct().take(max_indicators + 1)
         if len(levels) > max_indicators:
             raise ValueError(f"{list(columns)} have over {max_indicators} categories; use a LabelEncoder instead")
-        return cls._of({name: sorted(row[CATEGORY] for row in levels if row[FIELD] == name) for name in columns}, df)
-
-    @classmethod
-    def fit_most_frequent(cls, df: DataFrame, columns: Sequence[str], count: int) -> OneHotEncoder:
-        """Use the ``count`` most frequent categories of each column."""
-        return cls._of(most_frequent(df, _as_fields(columns), count), df)
-
-    @classmethod
-    def _of(cls, levels: Mapping[str, Sequence[str]], df: DataFrame) -> OneHotEncoder:
-        pairs = [(column, category) for column, categories in levels.items() for category in categories]
+        pairs = sorted(levels, key=lambda level: (columns.index(level[FIELD]), level[CATEGORY]))
         names = distinct_names([f"{column}_{plain_name(category)}" for column, category in pairs], df.columns)
-        return cls(list(levels), [Indicator(*pair, name) for pair, name in zip(pairs, names, strict=True)])
+        return cls(list(columns), [Indicator(*pair, name) for pair, name in zip(pairs, names, strict=True)])
 
     def names_by_column(self) -> dict[str, list[str]]:
         return {column: [each.name for each in self.indicators if each.column == column] for column in self.columns}
@@ -122,6 +114,34 @@ class LabelEncoder:
         return found.fillna(UNSEEN, [f"{column}_code" for column in self.columns]).drop(*self.columns)
 
 
+@dataclass(frozen=True)
+class CategoryEncoder:
+    """Indicators for the small categories and codes for the large ones. No value is merged with another."""
+
+    one_hot: OneHotEncoder
+    labels: LabelEncoder
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        small: Sequence[str],
+        large: Sequence[str],
+        null_tokens: Mapping[str, str] | None = None,
+        dictionary_path: str | None = None,
+    ) -> CategoryEncoder:
+        fit_labels = partial(LabelEncoder.fit, df, large, null_tokens, path=dictionary_path)
+        return cls(*run_together(df.sparkSession, [partial(OneHotEncoder.fit, df, small), fit_labels]))
+
+    @property
+    def outputs(self) -> list[str]:
+        """The numeric columns that take the place of the categories."""
+        return [*(each.name for each in self.one_hot.indicators), *(f"{name}_code" for name in self.labels.columns)]
+
+    def transform(self, df: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        return self.one_hot.transform(self.labels.transform(df, row_key))
+
+
 @dataclass(frozen=True)
 class SimilarityEncoder:
     """Describes a messy text by how many 3-grams it shares with the most frequent ones (Cerda et al., 2018).

@@ -12,7 +12,7 @@ from sessioncast.functions.dates import calendar_flags, calendar_parts, parse_co
 from sessioncast.functions.numeric import log_features, mismatch_flag, smoothed_ratio
 from sessioncast.functions.text import KeywordRules, category_cross, keyword_group
 from sessioncast.operators.cleaning import fill_defaults
-from sessioncast.operators.group_features import day_stats, domain_stats, fitted_group_stats, medium_stats
+from sessioncast.operators.group_features import day_stats, domain_stats, fitted_group_stats, group_stats, medium_stats
 from sessioncast.operators.splits import TEST, TRAIN, separate_splits, split_tallies, union_splits
 from sessioncast.operators.visitor_counts import CalendarVisitors, daily_visitor_sketches, estimate_calendar_visitors
 from sessioncast.plans.cleaning import clean_sessions
@@ -42,22 +42,32 @@ def derive_static_features(spark: SparkSession, folder: str) -> DataFrame:
     Visitors are counted over train and test together. The tables stored under ``static_features`` keep
     the cleaned columns, less the visit's ids and start time. The result has only the new columns.
     """
-    cleaned = read_stage(spark, folder, CLEANED).withColumn("date", _visit_date())
+    cleaned = read_stage(spark, folder, CLEANED)
+    featured = with_static_features(cleaned, count_visitors(cleaned))
+    added = [name for name in featured.columns if name not in cleaned.columns]
+    return write_stage(folder, STATIC_FEATURES, *separate_splits(featured, [REVENUE])).select(*ROW_KEY, *added)
+
+
+def count_visitors(sessions: DataFrame) -> CalendarVisitors:
+    return CalendarVisitors.fit(sessions, VISITOR, _visit_date())
+
+
+def with_static_features(cleaned: DataFrame, visitors: CalendarVisitors) -> DataFrame:
+    """Cleaned sessions with their static features, in place of the visit's ids and start time."""
     date, start_time = F.col("date"), F.col("visit_start_time")
     features = {
         **calendar_parts(date),
         **calendar_flags(date),
         **time_of_day(start_time),
-        **CalendarVisitors.fit(cleaned, VISITOR, date).columns(date),
+        **visitors.columns(date),
         "diff_visit_id_time": mismatch_flag(F.col("visit_id"), start_time),
         "keyword_group": keyword_group(F.col("keyword"), presets.KEYWORD_RULES),
         **{name: category_cross(*pair) for name, pair in presets.CROSSES.items()},
         **log_features(["visit_number", "hits", "pageviews"]),
         "page_hits_ratio": smoothed_ratio(F.col("visit_number"), F.col("pageviews")),
     }
-    featured = fill_defaults(cleaned, presets.MISSING_KEYWORD).withColumns(features)
-    train, test = separate_splits(featured.drop("date", "visit_id", "session_id", "visit_start_time"), [REVENUE])
-    return write_stage(folder, STATIC_FEATURES, train, test).select(*ROW_KEY, *features)
+    dated = fill_defaults(cleaned, presets.MISSING_KEYWORD).withColumn("date", _visit_date())
+    return dated.withColumns(features).drop("date", "visit_id", "session_id", "visit_start_time")
 
 
 def per_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +94,8 @@ def with_group_features(sessions: DataFrame) -> DataFrame:
     visitors = CalendarVisitors.fit(measured, VISITOR, date).columns(date)
     by_key = {"_day": day_stats(), "network_domain": domain_stats(), "medium": medium_stats()}
     # Domains come first: only they may be too many to broadcast, and the rows are then shuffled while narrow.
-    result = measured
-    for key in ("network_domain", "_day", "medium"):
+    result = group_stats(measured, ["network_domain"], by_key["network_domain"])
+    for key in ("_day", "medium"):
         result = fitted_group_stats(measured, result, [key], by_key[key])
     added = [name for columns in (visitors, *by_key.values()) for name in columns]
     return result.withColumns(visitors).selectExpr(*measured.drop("_date", "_day").columns, *added)
@@ -106,7 +116,7 @@ def keyword_groups(spark: SparkSession, data_dir: str, rules: KeywordRules = pre
 
 def train_fitted_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test session train's distinct visitors for its month, day and weekday. Test informs nothing."""
-    counts = CalendarVisitors.fit(read_table(spark, data_dir, "train_sessions"), VISITOR, _visit_date())
+    counts = count_visitors(read_table(spark, data_dir, "train_sessions"))
     test = read_table(spark, data_dir, "test_sessions").select("row_id", _visit_date().alias("date"))
     return test.withColumns(counts.columns(F.col("date"))).drop("date")
 

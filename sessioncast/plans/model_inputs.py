@@ -1,10 +1,11 @@
 """Feature vectors straight from raw sessions, for the model jobs that do not go through the stored stages.
 
-Features come from session fields alone, never from ids or revenue, and no row is dropped.
+Every standard field is a feature, with all its values; ids and revenue are not. No row is dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,17 +16,25 @@ from sessioncast.functions.dates import parse_compact_date, time_of_day
 from sessioncast.functions.numeric import log_features
 from sessioncast.models.learners import Learner
 from sessioncast.models.matrix import FeatureMatrix, training_rows
-from sessioncast.operators.category_encoding import OneHotEncoder
+from sessioncast.operators.category_encoding import CategoryEncoder
 from sessioncast.operators.folds import group_kfold_assign
 from sessioncast.operators.metrics import root_mean_squared_error
 from sessioncast.operators.splits import SPLIT, TRAIN, in_split, separate_splits
 from sessioncast.plans.inputs import TARGET, both_splits, is_fitting_period, train_columns
-from sessioncast.presets import FOLDS, VISITOR
+from sessioncast.presets import (
+    FIELDS,
+    FOLDS,
+    LABEL_COLUMNS,
+    MISSING_KEYWORD,
+    ONE_HOT_COLUMNS,
+    REVENUE,
+    ROW_KEY,
+    VISITOR,
+)
 from sessioncast.runtime import materialize, run_together
 
 ACTIVITY_FIELDS = ("hits", "pageviews", "visit_number", "bounces", "new_visits", "is_mobile", "is_true_direct")
-CATEGORY_FIELDS = ("channel_grouping", "operating_system", "continent", "country")
-INDICATORS_PER_CATEGORY = 5
+CATEGORY_FIELDS = ("channel_grouping", *(name for name in FIELDS if name not in (*ACTIVITY_FIELDS, REVENUE)))
 
 LABELS = (TARGET, "purchased")
 _KEPT = ("row_id", VISITOR, "visit_date", *LABELS)
@@ -85,17 +94,27 @@ def in_visitor_folds(train: DataFrame) -> DataFrame:
     return training_rows(group_kfold_assign(train, VISITOR, FOLDS), ["row_id"])
 
 
-def _numbers(sessions: DataFrame, is_fitting: Column) -> tuple[DataFrame, list[str], OneHotEncoder]:
+def encode_categories(
+    sessions: DataFrame, categories: Sequence[str], is_fitting: Column
+) -> tuple[DataFrame, CategoryEncoder]:
+    """The sessions with their categories encoded as the presets say, and the encoder, fitted on the fitting rows."""
+    small, large = ([name for name in categories if name in kind] for kind in (ONE_HOT_COLUMNS, LABEL_COLUMNS))
+    encoder = CategoryEncoder.fit(sessions.where(is_fitting), small, large, MISSING_KEYWORD)
+    row_key = [name for name in ROW_KEY if name in sessions.columns]
+    return encoder.one_hot.transform(materialize(encoder.labels.transform(sessions, row_key))), encoder
+
+
+def _numbers(sessions: DataFrame, is_fitting: Column) -> tuple[DataFrame, list[str], CategoryEncoder]:
     numbers = activity_features() | {
         "hour": time_of_day(F.col("visit_start_time"))["hour"],
         "weekday": F.weekday(parse_compact_date(F.col("visit_date"))),
     }
     parsed = materialize(sessions.withColumns(numbers).drop("visit_start_time", *ACTIVITY_FIELDS))
-    encoder = OneHotEncoder.fit_most_frequent(parsed.where(is_fitting), CATEGORY_FIELDS, INDICATORS_PER_CATEGORY)
-    return encoder.transform(parsed), [*numbers, *(indicator.name for indicator in encoder.indicators)], encoder
+    encoded, encoder = encode_categories(parsed, CATEGORY_FIELDS, is_fitting)
+    return encoded, [*numbers, *encoder.outputs], encoder
 
 
 def _vectors(sessions: DataFrame, is_fitting: Column, keep: tuple[str, ...], learner: Learner | None) -> DataFrame:
     numbers, columns, encoder = _numbers(sessions, is_fitting)
-    indicators = encoder.names_by_column() if learner and learner.reads_categories else None
+    indicators = encoder.one_hot.names_by_column() if learner and learner.reads_categories else None
     return FeatureMatrix.fit(numbers.where(is_fitting), columns, indicators).transform(numbers, keep)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sessioncast.functions.numeric import predicted_amount
 from sessioncast.models import tuning
 from sessioncast.models.matrix import fits_at_once, training_rows
-from sessioncast.models.sizes import COMPACT, ModelSizes
+from sessioncast.models.sizes import FULL, ModelSizes
 from sessioncast.models.tuning import Search
 from sessioncast.operators.forecasts import rollup_log_of_sum
 from sessioncast.plans.inputs import TARGET
@@ -31,7 +31,7 @@ _NO_MIN_SPLIT_ROWS = "int(NULL) AS min_split_rows"
 def revenue_searches(sizes: ModelSizes) -> dict[str, Search]:
     """The search for each family of revenue learner."""
     return {
-        "boosted_regressor": Search(sizes.regressor, tuning.BOOSTED_SPACE, 50, tree_budget=sizes.boosting_budget),
+        "boosted_regressor": sizes.regressor_search(),
         "random_forest": Search(sizes.forest, tuning.FOREST_SPACE, tree_budget=sizes.forest_budget),
         "extra_trees": Search(sizes.extra_trees, tuning.EXTRA_TREES_SPACE, tree_budget=sizes.forest_budget),
         "factorization_machine": Search(sizes.factorization, tuning.FACTORIZATION_SPACE),
@@ -40,28 +40,28 @@ def revenue_searches(sizes: ModelSizes) -> dict[str, Search]:
 
 
 def tune_boosted_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = FULL
 ) -> DataFrame:
     """Try 50 settings of boosted trees and keep those with the lowest revenue error."""
     return _tune_revenue(spark, data_dir, output_dir, sizes, "boosted_regressor", "trees_grown")
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = FULL
 ) -> DataFrame:
     """Try 25 settings of a random forest and keep those with the lowest revenue error."""
     return _tune_revenue(spark, data_dir, output_dir, sizes, "random_forest", _NO_MIN_SPLIT_ROWS, "trees_grown")
 
 
 def tune_factorization_machine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = FULL
 ) -> DataFrame:
     """Try 25 settings of a factorization machine and keep those with the lowest revenue error."""
     return _tune_revenue(spark, data_dir, output_dir, sizes, "factorization_machine")
 
 
 def tune_purchase_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = FULL
 ) -> DataFrame:
     """Try 25 small boosted purchase classifiers and keep the settings with the largest area under the ROC curve."""
     holdout = Holdout.load(spark, data_dir, sizes.classifier)
@@ -75,7 +75,7 @@ def tune_purchase_classifier(
 
 
 def auto_model_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = COMPACT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: ModelSizes = FULL
 ) -> DataFrame:
     """Tune every learner family, refit the best model on all train sessions and forecast the test visitors.
 
@@ -86,8 +86,8 @@ def auto_model_selection(
     train, test = session_vectors(spark, data_dir)
     holdout = Holdout.split(train)
     searches = revenue_searches(sizes)
-    shortened = [replace(search, trials=sizes.trials_per_family) for search in searches.values()]
-    runs = [partial(search.run, holdout.fitting, holdout.valid, TARGET) for search in shortened]
+    alike = [replace(search, trials=sizes.trials_per_family) for search in searches.values()]
+    runs = [partial(search.run, holdout.fitting, holdout.valid, TARGET) for search in alike]
     results = zip(searches, run_together(spark, runs, fits_at_once(holdout.fitting)), strict=True)
     best = {family: result.best for family, result in results if result.best.score is not None}
     if not best:

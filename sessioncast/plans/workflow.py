@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessioncast.models.sizes import COMPACT, ModelSizes
+from sessioncast.models.sizes import FULL, ModelSizes
 from sessioncast.operators.forecasts import FORECAST
 from sessioncast.operators.joins import attach_columns
 from sessioncast.operators.splits import TEST, in_split
@@ -21,24 +21,27 @@ from sessioncast.plans.stages import read_published
 from sessioncast.plans.two_stage import TWO_STAGE, forecast_from_encoded
 from sessioncast.presets import VISITOR
 from sessioncast.runtime import output_folder
-from sessioncast.sources.folders import Journal
+from sessioncast.sources.folders import Journal, fingerprint
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("clean", "features", "encode", "model", "blend")
 
+# The tables of the data folder that a stage reads.
+_INPUTS = {"clean": ("train_sessions", "test_sessions"), "blend": ("submission_template", "base_predictions")}
+
 
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    sizes: ModelSizes = COMPACT,
+    sizes: ModelSizes = FULL,
     redo: Collection[str] = (),
 ) -> DataFrame:
     """Clean, derive features, encode, model and blend, and return the blend per visitor of the template.
 
-    Called again with the same output folder, it reuses the finished stages. Name a stage in ``redo`` to
-    run it and all later ones anew, as after a change to the input files.
+    Called again with the same output folder, it reuses the finished stages whose input files have not changed
+    in name, size or time. Name a stage in ``redo`` to run it and all later ones anew regardless.
     """
     workflow = Workflow(spark, data_dir, output_folder(spark, output_dir), sizes)
     for stage in STAGES:
@@ -60,7 +63,7 @@ class Workflow:
     spark: SparkSession
     data_dir: str
     folder: str
-    sizes: ModelSizes = COMPACT
+    sizes: ModelSizes = FULL
 
     def run(self, stage: str) -> None:
         """Run one stage, replacing its earlier output."""
@@ -68,9 +71,10 @@ class Workflow:
         if previous and not self.is_finished(previous):
             raise RuntimeError(f"The stage {stage} needs the stage {previous} to be finished first")
         logger.info("Running the stage %s in %s", stage, self.folder)
+        made_from = self._made_from(stage)
         self._journal(stage).append({"finished": None})
         self._work()[stage]()
-        self._journal(stage).append({"finished": uuid.uuid4().hex, "made_from": self._made_from(stage)})
+        self._journal(stage).append({"finished": uuid.uuid4().hex, "made_from": made_from})
 
     def is_finished(self, stage: str) -> bool:
         entry, previous = self._entry(stage), _previous(stage)
@@ -94,10 +98,14 @@ class Workflow:
             "blend": lambda: blend_with_base(spark, self.data_dir, folder, {"model_value": self._model_forecast()}),
         }
 
-    def _made_from(self, stage: str) -> list[str | None]:
+    def _made_from(self, stage: str) -> dict[str, str | int | None]:
         previous = _previous(stage)
-        source = self._entry(previous)["finished"] if previous else self.data_dir
-        return [source, repr(self.sizes)] if stage == "model" else [source]
+        files = [f"{self.data_dir}/{name}.{kind}" for name in _INPUTS.get(stage, ()) for kind in ("parquet", "csv")]
+        return {
+            "source": self._entry(previous)["finished"] if previous else self.data_dir,
+            "files": fingerprint(self.spark, files),
+            "sizes": repr(self.sizes) if stage == "model" else None,
+        }
 
     def _model_forecast(self) -> DataFrame:
         return read_published(self.spark, self.folder, TWO_STAGE).where(in_split(TEST))

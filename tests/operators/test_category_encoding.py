@@ -21,8 +21,8 @@ def test_too_many_indicators_are_an_error_rather_than_cut_off(spark):
 
 
 def test_the_most_frequent_categories_break_ties_by_text(spark):
-    encoder = OneHotEncoder.fit_most_frequent(texts(spark, *"zzzbbaac", *[None] * 5), ["c"], count=2)
-    assert [indicator.category for indicator in encoder.indicators] == ["z", "a"]
+    encoder = SimilarityEncoder.fit(texts(spark, *"zzzbbaac", *[None] * 5), ["c"], prototypes=2)
+    assert encoder.prototypes == {"c": ["z", "a"]}
 
 
 def test_label_codes_follow_code_point_order(spark, at_either_size):

@@ -1,8 +1,14 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
+from sessioncast.models.sizes import COMPACT
+
+# The searches are tested at full length on their own, so the jobs that contain one can do with fewer trials.
+BRIEFLY_TUNED = replace(COMPACT, boosting_trials=6, trials_per_family=3)
+
 
 @pytest.fixture(scope="session")
 def model_runs(request, spark, model_sample, tmp_path_factory):
@@ -11,8 +17,10 @@ def model_runs(request, spark, model_sample, tmp_path_factory):
     folders = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
 
     def run(job):
-        writes = "output_dir" in inspect.signature(job).parameters
-        return job(spark, model_sample, **({"output_dir": str(folders[job])} if writes else {})).toPandas()
+        is_search = job.__name__.startswith("tune_")
+        offered = {"output_dir": str(folders[job]), "sizes": COMPACT if is_search else BRIEFLY_TUNED}
+        taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+        return job(spark, model_sample, **taken).toPandas()
 
     # The longest jobs are tested last, and started first.
     with ThreadPoolExecutor(4) as pool:

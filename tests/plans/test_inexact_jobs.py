@@ -84,10 +84,11 @@ def test_noisy_codes_scatter_by_one_percent_around_the_exact_ones(spark, awkward
 
 
 def test_bulk_codes_cover_the_varying_categories_and_nothing_else(spark, awkward):
-    encoded = stacking.bulk_target_codes(spark, awkward, noise=0.0)
+    encoded = stacking.bulk_target_codes(spark, awkward, noise=0.0, exclude=["geo_network.city"])
     categories = {name.removesuffix("_median") for name in encoded.columns if name.endswith("_median")}
     assert {"channel_grouping", "bounces", "geo_network_carrier", "weekofyear", "campaign_medium"} <= categories
-    assert not {"hits", "transaction_revenue", "device_plugins", "traffic_source_campaignCode"} & categories
+    assert not {"hits", "transaction_revenue", "device_plugins", "city"} & categories
+    assert "traffic_source_campaignCode" in categories
 
     rows = encoded.collect()
     for column, category, statistic in [

@@ -9,7 +9,6 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pytest import approx
 
-from sessioncast.models import tuning as searches
 from sessioncast.models.sizes import COMPACT
 from sessioncast.plans import fold_models, holdout_models, stacking, tuning
 from sessioncast.plans.inputs_sql import SESSIONS
@@ -17,11 +16,35 @@ from sessioncast.sources.folders import Journal
 from tests import made_up
 from tests.support import accuracy_of, pairwise_auc, plain_rmse, read_csv_folder, run_sql
 
+# Each search's number of trials, and the bounds of its settings.
 SEARCHES = {
-    tuning.tune_boosted_regressor: (50, searches.BOOSTED_SPACE),
-    tuning.tune_random_forest: (25, searches.FOREST_SPACE),
-    tuning.tune_factorization_machine: (25, searches.FACTORIZATION_SPACE),
-    tuning.tune_purchase_classifier: (25, searches.SMALL_BOOSTED_SPACE),
+    tuning.tune_boosted_regressor: (
+        50,
+        {
+            "trees": (250, 2500),
+            "max_depth": (5, 25),
+            "learning_rate": (0.005, 0.05),
+            "max_bins": (100, 1000),
+            "row_share": (0.6, 0.9),
+            "column_share": (0.6, 0.9),
+            "min_leaf_rows": (25, 50),
+        },
+    ),
+    tuning.tune_random_forest: (25, {"trees": (50, 250), "min_leaf_rows": (1, 100)}),
+    tuning.tune_factorization_machine: (
+        25,
+        {
+            "factors": (4, 20),
+            "learning_rate": (0.005, 0.1),
+            "l2_penalty": (0.01, 0.5),
+            "init_scale": (0.01, 0.5),
+            "passes": (4, 50),
+        },
+    ),
+    tuning.tune_purchase_classifier: (
+        25,
+        {"trees": (50, 250), "max_depth": (2, 12), "learning_rate": (0.00001, 1), "min_leaf_rows": (1, 100)},
+    ),
 }
 
 
@@ -141,9 +164,10 @@ def best_trial(spark, job, trials, output):
     """The marked trial, once it is clear that all trials are within the space and that its settings were saved."""
     count, space = SEARCHES[job]
     assert list(trials.trial) == list(range(1, count + 1))
-    assert all(trials[name].between(values.low, values.high).all() for name, values in space.items())
+    assert all(trials[name].between(*bounds).all() for name, bounds in space.items())
     (best,) = trials[trials.is_best].to_dict("records")
-    assert Journal(spark, f"{output}/{job.__name__}/best_settings").latest()[1] == {name: best[name] for name in space}
+    saved = Journal(spark, f"{output}/{job.__name__}/best_settings").latest()[1]
+    assert saved == {name: best[name] for name in [*space, "trees_grown"] if name in best}
     return best
 
 

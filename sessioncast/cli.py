@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from sessioncast.models.sizes import COMPACT, FULL
 from sessioncast.plans import (
+    audits,
     cleaning,
     encoding,
     evaluation,
@@ -23,13 +24,14 @@ from sessioncast.plans import (
     loading,
     profiling,
     stacking,
+    stored_model,
     target_codes,
     tuning,
     two_stage,
     workflow,
 )
 from sessioncast.runtime import build_session
-from sessioncast.sources.parquet import parquet_sink
+from sessioncast.sources.parquet import parquet_scan, parquet_sink
 from sessioncast.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
@@ -45,6 +47,8 @@ _JOB_MODULES = (
     tuning,
     two_stage,
     stacking,
+    stored_model,
+    audits,
     evaluation,
     forecasts,
     workflow,
@@ -82,6 +86,20 @@ def _load(options: argparse.Namespace) -> None:
     loading.load_exports(build_session(), options.csv_dir, options.data_dir, f"{options.split}_sessions")
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    loading.ingest_exports(build_session(), options.csv_dir, options.output_dir)
+
+
+def _fit(options: argparse.Namespace) -> None:
+    stored_model.fit_and_store(build_session(), options.data_dir, options.output_dir, _SIZES[options.sizes])
+
+
+def _score(options: argparse.Namespace) -> None:
+    spark = build_session()
+    model = stored_model.StoredModel.load(spark, options.model_dir)
+    model.score(parquet_scan(spark, options.sessions), options.id_column, options.output_dir)
+
+
 def _forecast(options: argparse.Namespace) -> None:
     settings = build_session(), options.data_dir, options.output_dir, _SIZES[options.sizes]
     if options.only:
@@ -110,6 +128,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("csv_dir", help="a CSV export, or a folder of them")
     load.add_argument("data_dir", help="the folder of input tables to add it to")
 
+    ingest = commands.add_parser("ingest", help="turn CSV exports into a cleaned table")
+    ingest.set_defaults(command=_ingest)
+    ingest.add_argument("csv_dir", help="a CSV export, or a folder of them")
+
+    fit = commands.add_parser("fit", help="fit the two-stage model and store it in the output folder")
+    fit.set_defaults(command=_fit)
+
+    score = commands.add_parser("score", help="score raw sessions with a stored model")
+    score.set_defaults(command=_score)
+    score.add_argument("model_dir", help="the output folder of fit")
+    score.add_argument("sessions", help="a Parquet table of raw sessions")
+    score.add_argument("--id-column", default="row_id", help="the column that identifies a record")
+
     forecast = commands.add_parser("forecast", help="run or resume the stages from raw sessions to the blend")
     forecast.set_defaults(command=_forecast)
     stages = forecast.add_mutually_exclusive_group()
@@ -120,8 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="job")
 
-    for command in (forecast, run):
+    for command in (forecast, run, fit):
         command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("--sizes", choices=_SIZES, default="full", help="how large the models are")
+    for command in (forecast, run, fit, ingest, score):
         command.add_argument("output_dir", help="the folder for everything that is written")
-        command.add_argument("--sizes", choices=_SIZES, default="compact", help="how large the models are")
     return parser

@@ -6,7 +6,7 @@ import pytest
 
 from sessioncast import cli
 from sessioncast.models.sizes import COMPACT, FULL
-from sessioncast.plans import workflow
+from sessioncast.plans import loading, stored_model, workflow
 from sessioncast.presets import EXPORT_COLUMNS
 
 
@@ -40,8 +40,20 @@ def test_an_export_is_loaded_into_the_data_folder(tmp_path):
 def test_the_forecast_runs_all_stages_or_one(spark, monkeypatch):
     monkeypatch.setattr(workflow, "run_all_stages", Mock())
     monkeypatch.setattr(workflow, "Workflow", Mock())
-    cli.main(["forecast", "in", "out", "--redo", "model", "--sizes", "full"])
+    cli.main(["forecast", "in", "out", "--redo", "model", "--sizes", "compact"])
     cli.main(["forecast", "in", "out", "--only", "blend"])
-    workflow.run_all_stages.assert_called_once_with(spark, "in", "out", FULL, redo=["model"])
-    workflow.Workflow.assert_called_once_with(spark, "in", "out", COMPACT)
+    workflow.run_all_stages.assert_called_once_with(spark, "in", "out", COMPACT, redo=["model"])
+    workflow.Workflow.assert_called_once_with(spark, "in", "out", FULL)
     workflow.Workflow().run.assert_called_once_with("blend")
+
+
+def test_ingesting_fitting_and_scoring_are_commands_of_their_own(spark, awkward, monkeypatch):
+    for module, name in ((loading, "ingest_exports"), (stored_model, "fit_and_store"), (stored_model, "StoredModel")):
+        monkeypatch.setattr(module, name, Mock())
+    cli.main(["ingest", "csv", "out"])
+    cli.main(["fit", "in", "model"])
+    cli.main(["score", "model", f"{awkward}/late_sessions.parquet", "out", "--id-column", "update_id"])
+    loading.ingest_exports.assert_called_once_with(spark, "csv", "out")
+    stored_model.fit_and_store.assert_called_once_with(spark, "in", "model", FULL)
+    stored_model.StoredModel.load.assert_called_once_with(spark, "model")
+    assert stored_model.StoredModel.load().score.call_args.args[1:] == ("update_id", "out")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 
 
 def once_per_worker[D, T](spark: SparkSession, data: D, build: Callable[[D], T]) -> Callable[[], T]:

@@ -33,7 +33,7 @@ class WordCache:
     and ``capacity`` is in bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 48 << 20):
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, capacity: int = 20 << 20):
         self._encode = encode
         self._token_bytes = token_bytes
         self._capacity = capacity

@@ -7,6 +7,8 @@ their own. Pairs never leave a task: it reports a count per vector, and just eno
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,7 +41,7 @@ def embedding_groups(
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest id that links lead to, and the
     row with that id is ``kept``. No link is false, and more ``probes`` (cells per vector) miss fewer.
 
-    There is a cell per ``cell_rows`` distinct vectors, as far as ``centroid_bytes`` allows. The centroids are fitted
+    There is at most a cell per ``cell_rows`` distinct vectors, within ``centroid_bytes``. The centroids are fitted
     on about ``sample_per_cell`` vectors each; all vectors are compared. A task holds two ``block_rows`` at most.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
@@ -84,7 +86,8 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
 
 def _centroids(distinct: DataFrame, probes: int, cell_rows: int, sample_per_cell: int, max_bytes: int) -> np.ndarray:
     count, width = distinct.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-    cells = min(count // cell_rows, max_bytes // (4 * width)) if count else 0
+    # Beyond the root, finding a vector's cells would cost more than the comparisons that it saves.
+    cells = min(count // cell_rows, probes * math.isqrt(count), max_bytes // (4 * width)) if count else 0
     if cells <= probes:
         # Every vector would join every cell, for which one cell does as well.
         return np.ones((1, 1), np.float32)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.llm.batches import offsets_of
+from sessioncast.models.passes import Passes
 from sessioncast.runtime import cached
 
 _SCORES_PER_BLOCK = 2_000_000
+_SCORES_PER_TASK = 200_000_000
 
 
 def fit_centroids(sample: DataFrame, cells: int, width: int, passes: int) -> np.ndarray:
     """Unit centroids of up to so many cells, from a table with at least one ``vector``.
 
-    They start at the vectors with the smallest hashes. In each pass the tasks sum their vectors per cell,
-    and only the totals are collected. A cell without vectors stays where it is.
+    They start at vectors chosen by their hashes. In each pass the tasks sum their vectors per cell, and only
+    merged sums are collected. A cell without vectors stays where it is.
     """
-    with cached(sample.select("vector")) as vectors:
-        seeds = vectors.orderBy(F.xxhash64("vector")).limit(cells).toArrow()["vector"].combine_chunks()
-        centroids = _directions(seeds, width)
-        for _ in range(passes if len(centroids) > 1 else 0):
-            sums = _sums_per_cell(vectors, centroids)
+
+    @F.arrow_udf("array<float>")
+    def direction(column: pa.Array) -> pa.Array:
+        return _as_lists(_directions(column, width))
+
+    rows = sample.count()
+    tasks = math.ceil(rows * cells / _SCORES_PER_TASK)
+    with cached(sample.select("vector").repartition(tasks).select(direction("vector").alias("values"))) as directions:
+        draw = F.pmod(F.xxhash64("values"), F.lit(rows))
+        seeds = directions.where(draw < 2 * cells + 100).orderBy(draw, "values").limit(cells).toArrow()
+        centroids = _directions(seeds["values"].combine_chunks(), width)
+        for _ in range(passes):
+            sums = Passes(directions, tasks).total(partial(_sums_per_cell, centroids), centroids.shape)
             centroids = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids).astype(np.float32)
     return centroids
 
@@ -38,8 +50,7 @@ def with_nearest_cells(vectors: DataFrame, centroids: np.ndarray, count: int) ->
 
     @F.arrow_udf("array<int>")
     def nearest(column: pa.Array) -> pa.Array:
-        cells = _nearest(_directions(column, width), shared.value, count).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), count).cast(pa.list_(pa.int32()))
+        return _as_lists(_nearest(_directions(column, width), shared.value, count))
 
     # Marked so that Spark does not repeat this costly call inside filters that it derives.
     return vectors.withColumn("cells", nearest.asNondeterministic()("vector"))
@@ -61,7 +72,7 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    found = np.empty((len(directions), count), np.int64)
+    found = np.empty((len(directions), count), np.int32)
     step = max(1, _SCORES_PER_BLOCK // len(centroids))
     for start in range(0, len(directions), step):
         scores = directions[start : start + step] @ centroids.T
@@ -71,19 +82,13 @@ def _nearest(directions: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return found
 
 
-def _sums_per_cell(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    shared, shape = vectors.sparkSession.sparkContext.broadcast(centroids), centroids.shape
+def _sums_per_cell(centroids: np.ndarray, blocks: Iterator[np.ndarray]) -> np.ndarray:
+    sums = np.zeros(centroids.shape)
+    for directions in blocks:
+        np.add.at(sums, _nearest(directions, centroids, 1)[:, 0], directions)
+    return sums
 
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            directions = _directions(batch["vector"], shape[1])
-            np.add.at(sums, _nearest(directions, shared.value, 1)[:, 0], directions)
-        places = np.flatnonzero(sums)
-        yield pa.record_batch({"place": places, "total": sums.ravel()[places]})
 
-    totals = vectors.mapInArrow(sum_task, "place long, total double").groupBy("place").sum("total").toArrow()
-    shared.unpersist()
-    sums = np.zeros(centroids.size)
-    sums[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
-    return sums.reshape(shape)
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    values = pa.array(matrix.ravel())
+    return pa.FixedSizeListArray.from_arrays(values, matrix.shape[1]).cast(pa.list_(values.type))

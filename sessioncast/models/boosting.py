@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.models.learners import MAX_NODES, Learner, MLlibModel, largest_tree, require_size
+from sessioncast.models.learners import MAX_NODES, Learner, MLlibModel, require_room
 
 # A floor under the curvature p(1 - p) of the log loss, which keeps a step on confidently wrong rows moderate.
 _LEAST_CURVATURE = 0.05
@@ -69,9 +69,6 @@ class BoostedTrees(Learner):
         return model.followed_by(further, scale=0.5 if self.classify else 1.0)
 
     def _grow(self, rows: DataFrame, label: str, nodes_so_far: int = 0, **options: str) -> BoostedModel:
-        room = (self.max_nodes - nodes_so_far) // self.trees
-        per_tree = largest_tree(rows, self.max_depth, self.min_leaf_rows, room)
-        require_size(nodes_so_far + self.trees * per_tree, self.max_nodes)
         estimator = (GBTClassifier if self.classify else GBTRegressor)(
             labelCol=label,
             maxIter=self.trees,
@@ -85,6 +82,7 @@ class BoostedTrees(Learner):
             seed=self.seed,
             **options,
         )
+        require_room(self, rows, lambda: estimator.fit(rows, {estimator.maxIter: 1}).totalNumNodes, nodes_so_far)
         return BoostedModel(estimator.fit(rows))
 
 

@@ -5,6 +5,7 @@ A learner is a frozen set of settings, so ``dataclasses.replace`` makes a varian
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from sessioncast.models.matrix import FEATURES, fits_at_once
 from sessioncast.runtime import run_together
 
+logger = logging.getLogger(__name__)
+
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
 
@@ -29,6 +32,17 @@ MAX_DEPTH = 30
 MAX_NODES = 10_000_000
 
 
+class ModelTooLarge(ValueError):
+    """Raised instead of quietly fitting a smaller model than was asked for."""
+
+
+class TreeSettings(Protocol):
+    trees: int
+    max_depth: int
+    min_leaf_rows: int
+    max_nodes: int
+
+
 class Model(Protocol):
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction for each row's ``features`` as the column ``name``."""
@@ -45,28 +59,43 @@ class Learner(ABC):
     @classmethod
     def try_variants[T](
         cls, variants: Sequence[Self], rows: DataFrame, label: str, assess: Callable[[Model], T]
-    ) -> list[T]:
-        """Fit several settings of this learner side by side, and keep only what ``assess`` says of each model."""
+    ) -> list[T | None]:
+        """Fit several settings of this learner side by side, and keep only what ``assess`` says of each model.
+
+        Settings whose model would be too large give None and a warning, so that they do not end a whole search.
+        """
 
-        def attempt(variant: Self) -> T:
-            return assess(variant.fit(rows, label))
+        def attempt(variant: Self) -> T | None:
+            try:
+                return assess(variant.fit(rows, label))
+            except ModelTooLarge as reason:
+                logger.warning("No score for %s: %s", variant, reason)
+                return None
 
         return run_together(rows.sparkSession, [partial(attempt, each) for each in variants], fits_at_once(rows))
 
 
 def require_size(nodes: int, max_nodes: int) -> None:
-    """Refuse a model that is too large, rather than quietly fit another than was asked for."""
     if nodes > max_nodes:
-        raise ValueError(
+        raise ModelTooLarge(
             f"The model could reach {nodes:,} nodes, but max_nodes is {max_nodes:,}."
             " Lower trees or max_depth, or raise min_leaf_rows or max_nodes."
         )
 
 
-def largest_tree(rows: DataFrame, max_depth: int, min_leaf_rows: int, enough: int) -> int:
-    """A bound on the nodes of a tree. The rows are not counted if the depth alone keeps it within ``enough``."""
-    by_depth = 2 ** (max_depth + 1) - 1
-    return by_depth if by_depth <= enough else min(by_depth, 2 * rows.count() // min_leaf_rows)
+def require_room(learner: TreeSettings, rows: DataFrame, grow_one: Callable[[], int], nodes_so_far: int = 0) -> None:
+    """Fail before a fit whose trees would take the model beyond ``max_nodes``.
+
+    The depth, or else the number of rows, often shows that they cannot. If not, ``grow_one`` is asked for the size
+    of one tree, provided that a single tree is sure to fit.
+    """
+    room = (learner.max_nodes - nodes_so_far) // learner.trees
+    per_tree = 2 ** (learner.max_depth + 1) - 1
+    if per_tree > room:
+        per_tree = min(per_tree, 2 * rows.count() // learner.min_leaf_rows)
+    if room < per_tree <= learner.max_nodes:
+        per_tree = grow_one()
+    require_size(nodes_so_far + learner.trees * per_tree, learner.max_nodes)
 
 
 @dataclass(frozen=True)
@@ -84,8 +113,7 @@ class MLlibModel:
 class RandomForest(Learner):
     """Regression trees that each see a bootstrap sample and consider every feature, averaged.
 
-    Deep trees with small leaves grow with the data. If the forest might exceed ``max_nodes``, one tree is grown
-    first to estimate its size, and the fit fails if that is too large.
+    Deep trees with small leaves grow with the data, so the fit fails if the forest would exceed ``max_nodes``.
     """
 
     reads_categories: ClassVar[bool] = True
@@ -98,10 +126,7 @@ class RandomForest(Learner):
     seed: int = 1
 
     def fit(self, rows: DataFrame, label: str) -> MLlibModel:
-        per_tree = largest_tree(rows, self.max_depth, self.min_leaf_rows, self.max_nodes // self.trees)
-        require_size(per_tree, self.max_nodes)
-        if self.trees * per_tree > self.max_nodes:
-            require_size(self.trees * self._grow(rows, label, trees=1).totalNumNodes, self.max_nodes)
+        require_room(self, rows, lambda: self._grow(rows, label, trees=1).totalNumNodes)
         forest = self._grow(rows, label, self.trees)
         # Leaf means come from differences of sums, and can miss the range of the labels by a rounding error.
         low, high = rows.agg(F.min(label), F.max(label)).first()

@@ -7,7 +7,7 @@ from pytest import approx
 
 from sessioncast.models.boosting import BoostedTrees, until_stalled
 from sessioncast.models.matrix import training_rows, with_further_features
-from sessioncast.models.tuning import RMSE
+from sessioncast.models.tuning import RMSE, Search, WholeRange
 
 OVERFITTING = BoostedTrees(trees=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1)
 
@@ -62,7 +62,14 @@ def test_the_smallest_leaf_is_honoured_however_many_rows_there_are(spark):
 
 def test_a_model_that_could_be_too_large_is_refused(noisy_step):
     with pytest.raises(ValueError, match="max_nodes is 1,000"):
-        BoostedTrees(trees=40, max_depth=20, max_nodes=1_000).fit(noisy_step, "y")
+        BoostedTrees(trees=400, max_depth=20, max_nodes=1_000).fit(noisy_step, "y")
+
+
+def test_a_search_goes_on_without_the_trials_that_are_too_large(noisy_step, caplog):
+    search = Search(BoostedTrees(trees=1, max_nodes=3), {"max_depth": WholeRange(1, 2)}, trials=4)
+    trials = search.run(noisy_step, noisy_step, "y").trials
+    assert {(trial.settings["max_depth"], trial.score is None) for trial in trials} == {(1, False), (2, True)}
+    assert "max_nodes is 3" in caplog.text
 
 
 def test_gains_equal_the_fall_in_squared_error_at_each_split(vectors):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from sessioncast.naming import quote
+from sessioncast.naming import distinct_names, quote
 from sessioncast.runtime import materialize
 
 FIELD = "field"
@@ -28,7 +28,6 @@ _BUSY_KEYS = 1_000
 _BUSY_KEY_SAMPLE = 0.01
 # Salts are hashed to partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
 
 
 def lookup(
@@ -171,10 +170,12 @@ def _salted_join(
     has_null = F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
 
     # The salt comes from the row's content, so a retried task sends each row where it went before.
-    identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*identity), F.when(has_null, all_salts).otherwise(salts)))
-    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+    hashable = [quote(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    identity = ["row_id"] if "row_id" in rows.columns else hashable
+    (salt,) = distinct_names(["_salt"], [*rows.columns, *table.columns])
+    salted_rows = rows.withColumn(salt, F.pmod(F.hash(*identity), F.when(has_null, all_salts).otherwise(salts)))
+    salted_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table.hint("merge"), [*keys, salt], "left").drop(salt)
 
 
 def _busiest(rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None) -> dict[int, int]:

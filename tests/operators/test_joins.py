@@ -15,6 +15,11 @@ def test_null_and_unknown_keys_take_the_fallback(spark, at_either_size):
     assert_rows(found, [*[("x", 1, 5.0)] * 500, ("x", 2, -1.0), (None, 1, -1.0), ("y", None, -1.0)])
 
 
+def test_rows_keep_columns_of_any_name_and_type(spark, as_on_a_cluster):
+    rows = spark.range(1).selectExpr("id", "'mine' AS _salt", "map('a', 1) AS tags")
+    assert_rows(lookup(rows, frame(spark, "id long, code int", (0, 5)), ["id"]), [(0, "mine", {"a": 1}, 5)])
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark):
     rows, table = spark.range(10), spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
     assert 100_000 < measure(table) < 110_000

@@ -5,15 +5,7 @@ import re
 import pytest
 
 from sessioncast.plans import evaluation, features, folds, forecasts, loading, target_codes
-from tests.support import assert_rows, physical_plan
-
-
-def lose_all_executors(spark):
-    """Forget everything that lives on executors: the output of every shuffle, and every cached block."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd, True)
+from tests.support import assert_rows, lose_all_executors, physical_plan
 
 
 @pytest.mark.parametrize(

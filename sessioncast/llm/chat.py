@@ -20,7 +20,7 @@ TEMPLATE_TOKENS = 5
 
 
 def estimate_tokens(text: Column) -> Column:
-    """A cautious guess at the length in BPE tokens: one for every three UTF-8 bytes."""
+    """An estimate of the length in BPE tokens: one for every three UTF-8 bytes."""
     return F.ceil(F.octet_length(text) / 3)
 
 

@@ -38,7 +38,8 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[],
 class DocumentEncoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, followed by an end id.
 
-    A plain byte-level BPE is asked only for words that it has not seen, which is several times faster.
+    As in the library, a special token that is spelled out in a text gets its own id. Bytes that are not UTF-8
+    count as U+FFFD. A plain byte-level BPE is asked only for words that it has not seen, which is much faster.
     """
 
     def __init__(self, definition: str, end_id: int):

@@ -48,7 +48,7 @@ class BoostedTrees(Learner):
         """Boost until ``patience`` trees in a row have not lowered the held-out loss, or ``trees`` is reached.
 
         MLlib cannot wait out a patience, so trees are added in blocks of one patience, each fitted to what the
-        earlier ones left over. No tree is grown twice. Like any fit, a block starts with a tree at full weight.
+        earlier ones left over. No tree is grown twice.
         """
         model = replace(self, trees=min(self.trees, 2 * patience)).fit(fitting, label)
         while True:
@@ -65,8 +65,10 @@ class BoostedTrees(Learner):
         block = replace(self, trees=trees, classify=False, seed=self.seed + model.length)
         remaining = model.predict(rows, "_so_far").withColumns(steps)
         further = block._grow(remaining, "_step", model.ensemble.totalNumNodes, weightCol="_weight")
+        # The block starts with a tree at full weight, and is scaled to go as far as its trees would at the rate.
+        scale = 1 - (1 - min(self.learning_rate, 1)) ** trees
         # The trees of MLlib's classifier add up to half the log odds.
-        return model.followed_by(further, scale=0.5 if self.classify else 1.0)
+        return model.followed_by(further, scale / 2 if self.classify else scale)
 
     def _grow(self, rows: DataFrame, label: str, nodes_so_far: int = 0, **options: str) -> BoostedModel:
         estimator = (GBTClassifier if self.classify else GBTRegressor)(

@@ -3,13 +3,17 @@
 Repeated boilerplate shrinks far more than prose does, and encoded blobs or noise far less. Prose also compresses
 better the longer it is, so the allowed band of ratios depends on the length. Fixed chunks are measured too, because
 a text that is half repetition and half noise has an ordinary ratio as a whole.
+
+Bands that suit any prose have to be wide. Floors that are fitted to a corpus narrow them from below, and so also
+catch texts that are only partly repetitive, such as prose that is littered with the same few symbols.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, pairwise
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from sessioncast.naming import distinct_names
 
@@ -30,6 +34,18 @@ class Band(NamedTuple):
     highest: float
 
 
+class TextKind(NamedTuple):
+    """Texts of one kind compress alike: their scripts are as wide, and their sizes within a quarter of a doubling."""
+
+    bytes_per_char: int
+    size_class: int
+
+    @classmethod
+    def of(cls, text: bytes) -> TextKind:
+        size, chars = max(1, len(text)), max(1, len(text.decode(errors="replace")))
+        return cls(round(size / chars), int(4 * math.log2(size)))
+
+
 # Prose in an alphabet lies well inside these limits at zstandard's level 3; base64 of random bytes lies above them.
 PROSE_BANDS = (
     Band(64, 0.50, 1.20),
@@ -45,7 +61,43 @@ _SYMBOLS = b"#*$%&|<>"
 # ASCII white space, and the bytes that continue a UTF-8 character.
 _NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes", "compressed_bytes"]
-_MEASURES = pa.struct({**dict.fromkeys(_COUNTS, pa.int64()), "compressed_chunks": pa.list_(pa.int32())})
+_MEASURES = pa.struct(
+    {**dict.fromkeys(_COUNTS, pa.int64()), "compressed_chunks": pa.list_(pa.int32()), "floor": pa.float64()}
+)
+_RATIOS = pa.schema({**dict.fromkeys(TextKind._fields, pa.int32()), "per_mille": pa.int32()})
+# With this many texts of a kind, its floor lies twice as far below the median as with very many.
+_FEW_TEXTS = 8
+
+
+def fit_floors(docs: DataFrame, deviations: float = 4.0, min_margin: float = 0.08) -> dict[TextKind, float]:
+    """The lowest compression ratio that is ordinary for each kind of ``text``, from all rows of a corpus.
+
+    A floor lies so many ``deviations`` below the median of its kind, and at least the share ``min_margin``. The
+    deviation is measured above the median, where repetitive texts do not widen it. Each floor is then replaced by
+    the median of five neighbouring sizes, so that a crowd of copies cannot set it. Little evidence lowers a floor.
+
+    Only a row per kind is collected, of which there are 500 at most. Null and empty texts are left out, repeated
+    rows all count, other columns are ignored, and an empty table gives no floors.
+    """
+
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = _compressor().compress
+        for batch in batches:
+            texts = filter(None, (text.as_py() for text in batch["text"]))
+            rows = [(*TextKind.of(text), 1000 * len(compress(text)) // len(text)) for text in texts]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RATIOS)))
+
+    measured = docs.select(F.col("text").cast("binary")).mapInArrow(ratios, from_arrow_schema(_RATIOS))
+    # The rounded ratios have few distinct values, so these exact percentiles are merged from small histograms.
+    kinds = measured.groupBy(*TextKind._fields).agg(F.count("*"), F.percentile("per_mille", [0.5, 0.84]))
+    alone = {}
+    for *kind, texts, (middle, high) in kinds.collect():
+        margin = max(deviations * (high - middle), min_margin * middle) * (1 + _FEW_TEXTS / texts)
+        alone[TextKind(*kind)] = max(0.0, middle - margin) / 1000
+    return {
+        kind: median(alone.get((kind.bytes_per_char, kind.size_class + step), 0.0) for step in range(-2, 3))
+        for kind in alone
+    }
 
 
 def judge_quality(
@@ -55,6 +107,7 @@ def judge_quality(
     max_odd_chunks: float = 0.3,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    floors: Mapping[TextKind, float] | None = None,
 ) -> DataFrame:
     """Add measures of ``text``, the first ``reason`` to reject it (or null), and whether it is ``kept``.
 
@@ -63,7 +116,8 @@ def judge_quality(
     that occur more than once). A text has ``base_failed`` with too few words or too many repeated ones. It has
     ``band_failed`` if its ``compression_ratio`` is outside the band for its size, or if the ``odd_chunk_share`` of
     its chunks outside theirs is over ``max_odd_chunks``. Between two ``bands`` the limits follow the logarithm of
-    the size, and beyond them they stay level. A value exactly on a limit passes.
+    the size, and beyond them they stay level. The ``floors`` of ``fit_floors`` can raise the lower limit for whole
+    texts, but never lower it. A value exactly on a limit passes.
 
     A null or empty text has counts of 0 and no ratio, and is ``too_short``. Texts of any length count in full. Each
     row is judged alone, so repeated rows fare alike, nothing is shuffled, and an empty table gives an empty one.
@@ -72,8 +126,9 @@ def judge_quality(
 
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measures(texts: pa.Array) -> pa.Array:
-        compressor = zstandard.ZstdCompressor(_LEVEL, write_content_size=False)
-        return pa.array([_measure(text.as_py() or b"", compressor, chunk_bytes) for text in texts], _MEASURES)
+        compressor = _compressor()
+        rows = [_measure(text.as_py() or b"", compressor, chunk_bytes, floors or {}) for text in texts]
+        return pa.array(rows, _MEASURES)
 
     (name,) = distinct_names(["measures"], docs.columns)
     found = F.col(name)
@@ -85,7 +140,7 @@ def judge_quality(
     too_short = found["n_words"] < min_words
     repeats_words = 100 * found["n_repeat_words"] > max_repeat_percent * found["n_words"]
     out_of_band = (
-        F.when(ratio < lowest, "repetitive")
+        F.when(ratio < F.greatest(lowest, found["floor"]), "repetitive")
         .when(ratio > highest, "incompressible")
         .when(odd_share > max_odd_chunks, "odd_chunks")
     )
@@ -114,7 +169,13 @@ def _limits(size: Column, bands: Sequence[Band]) -> tuple[Column, Column]:
     return lowest, highest
 
 
-def _measure(text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> dict[str, int | list[int]]:
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(_LEVEL, write_content_size=False)
+
+
+def _measure(
+    text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int, floors: Mapping[TextKind, float]
+) -> dict[str, float | list[int]]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     # The last chunk reaches back into the one before it, so that all have one size and no byte is left out.
@@ -129,6 +190,7 @@ def _measure(text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int
         "n_bytes": len(text),
         "compressed_bytes": len(compressor.compress(text)),
         "compressed_chunks": [len(compressor.compress(text[start : start + chunk_bytes])) for start in starts],
+        "floor": floors.get(TextKind.of(text), 0.0),
     }
 
 

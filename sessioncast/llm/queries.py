@@ -15,7 +15,7 @@ from sessioncast.llm import bpe
 from sessioncast.llm.embedding_dedup import embedding_groups
 from sessioncast.llm.language_id import fit_language_model, identify_languages
 from sessioncast.llm.packing import pack_documents
-from sessioncast.llm.quality import judge_quality
+from sessioncast.llm.quality import fit_floors, judge_quality
 from sessioncast.llm.sharding import assign_shards
 from sessioncast.llm.simhash import simhash_groups
 from sessioncast.llm.token_store import read_token_store, write_token_store
@@ -85,10 +85,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each document, and say whether it is kept and, if not, why."""
+    """Measure each document against those of its size, and say whether it is kept and, if not, why."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     bands = "compression_ratio", "odd_chunk_share", "band_failed"
-    judged = judge_quality(_spread_documents(spark, data_dir))
+    floors = fit_floors(_table(spark, data_dir, "documents"))
+    judged = judge_quality(_spread_documents(spark, data_dir), floors=floors)
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", *bands)
 
 

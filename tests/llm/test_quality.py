@@ -4,7 +4,7 @@ import textwrap
 from collections import Counter
 from random import Random
 
-from sessioncast.llm.quality import Band, judge_quality
+from sessioncast.llm.quality import Band, fit_floors, judge_quality
 from sessioncast.llm.queries import document_quality
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import assert_rows, physical_plan
@@ -64,6 +64,27 @@ def test_limits_depend_on_the_length(spark):
     assert_rows(judged.select("doc_id", "reason"), [(1, None), (2, "repetitive")])
 
 
+def test_fitted_floors_catch_littered_prose_whatever_crowds_and_scripts_the_corpus_has(spark):
+    clean = [prose(n, 150 + n) for n in range(900)]
+    cyrillic = [prose(n, 400, syllables=tuple("то на ст ен ов ни ра ко".split())) for n in range(5)]
+    # Made up: copies that compress badly for their size, and prose that is deliberately littered.
+    crowd = [prose(1, 700, syllables=tuple("abcdefghijklmnopqrst"))] * 500
+    littered = [prose(n, 150 * n).replace(" ", "*** ") for n in (1, 2, 3)]
+    texts = [*littered, *clean, *cyrillic, *crowd]
+    docs = with_clutter(documents(spark, *enumerate(texts), (None, None), (None, "")), "per_mille", "floor")
+
+    floors = fit_floors(docs)
+    assert floors == fit_floors(docs.repartition(5))
+    assert_rows(judge_quality(docs).where("band_failed"), [])
+    rejected = judge_quality(docs, floors=floors).where("band_failed")
+    assert_rows(rejected.select("doc_id", "reason"), [(n, "repetitive") for n in range(3)])
+
+
+def test_few_texts_set_no_floor(spark):
+    assert fit_floors(documents(spark)) == fit_floors(documents(spark, (1, None), (2, ""))) == {}
+    assert set(fit_floors(documents(spark, *[(1, prose(1))] * 50, (2, prose(2, 100_000)))).values()) == {0}
+
+
 def test_the_sample_keeps_every_good_document_that_passes_the_base_rules(spark, small_sample, sample_texts):
     judged = document_quality(spark, small_sample)
     assert_rows(judged.select(*BASE), [(doc_id, *plain_base(text)) for doc_id, text in sample_texts.items()])

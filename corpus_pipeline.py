@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.llm.language_id import fit_language_model, identify_languages
 from sessioncast.llm.packing import pack_documents
-from sessioncast.llm.quality import judge_quality
+from sessioncast.llm.quality import fit_floors, judge_quality
 from sessioncast.llm.queries import tokenizer_path
 from sessioncast.llm.simhash import drop_near_duplicates
 from sessioncast.runtime import output_folder
@@ -21,7 +21,7 @@ from sessioncast.sources.parquet import parquet_scan, parquet_sink
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and incompressible texts, null and empty ones included. Repeated rows fare alike."""
-    return judge_quality(_boxed(docs)).where("kept").select("document.*")
+    return judge_quality(_boxed(docs), floors=fit_floors(docs)).where("kept").select("document.*")
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def lookup_fields(rows: DataFrame, table: DataFrame, fields: Mapping[str, Column
             found = _salted_join(found.withColumn("_category", category.cast("string")), entries, ["_category"])
     else:
         wanted = stack_fields(rows, large, row_key).where(F.isnotnull(CATEGORY))
-        is_busy = _is_among([FIELD, CATEGORY], _busiest(wanted, [FIELD, CATEGORY]))
+        is_busy = _is_among([FIELD, CATEGORY], _busiest(wanted, [FIELD, CATEGORY], most=_BUSY_KEYS * len(large)))
         common = _broadcast_fields(rows, table.where(in_small | is_busy), fields)
         rare = _shuffle_fields(wanted.where(~is_busy), of_large, large, row_key)
         columns = [column for name in large for column in _added(name, table)]
@@ -178,14 +178,16 @@ def _salted_join(
     return salted_rows.join(salted_table.hint("merge"), [*keys, salt], "left").drop(salt)
 
 
-def _busiest(rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None) -> dict[int, int]:
+def _busiest(
+    rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None, most: int = _BUSY_KEYS
+) -> dict[int, int]:
     """How often the most frequent keys occur in a sample of the rows or in ``key_counts``, by their fingerprint."""
     fingerprint = F.expr(_fingerprint(keys)).alias("fingerprint")
     if key_counts is None:
         counts = rows.select(*keys).sample(_BUSY_KEY_SAMPLE, seed=0).groupBy(fingerprint).count()
     else:
         counts = key_counts.select(fingerprint, "count")
-    return dict(counts.where("count > 1").orderBy(F.desc("count")).take(_BUSY_KEYS))
+    return dict(counts.where("count > 1").orderBy(F.desc("count")).take(most))
 
 
 def _is_among(keys: Sequence[str], fingerprints: Collection[int]) -> Column:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,13 @@ def test_fields_that_fit_the_threshold_alone_but_not_together_are_not_all_broadc
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
 
 
+def test_each_large_field_has_its_own_share_of_busy_keys(spark, dictionary, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("sessioncast.operators.joins._BUSY_KEYS", 1)
+    found = lookup_fields(spark.range(30_000), dictionary, dict.fromkeys("abc", F.col("id") % 3 * F.col("id")), ["id"])
+    busy_keys = re.search(r" IN \(([-\d,]+)\)", physical_plan(found)).group(1)
+    assert len(busy_keys.split(",")) == 3
+
+
 def test_small_fields_share_one_broadcast(spark, dictionary):
     found = lookup_fields(spark.range(10), dictionary, dict.fromkeys("abc", F.col("id")), ["id"])
     found.collect()

@@ -17,6 +17,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # The two markers, the role and the two line breaks.
 TEMPLATE_TOKENS = 5
+SECTION_TURNS = 1024
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -30,7 +31,7 @@ def format_conversations(
     history_turns: int = 2,
     history_tokens: int = 512,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
-    section_turns: int = 1024,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of at most ``budget`` tokens.
 

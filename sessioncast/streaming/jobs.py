@@ -22,7 +22,7 @@ from sessioncast.plans.inputs import TARGET, pick, table_path, train_columns
 from sessioncast.presets import FIELDS, SESSION_SCHEMA, VISITOR
 from sessioncast.runtime import cached, output_folder
 from sessioncast.sources.versioned import VersionedTable
-from sessioncast.streaming.runner import Pace, arriving_files, run_into_table, upsert_by
+from sessioncast.streaming.runner import Pace, arriving_files, newest_files, run_into_table, upsert_by
 
 EXPORT_SCHEMA = f"row_id bigint, {SESSION_SCHEMA}"
 DELIVERY_SCHEMA = f"update_id bigint, delivered_at timestamp, {SESSION_SCHEMA}"
@@ -123,6 +123,8 @@ def stream_visitor_forecast(
 
     The codes are train's mean log revenue per pair. They are stored before the first start and reused
     after a restart. Pairs that are unseen or hold a null get the unweighted mean of the codes.
+
+    If the codes are too many to broadcast, the pairs that are busy in the newest files are spread over all tasks.
     """
     folder, keys = output_folder(spark, output_dir), ["source", "country"]
     stored = VersionedTable.open(spark, f"{folder}/source_country_codes")
@@ -132,9 +134,11 @@ def stream_visitor_forecast(
     codes = stored.read()
     fallback = codes.agg(F.avg("mean")).first()[0] or 0.0
 
-    arriving = arriving_files(spark, table_path(data_dir, "test_sessions"), EXPORT_SCHEMA, pace)
-    sessions = pick(arriving, ["row_id", VISITOR, *keys])
-    scored = lookup(sessions, codes, keys, measure(codes), key_counts=codes, fallback={"mean": fallback})
+    source = table_path(data_dir, "test_sessions")
+    newest = newest_files(spark, source, EXPORT_SCHEMA, pace)
+    pair_counts = pick(newest, keys).groupBy(*keys).count() if newest.inputFiles() else codes
+    sessions = pick(arriving_files(spark, source, EXPORT_SCHEMA, pace), ["row_id", VISITOR, *keys])
+    scored = lookup(sessions, codes, keys, measure(codes), key_counts=pair_counts, fallback={"mean": fallback})
     amount = predicted_amount(F.col("mean"))
     forecast = rollup_log_of_sum(scored, [VISITOR], amount, F.count_if(F.isnull("count")).alias("fallback_sessions"))
     return run_into_table(forecast, f"{folder}/visitor_forecast", upsert_by([VISITOR]), pace).read()

@@ -37,6 +37,12 @@ def arriving_files(spark: SparkSession, path: str, schema: str, pace: Pace) -> D
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
+def newest_files(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
+    """One batch's worth of the files that arrived last, as a table that shows what a stream is about to meet."""
+    listed = spark.read.format("binaryFile").load(path).orderBy("modificationTime", ascending=False).select("path")
+    return spark.read.schema(schema).parquet(*[file.path for file in listed.take(pace.files_per_batch)])
+
+
 def run_into_table(stream: DataFrame, path: str, write: BatchWriter, pace: Pace) -> VersionedTable:
     """Hand the new and changed rows of each batch to ``write``, and return the table once the stream ends.
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from sessioncast.sources.folders import Journal
 from sessioncast.sources.versioned import VersionedTable
 from sessioncast.streaming import jobs, jobs_sql
-from sessioncast.streaming.runner import Pace
+from sessioncast.streaming.runner import Pace, newest_files
 from tests import made_up
 from tests.support import assert_matches_sql, settings
 
@@ -65,6 +65,27 @@ def test_every_delivery_is_either_cleaned_or_set_aside_once(spark, awkward, tmp_
     assert rejected and all(row.problems for row in rejected)
 
 
+def test_a_pair_that_is_busy_only_in_the_stream_is_spread(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    tables = made_up.awkward_tables()
+    del tables["test_sessions"]
+    data_dir, arrivals = made_up.write_tables(tmp_path / "a b", **tables), tmp_path / "a b" / "test_sessions.parquet"
+    arrivals.mkdir()
+    busiest = []
+
+    def watched(*arguments, key_counts, lookup=jobs.lookup, **options):
+        busiest.append(key_counts.orderBy("count", ascending=False).first()["source"])
+        return lookup(*arguments, key_counts=key_counts, **options)
+
+    monkeypatch.setattr(jobs, "lookup", watched)
+    assert newest_files(spark, str(arrivals), jobs.EXPORT_SCHEMA, Pace()).inputFiles() == []
+    rows = [made_up.session(n, traffic_source={"source": "viral"}, geo_network={"country": "Peru"}) for n in range(300)]
+    made_up.write_file(arrivals / "0.parquet", "test_sessions", rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        forecast = jobs.stream_visitor_forecast(spark, data_dir)
+    assert busiest == ["viral"]
+    assert_matches_sql(forecast, jobs_sql.STREAM_VISITOR_FORECAST_SQL, data_dir)
+
+
 def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
     (tmp_path / "train_sessions.parquet").mkdir()
     for part, numbers in enumerate([range(400), [5, 6, 999]]):

@@ -110,8 +110,9 @@ def _in_tiles(placed: DataFrame, block_rows: int) -> DataFrame:
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """Multiply two blocks, or one with itself, in strips. Gives each linked vector its ``root`` and its ``links``."""
-    tile = tile.sort_by("block")
     size, cell = tile.num_rows, tile["cell"][0].as_py()
+    earliest = pc.list_flatten(tile["cells"]).to_numpy().reshape(size, -1).min(axis=1)
+    tile = tile.take(np.lexsort([earliest, tile["block"].to_numpy()]))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     vectors, cells = (pc.list_flatten(tile[name]).to_numpy().reshape(size, -1) for name in ("vector", "cells"))
     units = unit_rows(vectors)
@@ -121,9 +122,10 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     links, labels = np.zeros(size, np.int64), np.arange(size)
     step = max(1, _PRODUCTS_PER_STRIP // size)
     for start in range(0, left_end, step):
-        first_column = max(start, right_start)
-        left, right = np.nonzero(units[start : min(start + step, left_end)] @ units[first_column:].T >= threshold)
-        left, right = left + start, right + first_column
+        strip, first_column = slice(start, min(start + step, left_end)), max(start, right_start)
+        columns = first_column + np.flatnonzero(~_meet_all_earlier(cells[first_column:], cell, cells[strip]))
+        left, right = np.nonzero(units[strip] @ units[columns].T >= threshold)
+        left, right = left + start, columns[right]
         new = (left < right) & ~_meet_earlier(cells, cell, left, right)
         left, right = left[new], right[new]
         np.add.at(links, left, copies[right])
@@ -132,6 +134,12 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[labels], "links": links}).filter(links > 0)
 
 
+def _meet_all_earlier(cells: np.ndarray, cell: int, of_strip: np.ndarray) -> np.ndarray:
+    """Whether vectors share an earlier cell with a whole strip, as those of a crowd do in all its cells but one."""
+    numbers, members = np.unique(of_strip, return_counts=True)
+    return np.isin(cells, numbers[(numbers < cell) & (members == len(of_strip))]).any(axis=1)
+
+
 def _meet_earlier(cells: np.ndarray, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Whether pairs also share a cell with a smaller number, in which case they are counted there."""
     met, of_right = np.zeros(len(left), bool), np.ascontiguousarray(cells[right].T)

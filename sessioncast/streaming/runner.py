@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -40,7 +41,9 @@ def arriving_files(spark: SparkSession, path: str, schema: str, pace: Pace) -> D
 def newest_files(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """One batch's worth of the files that arrived last, as a table that shows what a stream is about to meet."""
     listed = spark.read.format("binaryFile").load(path).orderBy("modificationTime", ascending=False).select("path")
-    return spark.read.schema(schema).parquet(*[file.path for file in listed.take(pace.files_per_batch)])
+    # Spark reads each path as a pattern.
+    files = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listed.take(pace.files_per_batch)]
+    return spark.read.schema(schema).parquet(*files)
 
 
 def run_into_table(stream: DataFrame, path: str, write: BatchWriter, pace: Pace) -> VersionedTable:

@@ -79,7 +79,7 @@ def test_a_pair_that_is_busy_only_in_the_stream_is_spread(spark, tmp_path, monke
     monkeypatch.setattr(jobs, "lookup", watched)
     assert newest_files(spark, str(arrivals), jobs.EXPORT_SCHEMA, Pace()).inputFiles() == []
     rows = [made_up.session(n, traffic_source={"source": "viral"}, geo_network={"country": "Peru"}) for n in range(300)]
-    made_up.write_file(arrivals / "0.parquet", "test_sessions", rows)
+    made_up.write_file(arrivals / "day[1].parquet", "test_sessions", rows)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         forecast = jobs.stream_visitor_forecast(spark, data_dir)
     assert busiest == ["viral"]

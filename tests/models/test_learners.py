@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from sessioncast.models import learners
 from sessioncast.models.learners import RandomForest, Ridge
 from sessioncast.models.tuning import RMSE
 
@@ -37,3 +38,12 @@ def test_a_forest_is_refused_only_if_a_trial_tree_shows_that_it_is_too_large(noi
     with pytest.raises(ValueError, match="max_nodes is 1,000"):
         forest.fit(noisy_step, "y")
     assert forest.fit(noisy_step.withColumn("y", noisy_step.y * 0), "y").stage.totalNumNodes == 20
+
+
+def test_a_forest_bounds_the_statistics_of_a_task_without_changing_its_trees(noisy_step, predictions, monkeypatch):
+    forest = RandomForest(trees=2, max_depth=3)
+    model = forest.fit(noisy_step, "y")
+    assert model.stage.getMaxMemoryInMB() <= 64
+
+    monkeypatch.setattr(learners, "_FOREST_STATISTICS_MB", 0)
+    assert predictions(forest.fit(noisy_step, "y"), noisy_step) == approx(predictions(model, noisy_step))

@@ -54,3 +54,11 @@ def test_a_log_scale_draws_every_magnitude_equally_often():
     random = Random(0)
     draws = [RealRange(1e-4, 1, log_scale=True).draw(random) for _ in range(2_000)]
     assert 1e-4 <= min(draws) and max(draws) <= 1 and 0.005 < median(draws) < 0.02
+
+
+def test_trials_that_come_to_the_same_learner_share_one_fit(run, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(Constant, "fit", lambda self, rows, label: fitted.append(self.value) or self)
+    trials = run(replace(SEARCH, space={"value": WholeRange(2, 3), "trees": WholeRange(4, 9)})).trials
+    assert sorted(fitted) == [2, 3] and len(trials) == 12
+    assert all(trial.score == trial.settings["value"] for trial in trials)

@@ -1,7 +1,7 @@
 import pytest
 
 from sessioncast.operators.category_encoding import LabelEncoder, OneHotEncoder, SimilarityEncoder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def texts(spark, *values):
@@ -42,3 +42,12 @@ def test_a_misspelling_lands_near_its_prototype(spark):
     assert encoder.prototypes == {"c": ["ruler", "mug"]}
     found = encoder.transform(texts(spark, "RULER", "rulers", "", None)).select("id", *encoder.output_columns("c"))
     assert_rows(found, [(0, 1.0, 0.0), (1, 0.75, 0.0), (2, 0.0, 0.0), (3, None, None)])
+
+
+def test_similarities_by_value_equal_those_by_row_and_cut_no_grams_per_row(spark, at_either_size):
+    pairs = [("Blue mug", "ab"), ("blue mugs", "AB"), ("", None), (None, "ab"), ("red cap", "ab")] * 3
+    rows = frame(spark, "id int, a string, b string, c string", *[(n, *pair, None) for n, pair in enumerate(pairs)])
+    encoder = SimilarityEncoder.fit(rows, ["a", "b", "c"], prototypes=3)
+    by_value, by_row = encoder.transform_by_value(rows, ["id"]), encoder.transform(rows)
+    assert by_value.dtypes == by_row.dtypes and "regexp_extract_all" not in physical_plan(by_value)
+    assert_rows(by_value, by_row.collect())

@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from sessioncast.models import factorization
 from sessioncast.models.factorization import FactorizationMachine, FactorizationModel, fit_together
 from sessioncast.models.tuning import RMSE
 
@@ -44,3 +46,20 @@ def test_passes_stop_once_the_held_out_error_has_stalled(product_rows):
     assert len(losses) == best + 3 < 50
     refitted = FactorizationMachine(passes=best).fit(fitting, "y")
     assert 200 * RMSE.measure(refitted.predict(held_out, "p"), "y", "p") ** 2 == approx(min(losses))
+
+
+def test_stacked_gradients_are_each_machines_own_and_need_no_copy_of_the_block():
+    random = np.random.default_rng(8)
+    block, mean, spread = random.normal(size=(20_001, 7)), random.normal(size=7), 1 + random.random(7)
+    machines = [random.normal(size=7 + 6 * factors) for factors in (1, 4, 2)]
+    tracemalloc.start()
+    found = factorization._gradient_sums(machines, mean, spread, iter([block]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    def loss(weights):
+        return factorization._squared_errors(weights, mean, spread, iter([block])).item() / spread[-1] ** 2 / 2
+
+    slopes = [(loss(each + step) - loss(each - step)) / 2e-5 for each in machines for step in 1e-5 * np.eye(len(each))]
+    assert found == approx(slopes, rel=1e-5)
+    assert peak < block.nbytes / 2

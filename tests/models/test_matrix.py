@@ -2,11 +2,12 @@ import math
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 
 from sessioncast.models.boosting import BoostedTrees
-from sessioncast.models.matrix import FeatureMatrix, training_rows, with_further_features
+from sessioncast.models.matrix import FeatureMatrix, feature_values, training_rows, with_further_features
 from sessioncast.models.tuning import RealRange, Search
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 SCHEMA = "hits long, flag boolean, ratio double, empty double"
 
@@ -56,3 +57,15 @@ def test_a_seed_repeats_a_search_whatever_the_number_of_cores(spark, monkeypatch
         return [trial.score for trial in search.run(rows, rows, "y").trials]
 
     assert search_on(1) == pytest.approx(search_on(16), rel=1e-12)
+
+
+def test_a_wide_vector_is_not_built_in_the_fused_code_of_its_stage(spark):
+    rows = spark.range(3).selectExpr(*[f"id + {number} AS x{number}" for number in range(70)])
+    vectors = FeatureMatrix.fit(rows, rows.columns).transform(rows, keep=[])
+    assert physical_plan(vectors).startswith("Project")
+    assert [list(row.features) for row in vectors.collect()] == [list(range(start, start + 70)) for start in range(3)]
+
+
+def test_dense_and_sparse_vectors_give_the_same_values(spark):
+    rows = spark.createDataFrame([(Vectors.dense(0, 2, 0),), (Vectors.sparse(3, {1: 2}),)], ["features"])
+    assert [row[0] for row in rows.select(feature_values()).collect()] == [[0, 2, 0]] * 2

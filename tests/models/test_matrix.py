@@ -5,7 +5,7 @@ from pyspark import SparkContext
 from pyspark.ml.linalg import Vectors
 
 from sessioncast.models.boosting import BoostedTrees
-from sessioncast.models.matrix import FeatureMatrix, feature_values, training_rows, with_further_features
+from sessioncast.models.matrix import FeatureMatrix, feature_values, fits_at_once, training_rows, with_further_features
 from sessioncast.models.tuning import RealRange, Search
 from tests.support import frame, physical_plan
 
@@ -69,3 +69,12 @@ def test_a_wide_vector_is_not_built_in_the_fused_code_of_its_stage(spark):
 def test_dense_and_sparse_vectors_give_the_same_values(spark):
     rows = spark.createDataFrame([(Vectors.dense(0, 2, 0),), (Vectors.sparse(3, {1: 2}),)], ["features"])
     assert [row[0] for row in rows.select(feature_values()).collect()] == [[0, 2, 0]] * 2
+
+
+@pytest.mark.parametrize(("features", "memory", "fits"), [(10, 2_000_000, 3), (500, 2_000_000, 1), (10, 1, 1)])
+def test_only_as_many_fits_run_together_as_can_cache_their_rows(spark, monkeypatch, features, memory, fits):
+    numbers = spark.range(1_000, numPartitions=1).selectExpr("double(id) AS x")
+    rows = with_further_features(numbers, ["x"] * features, keep_existing=False)
+    assert fits_at_once(rows) == fits_at_once(rows.where("x < 0")) == 12
+    monkeypatch.setattr("sessioncast.models.matrix._cache_memory", lambda spark: memory)
+    assert fits_at_once(rows) == fits

@@ -85,3 +85,10 @@ def test_columns_are_attached_by_key_and_not_by_position(spark):
     assert_rows(attach_columns(rows, other, ["id"]), [(1, "x", 10), (2, "y", None)])
     with pytest.raises(ValueError, match="Both tables"):
         attach_columns(rows, rows, ["id"])
+
+
+def test_rare_categories_and_their_rows_are_sorted_by_a_number_first(spark, dictionary, as_on_a_cluster):
+    rows = frame(spark, "split string, id long", ("train", 1), ("test", 1), ("train", 400))
+    found = lookup_fields(rows, dictionary, dict.fromkeys("bc", F.col("id")), ["split", "id"])
+    assert set(re.findall(r"Sort \[(\w+)#", physical_plan(found))) == {"id", "_fingerprint"}
+    assert_rows(found, [("train", 1, 2, 2), ("test", 1, 2, 2), ("train", 400, None, 401)])

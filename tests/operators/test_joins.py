@@ -87,6 +87,20 @@ def test_columns_are_attached_by_key_and_not_by_position(spark):
         attach_columns(rows, rows, ["id"])
 
 
+@pytest.mark.parametrize(("threshold", "joins"), [("10m", 2), ("50k", 1), ("3k", 0)])
+def test_of_many_fields_those_with_few_categories_need_no_join(spark, dictionary, threshold, joins):
+    codes = {"0": 0.1 + 0.2, "1": None, "2": float("nan"), 'say "hi"\\': float("-inf"), "": 5e-324, None: 1.0}
+    names = [f"few_{number}" for number in range(7)]
+    few = frame(spark, "field string, category string, code double", *[(n, *c) for n in names for c in codes.items()])
+    rows = frame(spark, "id int, value string", *enumerate([*codes, "unseen"]))
+    with settings(spark, {THRESHOLD: threshold}):
+        fields = dict.fromkeys([*names, "absent", "b", "c"], F.col("value"))
+        found = lookup_fields(rows, few.union(dictionary), fields, ["id"])
+        assert physical_plan(found).count("BroadcastHashJoin") == joins
+        mapped, joined = codes | {None: None}, {"0": 1.0, "1": 2.0, "2": 3.0}
+        assert_rows(found, [(n, v, *[mapped.get(v)] * 7, None, *[joined.get(v)] * 2) for n, v in rows.collect()])
+
+
 def test_rare_categories_and_their_rows_are_sorted_by_a_number_first(spark, dictionary, as_on_a_cluster):
     rows = frame(spark, "split string, id long", ("train", 1), ("test", 1), ("train", 400))
     found = lookup_fields(rows, dictionary, dict.fromkeys("bc", F.col("id")), ["split", "id"])

@@ -78,3 +78,19 @@ def test_only_as_many_fits_run_together_as_can_cache_their_rows(spark, monkeypat
     assert fits_at_once(rows) == fits_at_once(rows.where("x < 0")) == 12
     monkeypatch.setattr("sessioncast.models.matrix._cache_memory", lambda spark: memory)
     assert fits_at_once(rows) == fits
+
+
+@pytest.mark.parametrize("indicators", [None, {"which": ["is_0", "is_1"]}])
+def test_compressed_vectors_store_no_zeros_and_give_the_same_trees(spark, predictions, indicators):
+    names = [f"is_{number}" for number in range(20)]
+    flags = [f"int(id % 20 = {number}) AS {name}" for number, name in enumerate(names)]
+    rows = spark.range(400, numPartitions=1).selectExpr("id AS row_id", "sin(id % 20) AS y", *flags)
+    matrix = FeatureMatrix.fit(rows, names, indicators)
+    dense, compressed = (matrix.transform(rows, ["row_id", "y"], compress) for compress in (False, True))
+    assert {len(row.features.values) for row in compressed.collect()} == {1}
+    assert compressed.select(feature_values()).collect() == dense.select(feature_values()).collect()
+    assert compressed.schema["features"].metadata == dense.schema["features"].metadata
+
+    learner = BoostedTrees(trees=2, max_depth=2, min_leaf_rows=1)
+    from_dense, from_compressed = (predictions(learner.fit(each, "y"), each) for each in (dense, compressed))
+    assert from_dense.tolist() == from_compressed.tolist()

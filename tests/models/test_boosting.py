@@ -8,6 +8,7 @@ from pytest import approx
 from sessioncast.models.boosting import BoostedTrees, until_stalled
 from sessioncast.models.matrix import training_rows, with_further_features
 from sessioncast.models.tuning import RMSE, Search, WholeRange
+from tests.support import physical_plan
 
 OVERFITTING = BoostedTrees(trees=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1)
 
@@ -97,3 +98,11 @@ def test_gains_equal_the_fall_in_squared_error_at_each_split(vectors):
     gains = model.gains(rows, sources)
     assert gains.by_source == approx(expected) and sum(map(gains.share, expected)) == approx(1)
     assert (gains.base_sse, gains.fit_sse) == approx((400 * y.var(), residual @ residual))
+
+
+def test_a_probability_is_that_of_mllib_and_takes_one_call_per_row(noisy_step, predictions):
+    rows = noisy_step.withColumn("y", (noisy_step.y > 2).cast("double"))
+    model = replace(OVERFITTING, trees=3, classify=True).fit(rows, "y")
+    expected = [row.probability[1] for row in model.ensemble.transform(rows).orderBy("row_id").collect()]
+    assert predictions(model, rows) == approx(expected, rel=0, abs=1e-15)
+    assert physical_plan(model.predict(rows, "p")).count("UDF(") == 1

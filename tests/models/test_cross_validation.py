@@ -6,7 +6,7 @@ from pytest import approx
 
 from sessioncast.functions.numeric import predicted_amount
 from sessioncast.models.boosting import BoostedTrees
-from sessioncast.models.cross_validation import FoldModels, boost_per_fold, fold_splits
+from sessioncast.models.cross_validation import FoldModels, boost_per_fold, fold_gains, fold_splits
 from tests.models.stand_ins import Constant
 from tests.support import assert_rows, frame, physical_plan
 
@@ -33,3 +33,13 @@ def test_held_out_scoring_reads_each_fold_from_its_own_files(noisy_step):
 def test_one_fold_is_not_enough(noisy_step):
     with pytest.raises(ValueError, match="two folds"):
         fold_splits(noisy_step.where("fold = 0"))
+
+
+def test_the_gains_of_all_folds_share_one_scan_of_the_labels(noisy_step, monkeypatch):
+    models, sources = boost_per_fold(noisy_step, "y", BoostedTrees(trees=1, max_depth=1), patience=1), "abc"
+    plans, first = [], type(noisy_step).first
+    monkeypatch.setattr(type(noisy_step), "first", lambda df: plans.append(physical_plan(df)) or first(df))
+    gains = fold_gains(models, noisy_step, sources)
+    assert sum("var_pop" in plan for plan in plans) == 1
+    splits = fold_splits(noisy_step)
+    assert gains == {fold: models.by_fold[fold].gains(fitting, sources) for fold, (fitting, _) in splits.items()}

@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -106,3 +107,25 @@ def test_a_probability_is_that_of_mllib_and_takes_one_call_per_row(noisy_step, p
     expected = [row.probability[1] for row in model.ensemble.transform(rows).orderBy("row_id").collect()]
     assert predictions(model, rows) == approx(expected, rel=0, abs=1e-15)
     assert physical_plan(model.predict(rows, "p")).count("UDF(") == 1
+
+
+@pytest.fixture
+def counted(spark, noisy_step):
+    """Rows with a 0/1 label, and how many of their vectors have been read so far."""
+    readings = spark.sparkContext.accumulator(0)
+    read = F.udf(lambda vector: readings.add(1) or vector, VectorUDT(), useArrow=False)
+    return noisy_step.withColumns({"y": F.expr("int(y > 2)"), "features": read("features")}), readings
+
+
+def trees_of(model):
+    return [tree.toDebugString.splitlines()[1:] for tree in model.ensemble.trees]
+
+
+@pytest.mark.parametrize("classify", [False])
+def test_variants_share_one_reading_of_the_rows_and_grow_the_same_trees(counted, classify):
+    rows, readings = counted
+    variants = [BoostedTrees(trees=2, max_depth=depth, max_bins=10 * depth, classify=classify) for depth in (1, 2, 3)]
+    together = BoostedTrees.try_variants(variants, rows, "y", trees_of)
+    # One reading finds out how many fits the memory holds, and the other serves all fits.
+    assert readings.value == 2 * 600
+    assert together == [trees_of(variant._grow(rows, "y")) for variant in variants]

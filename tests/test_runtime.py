@@ -2,8 +2,17 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import StorageLevel
 
-from sessioncast.runtime import CHECKPOINT_SETTING, cached, materialize, output_folder, run_together, shared_folder
+from sessioncast.runtime import (
+    CHECKPOINT_SETTING,
+    cached,
+    cached_on_disk,
+    materialize,
+    output_folder,
+    run_together,
+    shared_folder,
+)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -40,3 +49,14 @@ def test_jobs_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)], at_once=2) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_cache_on_disk_ends_with_the_block_that_made_it_and_changes_no_setting(spark):
+    table, batch_size = spark.range(11), "spark.sql.inMemoryColumnarStorage.batchSize"
+    usual = spark.conf.get(batch_size)
+    with pytest.raises(ZeroDivisionError), cached_on_disk(table):
+        with cached_on_disk(spark.range(11)) as same:
+            assert same.count() == 11
+        assert table.storageLevel == StorageLevel.DISK_ONLY and spark.conf.get(batch_size) == usual
+        raise ZeroDivisionError
+    assert table.storageLevel == StorageLevel.NONE

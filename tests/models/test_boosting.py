@@ -129,3 +129,18 @@ def test_variants_share_one_reading_of_the_rows_and_grow_the_same_trees(counted,
     # One reading finds out how many fits the memory holds, and the other serves all fits.
     assert readings.value == 2 * 600
     assert together == [trees_of(variant._grow(rows, "y")) for variant in variants]
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_the_fit_of_a_fold_reads_its_rows_once_and_grows_the_same_trees(counted, classify):
+    rows, readings = counted
+    fitting, learner = rows.where("fold > 0"), BoostedTrees(trees=2, max_depth=2, classify=classify)
+    model = learner.fit(fitting, "y")
+    assert readings.value == 400
+    assert trees_of(model) == trees_of(learner._grow(fitting, "y"))
+
+
+def test_a_feature_that_is_not_a_number_is_refused(noisy_step):
+    rows = with_further_features(noisy_step.withColumn("gap", F.expr("if(row_id = 7, double('nan'), 0)")), ["gap"])
+    with pytest.raises(Exception, match="MUST NOT be NaN"):
+        BoostedTrees(trees=1, max_depth=1).fit(rows, "y")

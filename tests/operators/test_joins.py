@@ -106,3 +106,14 @@ def test_rare_categories_and_their_rows_are_sorted_by_a_number_first(spark, dict
     found = lookup_fields(rows, dictionary, dict.fromkeys("bc", F.col("id")), ["split", "id"])
     assert set(re.findall(r"Sort \[(\w+)#", physical_plan(found))) == {"id", "_fingerprint"}
     assert_rows(found, [("train", 1, 2, 2), ("test", 1, 2, 2), ("train", 400, None, 401)])
+
+
+def test_finding_the_busy_keys_of_a_large_field_reads_no_other_field(spark, dictionary):
+    readings = spark.sparkContext.accumulator(0)
+    read = F.udf(lambda value: readings.add(1) or value, "long", useArrow=False)
+    with settings(spark, {THRESHOLD: "50k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = lookup_fields(spark.range(30_000), dictionary, {"b": read("id"), "c": F.expr("id % 2 * id")}, ["id"])
+        assert readings.value == 0
+        per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("b_code"), F.count("c_code"))
+        _, rows, with_b, with_c = zip(*per_task.collect(), strict=True)
+    assert (sum(rows), sum(with_b), sum(with_c)) == (30_000, 300, 16_500) and max(rows) < 30_000 / 4
